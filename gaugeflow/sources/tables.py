@@ -191,10 +191,8 @@ class Table:
             f"OPTIONS (path {sql_literal(self.path)}, partitionOverwriteMode 'static')"
         )
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({spec}) "
-                f"SELECT * EXCEPT ({', '.join(values)}) FROM {view} WHERE false"
-            )
+            nothing = self.read([]).drop(*values)
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) TABLE {{rows}}", rows=nothing)
         finally:
             self.spark.catalog.dropTempView(view)
 

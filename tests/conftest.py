@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def feed_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    """The recorded feeds. TEST_FEEDS picks another of the sets under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_FEEDS", "sf0.01"))
 
 
 @pytest.fixture
