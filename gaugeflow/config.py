@@ -86,13 +86,19 @@ class Quality:
 
 @dataclass(frozen=True)
 class Config:
-    """All settings. `spark` holds Spark properties under their full, quoted names."""
+    """All settings.
+
+    `spark`, `kafka` and `jdbc` are passed on as they are: Spark properties, options of the Kafka
+    connector and connection properties, each under its full, quoted name.
+    """
 
     storage: Storage = Storage()
     service: Service = Service()
     streaming: Streaming = Streaming()
     quality: Quality = Quality()
-    spark: dict = field(default_factory=dict)
+    spark: dict = field(default_factory=dict, repr=False)
+    kafka: dict = field(default_factory=dict, repr=False)
+    jdbc: dict = field(default_factory=dict, repr=False)
 
 
 def load_config(path: str) -> Config:

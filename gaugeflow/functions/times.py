@@ -5,10 +5,14 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Meteorological seasons, starting with December to February.
+SEASONS = ("Winter", "Spring", "Summer", "Autumn")
+
 # The only spelling of an instant that the feeds may use: whole seconds and an explicit offset.
 TIME_TEXT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 
@@ -18,6 +22,14 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def months_between(first: date, last: date) -> list[tuple[int, int]]:
+    """The year and month of every month that a range of dates touches."""
+    if first > last:
+        raise ValueError(f"the range starts on {first}, after its end on {last}")
+    indexes = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [(index // 12, index % 12 + 1) for index in indexes]
+
+
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)
@@ -72,6 +84,11 @@ def key_date(key: Column) -> Column:
     return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
 
 
+def season(month: Column) -> Column:
+    """The season that a month belongs to."""
+    return F.get(F.lit(list(SEASONS)), (month % 12 / 3).cast("int"))
+
+
 def is_weekend(day: Column) -> Column:
     """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= 5
@@ -90,9 +107,3 @@ def follows_within(start: Column | str, end: Column | str, span: timedelta) -> C
 def on_dates(instant: Column, first: date, last: date) -> Column:
     """Whether an instant falls on a date from `first` to `last`, in a form that scans can use."""
     return (instant >= midnight(first)) & (instant < midnight(last) + DAY)
-
-
-def in_months(first: date, last: date) -> Column:
-    """A filter on `year` and `month` that keeps only the partitions a date range touches."""
-    month = F.col("year") * 100 + F.col("month")
-    return month.between(first.year * 100 + first.month, last.year * 100 + last.month)

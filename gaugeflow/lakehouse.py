@@ -1,5 +1,6 @@
 """The layout of the lakehouse: every stored table, where it lives and how it is partitioned."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,18 @@ from gaugeflow.operators.star import Star
 from gaugeflow.session import prepare_session
 from gaugeflow.sources.catalog import Catalog
 from gaugeflow.sources.scratch import ScratchFolder
-from gaugeflow.sources.tables import BY_MONTH, Table
+from gaugeflow.sources.tables import BY_MONTH, Log, Table
 
 # Sorted files compress better and let a filter on one station skip most of their pages.
 BY_STATION_ID = ("station_id", "reading_datetime")
 BY_STATION_KEY = ("station_key", "reading_datetime")
 
-JSON_ARCHIVE_OPTIONS = {"compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+BY_LOAD = ("load_no",)
+
+JSON_ARCHIVE_OPTIONS = {
+    "compression": "gzip",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+}
 
 
 class Lakehouse:
@@ -28,12 +34,12 @@ class Lakehouse:
         self.spark = prepare_session(spark)
         self.root = storage.root.rstrip("/")
         self.catalog = Catalog(spark, storage.database, self.root)
-        table = self._table
+        table, log = self._table, self._log
 
         def gold(name: str, ddl: str, *layout: tuple[str, ...]) -> Table:
             return table(f"gold/{name}", ddl, *layout, format=storage.gold_format)
 
-        self.archive_readings = table("bronze/archive_readings", schemas.ARCHIVE_READINGS, ("load_no",))
+        self.archive_readings = table("bronze/archive_readings", schemas.ARCHIVE_READINGS, BY_LOAD)
         self.legacy_readings = table("bronze/legacy_readings", schemas.BRONZE_LEGACY, BY_MONTH)
         self.routed_messages = table("bronze/routed_messages", schemas.ROUTED_MESSAGES, ("route",))
         self.json_archive = table(
@@ -43,7 +49,7 @@ class Lakehouse:
             format="json",
             options=JSON_ARCHIVE_OPTIONS,
         )
-        self.rejected_lines = table("quarantine/archive_lines", schemas.REJECTED_LINES, ("load_no",))
+        self.rejected_lines = table("quarantine/archive_lines", schemas.REJECTED_LINES, BY_LOAD)
 
         self.catchment_regions = table("silver/catchment_regions", schemas.CATCHMENT_REGIONS)
         self.ml_features = table("silver/ml_features", schemas.ML_FEATURES, BY_MONTH, BY_STATION_ID)
@@ -57,38 +63,57 @@ class Lakehouse:
         self.fact_daily_summary = gold("fact_daily_summary", schemas.FACT_DAILY_SUMMARY, BY_MONTH)
         self.fact_flood_events = gold("fact_flood_events", schemas.FACT_FLOOD_EVENTS, BY_MONTH)
         self.dashboard_summary = gold("dashboard_summary", schemas.DASHBOARD_SUMMARY)
-        self.risk_assessments = gold("risk_assessments", schemas.RISK_ASSESSMENTS)
-        self.flood_predictions = gold("flood_predictions", schemas.FLOOD_PREDICTIONS)
         self.star_tables = (
             self.dim_time,
             self.dim_stations,
             self.fact_water_levels,
             self.fact_daily_summary,
             self.fact_flood_events,
+            self.dashboard_summary,
         )
 
-        self.fetch_log = table("operations/fetch_log", schemas.FETCH_LOG, ("run_id",))
-        self.quality_log = table("operations/quality_log", schemas.QUALITY_LOG)
-        self.ingest_progress = table("operations/ingest_progress", schemas.INGEST_PROGRESS)
+        self.risk_assessments = gold("risk_assessments", schemas.RISK_ASSESSMENTS)
+        self.risk_metrics = gold("risk_metrics", schemas.RISK_METRICS)
+        self.station_summaries = gold("station_summaries", schemas.STATION_SUMMARIES)
+        self.flood_predictions = gold("flood_predictions", schemas.FLOOD_PREDICTIONS)
+        self.level_forecasts = gold("level_forecasts", schemas.LEVEL_FORECASTS)
+        self.warning_forecasts = gold("warning_forecasts", schemas.WARNING_FORECASTS)
+        self.output_tables = (
+            self.risk_assessments,
+            self.risk_metrics,
+            self.station_summaries,
+            self.flood_predictions,
+            self.level_forecasts,
+            self.warning_forecasts,
+        )
+
+        self.fetch_log = log("operations/fetch_log", schemas.FETCH_LOG)
+        self.quality_log = log("operations/quality_log", schemas.QUALITY_LOG)
+        self.job_runs = log("operations/job_runs", schemas.JOB_RUNS)
+        self.ingest_progress = log("operations/ingest_progress", schemas.INGEST_PROGRESS)
         self.ingest_rate = table("operations/ingest_rate", schemas.INGEST_RATE, BY_MONTH)
         self.call_health = table("operations/call_health", schemas.CALL_HEALTH, BY_MONTH)
         self.feed_silences = table("operations/feed_silences", schemas.FEED_SILENCES)
         self.level_alerts = table("operations/level_alerts", schemas.LEVEL_ALERTS)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, gold_format: str = "parquet") -> "Lakehouse":
         """A new, empty lakehouse in the shared folder that lasts until the application ends."""
         folder = ScratchFolder(spark).until_exit()
-        return cls(spark, Storage(root=folder.path, database=folder.name))
+        return cls(spark, Storage(folder.path, folder.name, gold_format))
 
     def bronze(self, topic: str) -> Table:
         """A topic's raw messages."""
         return self._table(f"bronze/{topic}", schemas.BRONZE, (*BY_MONTH, "day"))
 
-    def read_bronze(self, topics: tuple[str, ...] = schemas.TOPICS) -> DataFrame:
+    def read_bronze(self, topics: Sequence[str] = schemas.TOPICS) -> DataFrame:
         """The raw messages of several topics together."""
         return reduce(DataFrame.union, (self.bronze(topic).read() for topic in topics))
 
+    def stream_bronze(self, topics: Sequence[str]) -> DataFrame:
+        """The same as a stream, which gives each committed file once."""
+        return reduce(DataFrame.union, (self.bronze(topic).stream() for topic in topics))
+
     def parsed_bronze(self, topic: str) -> Table:
         """A topic's messages with the response typed, by the date they were ingested."""
         data = f"data struct<{columns_ddl(schemas.response_shape(topic))}>"
@@ -96,7 +121,7 @@ class Lakehouse:
         return self._table(f"bronze_parsed/{topic}", ddl, ("date_str",))
 
     def items(self, entity: Entity) -> Table:
-        """Every delivery of an entity, unpacked from bronze but not yet checked."""
+        """The deliveries that the last silver run took in, unpacked but not yet checked."""
         return self._table(f"items/{entity.name}", entity.item_ddl)
 
     def silver(self, entity: Entity) -> Table:
@@ -104,10 +129,9 @@ class Lakehouse:
         layout = (BY_MONTH, BY_STATION_ID) if entity is READINGS else ()
         return self._table(f"silver/{entity.name}", entity.silver_ddl, *layout)
 
-    def last_merge(self, entity: Entity) -> Table:
-        """The silver rows of the keys that the last merge was given, with how each changed."""
-        ddl = f"{entity.silver_ddl}, change_kind string"
-        return self._table(f"silver/{entity.name}_last_merge", ddl)
+    def change_log(self, entity: Entity) -> Log:
+        """The silver row of every key that a merge was given, with how the merge changed it."""
+        return self._log(f"changes/{entity.name}", f"{entity.silver_ddl}, change_kind string")
 
     def quarantine(self, entity: Entity) -> Table:
         """An entity's invalid deliveries, by the month in which they reached the broker."""
@@ -128,3 +152,6 @@ class Lakehouse:
 
     def _table(self, path: str, ddl: str, *layout: tuple[str, ...], **settings) -> Table:
         return Table(self.spark, f"{self.root}/{path}", ddl, *layout, **settings)
+
+    def _log(self, path: str, ddl: str) -> Log:
+        return Log(self.spark, f"{self.root}/{path}", ddl)

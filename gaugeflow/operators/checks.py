@@ -56,6 +56,7 @@ def bronze_checks(
         F.count_distinct(F.unhex(F.sha2(payload, 256))).alias("distinct_payloads")
     )
     payloads, records = F.col("payloads"), F.col("record_count")
+    thin_hours = _thin_periods(limits.volume_hours, "busy_hours", limits.min_records_per_hour)
     return _report(
         profile.join(distinct, "table_name"),
         _at_most("nulls", records - payloads, limits.max_null_percentage),
@@ -64,7 +65,7 @@ def bronze_checks(
         ),
         _at_most("format", payloads - F.col("documents")),
         _at_most("source", records * flag(~F.col("table_name").isin(*topics))),
-        _at_most("volume", _thin_periods(limits.volume_hours, "busy_hours", limits.min_records_per_hour)),
+        _at_most("volume", thin_hours),
         _at_most("freshness", flag(F.col("newest") < as_of - limits.max_age_minutes * MINUTE)),
     )
 
@@ -158,7 +159,8 @@ def _fact_checks(levels: DataFrame, limits: GoldLimits) -> DataFrame:
 
 def _repeated_dimension_keys(star: Star) -> DataFrame:
     stations = star["dim_stations"].groupBy("station_key").count().select("count")
-    return stations.union(star["dim_time"].groupBy("time_key").count().select("count")).where("count > 1")
+    days = star["dim_time"].groupBy("time_key").count().select("count")
+    return stations.union(days).where("count > 1")
 
 
 def _unresolved_days(star: Star) -> DataFrame:

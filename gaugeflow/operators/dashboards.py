@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import total
-from gaugeflow.functions.times import key_date
+from gaugeflow.functions.times import season
 from gaugeflow.operators.star import Star
 from gaugeflow.operators.views import DAILY_TRENDS, REGIONAL_ANALYSIS, STATION_PERFORMANCE
 
@@ -91,20 +91,6 @@ def risk_by_region(star: Star) -> DataFrame:
     return _station_totals(star).groupBy("region").agg(risk_events).orderBy(F.desc("risk_events"))
 
 
-def region_day_summary(daily_summary: DataFrame, dim_stations: DataFrame) -> DataFrame:
-    """Mean level, peak and high-risk readings per region and day; each reading weighs the same."""
-    level_total = F.sum(F.col("avg_water_level") * F.col("reading_count"))
-    return (
-        daily_summary.join(dim_stations, "station_key")
-        .groupBy("region", key_date(F.col("time_key")).alias("full_date"))
-        .agg(
-            (level_total / F.sum("reading_count")).alias("avg_level"),
-            F.max("max_water_level").alias("max_level"),
-            F.sum("high_risk_readings").alias("risk_events"),
-        )
-    )
-
-
 def regional_daily_trends(star: Star, year: int) -> DataFrame:
     """Readings, mean level and risk per region and day; each station weighs the same."""
     return (
@@ -133,8 +119,14 @@ def daily_level_trend(star: Star, year: int) -> DataFrame:
 
 def risk_heatmap(star: Star) -> DataFrame:
     """High-risk readings by region and season, in long format."""
-    risk_events = F.sum("high_risk_readings").alias("risk_events")
-    return star.view(DAILY_TRENDS).groupBy("region", "season").agg(risk_events)
+    return (
+        star["fact_daily_summary"]
+        .groupBy("station_key", season(F.col("month")).alias("season"))
+        .agg(F.sum("high_risk_readings").alias("risk_events"))
+        .join(star["dim_stations"], "station_key")
+        .groupBy("region", "season")
+        .agg(F.sum("risk_events").alias("risk_events"))
+    )
 
 
 def filtered_trends(

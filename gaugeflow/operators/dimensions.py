@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.functions.times import date_key, is_weekend, utc_date
+from gaugeflow.functions.times import date_key, is_weekend, season, utc_date
 
 UNKNOWN = "UNKNOWN"
 
-# Meteorological seasons, starting with December to February.
-SEASONS = ("Winter", "Spring", "Summer", "Autumn")
-
 
 def calendar_between(spark: SparkSession, first: date, last: date) -> DataFrame:
     """The calendar dimension from one date to another, both included."""
@@ -20,7 +17,7 @@ def calendar_between(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def calendar_covering(readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The calendar dimension, without gaps, over all readings and optionally an earlier calendar."""
+    """The calendar, without gaps, over all readings and optionally an earlier calendar."""
     days = readings.select(utc_date("reading_datetime").alias("full_date"))
     if earlier is not None:
         days = days.union(earlier.select("full_date"))
@@ -77,5 +74,5 @@ def _calendar(span: DataFrame) -> DataFrame:
         F.date_format(day, "MMMM").alias("month_name"),
         F.date_format(day, "EEEE").alias("day_name"),
         is_weekend(day).alias("is_weekend"),
-        F.get(F.lit(list(SEASONS)), (F.month(day) % 12 / 3).cast("int")).alias("season"),
+        season(F.month(day)).alias("season"),
     )

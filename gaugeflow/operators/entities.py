@@ -47,7 +47,7 @@ class Entity:
     def valid(self, items: DataFrame) -> DataFrame:
         """Every valid delivery with the silver columns, repeats included."""
         columns = StructType.fromDDL(self.silver_ddl).names
-        return rules.passing(self.clean(items), self.fields).select(*columns)
+        return rules.passing(self.clean(items), self.fields).selectExpr(*columns)
 
     def invalid(self, items: DataFrame) -> DataFrame:
         """Every other delivery as it came, with the rules it breaks as `violations`."""
@@ -92,6 +92,7 @@ def _clean_stations(items: DataFrame) -> DataFrame:
             "typical_low": F.when(has_scale, low),
             "typical_high": F.when(has_scale, high),
             "max_on_record_value": F.when(has_scale, record),
+            "period_seconds": F.array_min("measure_list.period_seconds"),
             "processed_at": F.current_timestamp(),
         }
     )

@@ -2,20 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import clamp, flag
-from gaugeflow.functions.times import (
-    HOUR,
-    date_key,
-    elapsed,
-    follows_within,
-    month_columns,
-    utc_date,
-)
+from gaugeflow.functions.times import HOUR, date_key, elapsed, month_columns, utc_date
 from gaugeflow.operators.joins import lookup_join
-from gaugeflow.operators.series import SEGMENT, in_segments, latest_per_key
+from gaugeflow.operators.series import latest_per_key, runs
 
 SCALE_COLUMNS = ("station_key", "typical_low", "typical_high", "max_on_record_value")
 
@@ -30,7 +23,7 @@ def water_levels(readings: DataFrame, stations: DataFrame) -> DataFrame:
     no flags and no score.
     """
     scaled = lookup_join(
-        readings.select(F.col("station_id").alias("station_key"), "reading_datetime", "water_level"),
+        readings.selectExpr("station_id AS station_key", "reading_datetime", "water_level"),
         stations.select(*SCALE_COLUMNS),
         key=["station_key"],
         spread_by=["reading_datetime"],
@@ -75,14 +68,15 @@ def flood_events(
     An episode is severe if its peak reaches the station's record, and moderate if it gets at
     least halfway there from the typical high.
     """
+    is_high = F.when(F.col("is_high_risk") == 1, True)
     episodes = lookup_join(
-        _join_runs(_runs_in_segments(levels, max_gap), max_gap),
+        runs(levels, "station_key", "reading_datetime", "water_level", is_high, max_gap),
         stations.select(*SCALE_COLUMNS),
         key=["station_key"],
-        spread_by=["event_start"],
+        spread_by=["first"],
         how="inner",
     )
-    peak, record = F.col("peak_water_level"), F.col("max_on_record_value")
+    peak, record = F.col("peak"), F.col("max_on_record_value")
     severity = (
         F.when(peak >= record, "SEVERE")
         .when(peak >= (F.col("typical_high") + record) / 2, "MODERATE")
@@ -90,11 +84,11 @@ def flood_events(
     )
     return episodes.select(
         "station_key",
-        "event_start",
-        "event_end",
-        elapsed("event_start", "event_end", HOUR).alias("event_duration_hours"),
-        "reading_count",
-        "peak_water_level",
+        F.col("first").alias("event_start"),
+        F.col("last").alias("event_end"),
+        elapsed("first", "last", HOUR).alias("event_duration_hours"),
+        F.col("rows").alias("reading_count"),
+        peak.alias("peak_water_level"),
         severity.alias("event_severity"),
     ).withColumns(month_columns("event_start"))
 
@@ -117,67 +111,3 @@ def risk_assessments(levels: DataFrame, dim_stations: DataFrame) -> DataFrame:
         change.alias("level_change"),
         trend.alias("trend"),
     )
-
-
-def _count_so_far(condition: Column, window: WindowSpec) -> Column:
-    return F.sum(flag(condition)).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-
-def _runs_in_segments(levels: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The runs of high readings inside each segment, marked if they touch one of its ends."""
-    # No gap may be long enough to jump a segment, whose low readings would go unseen.
-    segmented, segment = in_segments(
-        levels.select("station_key", "reading_datetime", "water_level", "is_high_risk"),
-        "station_key",
-        "reading_datetime",
-        max(SEGMENT, max_gap),
-    )
-    previous_time = F.lag("reading_datetime").over(segment)
-    was_high = F.lag("is_high_risk", 1, 0).over(segment) == 1
-    continues = was_high & follows_within(previous_time, "reading_datetime", max_gap)
-    marks = {
-        "starts_run": ~continues,
-        "is_first": previous_time.isNull(),
-        "is_last": F.lead("reading_datetime").over(segment).isNull(),
-    }
-    return (
-        segmented.withColumns(marks)
-        .where("is_high_risk = 1")
-        .withColumn("run", _count_so_far(F.col("starts_run"), segment))
-        .groupBy("station_key", "segment", "run")
-        .agg(
-            F.min("reading_datetime").alias("event_start"),
-            F.max("reading_datetime").alias("event_end"),
-            F.count("*").alias("reading_count"),
-            F.max("water_level").alias("peak_water_level"),
-            F.bool_or("is_first").alias("opens_segment"),
-            F.bool_or("is_last").alias("closes_segment"),
-        )
-    )
-
-
-def _join_runs(runs: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Join runs across segment borders.
-
-    Only the runs at a segment's ends, at most two of them, share a window with the rest of their
-    station. Every other run is a finished episode and gets a window of its own.
-    """
-    at_border = F.col("opens_segment") | F.col("closes_segment")
-    window = Window.partitionBy("station_key", "inner_run").orderBy("event_start")
-    continues = (
-        F.col("opens_segment")
-        & F.lag("closes_segment", 1, False).over(window)
-        & follows_within(F.lag("event_end").over(window), "event_start", max_gap)
-    )
-    return (
-        runs.withColumn("inner_run", F.when(~at_border, F.col("event_start")))
-        .withColumn("starts_episode", ~continues)
-        .withColumn("episode", _count_so_far(F.col("starts_episode"), window))
-        .groupBy("station_key", "inner_run", "episode")
-        .agg(
-            F.min("event_start").alias("event_start"),
-            F.max("event_end").alias("event_end"),
-            F.sum("reading_count").alias("reading_count"),
-            F.max("peak_water_level").alias("peak_water_level"),
-        )
-    )

@@ -2,17 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import flag
-from gaugeflow.functions.times import is_weekend, micros, month_columns, utc_date, utc_hour
-from gaugeflow.operators.lookups import READING_COLUMNS
-from gaugeflow.operators.series import with_neighbours
+from gaugeflow.functions.times import (
+    is_weekend,
+    micros,
+    month_columns,
+    period_index,
+    utc_date,
+    utc_hour,
+)
+from gaugeflow.operators.series import SEGMENT, with_neighbours
+from gaugeflow.schemas import READING_COLUMNS
 
 # How many rows on either side of a reading the centred statistics cover.
 CENTRED_REACH = 2
 
+# The trailing statistics add levels up as whole numbers of these steps.
+STEPS_PER_METRE = 1e12
+
 
 def centred_features(readings: DataFrame) -> DataFrame:
     """The feature table: previous level, change, rolling statistics and calendar fields.
@@ -49,49 +59,56 @@ def centred_features(readings: DataFrame) -> DataFrame:
 def trailing_features(readings: DataFrame, span: timedelta = timedelta(hours=3)) -> DataFrame:
     """Each reading's change, and the count, mean and deviation over the span that ends with it.
 
-    A sliding frame is summed afresh for every row, which is quadratic for a gauge that reports
-    every few seconds. Time is cut into blocks as long as the span instead. A frame is then the
-    head of its own block plus the tail of the block before, and both are running aggregates.
+    Spark sums a sliding frame afresh for every row, which is quadratic for a gauge that reports
+    every few seconds. Here a frame is the difference of two running sums. These are kept as exact
+    decimals, because subtracting large floating-point sums would drown a small deviation.
     """
-    changes = with_neighbours(
-        readings.select(*READING_COLUMNS),
-        "station_id",
-        "reading_datetime",
-        {"previous_level": ("water_level", -1)},
-    )
-    instant = F.unix_micros("reading_datetime")
-    phase = F.pmod(instant, F.lit(micros(span)))
-    # Every reading appears in its own block and, as part of the tail, in the next one.
-    doubled = changes.withColumn("in_tail", F.explode(F.lit([False, True]))).withColumns(
-        {"block": instant - phase + F.when(F.col("in_tail"), micros(span)).otherwise(0)}
+    length = max(SEGMENT, span)
+    home = period_index("reading_datetime", length)
+    # The readings at the end of a segment are lent to the next, whose first frames reach them.
+    reach = F.timestamp_micros(F.unix_micros("reading_datetime") + micros(span))
+    segmented = (
+        readings.where("station_id IS NOT NULL")
+        .select(*READING_COLUMNS)
+        .withColumn("segment", F.explode(F.sequence(home, period_index(reach, length))))
+        .repartition("station_id", "segment")
     )
-
-    block = Window.partitionBy("block", "station_id")
-    level, in_tail = F.col("water_level"), F.col("in_tail")
-    parts = doubled.withColumn("phase", phase).withColumns(
-        {
-            "tail": _running_moments(F.when(in_tail, level), block.orderBy(F.desc("phase"))),
-            "head": _running_moments(F.when(~in_tail, level), block.orderBy("phase")),
-        }
+    in_time = Window.partitionBy("station_id", "segment").orderBy("micros")
+    through_row = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_frame = in_time.rangeBetween(Window.unboundedPreceding, -micros(span) - 1)
+
+    def over_frame(aggregate: Column) -> Column:
+        return aggregate.over(through_row) - F.coalesce(aggregate.over(before_frame), F.lit(0))
+
+    level, count = F.col("water_level"), F.col("readings_3h")
+    steps = F.rint(level * STEPS_PER_METRE).cast("bigint").cast("decimal(15)")
+    framed = (
+        segmented.join(_levels_before(segmented), ["station_id", "segment"], "left")
+        .withColumns({"micros": F.unix_micros("reading_datetime"), "steps": steps})
+        .withColumn("square", F.col("steps") * F.col("steps"))
+        .withColumns(
+            {
+                "readings_3h": over_frame(F.count("*")),
+                "steps": over_frame(F.sum("steps")),
+                "square": over_frame(F.sum("square")),
+                "previous_level": F.coalesce(F.lag(level).over(in_time), "level_before"),
+            }
+        )
     )
-
-    head, tail = F.col("head"), F.col("tail")
-    count = head["count"] + tail["count"]
-    step = F.coalesce(tail["mean"] - head["mean"], F.lit(0.0))
-    squares = head["squares"] + tail["squares"] + step * step * head["count"] * tail["count"] / count
-    return parts.where(~in_tail).select(
+    scatter = (count * F.col("square") - F.col("steps") * F.col("steps")).cast("double")
+    deviation = F.sqrt(F.try_divide(scatter, count * (count - 1)))
+    return framed.where(F.col("segment") == home).select(
         *READING_COLUMNS,
         (level - F.col("previous_level")).alias("level_change"),
-        count.alias("readings_3h"),
-        (head["mean"] + step * tail["count"] / count).alias("trailing_avg_3h"),
-        F.sqrt(F.try_divide(squares, count - 1)).alias("trailing_std_3h"),
+        count,
+        (F.col("steps").cast("double") / count / STEPS_PER_METRE).alias("trailing_avg_3h"),
+        (deviation / STEPS_PER_METRE).alias("trailing_std_3h"),
     )
 
 
-def _running_moments(value: Column, window: WindowSpec) -> Column:
-    """The count, mean and sum of squared deviations of the values up to and level with a row."""
-    count, variance = F.count(value).over(window), F.var_pop(value).over(window)
-    # An average of equal values can be off in its last digit, which would show up as a spread.
-    mean = F.when(variance == 0, F.max(value).over(window)).otherwise(F.avg(value).over(window))
-    squares = F.coalesce(variance * count, F.lit(0.0))
-    return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
+def _levels_before(segmented: DataFrame) -> DataFrame:
+    """For each station and segment, the last level of the segment before, however long ago."""
+    last_level = F.max_by("water_level", "reading_datetime").alias("last_level")
+    before = F.lag("last_level").over(Window.partitionBy("station_id").orderBy("segment"))
+    ends = segmented.groupBy("station_id", "segment").agg(last_level)
+    return ends.select("station_id", "segment", before.alias("level_before"))

@@ -82,8 +82,7 @@ def _linked_cells(members: DataFrame, side: float, reach: float) -> DataFrame:
         parts = _boxes(positions, side, depth)
         pairs = unsettled.join(found[-1], cell_pair, "left_anti").select("graph", "a_id", "b_id")
         for end in ("a", "b"):
-            named = parts.select("graph", F.col("parent").alias(f"{end}_id"), F.col("box").alias(end))
-            pairs = pairs.join(named, ["graph", f"{end}_id"])
+            pairs = pairs.join(parts.toDF("graph", f"{end}_id", end), ["graph", f"{end}_id"])
 
 
 def _boxes(positions: DataFrame, side: float, depth: int) -> DataFrame:

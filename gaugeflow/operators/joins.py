@@ -5,13 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
-
+from gaugeflow.session import fits_broadcast
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for rows is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+SALTS = 16
 
 
 def lookup_join(

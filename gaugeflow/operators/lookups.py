@@ -10,8 +10,8 @@ from gaugeflow.functions.times import on_dates
 from gaugeflow.operators.entities import READINGS, STATIONS, WARNINGS, Entity
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import latest_per_key
+from gaugeflow.schemas import READING_COLUMNS
 
-READING_COLUMNS = ("station_id", "reading_datetime", "water_level")
 STATION_COLUMNS = ("station_id", "station_name", "river_name", "town", "latitude", "longitude")
 
 

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.numbers import clamp, flag
 from gaugeflow.functions.times import HOUR, follows_within
 from gaugeflow.operators.joins import lookup_join
-from gaugeflow.operators.lookups import READING_COLUMNS
 from gaugeflow.operators.series import with_neighbours
+from gaugeflow.schemas import READING_COLUMNS
 
 FORECAST_FEATURES = ("trend", "spike", "slow_change")
 WARNING_FEATURES = ("relative_level", "is_high_risk", "record_share")
 
+# How many readings, its own included, a forecast's features are taken from.
+FORECAST_READINGS = 3
+
 # Readings further apart than this say nothing about each other.
 HORIZON = 24 * HOUR
 

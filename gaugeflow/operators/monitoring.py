@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import Quality
 from gaugeflow.functions.numbers import percentage, total
-from gaugeflow.functions.times import DAY, HOUR, MINUTE, elapsed, midnight, month_columns, utc_date
-from gaugeflow.operators import payloads
+from gaugeflow.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    elapsed,
+    midnight,
+    month_columns,
+    utc_date,
+)
+from gaugeflow.operators import payloads, requests
 from gaugeflow.operators.series import counts_per_period
 
 
@@ -32,7 +41,9 @@ def station_freshness(
     )
 
 
-def volume_by_period(bronze: DataFrame, readings: DataFrame, limits: Quality = Quality()) -> DataFrame:
+def volume_by_period(
+    bronze: DataFrame, readings: DataFrame, limits: Quality = Quality()
+) -> DataFrame:
     """Bronze messages per hour and silver readings per day, against the minimum of their layer."""
 
     def judged(layer: str, counts: DataFrame, minimum: int) -> DataFrame:
@@ -138,12 +149,44 @@ def pass_rates(check_log: DataFrame, target_percentage: float = 99.0) -> DataFra
     )
 
 
+def job_history(job_runs: DataFrame) -> DataFrame:
+    """For each job: how often it ran and failed, how long it takes, and its last run."""
+    seconds = F.when(F.isnull("error"), F.col("seconds"))
+    return job_runs.groupBy("job").agg(
+        F.count("*").alias("runs"),
+        F.count("error").alias("failures"),
+        F.avg(seconds).alias("avg_seconds"),
+        F.max(seconds).alias("max_seconds"),
+        F.max("started_at").alias("last_started"),
+        F.max_by("error", "started_at").alias("last_error"),
+    )
+
+
+def feed_health(calls: DataFrame) -> DataFrame:
+    """For each feed and day: its calls, retries, failures, response times and last success.
+
+    A feed is named by its topic, so the history endpoints of all stations count as one.
+    """
+    succeeded = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    return calls.groupBy(
+        F.coalesce(requests.topic_of(F.col("endpoint")), F.lit("other")).alias("feed"),
+        utc_date("called_at").alias("call_date"),
+    ).agg(
+        F.count("*").alias("call_count"),
+        F.count_if(F.col("attempt") > 1).alias("retry_count"),
+        percentage(F.count_if(~succeeded), F.count("*")).alias("failure_percentage"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        F.max("latency_ms").alias("max_latency_ms"),
+        F.max(F.when(succeeded, F.col("called_at"))).alias("last_success"),
+    )
+
+
 def delivery_delays(deliveries: DataFrame) -> DataFrame:
     """Percentiles of the seconds from measurement to broker, for each topic and month.
 
     `deliveries` are typed readings with their lineage, whether valid or not.
     """
-    delay = elapsed("reading_datetime", "kafka_timestamp", timedelta(seconds=1))
+    delay = elapsed("reading_datetime", "kafka_timestamp", SECOND)
     percentiles = F.percentile_approx("delay", [0.5, 0.95, 0.99], 2000)
     return (
         deliveries.where("reading_datetime IS NOT NULL")

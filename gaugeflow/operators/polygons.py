@@ -18,53 +18,62 @@ def stations_in_areas(stations: DataFrame, areas: DataFrame) -> DataFrame:
     costs no more cells than a small one, and a ring is only tested against positions close to it.
     Stations that share a position are tested once.
     """
-    boxes = materialize(_boxed_rings(areas))
-    levels = [row.level for row in boxes.select("level").distinct().collect()]
-
-    def cell(degrees: str) -> Column:
-        return F.floor(F.col(degrees) / F.pow(2, "level"))
-
-    area_cells = boxes.withColumn("x", F.explode(F.sequence(cell("west"), cell("east"))))
-    area_cells = area_cells.withColumn("y", F.explode(F.sequence(cell("south"), cell("north"))))
+    rings = areas.where(_is_usable(F.col("boundary"))).select("area_id", "county", "boundary")
+    area_cells = materialize(_covering_cells(rings))
+    levels = [row.level for row in area_cells.select("level").distinct().collect()]
 
     position = ["longitude", "latitude"]
     position_cells = (
         stations.select(*position)
         .distinct()
         .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
-        .withColumns({"x": cell("longitude"), "y": cell("latitude")})
+        .withColumns({"x": _cell("longitude"), "y": _cell("latitude")})
     )
 
     lon, lat = F.col("longitude"), F.col("latitude")
-    in_box = lon.between(F.col("west"), F.col("east")) & lat.between(F.col("south"), F.col("north"))
-    inside = (
+    candidates = (
         lookup_join(position_cells, area_cells, ["level", "x", "y"], position, how="inner")
-        .where(in_box & _ring_contains(F.col("boundary"), lon, lat))
-        .select("area_id", "county", *position)
+        .where(lon.between(F.col("west"), F.col("east")))
+        .where(lat.between(F.col("south"), F.col("north")))
+        .select("area_id", *position)
     )
-    matches = lookup_join(stations, inside, position, spread_by=["station_id"], how="inner")
+    inside = (
+        lookup_join(candidates, rings, ["area_id"], spread_by=position, how="inner")
+        .where(_ring_contains(F.col("boundary"), lon, lat))
+        .drop("boundary")
+    )
+    matches = lookup_join(stations, materialize(inside), position, ["station_id"], how="inner")
     return matches.select("area_id", "station_id", "county", "station_name")
 
 
-def _boxed_rings(areas: DataFrame) -> DataFrame:
-    """The areas that have a usable ring, with its bounding box and the grid level that suits it."""
-
+def _is_usable(ring: Column) -> Column:
     def is_on_earth(corner: Column) -> Column:
         in_range = corner["lon"].between(-180, 180) & corner["lat"].between(-90, 90)
         return F.coalesce(in_range, F.lit(False))
 
-    boxes = areas.where((F.size("boundary") >= 3) & F.forall("boundary", is_on_earth)).select(
-        "area_id",
-        "county",
-        "boundary",
-        F.array_min("boundary.lon").alias("west"),
-        F.array_max("boundary.lon").alias("east"),
-        F.array_min("boundary.lat").alias("south"),
-        F.array_max("boundary.lat").alias("north"),
-    )
+    return (F.size(ring) >= 3) & F.forall(ring, is_on_earth)
+
+
+def _covering_cells(rings: DataFrame) -> DataFrame:
+    """Each area's bounding box, once for every cell that it touches in the grid that suits it."""
     extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
     level = F.greatest(F.ceil(F.log2(extent / 4)), F.lit(FINEST_LEVEL))
-    return boxes.withColumn("level", level.cast("int"))
+    return (
+        rings.select(
+            "area_id",
+            F.array_min("boundary.lon").alias("west"),
+            F.array_max("boundary.lon").alias("east"),
+            F.array_min("boundary.lat").alias("south"),
+            F.array_max("boundary.lat").alias("north"),
+        )
+        .withColumn("level", level.cast("int"))
+        .withColumn("x", F.explode(F.sequence(_cell("west"), _cell("east"))))
+        .withColumn("y", F.explode(F.sequence(_cell("south"), _cell("north"))))
+    )
+
+
+def _cell(degrees: str) -> Column:
+    return F.floor(F.col(degrees) / F.pow(2, "level"))
 
 
 def _ring_contains(ring: Column, lon: Column, lat: Column) -> Column:

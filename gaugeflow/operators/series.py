@@ -1,8 +1,8 @@
 """Ordered work on time series without ever sorting one whole series in one task.
 
-A busy gauge can hold a large share of all readings, so no window here is partitioned by series
-alone. Series are cut into week-long segments instead. With one row per whole second at most, a
-segment has at most 604,800 rows, however large the table is.
+A busy gauge can hold a large share of all readings, so series are cut into week-long segments.
+With one row per whole second at most, a segment has at most 604,800 rows, however large the table
+is. Only a few rows from the ends of each segment ever meet the rest of their series.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import period_index, period_start
+from gaugeflow.functions.numbers import flag
+from gaugeflow.functions.times import follows_within, period_index, period_start
 
 SEGMENT = timedelta(days=7)
 
@@ -24,17 +25,12 @@ def latest_per_key(
     Spark applies the limit before the shuffle as well as after it, so a key with very many rows
     sends at most `count` of them from each task.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*(F.desc_nulls_last(name) for name in order))
-    ranked = rows.withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") <= count).drop("recency")
+    return _first_rows(rows, key, [f"{name} DESC NULLS LAST" for name in order], count)
 
 
-def in_segments(
-    rows: DataFrame, key: str, time: str, length: timedelta = SEGMENT
-) -> tuple[DataFrame, WindowSpec]:
-    """Rows with a `segment` column, spread by key and segment, and the window over a segment."""
-    segmented = rows.withColumn("segment", period_index(time, length)).repartition(key, "segment")
-    return segmented, Window.partitionBy(key, "segment").orderBy(time)
+def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that comes first in `order`."""
+    return _first_rows(rows, key, order, count=1)
 
 
 def with_neighbours(
@@ -50,7 +46,7 @@ def with_neighbours(
     """
     offsets = [offset for _, offset in neighbours.values()]
     before, after = max(0, -min(offsets)), max(0, max(offsets))
-    segmented, segment = in_segments(rows, key, time)
+    segmented, segment = _in_segments(rows, key, time)
 
     def shifted(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(*source).over(window) for name, source in neighbours.items()}
@@ -72,6 +68,67 @@ def with_neighbours(
     return inner.select(*columns).union(outer.select(*columns))
 
 
+def runs(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    state: Column,
+    max_gap: timedelta,
+    min_rows: int = 1,
+) -> DataFrame:
+    """The unbroken runs of rows that share a non-null `state` and follow within `max_gap`.
+
+    Each run of at least `min_rows` gives its key, `first` and `last` time, `rows` and `peak` value.
+    Runs are found inside segments, and those that touch a segment's end are then joined up.
+    """
+    # No gap may be long enough to jump a segment, whose rows would go unseen.
+    segmented, segment = _in_segments(
+        rows.select(key, time, value, state.alias("state")), key, time, max(SEGMENT, max_gap)
+    )
+    previous_time = F.lag(time).over(segment)
+    marks = {
+        "continues": _same_state(segment) & follows_within(previous_time, time, max_gap),
+        "opens_segment": previous_time.isNull(),
+        "closes_segment": F.lead(time).over(segment).isNull(),
+    }
+    at_border = F.col("opens_segment") | F.col("closes_segment")
+    pieces = (
+        segmented.withColumns(marks)
+        .where("state IS NOT NULL")
+        .withColumn("piece", _run_number(segment))
+        .groupBy(key, "segment", "piece", "state")
+        .agg(
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+            F.count("*").alias("rows"),
+            F.max(value).alias("peak"),
+            F.bool_or("opens_segment").alias("opens_segment"),
+            F.bool_or("closes_segment").alias("closes_segment"),
+        )
+        .where(at_border | (F.col("rows") >= min_rows))
+    )
+
+    # A piece away from the borders is a finished run, and gets a window of its own.
+    series = Window.partitionBy(key, "finished").orderBy("first")
+    meets_previous = F.col("opens_segment") & F.lag("closes_segment").over(series)
+    is_near = follows_within(F.lag("last").over(series), "first", max_gap)
+    return (
+        pieces.withColumn("finished", F.when(~at_border, F.col("first")))
+        .withColumn("continues", meets_previous & _same_state(series) & is_near)
+        .withColumn("run", _run_number(series))
+        .groupBy(key, "finished", "run")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("rows").alias("rows"),
+            F.max("peak").alias("peak"),
+        )
+        .where(F.col("rows") >= min_rows)
+        .drop("finished", "run")
+    )
+
+
 def counts_per_period(rows: DataFrame, time: str, length: timedelta) -> DataFrame:
     """`period_start` and `record_count` from the first row's period to the last, gaps as 0."""
     counts = rows.groupBy(period_index(time, length).alias("period")).count()
@@ -84,3 +141,25 @@ def counts_per_period(rows: DataFrame, time: str, length: timedelta) -> DataFram
         .groupBy(period_start(F.col("period"), length).alias("period_start"))
         .agg(F.sum("count").alias("record_count"))
     )
+
+
+def _first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})")
+    return rows.withColumn("key_rank", rank).where(f"key_rank <= {count}").drop("key_rank")
+
+
+def _in_segments(
+    rows: DataFrame, key: str, time: str, length: timedelta = SEGMENT
+) -> tuple[DataFrame, WindowSpec]:
+    """Rows with a `segment` column, spread by key and segment, and the window over a segment."""
+    segmented = rows.withColumn("segment", period_index(time, length)).repartition(key, "segment")
+    return segmented, Window.partitionBy(key, "segment").orderBy(time)
+
+
+def _same_state(window: WindowSpec) -> Column:
+    return F.lag("state").over(window) == F.col("state")
+
+
+def _run_number(window: WindowSpec) -> Column:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(1 - flag(F.col("continues"))).over(so_far)

@@ -1,11 +1,9 @@
-"""What each station's own history says: its usual levels, its outliers and its next hours."""
+"""What each station's own history says: its usual levels and its next hours."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import HOUR, period_index, period_start
-from gaugeflow.operators.joins import lookup_join
-from gaugeflow.operators.lookups import READING_COLUMNS
 
 
 def level_percentiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -21,38 +19,25 @@ def level_percentiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def level_anomalies(readings: DataFrame, max_z_score: float = 3.0) -> DataFrame:
-    """The readings more than `max_z_score` standard deviations from their station's mean."""
-    norms = readings.groupBy("station_id").agg(
-        F.avg("water_level").alias("station_mean"),
-        F.stddev_samp("water_level").alias("station_stddev"),
-    )
-    compared = lookup_join(
-        readings.select(*READING_COLUMNS),
-        norms,
-        key=["station_id"],
-        spread_by=["reading_datetime"],
-        how="inner",
-    )
-    z_score = F.try_divide(F.col("water_level") - F.col("station_mean"), "station_stddev")
-    return compared.withColumn("z_score", z_score).where(F.abs("z_score") > max_z_score)
-
-
 def hourly_projections(readings: DataFrame, hours: int = 6, min_pairs: int = 24) -> DataFrame:
     """Project each station's level with a line fitted from one hour's level to the next hour's.
 
-    The least-squares fit is an ordinary aggregate, so a model for every station costs one shuffle.
-    Readings are reduced to one per clock hour first, which bounds a station's window by the
-    calendar however often it reports.
+    The least-squares fit is an ordinary aggregate, so no task ever holds a station's history.
+    Hours are paired by grouping too: each hourly level is also filed under the hour after it.
     """
     hourly = readings.groupBy(
         "station_id", period_index("reading_datetime", HOUR).alias("hour")
     ).agg(F.max_by("water_level", "reading_datetime").alias("level"))
 
-    by_hour = Window.partitionBy("station_id").orderBy("hour")
-    follows = F.lag("hour").over(by_hour) == F.col("hour") - 1
+    shift, level = F.col("shift"), F.col("level")
     fits = (
-        hourly.withColumn("previous", F.when(follows, F.lag("level").over(by_hour)))
+        hourly.withColumn("shift", F.explode(F.lit([0, 1])))
+        .groupBy("station_id", (F.col("hour") + shift).alias("hour"))
+        .agg(
+            F.max(F.when(shift == 0, level)).alias("level"),
+            F.max(F.when(shift == 1, level)).alias("previous"),
+        )
+        .where(level.isNotNull())
         .groupBy("station_id")
         .agg(
             F.count("previous").alias("training_pairs"),
@@ -68,7 +53,7 @@ def hourly_projections(readings: DataFrame, hours: int = 6, min_pairs: int = 24)
     predicted = F.aggregate(
         F.sequence(F.lit(1), "hours_ahead"),
         F.col("last_level"),
-        lambda level, _: F.col("intercept") + F.col("slope") * level,
+        lambda guess, _: F.col("intercept") + F.col("slope") * guess,
     )
     return fits.withColumn("hours_ahead", F.explode(F.sequence(F.lit(1), F.lit(hours)))).select(
         "station_id",

@@ -1,21 +1,16 @@
-"""The gold jobs: a full build of the star schema, a rebuild of a date range and a refresh."""
+"""The gold job: build the star schema from silver, register it, and sum it up."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import total
-from gaugeflow.functions.times import DAY, date_key, in_months, midnight, on_dates
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import changes, dashboards, dimensions, facts
+from gaugeflow.operators import dimensions, facts, statistics, summaries
 from gaugeflow.operators.entities import READINGS, STATIONS
 from gaugeflow.operators.views import VIEWS, View
-from gaugeflow.session import cached, concurrently
-from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.tables import Table
+from gaugeflow.session import concurrently
 
 # For each registered object, the column that adds up to the number of high-risk readings.
 HIGH_RISK_COLUMNS = {
@@ -36,36 +31,54 @@ def build_gold(lake: Lakehouse) -> None:
 
     Every table is overwritten from the layer below, so a run can be repeated after any failure.
     """
-    store_star(lake, lake.silver(READINGS).read(), _station_dimension(lake))
+    store_star(lake, lake.silver(READINGS).read(), station_dimension(lake))
+
+
+def station_dimension(lake: Lakehouse) -> DataFrame:
+    """The station dimension as stored silver gives it now."""
+    return dimensions.station_dimension(lake.silver(STATIONS).read(), lake.catchment_regions.read())
 
 
 def store_star(lake: Lakehouse, readings: DataFrame, dim_stations: DataFrame) -> None:
-    """Replace all gold tables. Each is built from the stored ones before it."""
+    """Replace the tables of the star schema. Each is built from the stored ones before it."""
 
     def store_facts() -> None:
         stations = lake.dim_stations.overwrite(dim_stations)
-        lake.fact_water_levels.overwrite(facts.water_levels(readings, stations))
-        concurrently(lake.spark, partial(store_summaries, lake), partial(store_flood_events, lake))
+        levels = lake.fact_water_levels.overwrite(facts.water_levels(readings, stations))
+        concurrently(
+            lake.spark,
+            lambda: store_summaries(levels, stations),
+            lambda: lake.fact_flood_events.overwrite(facts.flood_events(levels, stations)),
+        )
 
-    calendar = dimensions.calendar_covering(readings)
-    concurrently(lake.spark, store_facts, partial(lake.dim_time.overwrite, calendar))
+    def store_summaries(levels: DataFrame, stations: DataFrame) -> None:
+        daily = lake.fact_daily_summary.overwrite(facts.daily_summary(levels))
+        lake.dashboard_summary.overwrite(summaries.region_day_summary(daily, stations))
 
+    def store_calendar() -> None:
+        lake.dim_time.overwrite(dimensions.calendar_covering(readings))
 
-def store_summaries(lake: Lakehouse) -> None:
-    """Replace the daily and dashboard summaries from the stored reading fact."""
-    daily = lake.fact_daily_summary.overwrite(facts.daily_summary(lake.fact_water_levels.read()))
-    lake.dashboard_summary.overwrite(dashboards.region_day_summary(daily, lake.dim_stations.read()))
+    concurrently(lake.spark, store_facts, store_calendar)
 
 
-def store_flood_events(lake: Lakehouse) -> None:
-    """Replace the flood episodes from the stored reading fact."""
-    events = facts.flood_events(lake.fact_water_levels.read(), lake.dim_stations.read())
-    lake.fact_flood_events.overwrite(events)
+def store_outputs(lake: Lakehouse) -> None:
+    """Replace and register the tables on current risk, monthly risk, stations and next hours."""
+    star = lake.star()
+    current_risk = facts.risk_assessments(star["fact_water_levels"], star["dim_stations"])
+    outputs = (
+        (lake.risk_assessments, current_risk),
+        (lake.risk_metrics, summaries.risk_metrics(star)),
+        (lake.station_summaries, summaries.station_summaries(star)),
+        (lake.flood_predictions, statistics.hourly_projections(lake.silver(READINGS).read())),
+    )
+    concurrently(lake.spark, *(partial(table.overwrite, rows) for table, rows in outputs))
+    for table, _ in outputs:
+        lake.catalog.register_table(table)
 
 
 def register_gold(lake: Lakehouse) -> None:
-    """Register the gold tables and the views over them in the catalog."""
-    for table in (*lake.star_tables, lake.dashboard_summary):
+    """Register the tables of the star schema and the views over them in the catalog."""
+    for table in lake.star_tables:
         lake.catalog.register_table(table)
     for view in VIEWS:
         register_view(lake, view)
@@ -84,116 +97,13 @@ def inventory(lake: Lakehouse) -> DataFrame:
     """Each registered gold object's rows and high-risk readings, of which all must have as many."""
     views = {view.name for view in VIEWS}
 
-    def measure(name: str, high_risk: str | None) -> DataFrame:
+    def measure(name: str, column: str | None) -> DataFrame:
+        high_risk = total(column) if column else F.lit(None).cast("bigint")
         return lake.catalog.read(name).agg(
             F.lit(name).alias("object_name"),
             F.lit("VIEW" if name in views else "TABLE").alias("object_kind"),
             F.count("*").alias("row_count"),
-            (total(high_risk) if high_risk else F.lit(None).cast("bigint")).alias("high_risk_total"),
+            high_risk.alias("high_risk_total"),
         )
 
     return reduce(DataFrame.union, (measure(*entry) for entry in HIGH_RISK_COLUMNS.items()))
-
-
-def rebuild_range(lake: Lakehouse, first: date, last: date) -> None:
-    """Rebuild gold from stored silver for the readings of some dates, both ends included."""
-    readings = lake.silver(READINGS).read().where(in_months(first, last))
-    stations = lake.dim_stations.overwrite(_station_dimension(lake))
-    replace_levels(lake, readings, stations, first, last)
-
-    levels = lake.fact_water_levels.read().where(in_months(first, last))
-    _replace_dates(lake.fact_daily_summary, facts.daily_summary(levels), first, last)
-    keys = stations.select("station_key").union(lake.fact_flood_events.read().select("station_key"))
-    last_instant = midnight(last) + DAY - timedelta(microseconds=1)
-    spans = keys.distinct().withColumns({"first": F.lit(midnight(first)), "last": F.lit(last_instant)})
-    _refresh_events(lake, spans)
-    _refresh_dashboard(lake, _months(first, last))
-    _extend_calendar(lake, readings.where(on_dates(F.col("reading_datetime"), first, last)))
-    _refresh_registrations(lake)
-
-
-def replace_levels(
-    lake: Lakehouse, readings: DataFrame, stations: DataFrame, first: date, last: date
-) -> None:
-    """Replace some dates of the reading fact. Other days stay, and other months are not opened."""
-    in_range = readings.where(on_dates(F.col("reading_datetime"), first, last))
-    _replace_dates(lake.fact_water_levels, facts.water_levels(in_range, stations), first, last)
-
-
-def refresh_gold(lake: Lakehouse, merged: DataFrame) -> None:
-    """Carry merged silver readings into the stored star, recomputing only what depends on them.
-
-    The station dimension is taken as it is stored. A new scale rescores a station's whole
-    history, which is work for `build_gold`.
-    """
-    fresh = facts.water_levels(merged, lake.dim_stations.read())
-
-    def refresh_summaries() -> None:
-        months = lake.fact_water_levels.partitions_of(fresh)
-        day = ["station_key", "time_key"]
-        touched = lake.fact_water_levels.read(months).join(
-            fresh.select(*day).distinct(), day, "left_semi"
-        )
-        with cached(facts.daily_summary(touched)) as daily:
-            lake.fact_daily_summary.upsert(daily, day)
-        _refresh_dashboard(lake, months)
-
-    lake.fact_water_levels.upsert(fresh, ["station_key", "reading_datetime"])
-    concurrently(
-        lake.spark,
-        refresh_summaries,
-        lambda: _refresh_events(lake, changes.time_spans(fresh, "station_key", "reading_datetime")),
-        lambda: _extend_calendar(lake, merged),
-    )
-    _refresh_registrations(lake)
-
-
-def _station_dimension(lake: Lakehouse) -> DataFrame:
-    return dimensions.station_dimension(lake.silver(STATIONS).read(), lake.catchment_regions.read())
-
-
-def _months(first: date, last: date) -> list[tuple[int, int]]:
-    if first > last:
-        raise ValueError(f"the range starts on {first}, after its end on {last}")
-    indexes = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    return [(index // 12, index % 12 + 1) for index in indexes]
-
-
-def _replace_dates(table: Table, rows: DataFrame, first: date, last: date) -> None:
-    in_range = F.col("time_key").between(date_key(F.lit(first)), date_key(F.lit(last)))
-    table.rewrite(
-        _months(first, last),
-        lambda stored: stored.where(~in_range).unionByName(rows.where(in_range)),
-    )
-
-
-def _refresh_events(lake: Lakehouse, changed_spans: DataFrame) -> None:
-    """Find the episodes around the changed spans afresh: they may grow, merge, split or vanish."""
-    table, key = lake.fact_flood_events, "station_key"
-    table.recover()
-    spans = materialize(changes.spans_with_episodes(changed_spans, table.read()))
-    months = table.partitions_of(changes.months_of(spans))
-    levels = changes.with_span(lake.fact_water_levels.read(months), spans, key, "reading_datetime")
-    fresh = facts.flood_events(levels.where("in_span"), lake.dim_stations.read())
-
-    def swap(stored: DataFrame) -> DataFrame:
-        kept = changes.with_span(stored, spans, key, "event_start", "left").where("NOT in_span")
-        return kept.select(*stored.columns).unionByName(fresh)
-
-    table.rewrite(months, swap)
-
-
-def _refresh_dashboard(lake: Lakehouse, months: Sequence[tuple[int, int]]) -> None:
-    daily = lake.fact_daily_summary.read(months)
-    fresh = dashboards.region_day_summary(daily, lake.dim_stations.read())
-    is_stale = F.trunc("full_date", "month").isin([date(year, month, 1) for year, month in months])
-    lake.dashboard_summary.rewrite([()], lambda stored: stored.where(~is_stale).unionByName(fresh))
-
-
-def _extend_calendar(lake: Lakehouse, readings: DataFrame) -> None:
-    lake.dim_time.rewrite([()], partial(dimensions.calendar_covering, readings))
-
-
-def _refresh_registrations(lake: Lakehouse) -> None:
-    for table in (*lake.star_tables, lake.dashboard_summary):
-        lake.catalog.refresh(table)

@@ -1,22 +1,38 @@
 """Runs through all layers, from the broker to the registered gold views."""
 
 from datetime import datetime
+from functools import partial
 
 from gaugeflow.config import Quality
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.plans import gold, quality, silver
+from gaugeflow.plans import gold, gold_refresh, quality, silver
+from gaugeflow.session import concurrently
 from gaugeflow.sources.brokers import Broker
 from gaugeflow.streaming.bronze import land_available
 
 
-def rebuild_all(
-    lake: Lakehouse, broker: Broker, limits: Quality = Quality(), as_of: datetime | None = None
+def run_layers(
+    lake: Lakehouse,
+    broker: Broker,
+    limits: Quality = Quality(),
+    as_of: datetime | None = None,
+    full: bool = False,
 ) -> None:
-    """Land what the broker holds, then rebuild silver and gold, checking each layer in turn."""
+    """Land what the broker holds and carry it through silver and gold, checking each layer.
+
+    With `full`, silver and gold are rebuilt from all of bronze; otherwise only what is new is
+    processed. Unless a failed check is to stop the run, a layer is checked while the next is built.
+    """
+    steps_after = {
+        "bronze": silver.build_silver if full else silver.update_silver,
+        "silver": gold.build_gold if full else gold_refresh.update_gold,
+        "gold": gold.register_gold,
+    }
     land_available(lake, broker)
-    quality.check_layer(lake, "bronze", limits, as_of)
-    silver.build_silver(lake)
-    quality.check_layer(lake, "silver", limits)
-    gold.build_gold(lake)
-    quality.check_layer(lake, "gold", limits)
-    gold.register_gold(lake)
+    for layer, next_step in steps_after.items():
+        check = partial(quality.check_layer, lake, layer, limits, as_of)
+        if limits.fail_on_error:
+            check()
+            next_step(lake)
+        else:
+            concurrently(lake.spark, partial(next_step, lake), check)

@@ -4,14 +4,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import key_date, utc_date
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators.entities import READINGS
+from gaugeflow.operators.entities import ENTITIES, READINGS
 from gaugeflow.operators.zorder import with_z_value
+from gaugeflow.sources import files
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import BY_MONTH, Table
 
@@ -76,6 +78,26 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     )
 
 
+def compact_lakehouse(lake: Lakehouse) -> DataFrame:
+    """Compact the tables that merges and streams add files to; return their `compact` figures."""
+    growing = (
+        lake.silver(READINGS),
+        lake.first_readings,
+        lake.ml_features,
+        lake.fact_water_levels,
+        lake.fact_daily_summary,
+        *map(lake.quarantine, ENTITIES),
+    )
+    figures = [
+        compact(table).select(F.lit(table.path).alias("table"), "*")
+        for table in growing
+        if table.exists()
+    ]
+    if not figures:
+        raise FileNotFoundError(f"there are no tables to compact in {lake.root}")
+    return reduce(DataFrame.union, figures)
+
+
 def write_z_ordered(
     source: Table,
     path: str,
@@ -85,12 +107,13 @@ def write_z_ordered(
 ) -> Table:
     """Write an unpartitioned copy of a table in which every file covers little of each column.
 
-    The source is only read, so it stays usable throughout.
+    The source is only read, so it stays usable throughout. The copy needs a new folder.
     """
     target = replace(source, path=path, partition_by=(), sort_by=())
-    if source.overlaps(target):
+    if files.is_inside(source.spark, path, source.path):
         raise ValueError("the clustered copy needs a folder apart from its source")
-    file_count = max(min_files, math.ceil(source.size_in_bytes() / target_bytes))
+    size = files.total_bytes(source.spark, source.path)
+    file_count = max(min_files, math.ceil(size / target_bytes))
     # Sixteen cells of the curve or more for each file.
     bits = math.ceil((math.log2(file_count) + 4) / len(columns))
 
@@ -99,18 +122,18 @@ def write_z_ordered(
         ranges = with_z_value(rows, columns, bits).repartitionByRange(file_count, *order)
         return ranges.sortWithinPartitions(*order).drop("z_value")
 
-    target.overwrite(source.read(), along_curve)
+    target.create(source.read(), along_curve)
     return target
 
 
 def write_by_key(rows: DataFrame, path: str, key: str, groups: int = 10) -> Table:
-    """Write rows into `groups` folders by the hash of a key, so that each key is in one folder.
+    """Write a new table of `groups` folders, in which the hash of a row's key picks its folder.
 
     A folder may have many files, so a heavy key is still written by many tasks.
     """
     grouped = rows.withColumn("group_no", F.pmod(F.xxhash64(key), F.lit(groups)).cast("int"))
     table = Table(rows.sparkSession, path, grouped.schema.toDDL(), ("group_no",), sort_by=(key,))
-    table.overwrite(grouped)
+    table.create(grouped)
     return table
 
 

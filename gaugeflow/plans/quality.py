@@ -44,9 +44,11 @@ def check_layer(
     return record(lake, layer, report, limits.fail_on_error)
 
 
-def record(lake: Lakehouse, layer: str, report: DataFrame, fail_on_error: bool = False) -> DataFrame:
+def record(
+    lake: Lakehouse, layer: str, report: DataFrame, fail_on_error: bool = False
+) -> DataFrame:
     """Append a report to the quality log and return it from there. Failures are recorded first."""
-    stamps = {"layer": F.lit(layer), "check_timestamp": F.lit(datetime.now(UTC))}
+    stamps = {"layer": F.lit(layer), "check_timestamp": F.current_timestamp()}
     entries = report.withColumns(stamps).withColumns(
         {
             "check_id": F.xxhash64("table_name", "check_name", *stamps),
@@ -54,11 +56,7 @@ def record(lake: Lakehouse, layer: str, report: DataFrame, fail_on_error: bool =
             "null_count": F.when(F.col("check_name").startswith("null"), F.col("error_count")),
         }
     )
-    lake.quality_log.append(entries)
-
-    results = lake.quality_log.read().withColumnRenamed("check_status", "status")
-    for name, value in stamps.items():
-        results = results.where(F.col(name) == value)
+    results = lake.quality_log.add(entries).withColumnRenamed("check_status", "status")
     failures = results.where("status = 'FAIL'").take(NAMED_FAILURES)
     if failures:
         names = ", ".join(f"{row.table_name}.{row.check_name}" for row in failures)

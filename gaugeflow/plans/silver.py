@@ -1,4 +1,4 @@
-"""The silver jobs: a full build from bronze, and merges of newly delivered items."""
+"""The silver jobs: a full build from bronze, and merges of what has been delivered since."""
 
 import logging
 from functools import partial, reduce
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from gaugeflow import schemas
 from gaugeflow.functions.times import month_columns
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import changes, features, validation
+from gaugeflow.operators import archives, changes, features, validation
 from gaugeflow.operators.entities import ENTITIES, READINGS, Entity
-from gaugeflow.session import cached, concurrently, small_frame
+from gaugeflow.session import concurrently, small_frame
+from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import as_is
+from gaugeflow.streaming.runner import consume
 
 log = logging.getLogger(__name__)
 
@@ -21,25 +23,52 @@ class EmptyTable(ValueError):
     """There are no readings at all, which means that something upstream is broken."""
 
 
-def build_silver(lake: Lakehouse) -> DataFrame:
-    """Rebuild every silver table, its quarantine and the feature table from bronze.
+def build_silver(lake: Lakehouse) -> None:
+    """Rebuild every silver table, its quarantine and the feature table from all of bronze.
 
     Responses are unpacked once into item tables, which all later steps read. Everything is
-    overwritten from bronze, so a run can be repeated after any failure. Returns `accounts`.
+    overwritten from bronze, so a run can be repeated after any failure.
     """
 
-    def unpack(entity: Entity) -> None:
-        lake.items(entity).overwrite(entity.items(lake.read_bronze(entity.topics)), layout=as_is)
+    def unpack(entity: Entity) -> DataFrame:
+        items = entity.items(lake.read_bronze(entity.topics))
+        if entity is READINGS:
+            items = reduce(DataFrame.unionByName, _archived_items(lake), items)
+        return lake.items(entity).overwrite(items, layout=as_is)
 
     def store(entity: Entity) -> None:
-        stored = store_entity(lake, entity, lake.items(entity).read())
+        stored = store_entity(lake, entity, items[entity])
+        lake.catalog.refresh(lake.silver(entity))
         if entity is READINGS:
             store_features(lake, stored)
 
-    concurrently(lake.spark, *(partial(unpack, entity) for entity in ENTITIES))
-    validate_readings(READINGS.clean(lake.items(READINGS).read()))
+    unpacked = concurrently(lake.spark, *(partial(unpack, entity) for entity in ENTITIES))
+    items = dict(zip(ENTITIES, unpacked))
+    validate_readings(READINGS.clean(items[READINGS]))
     concurrently(lake.spark, *(partial(store, entity) for entity in ENTITIES))
-    return accounts(lake)
+
+
+def update_silver(lake: Lakehouse) -> None:
+    """Merge the bronze files that no earlier update has taken, and refresh the features.
+
+    Bronze and the change log are both read through checkpoints, so each response is parsed once
+    and a run that failed is continued by the next.
+    """
+
+    def update(entity: Entity) -> None:
+        bronze = lake.stream_bronze(entity.topics)
+        consume(bronze, partial(merge_bronze, lake, entity), lake, f"merged_{entity.name}")
+        if entity is READINGS:
+            merged = lake.change_log(READINGS).stream()
+            consume(merged, partial(refresh_features, lake), lake, "refreshed_features")
+
+    concurrently(lake.spark, *(partial(update, entity) for entity in ENTITIES))
+
+
+def register_silver(lake: Lakehouse) -> None:
+    """Register the silver tables and the feature table in the catalog."""
+    for table in (*map(lake.silver, ENTITIES), lake.ml_features):
+        lake.catalog.register_table(table)
 
 
 def store_entity(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
@@ -60,33 +89,48 @@ def store_features(lake: Lakehouse, readings: DataFrame) -> DataFrame:
 
 def screen(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
     """Append invalid items to the quarantine, unless they are there already; return the rest."""
-    lake.quarantine(entity).append_new(_quarantine_rows(entity, items), schemas.DELIVERY_ORDER)
+    _set_aside(lake, entity, items)
     return entity.valid(items)
 
 
+def merge_bronze(lake: Lakehouse, entity: Entity, bronze: DataFrame) -> DataFrame:
+    """Unpack bronze rows, once, and hand their items to `merge_items`."""
+    items = lake.items(entity).overwrite(entity.items(bronze), layout=as_is)
+    return merge_items(lake, entity, items)
+
+
+def merge_archives(lake: Lakehouse) -> None:
+    """Merge the readings that were loaded from CSV files or an older database."""
+    for items in _archived_items(lake):
+        merge_items(lake, READINGS, items)
+
+
 def merge_items(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
     """Merge newly delivered items into an entity's silver table, in any order, any number of times.
 
-    Returns the resulting row of every key among the valid items, with its `change_kind`. Keys
-    that did not change are included, so that a refresh downstream still finds its work when the
-    merge is repeated after a failure.
+    The resulting row of every key among the valid items is added to the change log and returned.
+    Keys that did not change are included, so that a refresh downstream still finds its work when
+    the merge is repeated after a failure.
     """
     table = lake.silver(entity)
-    table.recover()
-    with cached(items):
-        incoming = screen(lake, entity, items)
+
+    def merge() -> DataFrame:
+        table.recover()
+        incoming = entity.valid(items)
         stored = table.read(table.partitions_of(incoming))
-        merged = lake.last_merge(entity).overwrite(changes.merged_rows(entity, stored, incoming))
-    table.upsert(merged, entity.key)
-    lake.catalog.refresh(table)
+        merged = lake.change_log(entity).add(changes.merged_rows(entity, stored, incoming), as_is)
+        table.upsert(merged, entity.key, is_new=F.col("change_kind") == "INSERTED")
+        lake.catalog.refresh(table)
+        return merged
+
+    merged, _ = concurrently(lake.spark, merge, partial(_set_aside, lake, entity, items))
     return merged
 
 
 def refresh_features(lake: Lakehouse, merged: DataFrame) -> None:
     """Recompute the features of merged readings and of the neighbours that depend on them."""
     fresh = changes.features_around(lake.silver(READINGS).read(), merged)
-    with cached(fresh):
-        lake.ml_features.upsert(fresh, READINGS.key)
+    lake.ml_features.upsert(materialize(fresh), READINGS.key)
     lake.catalog.refresh(lake.ml_features)
 
 
@@ -102,30 +146,44 @@ def validate_readings(readings: DataFrame) -> DataFrame:
 
 
 def accounts(lake: Lakehouse) -> DataFrame:
-    """For each table of a full build, how many rows came in and where they went."""
+    """For each table after a full build, how many rows came in and where they went."""
 
-    def account(name: str, source: DataFrame, result: DataFrame, invalid: DataFrame) -> DataFrame:
-        parts = {"rows_in": source, "quarantined": invalid, "rows_out": result}
+    def account(name: str, **parts: DataFrame) -> DataFrame:
         tagged = (rows.select(F.lit(part).alias("part")) for part, rows in parts.items())
-        counts = (F.count_if(F.col("part") == part).alias(part) for part in parts)
+        counts = (
+            F.count_if(F.col("part") == part).alias(part)
+            for part in ("rows_in", "quarantined", "rows_out")
+        )
         return reduce(DataFrame.union, tagged).agg(F.lit(name).alias("table_name"), *counts)
 
-    readings = lake.silver(READINGS).read()
     tables = [
         account(
             entity.name,
-            lake.items(entity).read(),
-            lake.silver(entity).read(),
-            lake.quarantine(entity).read(),
+            rows_in=lake.items(entity).read(),
+            quarantined=lake.quarantine(entity).read(),
+            rows_out=lake.silver(entity).read(),
         )
         for entity in ENTITIES
     ]
-    tables.append(account("ml_features", readings, lake.ml_features.read(), readings.limit(0)))
+    readings = lake.silver(READINGS).read()
+    tables.append(account("ml_features", rows_in=readings, rows_out=lake.ml_features.read()))
     superseded = F.col("rows_in") - F.col("quarantined") - F.col("rows_out")
     return reduce(DataFrame.union, tables).select(
         "table_name", "rows_in", "quarantined", superseded.alias("superseded"), "rows_out"
     )
 
 
+def _archived_items(lake: Lakehouse) -> list[DataFrame]:
+    sources = (
+        (lake.archive_readings, archives.csv_items),
+        (lake.legacy_readings, archives.database_items),
+    )
+    return [as_items(table.read()) for table, as_items in sources if table.exists()]
+
+
+def _set_aside(lake: Lakehouse, entity: Entity, items: DataFrame) -> None:
+    lake.quarantine(entity).append_new(_quarantine_rows(entity, items), schemas.DELIVERY_ORDER)
+
+
 def _quarantine_rows(entity: Entity, items: DataFrame) -> DataFrame:
     return entity.invalid(items).withColumns(month_columns("kafka_timestamp"))

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import models
+from gaugeflow.operators import facts, models
+from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, WARNINGS
+from gaugeflow.operators.series import latest_per_key
+from gaugeflow.operators.warning_periods import label_readings, warning_periods
 from gaugeflow.sources import files
 from gaugeflow.sources.scratch import materialize
 
@@ -15,6 +18,32 @@ FORECAST = "level_forecast"
 CLASSIFIER = "flood_risk_classifier"
 
 
+def train_models(lake: Lakehouse, cutoff: datetime) -> DataFrame:
+    """Train and save both models on the stored tables; return their `evaluation`."""
+    stations = lake.dim_stations.read()
+    periods = warning_periods(lake.silver(WARNINGS).read(), lake.silver(FLOOD_AREAS).read())
+    labelled = label_readings(lake.fact_water_levels.read(), stations, periods)
+    return evaluation(
+        train_forecast(lake, lake.silver(READINGS).read(), cutoff),
+        train_classifier(lake, labelled, stations, cutoff),
+    )
+
+
+def score_latest(lake: Lakehouse) -> None:
+    """Store and register what the saved models say about each station's newest reading."""
+    station, time = ["station_id"], ["reading_datetime"]
+    readings, stations = lake.silver(READINGS).read(), lake.dim_stations.read()
+    recent = latest_per_key(readings, station, time, count=models.FORECAST_READINGS)
+    newest = materialize(latest_per_key(models.forecast_examples(recent), station, time))
+    lake.level_forecasts.overwrite(models.predict_levels(load_model(lake, FORECAST), newest))
+
+    examples = models.warning_examples(facts.water_levels(newest, stations), stations)
+    classifier = load_model(lake, CLASSIFIER)
+    lake.warning_forecasts.overwrite(models.predict_warnings(classifier, examples))
+    for table in (lake.level_forecasts, lake.warning_forecasts):
+        lake.catalog.register_table(table)
+
+
 def train_forecast(lake: Lakehouse, readings: DataFrame, cutoff: datetime) -> DataFrame:
     """Train and save the next-level forecast; return its predictions from the cutoff on.
 

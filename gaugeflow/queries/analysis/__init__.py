@@ -34,6 +34,13 @@ def flood_event_warning_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return warning_periods.event_coverage(events, feeds.scales(), _periods(feeds))
 
 
+def warning_false_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """How many warnings on each river passed without any of its stations running high."""
+    feeds = Feeds(spark, folder)
+    events = feeds.star()["fact_flood_events"]
+    return warning_periods.false_alarms(events, feeds.scales(), _periods(feeds))
+
+
 def level_forecast(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Train and save the next-level forecast; gives its predictions from the cutoff on."""
     readings = Feeds(spark, folder).silver(READINGS)

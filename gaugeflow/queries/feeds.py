@@ -11,8 +11,10 @@ from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import dimensions, facts, payloads
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
 from gaugeflow.operators.star import Star
+from gaugeflow.plans import gold
 from gaugeflow.session import concurrently, prepare_session
 from gaugeflow.sources.brokers import FolderBroker
+from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import Table
 
 # The dates that reports refer to by default: where the item tables and the messages end.
@@ -43,6 +45,7 @@ class Feeds:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare_session(spark)
         self.folder = str(folder).rstrip("/")
+        self._silver: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> Table:
         """One of the tables."""
@@ -70,7 +73,9 @@ class Feeds:
 
     def silver(self, entity: Entity) -> DataFrame:
         """Its silver table."""
-        return entity.current(self.items(entity))
+        if entity.name not in self._silver:
+            self._silver[entity.name] = entity.current(self.items(entity))
+        return self._silver[entity.name]
 
     def scales(self) -> DataFrame:
         """The stations as the facts need them, without the region lookup."""
@@ -103,9 +108,9 @@ class Feeds:
         )
         return star
 
-    def silver_lakehouse(self) -> Lakehouse:
+    def silver_lakehouse(self, gold_format: str = "parquet") -> Lakehouse:
         """A scratch lakehouse that holds what the gold job reads."""
-        lake = Lakehouse.scratch(self.spark)
+        lake = Lakehouse.scratch(self.spark, gold_format)
         concurrently(
             self.spark,
             lambda: lake.silver(READINGS).overwrite(self.silver(READINGS)),
@@ -113,3 +118,10 @@ class Feeds:
             lambda: lake.catchment_regions.overwrite(self.read("catchment_regions")),
         )
         return lake
+
+    def gold_lakehouse(self) -> Lakehouse:
+        """A scratch lakehouse that holds the star schema."""
+        lake = Lakehouse.scratch(self.spark)
+        readings = materialize(self.silver(READINGS).select(*schemas.READING_COLUMNS))
+        gold.store_star(lake, readings, self.star()["dim_stations"])
+        return lake

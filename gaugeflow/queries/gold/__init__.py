@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import dashboards, facts, views
+from gaugeflow.operators import dashboards, facts, summaries, views
 from gaugeflow.plans import gold, layers
 from gaugeflow.queries.feeds import MESSAGES_END, Feeds
 from gaugeflow.session import concurrently
@@ -18,13 +18,13 @@ def messages_to_top_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Take raw messages through every layer to the ten stations with most high-risk readings."""
     feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
     lake.catchment_regions.overwrite(feeds.read("catchment_regions"))
-    layers.rebuild_all(lake, feeds.broker(), as_of=midnight(MESSAGES_END))
+    layers.run_layers(lake, feeds.broker(), as_of=midnight(MESSAGES_END), full=True)
     return dashboards.top_named_stations(lake.catalog.read(views.STATION_PERFORMANCE.name))
 
 
-def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+def silver_to_gold(spark: SparkSession, folder: str, gold_format: str = "parquet") -> DataFrame:
     """Build and register gold from stored silver; gives the size of every table and view."""
-    lake = Feeds(spark, folder).silver_lakehouse()
+    lake = Feeds(spark, folder).silver_lakehouse(gold_format)
     gold.build_gold(lake)
     gold.register_gold(lake)
     return gold.inventory(lake)
@@ -62,10 +62,22 @@ def risk_assessments(spark: SparkSession, folder: str) -> DataFrame:
     return Lakehouse.scratch(spark).risk_assessments.overwrite(current)
 
 
+def risk_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Store how many stations ran high, and how often, in each region and month."""
+    metrics = summaries.risk_metrics(Feeds(spark, folder).star())
+    return Lakehouse.scratch(spark).risk_metrics.overwrite(metrics)
+
+
+def station_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each reporting station's dates, levels and floods in one row."""
+    lake = Feeds(spark, folder).gold_lakehouse()
+    return lake.station_summaries.overwrite(summaries.station_summaries(lake.star()))
+
+
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store and register the mean level, peak and high-risk readings per region and day."""
     star, lake = Feeds(spark, folder).star(), Lakehouse.scratch(spark)
-    summary = dashboards.region_day_summary(star["fact_daily_summary"], star["dim_stations"])
+    summary = summaries.region_day_summary(star["fact_daily_summary"], star["dim_stations"])
     lake.dashboard_summary.overwrite(summary)
     return lake.catalog.register_table(lake.dashboard_summary)
 
@@ -85,7 +97,8 @@ def v_daily_trends(spark: SparkSession, folder: str) -> DataFrame:
 def v_regional_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The registered view of regions, ranked by their high-risk readings."""
     lake = _stored(spark, folder, "dim_stations", "fact_water_levels")
-    gold.store_flood_events(lake)
+    episodes = facts.flood_events(lake.fact_water_levels.read(), lake.dim_stations.read())
+    lake.fact_flood_events.overwrite(episodes)
     regions = gold.register_view(lake, views.REGIONAL_ANALYSIS)
     return regions.orderBy(F.desc("total_high_risk_events"))
 

@@ -8,7 +8,8 @@ WITH marked AS (
 ), numbered AS (
     SELECT
         *,
-        sum(starts_episode::INT) OVER (PARTITION BY station_key ORDER BY reading_datetime) AS episode
+        sum(starts_episode::INT) OVER (PARTITION BY station_key ORDER BY reading_datetime)
+            AS episode
     FROM marked
     WHERE is_high_risk = 1
 ), episodes AS (

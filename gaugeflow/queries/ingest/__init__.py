@@ -8,9 +8,9 @@ from gaugeflow import schemas
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import payloads, requests
 from gaugeflow.operators.entities import READINGS, STATIONS, WARNINGS
-from gaugeflow.operators.lookups import READING_COLUMNS
 from gaugeflow.plans import ingest
 from gaugeflow.queries.feeds import ITEMS_END, Feeds
+from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.sources import service
 from gaugeflow.sources.brokers import FolderBroker
 

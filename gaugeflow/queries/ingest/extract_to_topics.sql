@@ -3,19 +3,9 @@ WITH answers AS (
         *,
         row_number() OVER (PARTITION BY request_id ORDER BY attempt, call_id)::INT AS turn,
         count(*) OVER (PARTITION BY request_id) AS turns
-    FROM api_calls
+    FROM {{calls_with_topic}}
 ), deciding AS (
-    SELECT
-        *,
-        CASE
-            WHEN endpoint = 'id/stations' THEN 'stations'
-            WHEN endpoint = 'data/readings' THEN 'water-levels'
-            WHEN endpoint = 'id/floods' THEN 'flood-warnings'
-            WHEN endpoint = 'id/floodAreas' THEN 'flood-areas'
-            WHEN regexp_full_match(endpoint, 'id/stations/[^/]+/readings')
-                THEN 'historical-readings'
-        END AS topic
-    FROM answers
+    SELECT * FROM answers
     WHERE http_status NOT IN (429, 500, 502, 503, 504) OR turn IN (4, turns)
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY turn) = 1
 )

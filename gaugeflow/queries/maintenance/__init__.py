@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators.entities import READINGS, STATIONS, Entity
-from gaugeflow.operators.lookups import READING_COLUMNS
-from gaugeflow.plans import gold, maintenance, silver
+from gaugeflow.operators import archives
+from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
+from gaugeflow.plans import gold, gold_refresh, maintenance, silver
 from gaugeflow.queries.feeds import Feeds
+from gaugeflow.schemas import READING_COLUMNS
+from gaugeflow.sources.brokers import replay
 from gaugeflow.sources.tables import BY_MONTH
+from gaugeflow.streaming.bronze import land_available
 
 
 def silver_readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,11 +25,43 @@ def silver_stations_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return stations.select("station_id", *STATIONS.attributes, "change_kind")
 
 
+def silver_warnings_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the warning messages into stored silver; gives the table and how each row changed."""
+    warnings = _upserted(Feeds(spark, folder), WARNINGS)
+    return warnings.select("flood_id", *WARNINGS.attributes, "change_kind")
+
+
+def silver_flood_areas_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the area messages into stored silver; gives the table and how each row changed."""
+    areas = _upserted(Feeds(spark, folder), FLOOD_AREAS)
+    return areas.select("area_id", *FLOOD_AREAS.attributes, "change_kind")
+
+
+def legacy_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the older database's readings into silver under its usual rules; gives the table."""
+    lake = Lakehouse.scratch(spark)
+    items = archives.database_items(Feeds(spark, folder).read("legacy_readings"))
+    silver.merge_items(lake, READINGS, items)
+    return lake.silver(READINGS).read().select(*READING_COLUMNS)
+
+
+def incremental_layer_updates(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Take the messages to gold in several incremental runs; gives the size of every object."""
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    lake.catchment_regions.overwrite(feeds.read("catchment_regions"))
+    for broker in replay(feeds.broker().read(), f"{lake.root}/topics", runs):
+        land_available(lake, broker)
+        silver.update_silver(lake)
+        gold_refresh.update_gold(lake)
+    gold.register_gold(lake)
+    return gold.inventory(lake)
+
+
 def features_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the reading messages and refresh the stored features; gives the feature table."""
     feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
     silver.store_features(lake, lake.silver(READINGS).overwrite(feeds.silver(READINGS)))
-    silver.refresh_features(lake, _merge_messages(feeds, lake, READINGS))
+    silver.refresh_features(lake, silver.merge_bronze(lake, READINGS, feeds.bronze()))
     return lake.ml_features.read().drop(*BY_MONTH)
 
 
@@ -35,7 +70,8 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     lake = feeds.silver_lakehouse()
     gold.build_gold(lake)
-    gold.refresh_gold(lake, _merge_messages(feeds, lake, READINGS))
+    merged = silver.merge_bronze(lake, READINGS, feeds.bronze())
+    gold_refresh.refresh_gold(lake, merged, lake.dim_stations.read())
     return lake.fact_daily_summary.read()
 
 
@@ -64,13 +100,9 @@ def zorder_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     return clustered.read().select(*key, *measures, "_metadata.file_name")
 
 
-def _merge_messages(feeds: Feeds, lake: Lakehouse, entity: Entity) -> DataFrame:
-    return silver.merge_items(lake, entity, entity.items(feeds.bronze()))
-
-
 def _upserted(feeds: Feeds, entity: Entity) -> DataFrame:
     lake = Lakehouse.scratch(feeds.spark)
     lake.silver(entity).overwrite(feeds.silver(entity))
-    kinds = _merge_messages(feeds, lake, entity).select(*entity.key, "change_kind")
+    kinds = silver.merge_bronze(lake, entity, feeds.bronze()).select(*entity.key, "change_kind")
     stored = lake.silver(entity).read()
     return stored.join(kinds, list(entity.key), "left").fillna({"change_kind": "UNCHANGED"})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas
 from gaugeflow.functions.times import midnight
-from gaugeflow.operators import monitoring, payloads
+from gaugeflow.operators import completeness, monitoring, payloads
 from gaugeflow.operators.entities import ENTITIES, READINGS, STATIONS
 from gaugeflow.queries.feeds import ITEM_TABLES, ITEMS_END, MESSAGES_END, Feeds
 
@@ -44,7 +44,9 @@ def table_load_activity(spark: SparkSession, folder: str, as_of: date = ITEMS_EN
     return monitoring.load_activity(load_times, as_of)
 
 
-def recent_quality_results(spark: SparkSession, folder: str, as_of: date = MESSAGES_END) -> DataFrame:
+def recent_quality_results(
+    spark: SparkSession, folder: str, as_of: date = MESSAGES_END
+) -> DataFrame:
     """The last seven days of logged checks, newest first."""
     return monitoring.recent_results(Feeds(spark, folder).read("check_log"), as_of)
 
@@ -62,3 +64,20 @@ def delivery_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def daily_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """About how many stations reported on each day and in the 30 days up to it."""
     return monitoring.daily_station_coverage(Feeds(spark, folder).valid(READINGS))
+
+
+def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each station's series has holes, and how many readings each one lacks."""
+    feeds = Feeds(spark, folder)
+    return completeness.reading_gaps(feeds.silver(READINGS), feeds.silver(STATIONS))
+
+
+def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's share of stations that delivered all their readings, against the 95% target."""
+    feeds = Feeds(spark, folder)
+    return completeness.daily_completeness(feeds.silver(READINGS), feeds.silver(STATIONS))
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The retries, failures, response times and last success of each feed's calls, per day."""
+    return monitoring.feed_health(Feeds(spark, folder).read("api_calls"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.config import Quality
 from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import checks, statistics, validation
+from gaugeflow.operators import checks, faults, validation
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS
-from gaugeflow.plans import gold, quality, silver
+from gaugeflow.plans import quality, silver
 from gaugeflow.queries.feeds import MESSAGES_END, Feeds
 
 REPORT_COLUMNS = ("layer", "table_name", "check_name", "record_count", "error_count", "status")
@@ -27,7 +27,9 @@ def bronze_quality_report(
     return logged.select(*REPORT_COLUMNS)
 
 
-def silver_quality_report(spark: SparkSession, folder: str, limits: Quality = Quality()) -> DataFrame:
+def silver_quality_report(
+    spark: SparkSession, folder: str, limits: Quality = Quality()
+) -> DataFrame:
     """Run and log the silver checks on the readings before and after cleaning."""
     feeds = Feeds(spark, folder)
     typed = READINGS.clean(feeds.items(READINGS))
@@ -39,9 +41,7 @@ def silver_quality_report(spark: SparkSession, folder: str, limits: Quality = Qu
 
 def gold_quality_report(spark: SparkSession, folder: str, limits: Quality = Quality()) -> DataFrame:
     """Build gold, then run and log the gold checks on the stored tables."""
-    lake = Feeds(spark, folder).silver_lakehouse()
-    gold.build_gold(lake)
-    logged = quality.check_layer(lake, "gold", limits)
+    logged = quality.check_layer(Feeds(spark, folder).gold_lakehouse(), "gold", limits)
     return logged.select("layer", "check_name", "observed", "status")
 
 
@@ -74,4 +74,14 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def level_anomalies(spark: SparkSession, folder: str, max_z_score: float = 3.0) -> DataFrame:
     """The readings that lie far from their station's usual level."""
-    return statistics.level_anomalies(Feeds(spark, folder).silver(READINGS), max_z_score)
+    return faults.level_anomalies(Feeds(spark, folder).silver(READINGS), max_z_score)
+
+
+def level_spikes(spark: SparkSession, folder: str, min_jump: float = 0.5) -> DataFrame:
+    """The single readings that jump away from both of their neighbours."""
+    return faults.level_spikes(Feeds(spark, folder).silver(READINGS), min_jump)
+
+
+def stuck_sensors(spark: SparkSession, folder: str, min_readings: int = 12) -> DataFrame:
+    """The spells in which a station kept reporting exactly the same level."""
+    return faults.stuck_sensors(Feeds(spark, folder).silver(READINGS), min_readings)

@@ -23,7 +23,8 @@ SELECT
     'bronze' AS layer, topic AS table_name, check_name, record_count, error_count,
     if(
         100 * error_count
-            > record_count * CASE check_name WHEN 'nulls' THEN 10 WHEN 'duplicates' THEN 1 ELSE 0 END,
+            > record_count
+                * CASE check_name WHEN 'nulls' THEN 10 WHEN 'duplicates' THEN 1 ELSE 0 END,
         'FAIL', 'PASS'
     ) AS status
 FROM topics

@@ -9,9 +9,9 @@ from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import features, lookups
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
-from gaugeflow.operators.lookups import READING_COLUMNS
 from gaugeflow.plans import silver
 from gaugeflow.queries.feeds import ITEMS_END, Feeds
+from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.sources.tables import BY_MONTH
 from gaugeflow.streaming.bronze import land_available
 
@@ -20,7 +20,8 @@ def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Land the messages and build silver from them; gives the account of every table's rows."""
     lake = Lakehouse.scratch(spark)
     land_available(lake, Feeds(spark, folder).broker())
-    return silver.build_silver(lake)
+    silver.build_silver(lake)
+    return silver.accounts(lake)
 
 
 def silver_readings(spark: SparkSession, folder: str) -> DataFrame:

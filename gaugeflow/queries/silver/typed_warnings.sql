@@ -1,7 +1,8 @@
 -- Every delivery of a warning that has an id, flattened.
 WITH parsed AS (
     SELECT *, [
-        CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:\d\d){2}(Z|[+-]\d\d:\d\d)')
+        CASE WHEN
+            regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:\d\d){2}(Z|[+-]\d\d:\d\d)')
             THEN timezone('UTC', try_cast(text AS TIMESTAMPTZ))
         END
         FOR text IN [time_raised, time_message_changed]

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators.entities import READINGS, STATIONS
-from gaugeflow.operators.lookups import READING_COLUMNS
 from gaugeflow.operators.payloads import MESSAGE_LINEAGE
 from gaugeflow.queries.feeds import MESSAGES_END, Feeds
-from gaugeflow.schemas import WARNINGS_TOPIC
+from gaugeflow.schemas import READING_COLUMNS, WARNINGS_TOPIC
 from gaugeflow.sources.brokers import Broker, replay
 from gaugeflow.sources.tables import BY_MONTH
 from gaugeflow.streaming import bronze, metrics, readings
@@ -74,7 +73,9 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     return lake.first_readings.read().select(*READING_COLUMNS, "kafka_topic", "kafka_timestamp")
 
 
-def stream_level_alerts(spark: SparkSession, folder: str, default_threshold: float = 5.0) -> DataFrame:
+def stream_level_alerts(
+    spark: SparkSession, folder: str, default_threshold: float = 5.0
+) -> DataFrame:
     """Watch the live readings; gives an alert for each one above its station's threshold."""
     feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
     readings.start_level_alerts(

@@ -25,6 +25,9 @@ LEVEL_BOUNDS = (-10.0, 50.0)
 # The lineage of a delivered item, in the order that decides which delivery is the latest.
 DELIVERY_ORDER = ("kafka_timestamp", "kafka_topic", "kafka_partition", "kafka_offset", "item_pos")
 
+# What a clean reading comes down to.
+READING_COLUMNS = ("station_id", "reading_datetime", "water_level")
+
 # What the service sends: JSON key -> (column, shape). See `gaugeflow.functions.documents`.
 
 READING_ITEM = {
@@ -188,8 +191,8 @@ SILVER_READINGS = f"""
 SILVER_STATIONS = f"""
     station_id string, latitude double, longitude double, station_name string, river_name string,
     town string, easting int, northing int, catchment_name string, station_types array<string>,
-    typical_low double, typical_high double, max_on_record_value double, processed_at timestamp,
-    {ITEM_LINEAGE}"""
+    typical_low double, typical_high double, max_on_record_value double, period_seconds int,
+    processed_at timestamp, {ITEM_LINEAGE}"""
 
 SILVER_WARNINGS = f"""
     flood_id string, severity string, severity_level int, description string, ea_area_name string,
@@ -236,13 +239,31 @@ RISK_ASSESSMENTS = """
     station_key string, region string, flood_risk_category string, reading_datetime timestamp,
     water_level double, is_high_risk int, risk_score double, level_change double, trend string"""
 
+STATION_SUMMARIES = """
+    station_key string, station_name string, river_name string, region string, first_date date,
+    last_date date, days_reported bigint, reading_count bigint, min_level double, avg_level double,
+    max_level double, high_risk_readings bigint, flood_event_count bigint, flood_hours double"""
+
+RISK_METRICS = f"""
+    region string, {MONTH}, stations_reporting bigint, stations_at_risk bigint,
+    reading_count bigint, high_risk_percentage double, avg_risk_score double"""
+
 FLOOD_PREDICTIONS = """
     station_id string, hours_ahead int, forecast_hour timestamp, predicted_level double,
     training_pairs bigint"""
 
+LEVEL_FORECASTS = """
+    station_id string, reading_datetime timestamp, water_level double, predicted_level double"""
+
+WARNING_FORECASTS = """
+    station_key string, reading_datetime timestamp, warning_probability double,
+    predicted_warning int"""
+
 # Operations: logs, metrics and alerts.
 
-FETCH_LOG = f"{API_CALLS}, error string, topic string, outcome string, run_id string"
+FETCH_LOG = f"{API_CALLS}, error string, topic string, outcome string"
+
+JOB_RUNS = "job string, started_at timestamp, seconds double, error string"
 
 QUALITY_LOG = f"{CHECK_LOG}, observed double"
 

@@ -65,6 +65,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size for rows is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    The optimizer does not see that `explode` multiplies rows, so store such rows before asking.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def small_frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares starting Python workers for them."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -24,22 +24,24 @@ MAX_MESSAGE_BYTES = 20 * 1024 * 1024
 class Broker(Protocol):
     """What the jobs need from a broker. Where `topics` is not given, all topics are meant."""
 
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+    def read(self, topics: Sequence[str] = ()) -> DataFrame:
         """The messages that the broker holds now."""
 
-    def stream(self, topics: Sequence[str] | None = None, batch_limit: int | None = None) -> DataFrame:
+    def stream(self, topics: Sequence[str] = (), batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream from the earliest one, skipping any that have been lost."""
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         """Send `topic`, `msg_key` and `payload`. Messages of one key arrive sorted by `order`."""
 
 
-def open_broker(spark: SparkSession, address: str) -> Broker:
+def open_broker(
+    spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None
+) -> Broker:
     """The broker at `kafka://host:port[,host:port]`, or else the folder at that path."""
     if not address:
         raise ValueError("no broker is set: give kafka://host:port or a folder")
     if address.startswith(KAFKA_SCHEME):
-        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME))
+        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME), kafka_options or {})
     return FolderBroker(spark, address)
 
 
@@ -51,19 +53,17 @@ class KafkaBroker:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+    def read(self, topics: Sequence[str] = ()) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self.read_options(topics)))
 
-    def stream(self, topics: Sequence[str] | None = None, batch_limit: int | None = None) -> DataFrame:
+    def stream(self, topics: Sequence[str] = (), batch_limit: int | None = None) -> DataFrame:
         options = self.read_options(topics, batch_limit)
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         to_kafka(messages, order).write.save(format="kafka", **self.write_options())
 
-    def read_options(
-        self, topics: Sequence[str] | None, batch_limit: int | None = None
-    ) -> dict[str, str]:
+    def read_options(self, topics: Sequence[str], batch_limit: int | None = None) -> dict[str, str]:
         """The connector's options for reading."""
         subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
         return {
@@ -120,10 +120,10 @@ class FolderBroker:
     path: str
     partitions: int = 3
 
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+    def read(self, topics: Sequence[str] = ()) -> DataFrame:
         return _on_topics(self._table().read(), topics)
 
-    def stream(self, topics: Sequence[str] | None = None, batch_limit: int | None = None) -> DataFrame:
+    def stream(self, topics: Sequence[str] = (), batch_limit: int | None = None) -> DataFrame:
         return _on_topics(self._table().stream(batch_limit), topics)
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
@@ -183,5 +183,5 @@ def replay(messages: DataFrame, folder: str, steps: int) -> Iterator[FolderBroke
         yield broker
 
 
-def _on_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+def _on_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics)) if topics else messages

@@ -24,6 +24,15 @@ class Catalog:
         """A registered table or view."""
         return self.spark.table(self.qualified(name))
 
+    def query(self, text: str) -> DataFrame:
+        """The result of SQL in which bare names stand for this database's tables and views."""
+        current = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(text)
+        finally:
+            self.spark.catalog.setCurrentDatabase(current)
+
     def has(self, name: str) -> bool:
         """Whether a table or view of this name is registered."""
         return self.spark.catalog.tableExists(self.qualified(name))

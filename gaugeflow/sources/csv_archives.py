@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import parse_instant
+from gaugeflow.sources import files
 
 FIELDS = ("station", "dateTime", "value", "remark")
 HEADER = ",".join(FIELDS)
@@ -20,10 +21,9 @@ def stream_lines(spark: SparkSession, folder: str, line_separator: str | None =
     Lines are read as text and parsed afterwards, so that a rejected one can be kept as it was.
     By default any of the usual line endings ends a line.
     """
-    lines = spark.readStream.option("maxFileAge", "36500d").text(
-        folder, lineSep=line_separator, recursiveFileLookup=True
-    )
-    return lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
+    reader = spark.readStream.options(**files.EVERY_FILE)
+    lines = reader.text(folder, lineSep=line_separator, recursiveFileLookup=True)
+    return lines.selectExpr("value AS line", "_metadata.file_path AS source_file")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A good line has exactly four fields, a station, valid time text and a plain decimal level.
     """
     line, record = F.col("line"), F.col("record")
+    level = record["value"]
     typed = (
         lines.where((F.trim(line) != "") & (line != HEADER))
         .withColumn("record", F.from_csv(line, SCHEMA, OPTIONS))
@@ -39,7 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             *lines.columns,
             F.nullif(record["station"], F.lit("")).alias("station_id"),
             parse_instant(record["dateTime"]).alias("reading_datetime"),
-            F.when(record["value"].rlike(LEVEL_TEXT), record["value"].cast("double")).alias("water_level"),
+            F.when(level.rlike(LEVEL_TEXT), level.cast("double")).alias("water_level"),
             F.nullif(record["remark"], F.lit("")).alias("remark"),
             record["unreadable"].isNull().alias("has_all_fields"),
         )

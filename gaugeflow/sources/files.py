@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The option without which a file stream skips files that are much older than the newest it saw.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that system sees it."""
@@ -27,6 +30,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under a path."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is a folder or lies somewhere below it."""
+    return f"{absolute(spark, path)}/".startswith(f"{absolute(spark, folder)}/")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder, sorted; none if it does not exist."""
     system, location = hadoop_path(spark, folder)

@@ -1,6 +1,8 @@
 """Working folders on shared storage. They are the only thing this library ever deletes."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +50,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The optimizer also learns their true size, which it can only guess for a derived plan.
     """
-    spark = rows.sparkSession
-    path = f"{ScratchFolder(spark).until_exit().path}/rows"
+    return _stored_in(ScratchFolder(rows.sparkSession).until_exit(), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for the length of a block, so that a stream's batches leave nothing behind."""
+    folder = ScratchFolder(rows.sparkSession)
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _stored_in(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,21 +5,28 @@ own append and overwrite modes.
 """
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from gaugeflow.session import fits_broadcast
 from gaugeflow.sources import files
 from gaugeflow.sources.scratch import ScratchFolder
 
 BY_MONTH = ("year", "month")
 
+# How Spark names partition folders: the stand-in for null, and the characters it escapes.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -66,32 +73,20 @@ class Table:
         """Whether anything has been written yet."""
         return files.exists(self.spark, self.path)
 
-    def size_in_bytes(self) -> int:
-        """The size of the stored files."""
-        system, location = files.hadoop_path(self.spark, self.path)
-        return system.getContentSummary(location).getLength() if self.exists() else 0
-
-    def overlaps(self, other: "Table") -> bool:
-        """Whether two tables share a folder, or one lies inside the other."""
-        outer, inner = sorted(f"{files.absolute(self.spark, each.path)}/" for each in (self, other))
-        return inner.startswith(outer)
-
     def read(self, partitions: Sequence[tuple] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions."""
-        if not self.exists() or (partitions is not None and not partitions):
-            nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
-        rows = reader.load(self.path).select(*self.schema.names)
-        if partitions is None or not self.partition_by:
-            return rows
-        wanted = (f"array({', '.join(map(sql_literal, values))})" for values in partitions)
-        return rows.where(f"array({', '.join(self.partition_by)}) IN ({', '.join(wanted)})")
+        """The stored rows, or those of some partitions, in which case no others are listed."""
+        wanted = [self.path] if partitions is None else map(self._folder_of, partitions)
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        if not folders:
+            return self.spark.sql(
+                f"SELECT fields.* FROM (SELECT CAST(NULL AS struct<{self.ddl}>) AS fields) LIMIT 0"
+            )
+        options = {**self.options, "basePath": self.path} if self.partition_by else self.options
+        return self._conform(self.spark.read.load(folders, self.format, self.ddl, **options))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table as a stream, file by file."""
-        # Without this, files much older than the newest one seen would be skipped.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(**files.EVERY_FILE, **self.options)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         files.make_folder(self.spark, self.path)
@@ -99,12 +94,17 @@ class Table:
         if files.is_file(self.spark, path):
             # A stream refuses the path of a single file, but takes a pattern that matches it.
             path = f"{path.removesuffix(self.name)}{{{self.name}}}"
-        return reader.load(path, self.format, self.schema, **self.options)
+        return reader.load(path, self.format, self.ddl)
 
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
         """The partitions that rows fall into: one small tuple for each folder."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
+    def create(self, rows: DataFrame, layout: Transform | None = None) -> DataFrame:
+        """Write the table into a folder that does not exist yet, and return it as stored."""
+        self._writer(rows, layout).save(mode="errorifexists")
+        return self.read()
+
     def overwrite(self, rows: DataFrame, layout: Transform | None = None) -> DataFrame:
         """Replace the whole table by rows derived from elsewhere, and return it as stored."""
         self.recover()
@@ -124,55 +124,46 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
 
-        The key must determine the partition. `rows` is evaluated twice.
+        The key must determine the partition. `rows` is evaluated more than once.
         """
         self.recover()
         if self.exists():
-            rows = rows.join(self.read(self.partitions_of(rows)), list(key), "left_anti")
+            stored, offered = self.read(self.partitions_of(rows)), rows.select(*key)
+            if fits_broadcast(offered):
+                # An anti join cannot broadcast its left side, and would shuffle all stored keys.
+                stored = stored.join(F.broadcast(offered), list(key), "left_semi")
+            rows = rows.join(stored, list(key), "left_anti")
         self.append(rows)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], is_new: Column | bool = False) -> None:
         """Add rows, replacing stored ones with the same key. Other partitions are not touched.
 
-        The key must determine the partition. `rows` is evaluated more than once.
+        `is_new` marks rows whose key is known not to be stored. A partition that gets only those
+        is appended to rather than rewritten. The key must determine the partition, and `rows` is
+        evaluated more than once.
         """
         self.recover()
         if not self.exists():
             self.append(rows)
             return
-        rows = rows.select(*self.schema.names)
-        self.rewrite(
-            self.partitions_of(rows),
-            lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows),
-        )
+        touched = rows.groupBy(*self.partition_by).agg(F.bool_and(F.lit(is_new))).collect()
+        if contested := [row[:-1] for row in touched if row[-1] is False]:
+            replacements = self._conform(rows).where(self._is_in(contested))
+            kept = self.read(contested).join(replacements, list(key), "left_anti")
+            self._replace(kept.unionByName(replacements))
+        if growing := [row[:-1] for row in touched if row[-1]]:
+            self.append(rows.where(self._is_in(growing)))
 
     def rewrite(
         self, partitions: Sequence[tuple], change: Transform, layout: Transform | None = None
     ) -> None:
-        """Replace the rows of some partitions by `change` applied to them.
-
-        Overwriting is not atomic, and here it destroys its own input. The new rows are therefore
-        staged beside the table first. If the job stops while they are being copied in, the next
-        write finds the stage and completes the copy.
-        """
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
-            raise ValueError(f"{self.name} cannot be rewritten: a stream keeps a list of its files")
+        """Replace the rows of some partitions by `change` applied to them."""
         self.recover()
-        if not partitions:
-            return
-        stage = ScratchFolder(self.spark, self._stages)
-        try:
-            changed = change(self.read(partitions)).select(*self.schema.names)
-            changed.write.parquet(f"{stage.path}/rows")
-        except Exception:
-            stage.remove()
-            raise
-        files.create_text(self.spark, f"{stage.path}/partitions.json", json.dumps(partitions))
-        self._copy_in(stage.path, layout)
-        stage.remove()
+        if partitions:
+            self._replace(change(self.read(partitions)), partitions, layout)
 
     def recover(self) -> None:
-        """Complete a rewrite that was stopped after its rows had been staged."""
+        """Complete an upsert or a rewrite that was stopped after its rows had been staged."""
         for stage in files.children(self.spark, self._stages):
             is_ready = files.exists(self.spark, f"{stage}/partitions.json")
             if is_ready and not files.exists(self.spark, f"{stage}/done"):
@@ -186,19 +177,19 @@ class Table:
             f"{name} = {sql_literal(values[name])}" if name in values else name
             for name in self.partition_by
         )
+        nulls = ", ".join("NULL" for name in self.schema.names if name not in values)
         self.spark.sql(
             f"CREATE TEMPORARY VIEW {view} ({self.ddl}) USING {self.format} "
             f"OPTIONS (path {sql_literal(self.path)}, partitionOverwriteMode 'static')"
         )
         try:
-            nothing = self.read([]).drop(*values)
-            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) TABLE {{rows}}", rows=nothing)
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} LIMIT 0")
         finally:
             self.spark.catalog.dropTempView(view)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """An exactly-once file sink: readers see a batch only after it has been committed."""
-        writer = rows.select(*self.schema.names).writeStream.format(self.format)
+        writer = self._conform(rows).writeStream.format(self.format)
         writer = writer.options(path=self.path, **self.options)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
@@ -206,14 +197,47 @@ class Table:
     def _stages(self) -> str:
         return f"{self.path.rstrip('/')}.staged"
 
+    def _folder_of(self, partition: tuple) -> str:
+        folder = self.path
+        for name, value in zip(self.partition_by, partition):
+            text = NULL_PARTITION if value in (None, "") else str(value)
+            escaped = ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", text)
+            folder += f"/{name}={escaped}"
+        return folder
+
+    def _is_in(self, partitions: Sequence[tuple]) -> Column:
+        wanted = (f"array({', '.join(map(sql_literal, values))})" for values in partitions)
+        return F.expr(f"array({', '.join(self.partition_by)}) IN ({', '.join(wanted)})")
+
+    def _replace(
+        self, rows: DataFrame, partitions: Sequence[tuple] = (), layout: Transform | None = None
+    ) -> None:
+        """Overwrite partitions by rows derived from them. Named ones that get no rows are emptied.
+
+        Overwriting is not atomic, and here it destroys its own input. The new rows are therefore
+        staged beside the table first. If the job stops while they are being copied in, the next
+        write finds the stage and completes the copy.
+        """
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.name} cannot be rewritten: a stream keeps a list of its files")
+        stage = ScratchFolder(self.spark, self._stages)
+        try:
+            self._conform(rows).write.parquet(f"{stage.path}/rows")
+        except Exception:
+            stage.remove()
+            raise
+        files.create_text(self.spark, f"{stage.path}/partitions.json", json.dumps(partitions))
+        self._copy_in(stage.path, layout)
+        stage.remove()
+
     def _copy_in(self, stage: str, layout: Transform | None = None) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
+        rows = self.spark.read.schema(self.ddl).parquet(f"{stage}/rows")
         self._overwrite_partitions(rows, layout)
-        if self.partition_by:
-            listed = json.loads(files.read_text(self.spark, f"{stage}/partitions.json"))
-            emptied = list(set(map(tuple, listed)) - set(self.partitions_of(rows)))
-            for partition in self.partitions_of(self.read(emptied)) if emptied else ():
-                self.truncate(partition)
+        named = json.loads(files.read_text(self.spark, f"{stage}/partitions.json"))
+        if named and self.partition_by:
+            for partition in set(map(tuple, named)) - set(self.partitions_of(rows)):
+                if not self.read([partition]).isEmpty():
+                    self.truncate(partition)
         files.make_folder(self.spark, f"{stage}/done")
 
     def _overwrite_partitions(self, rows: DataFrame, layout: Transform | None = None) -> None:
@@ -221,13 +245,28 @@ class Table:
         writer.save(mode="overwrite")
 
     def _writer(self, rows: DataFrame, layout: Transform | None = None) -> DataFrameWriter:
-        arranged = (layout or self._even_layout)(rows.select(*self.schema.names))
+        arranged = (layout or self._even_layout)(self._conform(rows))
         writer = arranged.write.format(self.format).options(path=self.path, **self.options)
         return writer.partitionBy(*self.partition_by)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
     def _even_layout(self, rows: DataFrame) -> DataFrame:
         """Evenly sized files: a large partition is split over tasks and small ones share a task."""
         rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows
+
+
+@dataclass(frozen=True)
+class Log(Table):
+    """A table that every run adds a folder to, so that several jobs can write to it at once."""
+
+    options: Mapping[str, str] = field(default_factory=lambda: {"recursiveFileLookup": "true"})
+
+    def add(self, rows: DataFrame, layout: Transform | None = None) -> DataFrame:
+        """Add the rows of one run and return just those, as stored."""
+        folder = f"{self.path}/{datetime.now(UTC):%Y-%m-%d/%H%M%S}-{uuid4().hex}"
+        return Table(self.spark, folder, self.ddl, format=self.format).create(rows, layout)

@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.05
 
+# Spark remembers a stream's last hundred batches, which cannot all pass between two reports.
+REPORT_SECONDS = 10
+
 
 class BronzeIngest:
     """Lands each topic in its own table through its own stream, so that one failure stays alone.
@@ -41,8 +44,9 @@ class BronzeIngest:
     def run(self) -> dict[str, str]:
         """Start the streams and report on them until all have ended; return the failures."""
         concurrently(self.lake.spark, *(partial(self._start, topic) for topic in self.pace.topics))
+        batch_seconds = 0 if self.pace.until_caught_up else self.pace.trigger_seconds
         try:
-            while self._is_active_after(self.pace.trigger_seconds):
+            while self._is_active_after(max(REPORT_SECONDS, batch_seconds)):
                 self._record_progress()
         finally:
             self.stop()
@@ -75,7 +79,7 @@ class BronzeIngest:
     def _record_progress(self) -> None:
         rows = [row for topic in self.pace.topics for row in self._news(topic)]
         table = self.lake.ingest_progress
-        table.append(small_frame(self.lake.spark, rows, table.schema))
+        table.add(small_frame(self.lake.spark, rows, table.schema))
 
     def _news(self, topic: str) -> list[dict]:
         """One row for each batch finished since the last report, or one for liveness alone."""
@@ -109,7 +113,7 @@ def _batch_figures(progress, rows: int) -> dict:
 
 
 def land_available(lake: Lakehouse, broker: Broker) -> None:
-    """Land what has arrived and not been landed yet. Raises once the rest is done if a topic fails."""
+    """Land what has not been landed yet. If a topic fails, this raises once the rest are done."""
     if failures := BronzeIngest(lake, broker, CATCH_UP).run():
         raise RuntimeError(f"some topics were not landed: {failures}")
 
@@ -159,5 +163,5 @@ def with_routes(messages: DataFrame, topics: Sequence[str] = schemas.TOPICS) ->
 def dead_letters(lake: Lakehouse) -> DataFrame:
     """The messages that were set aside, with their payload as text for review."""
     text = payload_text(F.col("payload")).alias("payload_text")
-    dead = lake.routed_messages.read([("dead",)])
+    dead = lake.routed_messages.read().where("route = 'dead'")
     return dead.select("topic", "msg_partition", "msg_offset", "broker_time", "reason", text)

@@ -29,7 +29,7 @@ def ingest_rate(messages: DataFrame) -> DataFrame:
     return (
         messages.groupBy("topic", F.window("broker_time", "1 minute"))
         .agg(F.count("*").alias("message_count"), total(F.length("payload")).alias("payload_bytes"))
-        .select("topic", F.col("window.start").alias("window_start"), "message_count", "payload_bytes")
+        .selectExpr("topic", "window.start AS window_start", "message_count", "payload_bytes")
     )
 
 
@@ -57,8 +57,9 @@ def call_health(calls: DataFrame, max_failure_percentage: float = 5.0) -> DataFr
 
 def start_ingest_rate(lake: Lakehouse, broker: Broker, pace: Streaming) -> StreamingQuery:
     """Keep the table of message rates current. A late message corrects its own minute."""
-    messages = broker.stream(batch_limit=pace.batch_limit).withWatermark("broker_time", MAX_LATENESS)
-    return _keep_current(lake, lake.ingest_rate, ingest_rate(messages), ["topic"], pace)
+    messages = broker.stream(batch_limit=pace.batch_limit)
+    rates = ingest_rate(messages.withWatermark("broker_time", MAX_LATENESS))
+    return _keep_current(lake, lake.ingest_rate, rates, ["topic"], pace)
 
 
 def start_call_health(lake: Lakehouse, calls: Table, pace: Streaming) -> StreamingQuery:
@@ -81,10 +82,13 @@ def start_feed_silences(
     lets a late message split or remove one. A silence that lasts until `as_of`, by default the
     time of the batch, has no end.
     """
-    messages = broker.stream(pace.topics, pace.batch_limit)
-    if as_of is not None:
+    messages = broker.stream(pace.topics, pace.batch_limit).select("topic", "broker_time")
+    if as_of is None:
+        messages = _with_heartbeat(messages)
+    else:
         messages = messages.where(F.col("broker_time") <= as_of)
-    activity = messages.groupBy("topic", period_index("broker_time", max_silence).alias("period")).agg(
+    period = period_index("broker_time", max_silence).alias("period")
+    activity = messages.groupBy("topic", period).agg(
         F.min("broker_time").alias("first"), F.max("broker_time").alias("silent_from")
     )
 
@@ -101,6 +105,12 @@ def start_feed_silences(
     return _start_with_small_state(writer, lake, lake.feed_silences.name, pace)
 
 
+def _with_heartbeat(messages: DataFrame) -> DataFrame:
+    """The same rows, in a stream that runs a batch at every trigger even if nothing arrived."""
+    ticks = messages.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return messages.union(ticks.where("value < 0").selectExpr("NULL", "timestamp"))
+
+
 def _keep_current(
     lake: Lakehouse, table: Table, windows: DataFrame, key: list[str], pace: Streaming
 ) -> StreamingQuery:

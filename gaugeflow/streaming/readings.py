@@ -10,10 +10,10 @@ from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import payloads
 from gaugeflow.operators.entities import READINGS, Entity
 from gaugeflow.operators.joins import lookup_join
-from gaugeflow.plans.silver import merge_items
-from gaugeflow.session import cached
+from gaugeflow.operators.series import earliest_per_key
+from gaugeflow.plans.silver import merge_bronze
 from gaugeflow.sources.brokers import Broker
-from gaugeflow.sources.scratch import materialize
+from gaugeflow.sources.scratch import materialize, materialized
 from gaugeflow.streaming.runner import start
 
 
@@ -26,7 +26,7 @@ def start_silver_merge(
     """
 
     def merge(messages: DataFrame, _: int) -> None:
-        merge_items(lake, entity, entity.items(payloads.to_bronze(messages)))
+        merge_bronze(lake, entity, payloads.to_bronze(messages))
 
     writer = broker.stream(entity.topics, pace.batch_limit).writeStream.foreachBatch(merge)
     return start(writer, lake, f"silver_{entity.name}", pace)
@@ -40,15 +40,12 @@ def start_deduplication(lake: Lakehouse, broker: Broker, pace: Streaming) -> Str
     the months that a batch touches are consulted.
     """
 
-    def pass_on(messages: DataFrame, _: int) -> None:
-        deliveries = READINGS.valid(READINGS.items(payloads.to_bronze(messages)))
-        first = F.min_by(F.struct(*deliveries.columns), F.struct(*schemas.DELIVERY_ORDER))
-        copies = deliveries.groupBy(*READINGS.key).agg(first.alias("first")).select("first.*")
-        with cached(copies):
+    def pass_on(deliveries: DataFrame, _: int) -> None:
+        with materialized(earliest_per_key(deliveries, READINGS.key, READINGS.version)) as copies:
             lake.first_readings.append_new(copies, READINGS.key)
 
-    writer = broker.stream(READINGS.topics, pace.batch_limit).writeStream.foreachBatch(pass_on)
-    return start(writer, lake, "first_readings", pace)
+    deliveries = _valid_readings(broker.stream(READINGS.topics, pace.batch_limit))
+    return start(deliveries.writeStream.foreachBatch(pass_on), lake, "first_readings", pace)
 
 
 def start_level_alerts(
@@ -64,11 +61,14 @@ def start_level_alerts(
     stream starts, so a later rebuild of the stations table does not disturb it.
     """
     thresholds = materialize(stations.select("station_id", "typical_high").dropna())
-    messages = broker.stream([schemas.LIVE_READINGS_TOPIC], pace.batch_limit)
-    readings = READINGS.valid(READINGS.items(payloads.to_bronze(messages)))
+    readings = _valid_readings(broker.stream([schemas.LIVE_READINGS_TOPIC], pace.batch_limit))
     alerts = (
-        lookup_join(readings, thresholds, ["station_id"], ["kafka_offset"], how="left")
+        lookup_join(readings, thresholds, ["station_id"], ["kafka_offset", "item_pos"], how="left")
         .withColumn("threshold", F.coalesce("typical_high", F.lit(float(default_threshold))))
         .where("water_level > threshold")
     )
     return start(lake.level_alerts.stream_writer(alerts), lake, "level_alerts", pace)
+
+
+def _valid_readings(messages: DataFrame) -> DataFrame:
+    return READINGS.valid(READINGS.items(payloads.to_bronze(messages)))

@@ -1,5 +1,8 @@
 """Starting a stream with its name, checkpoint and trigger."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.config import Streaming
@@ -15,4 +18,14 @@ def start(writer: DataStreamWriter, lake: Lakehouse, name: str, pace: Streaming)
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.trigger_seconds} seconds")
-    return writer.start(queryName=name, checkpointLocation=lake.checkpoint_path(name))
+    return writer.start(
+        queryName=f"{lake.catalog.database}.{name}", checkpointLocation=lake.checkpoint_path(name)
+    )
+
+
+def consume(
+    stream: DataFrame, process: Callable[[DataFrame], object], lake: Lakehouse, name: str
+) -> None:
+    """Process the rows that no earlier call under this name has processed successfully."""
+    writer = stream.writeStream.foreachBatch(lambda rows, _: process(rows))
+    start(writer, lake, name, CATCH_UP).awaitTermination()

@@ -107,14 +107,15 @@ def test_level_percentiles_are_close_in_rank(spark, feed_folder):
     assert len(rows) == len(expected)
     for row in rows:
         levels = expected[row.station_id]
-        assert (row.reading_count, row.min_level, row.max_level) == (len(levels), levels[0], levels[-1])
+        assert row.reading_count == len(levels)
+        assert (row.min_level, row.max_level) == (levels[0], levels[-1])
         for estimate, share in ((row.p05_level, 0.05), (row.p50_level, 0.5), (row.p95_level, 0.95)):
             assert_near_rank(estimate, levels, share, error=0.01)
 
 
 def test_delay_percentiles_are_close_in_rank(spark, feed_folder):
     months = run_sql(sql_for("sorted_delivery_delays"), feed_folder).to_pylist()
-    expected = {(each["kafka_topic"], each["year"], each["month"]): each["delays"] for each in months}
+    expected = {(row["kafka_topic"], row["year"], row["month"]): row["delays"] for row in months}
     rows = monitoring.delivery_delay_percentiles(spark, feed_folder).collect()
     assert len(rows) == len(expected)
     for row in rows:
