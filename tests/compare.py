@@ -59,3 +59,8 @@ def _is_same(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
     return got == wanted
+
+
+def data_files(folder: str) -> set[Path]:
+    """The data files under a folder. Spark gives every file that it writes a new name."""
+    return set(Path(folder).rglob("part-*"))

@@ -5,6 +5,8 @@ import pytest
 from gaugeflow.config import Storage
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.session import build_session
+from gaugeflow.sources.brokers import FolderBroker
+from tests.build import messages
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -37,6 +39,17 @@ def lake(spark, tmp_path):
     return Lakehouse(spark, Storage(root=str(tmp_path / "lake"), database=database))
 
 
+@pytest.fixture
+def broker(spark, tmp_path):
+    return FolderBroker(spark, str(tmp_path / "topics"))
+
+
+@pytest.fixture
+def send(spark, broker):
+    """A function that delivers messages to the broker as one file."""
+    return lambda *sent: broker.deliver(messages(spark, *sent).coalesce(1))
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
@@ -50,3 +63,10 @@ def settings(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, settings):
+    """Run a test with lookups broadcast, and again as if they were too large for that."""
+    if request.param == "salted":
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
