@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.session import fits_broadcast
 
+# A power of two, so that a salt is the low bits of a hash. A remainder would count as nullable,
+# and the filter that Spark then infers keeps it from sharing a shuffle between the two sides.
 SALTS = 16
 
 
@@ -21,7 +23,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    dealt = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    dealt = rows.withColumn("salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(copies, [*key, "salt"], how).drop("salt")
 

@@ -15,9 +15,9 @@ def with_z_value(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFram
     A column is cut into 2 ** `bits` ranks of about equally many rows. Ranks rather than values
     make this work for any ordered type and any distribution.
     """
-    # The rows with the smallest hashes are a repeatable sample of known size.
-    by_hash = rows.select(*columns).orderBy(F.xxhash64(*columns))
-    sample = by_hash.take(SAMPLES_PER_RANK << bits)
+    sample_size = SAMPLES_PER_RANK << bits
+    share = sample_size / max(rows.count(), sample_size)
+    sample = rows.select(*columns).sample(share, seed=0).collect()
 
     ranked, z_value = rows, F.lit(0).cast("bigint")
     for place, column in enumerate(columns):

@@ -12,7 +12,9 @@ from tests.build import READINGS_DDL, at, frame, random_series, series_frame, tu
 
 
 def close_to(*values):
-    return pytest.approx(values, rel=1e-9, abs=1e-11)
+    return tuple(
+        None if value is None else pytest.approx(value, rel=1e-9, abs=1e-11) for value in values
+    )
 
 
 def deviation(levels):
