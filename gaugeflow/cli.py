@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gaugeflow.config import Config, load_config
-from gaugeflow.lakehouse import BY_STATION_KEY, Lakehouse
-from gaugeflow.operators import monitoring
-from gaugeflow.operators.entities import ENTITIES, STATIONS
+from gaugeflow.functions.times import Dates
+from gaugeflow.lakehouse import Lakehouse
+from gaugeflow.operators import facts, monitoring
+from gaugeflow.operators.entities import ENTITIES, READINGS, STATIONS, WARNINGS
 from gaugeflow.plans import (
     gold,
     gold_refresh,
@@ -25,7 +26,7 @@ from gaugeflow.plans import (
     silver,
     training,
 )
-from gaugeflow.reports import REPORTS
+from gaugeflow.reports import REPORTS, Scope
 from gaugeflow.session import build_session
 from gaugeflow.sources.brokers import Broker, open_broker
 from gaugeflow.sources.database import DatabaseTable
@@ -45,6 +46,14 @@ class Run:
         """The broker that the settings name."""
         return open_broker(self.lake.spark, self.config.streaming.broker, self.config.kafka)
 
+    @property
+    def dates(self) -> Dates | None:
+        """The dates that the command is limited to. Without an end they run up to `--as-of`."""
+        first, last = self.args.start_date, self.args.end_date
+        if last and not first:
+            raise SystemExit("--end-date needs a --start-date")
+        return (first, last or self.args.as_of.date()) if first else None
+
     def show(self, rows: DataFrame) -> None:
         """Write a result whole into the new folder `--output`, or else print its first rows."""
         if self.args.output:
@@ -67,11 +76,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _extract(run: Run) -> None:
     """Poll the service once and publish its responses."""
-    until = run.args.as_of.date() if run.args.history else None
-    outcomes = ingest.poll_service(run.lake, run.config.service, run.broker, until)
+    service, histories = run.config.service, None
+    if run.args.history:
+        today, only_gaps = run.args.as_of.date(), run.args.history == "gaps"
+        histories = ingest.plan_history(run.lake, today, service.history_days, only_gaps)
+    outcomes = ingest.poll_service(run.lake, service, run.broker, histories)
     run.show(outcomes.groupBy("topic", "outcome").count())
 
 
+def _publish_warnings(run: Run) -> None:
+    """Publish each warning in bronze to another broker, keyed and in an envelope of its own."""
+    items = WARNINGS.items(run.lake.read_bronze(WARNINGS.topics, run.dates))
+    ingest.publish_warnings(items, open_broker(run.lake.spark, run.args.target, run.config.kafka))
+
+
 def _bronze(run: Run) -> None:
     """Stream the topics into bronze."""
     if failures := bronze.BronzeIngest(run.lake, run.broker, run.config.streaming).run():
@@ -107,11 +125,10 @@ def _silver(run: Run) -> None:
 
 def _gold(run: Run) -> None:
     """Bring the star schema up to date with silver and register it."""
-    dates = (run.args.start_date, run.args.end_date)
-    if any(dates) and (run.args.full or not all(dates)):
-        raise SystemExit("--start-date and --end-date go together, and not with --full")
-    if any(dates):
-        gold_refresh.rebuild_range(run.lake, *dates)
+    if run.dates and run.args.full:
+        raise SystemExit("--full rebuilds all dates, so it takes no --start-date")
+    if run.dates:
+        gold_refresh.rebuild_range(run.lake, *run.dates)
     elif run.args.full:
         gold.build_gold(run.lake)
     else:
@@ -131,7 +148,8 @@ def _layers(run: Run) -> None:
 
 def _check(run: Run) -> None:
     """Run and log the quality checks of a layer."""
-    run.show(quality.check_layer(run.lake, run.args.layer, run.config.quality, run.args.as_of))
+    limits = run.config.quality
+    run.show(quality.check_layer(run.lake, run.args.layer, limits, run.args.as_of, run.dates))
 
 
 def _stream(run: Run) -> None:
@@ -163,7 +181,13 @@ def _compact(run: Run) -> None:
 
 def _zorder(run: Run) -> None:
     """Write a copy of the reading fact that is clustered by both station and time."""
-    maintenance.write_z_ordered(run.lake.fact_water_levels, run.args.folder, BY_STATION_KEY)
+    maintenance.write_z_ordered(run.lake.fact_water_levels, run.args.folder, facts.LEVEL_KEY)
+
+
+def _split(run: Run) -> None:
+    """Write a copy of the silver readings in groups that keep each station together."""
+    rows = run.lake.silver(READINGS).read_dates(run.dates)
+    maintenance.write_by_key(rows, run.args.folder, "station_id", run.args.groups)
 
 
 def _expire(run: Run) -> None:
@@ -173,15 +197,14 @@ def _expire(run: Run) -> None:
 
 def _export(run: Run) -> None:
     """Archive bronze as gzipped JSON."""
-    rows = run.lake.read_bronze()
-    if run.args.since:
-        rows = rows.where(f"make_date(year, month, day) >= DATE'{run.args.since}'")
-    ingest.export_json(run.lake, rows)
+    ingest.export_json(run.lake, run.lake.read_bronze(dates=run.dates))
 
 
 def _report(run: Run) -> None:
     """Give a chart's data or a report."""
-    run.show(REPORTS[run.args.name](run.lake, run.args.as_of))
+    args = run.args
+    filters = (args.station, args.station_type, args.region, args.risk)
+    run.show(REPORTS[args.name](Scope(run.lake, args.as_of, run.dates, *filters)))
 
 
 def _lag(run: Run) -> None:
@@ -191,10 +214,10 @@ def _lag(run: Run) -> None:
 
 
 def _sql(run: Run) -> None:
-    """Run SQL on the silver and gold tables and the views."""
+    """Run SQL on the silver and gold tables, the views, and the logs and metrics."""
     silver.register_silver(run.lake)
     gold.register_gold(run.lake)
-    for table in run.lake.output_tables:
+    for table in (*run.lake.output_tables, *run.lake.operations_tables):
         run.lake.catalog.register_table(table)
     run.show(run.lake.catalog.query(run.args.query))
 
@@ -203,6 +226,7 @@ BROKER_STREAMS = {
     "parsed-warnings": bronze.start_parsed_ingest,
     "dead-letters": bronze.start_routing,
     "first-readings": readings.start_deduplication,
+    "latest-readings": readings.start_latest_readings,
     "ingest-rate": metrics.start_ingest_rate,
     "feed-silences": metrics.start_feed_silences,
     **{
@@ -222,18 +246,23 @@ def _parser() -> ArgumentParser:
     shared.add_argument("--output", help="a new folder to write the result to, as Parquet")
     shared.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
 
+    dated = ArgumentParser(add_help=False)
+    dated.add_argument("--start-date", type=date.fromisoformat, help="only from this date on")
+    dated.add_argument("--end-date", type=date.fromisoformat, help="only up to this date, included")
+
     parser = ArgumentParser(prog="gaugeflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action: Callable[[Run], None]) -> Callable:
-        subparser = commands.add_parser(name, parents=[shared], help=action.__doc__)
+    def command(name: str, action: Callable[[Run], None], *more: ArgumentParser) -> Callable:
+        subparser = commands.add_parser(name, parents=[shared, *more], help=action.__doc__)
         subparser.set_defaults(action=action)
         return subparser.add_argument
 
     full = {"action": "store_true", "help": "rebuild everything rather than take what is new"}
 
     option = command("extract", _extract)
-    option("--history", action="store_true", help="also fetch every known station's history")
+    option("--history", choices=("all", "gaps"), help="also fetch the known stations' history")
+    command("publish-warnings", _publish_warnings, dated)("target", help="the receiving broker")
     command("bronze", _bronze)
     command("load-csv", _load_csv)("folder")
     command("load-regions", _load_regions)("file")
@@ -245,21 +274,26 @@ def _parser() -> ArgumentParser:
     option = command("silver", _silver)
     option("--full", **full)
     option("--archives", action="store_true", help="also merge the CSV and database loads")
-    option = command("gold", _gold)
-    option("--full", **full)
-    option("--start-date", type=date.fromisoformat, help="rebuild from this date")
-    option("--end-date", type=date.fromisoformat, help="rebuild up to and including this date")
+    command("gold", _gold, dated)("--full", **full)
     command("summarise", _summarise)
     command("layers", _layers)("--full", **full)
-    command("check", _check)("layer", choices=quality.LAYERS)
+    command("check", _check, dated)("layer", choices=quality.LAYERS)
     command("stream", _stream)("name", choices=[*BROKER_STREAMS, "level-alerts", "call-health"])
     command("train", _train)("--cutoff", type=_instant, required=True)
     command("score", _score)
     command("compact", _compact)
     command("zorder", _zorder)("folder", help="a new folder for the copy")
+    option = command("split", _split, dated)
+    option("folder", help="a new folder for the copy")
+    option("--groups", type=int, default=10)
     command("expire", _expire)
-    command("export", _export)("--since", type=date.fromisoformat, help="the first broker date")
-    command("report", _report)("name", choices=REPORTS)
+    command("export", _export, dated)
+    option = command("report", _report, dated)
+    option("name", choices=REPORTS)
+    option("--station", help="the id of one station, for readings")
+    option("--station-type", help="for stations and filtered_trends")
+    option("--region", action="append", help="for filtered_trends; may be repeated")
+    option("--risk", action="append", help="a risk category, for filtered_trends; may be repeated")
     command("lag", _lag)
     command("sql", _sql)("query")
     return parser

@@ -10,6 +10,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# A first and a last date, both included.
+Dates = tuple[date, date]
+
 # Meteorological seasons, starting with December to February.
 SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 

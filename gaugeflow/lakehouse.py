@@ -1,23 +1,28 @@
 """The layout of the lakehouse: every stored table, where it lives and how it is partitioned."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.config import Storage
 from gaugeflow.functions.documents import columns_ddl
+from gaugeflow.functions.times import Dates
 from gaugeflow.operators.entities import READINGS, Entity
 from gaugeflow.operators.star import Star
 from gaugeflow.session import prepare_session
 from gaugeflow.sources.catalog import Catalog
+from gaugeflow.sources.evolving import EvolvingTable
 from gaugeflow.sources.scratch import ScratchFolder
-from gaugeflow.sources.tables import BY_MONTH, Log, Table
+from gaugeflow.sources.tables import BY_MONTH, Log, Table, monthly
 
-# Sorted files compress better and let a filter on one station skip most of their pages.
-BY_STATION_ID = ("station_id", "reading_datetime")
-BY_STATION_KEY = ("station_key", "reading_datetime")
+# The layouts of the large tables. Sorted files compress better and let a filter on the leading
+# column skip most of their pages. Readings are fetched by date, and features by station.
+SILVER_READINGS = monthly("reading_datetime", sort_by=("reading_datetime", "station_id"))
+SCORED_READINGS = monthly("reading_datetime", sort_by=("reading_datetime", "station_key"))
+FEATURES = monthly("reading_datetime", sort_by=("station_id", "reading_datetime"))
 
 BY_LOAD = ("load_no",)
 
@@ -36,32 +41,46 @@ class Lakehouse:
         self.catalog = Catalog(spark, storage.database, self.root)
         table, log = self._table, self._log
 
-        def gold(name: str, ddl: str, *layout: tuple[str, ...]) -> Table:
-            return table(f"gold/{name}", ddl, *layout, format=storage.gold_format)
+        def gold(name: str, ddl: str, **layout) -> Table:
+            return table(f"gold/{name}", ddl, format=storage.gold_format, **layout)
 
-        self.archive_readings = table("bronze/archive_readings", schemas.ARCHIVE_READINGS, BY_LOAD)
-        self.legacy_readings = table("bronze/legacy_readings", schemas.BRONZE_LEGACY, BY_MONTH)
-        self.routed_messages = table("bronze/routed_messages", schemas.ROUTED_MESSAGES, ("route",))
+        self.archive_readings = table(
+            "bronze/archive_readings", schemas.ARCHIVE_READINGS, partition_by=BY_LOAD
+        )
+        self.legacy_readings = table(
+            "bronze/legacy_readings", schemas.BRONZE_LEGACY, **monthly("reading_datetime")
+        )
+        self.routed_messages = table(
+            "bronze/routed_messages", schemas.ROUTED_MESSAGES, partition_by=("route",)
+        )
         self.json_archive = table(
             "archive/bronze_json",
             schemas.JSON_ARCHIVE,
-            ("kafka_topic", "date_str"),
+            partition_by=("kafka_topic", "date_str"),
             format="json",
             options=JSON_ARCHIVE_OPTIONS,
         )
-        self.rejected_lines = table("quarantine/archive_lines", schemas.REJECTED_LINES, BY_LOAD)
+        self.rejected_lines = table(
+            "quarantine/archive_lines", schemas.REJECTED_LINES, partition_by=BY_LOAD
+        )
 
         self.catchment_regions = table("silver/catchment_regions", schemas.CATCHMENT_REGIONS)
-        self.ml_features = table("silver/ml_features", schemas.ML_FEATURES, BY_MONTH, BY_STATION_ID)
-        self.first_readings = table("silver/first_readings", schemas.SILVER_READINGS, BY_MONTH)
+        self.ml_features = table("silver/ml_features", schemas.ML_FEATURES, **FEATURES)
+        self.first_readings = table(
+            "silver/first_readings", schemas.SILVER_READINGS, **monthly("reading_datetime")
+        )
 
         self.dim_time = gold("dim_time", schemas.DIM_TIME)
         self.dim_stations = gold("dim_stations", schemas.DIM_STATIONS)
         self.fact_water_levels = gold(
-            "fact_water_levels", schemas.FACT_WATER_LEVELS, BY_MONTH, BY_STATION_KEY
+            "fact_water_levels", schemas.FACT_WATER_LEVELS, **SCORED_READINGS
+        )
+        self.fact_daily_summary = gold(
+            "fact_daily_summary", schemas.FACT_DAILY_SUMMARY, **monthly("time_key")
+        )
+        self.fact_flood_events = gold(
+            "fact_flood_events", schemas.FACT_FLOOD_EVENTS, **monthly("event_start")
         )
-        self.fact_daily_summary = gold("fact_daily_summary", schemas.FACT_DAILY_SUMMARY, BY_MONTH)
-        self.fact_flood_events = gold("fact_flood_events", schemas.FACT_FLOOD_EVENTS, BY_MONTH)
         self.dashboard_summary = gold("dashboard_summary", schemas.DASHBOARD_SUMMARY)
         self.star_tables = (
             self.dim_time,
@@ -91,10 +110,23 @@ class Lakehouse:
         self.quality_log = log("operations/quality_log", schemas.QUALITY_LOG)
         self.job_runs = log("operations/job_runs", schemas.JOB_RUNS)
         self.ingest_progress = log("operations/ingest_progress", schemas.INGEST_PROGRESS)
-        self.ingest_rate = table("operations/ingest_rate", schemas.INGEST_RATE, BY_MONTH)
-        self.call_health = table("operations/call_health", schemas.CALL_HEALTH, BY_MONTH)
+        windows = monthly("window_start")
+        self.ingest_rate = table("operations/ingest_rate", schemas.INGEST_RATE, **windows)
+        self.call_health = table("operations/call_health", schemas.CALL_HEALTH, **windows)
         self.feed_silences = table("operations/feed_silences", schemas.FEED_SILENCES)
         self.level_alerts = table("operations/level_alerts", schemas.LEVEL_ALERTS)
+        self.latest_readings = table("operations/latest_readings", schemas.LATEST_READINGS)
+        self.operations_tables = (
+            self.fetch_log,
+            self.quality_log,
+            self.job_runs,
+            self.ingest_progress,
+            self.ingest_rate,
+            self.call_health,
+            self.feed_silences,
+            self.level_alerts,
+            self.latest_readings,
+        )
 
     @classmethod
     def scratch(cls, spark: SparkSession, gold_format: str = "parquet") -> "Lakehouse":
@@ -104,11 +136,15 @@ class Lakehouse:
 
     def bronze(self, topic: str) -> Table:
         """A topic's raw messages."""
-        return self._table(f"bronze/{topic}", schemas.BRONZE, (*BY_MONTH, "day"))
+        return self._table(f"bronze/{topic}", schemas.BRONZE, partition_by=(*BY_MONTH, "day"))
 
-    def read_bronze(self, topics: Sequence[str] = schemas.TOPICS) -> DataFrame:
-        """The raw messages of several topics together."""
-        return reduce(DataFrame.union, (self.bronze(topic).read() for topic in topics))
+    def read_bronze(
+        self, topics: Sequence[str] = schemas.TOPICS, dates: Dates | None = None
+    ) -> DataFrame:
+        """The raw messages of several topics together, optionally those of some broker dates."""
+        # Only a read from a table's root honours the stream's list of committed files.
+        rows = reduce(DataFrame.union, (self.bronze(topic).read() for topic in topics))
+        return rows.where(F.make_date(*BY_MONTH, "day").between(*dates)) if dates else rows
 
     def stream_bronze(self, topics: Sequence[str]) -> DataFrame:
         """The same as a stream, which gives each committed file once."""
@@ -118,7 +154,7 @@ class Lakehouse:
         """A topic's messages with the response typed, by the date they were ingested."""
         data = f"data struct<{columns_ddl(schemas.response_shape(topic))}>"
         ddl = f"{schemas.MESSAGE_LINEAGE}, {data}, ingestion_time timestamp, date_str string"
-        return self._table(f"bronze_parsed/{topic}", ddl, ("date_str",))
+        return self._table(f"bronze_parsed/{topic}", ddl, partition_by=("date_str",))
 
     def items(self, entity: Entity) -> Table:
         """The deliveries that the last silver run took in, unpacked but not yet checked."""
@@ -126,21 +162,26 @@ class Lakehouse:
 
     def silver(self, entity: Entity) -> Table:
         """The current, valid rows of an entity."""
-        layout = (BY_MONTH, BY_STATION_ID) if entity is READINGS else ()
-        return self._table(f"silver/{entity.name}", entity.silver_ddl, *layout)
+        layout = SILVER_READINGS if entity is READINGS else {}
+        return self._table(f"silver/{entity.name}", entity.silver_ddl, **layout)
 
     def change_log(self, entity: Entity) -> Log:
         """The silver row of every key that a merge was given, with how the merge changed it."""
-        return self._log(f"changes/{entity.name}", f"{entity.silver_ddl}, change_kind string")
+        ddl = f"{entity.silver_ddl}, change_kind string, was_stored boolean"
+        return self._log(f"changes/{entity.name}", ddl)
 
     def quarantine(self, entity: Entity) -> Table:
         """An entity's invalid deliveries, by the month in which they reached the broker."""
         ddl = f"{entity.item_ddl}, violations string, {schemas.MONTH}"
-        return self._table(f"quarantine/{entity.name}", ddl, BY_MONTH)
+        return self._table(f"quarantine/{entity.name}", ddl, **monthly("kafka_timestamp"))
+
+    def custom_quarantine(self, name: str) -> EvolvingTable:
+        """The rows of some other table that failed a rule, whatever columns they have."""
+        return EvolvingTable(self.spark, f"{self.root}/quarantine/custom/{name}")
 
-    def star(self) -> Star:
-        """The stored star schema."""
-        return Star(**{table.name: table.read for table in self.star_tables})
+    def star(self, dates: Dates | None = None) -> Star:
+        """The stored star schema, optionally with only the facts of some dates."""
+        return Star(**{table.name: partial(table.read_dates, dates) for table in self.star_tables})
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream keeps its progress."""
@@ -150,8 +191,8 @@ class Lakehouse:
         """Where a trained model is saved."""
         return f"{self.root}/models/{model}"
 
-    def _table(self, path: str, ddl: str, *layout: tuple[str, ...], **settings) -> Table:
-        return Table(self.spark, f"{self.root}/{path}", ddl, *layout, **settings)
+    def _table(self, path: str, ddl: str, **settings) -> Table:
+        return Table(self.spark, f"{self.root}/{path}", ddl, **settings)
 
     def _log(self, path: str, ddl: str) -> Log:
         return Log(self.spark, f"{self.root}/{path}", ddl)

@@ -20,6 +20,7 @@ from gaugeflow.functions.times import DAY, HOUR, MINUTE, period_index
 from gaugeflow.operators import facts
 from gaugeflow.operators.star import Star
 from gaugeflow.operators.validation import reading_key_profile, summary_differences
+from gaugeflow.sources.scratch import materialize
 
 
 def bronze_checks(
@@ -70,6 +71,16 @@ def bronze_checks(
     )
 
 
+def with_silent_topics(report: DataFrame, topics: Sequence[str] = schemas.TOPICS) -> DataFrame:
+    """A bronze report plus a failed freshness check for each topic that had no message to check."""
+    expected = report.sparkSession.range(1).select(
+        F.explode(F.lit(list(topics))).alias("table_name"), F.lit(0).alias("record_count")
+    )
+    checked = materialize(report)
+    silent = expected.join(checked, "table_name", "left_anti")
+    return checked.union(_report(silent, _at_most("freshness", F.lit(1))))
+
+
 def cleaning_checks(
     typed: DataFrame, silver: DataFrame, stations: DataFrame, limits: SilverLimits = SilverLimits()
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """Whether stations deliver all the readings that their declared reporting period promises."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import percentage
-from gaugeflow.functions.times import DAY, SECOND, elapsed, utc_date
+from gaugeflow.functions.times import DAY, SECOND, elapsed, on_dates, utc_date
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import with_neighbours
 
@@ -33,13 +35,7 @@ def daily_completeness(
 
     A station is in service from the day of its first reading to the day of its last.
     """
-    day = F.col("full_date")
-    is_full = F.col("count") >= F.floor(DAY.total_seconds() / F.col("period_seconds"))
-    station_days = (
-        readings.groupBy("station_id", utc_date("reading_datetime").alias("full_date"))
-        .count()
-        .join(_periods(stations), "station_id")
-    )
+    day, station_days = F.col("full_date"), _station_days(readings, stations)
     in_service = (
         station_days.groupBy("station_id")
         .agg(F.min(day).alias("first"), F.max(day).alias("last"))
@@ -48,7 +44,7 @@ def daily_completeness(
     )
     expected, complete = F.count_if(~F.col("full")), F.count_if("full")
     return (
-        in_service.union(station_days.where(is_full).select(day, F.lit(True)))
+        in_service.union(station_days.where("is_full").select(day, F.lit(True)))
         .groupBy(day)
         .agg(
             expected.alias("expected_stations"),
@@ -59,5 +55,41 @@ def daily_completeness(
     )
 
 
+def incomplete_spans(
+    readings: DataFrame, stations: DataFrame, first: date, last: date
+) -> DataFrame:
+    """For each station that is short of readings on some dates of a range, which these are.
+
+    Gives their number as `missing_days`, and the earliest and latest as `first` and `last`.
+    """
+    in_range = readings.where(on_dates(F.col("reading_datetime"), first, last))
+    full_days = (
+        _station_days(in_range, stations)
+        .where("is_full")
+        .groupBy("station_id")
+        .agg(F.collect_list("full_date").alias("full_days"))
+    )
+    every_day = F.sequence(F.lit(first), F.lit(last))
+    missing = F.array_except(every_day, F.coalesce("full_days", F.array()))
+    spans = _periods(stations).join(full_days, "station_id", "left")
+    return spans.select(
+        "station_id",
+        F.size(missing).alias("missing_days"),
+        F.array_min(missing).alias("first"),
+        F.array_max(missing).alias("last"),
+    ).where("missing_days > 0")
+
+
+def _station_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The days with readings of stations that declare a period, and whether each `is_full`."""
+    expected = F.floor(DAY.total_seconds() / F.col("period_seconds"))
+    return (
+        readings.groupBy("station_id", utc_date("reading_datetime").alias("full_date"))
+        .count()
+        .join(_periods(stations), "station_id")
+        .withColumn("is_full", F.col("count") >= expected)
+    )
+
+
 def _periods(stations: DataFrame) -> DataFrame:
     return stations.where("period_seconds > 0").select("station_id", "period_seconds")

@@ -10,6 +10,7 @@ from gaugeflow.functions.times import HOUR, date_key, elapsed, month_columns, ut
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import latest_per_key, runs
 
+LEVEL_KEY = ("station_key", "reading_datetime")
 SCALE_COLUMNS = ("station_key", "typical_low", "typical_high", "max_on_record_value")
 
 # High readings further apart than this belong to different flood episodes.

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import flag
 from gaugeflow.functions.times import (
+    HOUR,
+    elapsed,
+    follows_within,
     is_weekend,
     micros,
     month_columns,
     period_index,
+    period_start,
     utc_date,
     utc_hour,
 )
@@ -106,6 +110,33 @@ def trailing_features(readings: DataFrame, span: timedelta = timedelta(hours=3))
     )
 
 
+def hourly_levels(readings: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFrame:
+    """Each station's level on the full hours, so that gauges of any period can be compared.
+
+    An hour between two readings is interpolated linearly, unless they are over `max_gap` apart.
+    """
+    time, level = F.col("reading_datetime"), F.col("water_level")
+    following = {"next_time": ("reading_datetime", 1), "next_level": ("water_level", 1)}
+    steps = with_neighbours(
+        readings.select(*READING_COLUMNS), "station_id", "reading_datetime", following
+    )
+    reach = F.when(follows_within(time, "next_time", max_gap), F.col("next_time")).otherwise(time)
+    hours = F.sequence(period_index(time, HOUR), period_index(reach, HOUR))
+    hour = period_start(F.col("hour"), HOUR)
+    share = elapsed(time, hour, HOUR) / elapsed(time, "next_time", HOUR)
+    rise = F.coalesce(share * (F.col("next_level") - level), F.lit(0.0))
+    return (
+        steps.withColumn("hour", F.explode(hours))
+        .where((hour == time) | ((hour > time) & (hour < F.col("next_time"))))
+        .select(
+            "station_id",
+            hour.alias("hour_start"),
+            (level + rise).alias("water_level"),
+            (hour != time).alias("is_interpolated"),
+        )
+    )
+
+
 def _levels_before(segmented: DataFrame) -> DataFrame:
     """For each station and segment, the last level of the segment before, however long ago."""
     last_level = F.max_by("water_level", "reading_datetime").alias("last_level")

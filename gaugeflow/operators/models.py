@@ -18,6 +18,7 @@ from gaugeflow.functions.times import HOUR, follows_within
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import with_neighbours
 from gaugeflow.schemas import READING_COLUMNS
+from gaugeflow.sources.scratch import materialized
 
 FORECAST_FEATURES = ("trend", "spike", "slow_change")
 WARNING_FEATURES = ("relative_level", "is_high_risk", "record_share")
@@ -73,11 +74,19 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
 
 
 def fit_forecast(examples: DataFrame) -> PipelineModel:
-    """Fit the change to the next level by least squares, which takes a single pass."""
-    changes = examples.withColumn("label", F.col("next_level") - F.col("water_level"))
+    """Fit the change to the next level by least squares.
+
+    Examples whose features agree to the millimetre are given as one row with their mean change,
+    weighted by their number. Levels are bounded, and so is the number of such rows.
+    """
+    millimetres = [(F.rint(F.col(name) * 1000) / 1000).alias(name) for name in FORECAST_FEATURES]
+    weighted = examples.groupBy(*millimetres).agg(
+        F.avg(F.col("next_level") - F.col("water_level")).alias("label"),
+        F.count("*").alias("weight"),
+    )
     # The slight penalty keeps the equations solvable when a feature never occurs.
     regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
-    return _fit(regression, FORECAST_FEATURES, changes.withColumn("weight", F.lit(1.0)))
+    return _fit(regression, FORECAST_FEATURES, weighted)
 
 
 def predict_levels(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -146,14 +155,15 @@ def evaluate_classifier(predictions: DataFrame) -> DataFrame:
     return _compare(predictions, counts("is_high_risk"), counts("predicted_warning"))
 
 
-def _fit(estimator: Estimator, features: Sequence[str], examples: DataFrame) -> PipelineModel:
-    training = examples.select(*features, "label", "weight")
-    if training.isEmpty():
-        # With nothing to learn from, the model predicts no change and no warning.
-        neutral = {**dict.fromkeys(training.columns, F.lit(0.0)), "weight": F.lit(1.0)}
-        training = examples.sparkSession.range(1).withColumns(neutral)
+def _fit(estimator: Estimator, features: Sequence[str], weighted: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(training)
+    pipeline = Pipeline(stages=[assembler, estimator])
+    with materialized(weighted) as training:
+        if not training.isEmpty():
+            return pipeline.fit(training)
+    # With nothing to learn from, the model predicts no change and no warning.
+    neutral = {**dict.fromkeys(weighted.columns, F.lit(0.0)), "weight": F.lit(1.0)}
+    return pipeline.fit(weighted.sparkSession.range(1).withColumns(neutral))
 
 
 def _compare(rows: DataFrame, baseline: dict[str, Column], model: dict[str, Column]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Validators that say which rows are wrong, or how many."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gaugeflow.functions.numbers import flag, percentage, total
 from gaugeflow.functions.text import uri_id
 from gaugeflow.functions.times import utc_date
 from gaugeflow.operators import payloads
+from gaugeflow.operators.entities import STATIONS
 from gaugeflow.operators.joins import orphans
 
 # The keys that a raw warning must have, in the order they are checked, with the verdict otherwise.
@@ -96,6 +98,26 @@ def repeated_keys(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataF
     )
 
 
+def duplicate_stations(station_items: DataFrame) -> DataFrame:
+    """The stations with several valid deliveries, and whether these agree on names and position."""
+    attributes = ("station_name", "river_name", "town", "latitude", "longitude")
+    return repeated_keys(STATIONS.valid(station_items), "station_id", attributes)
+
+
+def violation_counts(quarantines: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named quarantine, broker date and rule, the number of rows that break the rule."""
+    broken = (
+        rows.select(
+            F.lit(name).alias("table_name"),
+            utc_date("kafka_timestamp").alias("broker_date"),
+            F.explode(F.split("violations", ",")).alias("violation"),
+        )
+        for name, rows in quarantines.items()
+    )
+    violations = reduce(DataFrame.union, broken)
+    return violations.groupBy(*violations.columns).agg(F.count("*").alias("row_count"))
+
+
 def orphan_references(
     readings: DataFrame, stations: DataFrame, warnings: DataFrame, areas: DataFrame
 ) -> DataFrame:

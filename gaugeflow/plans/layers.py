@@ -1,9 +1,10 @@
 """Runs through all layers, from the broker to the registered gold views."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from gaugeflow.config import Quality
+from gaugeflow.functions.times import HOUR
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.plans import gold, gold_refresh, quality, silver
 from gaugeflow.session import concurrently
@@ -20,9 +21,12 @@ def run_layers(
 ) -> None:
     """Land what the broker holds and carry it through silver and gold, checking each layer.
 
-    With `full`, silver and gold are rebuilt from all of bronze; otherwise only what is new is
-    processed. Unless a failed check is to stop the run, a layer is checked while the next is built.
+    With `full`, silver and gold are rebuilt from all of bronze. Otherwise only what is new is
+    processed, and only the recent days that the volume check spans are checked. Unless a failed
+    check is to stop the run, a layer is checked while the next is built.
     """
+    as_of = as_of or datetime.now(UTC)
+    recent = ((as_of - limits.bronze.volume_hours * HOUR).date(), as_of.date())
     steps_after = {
         "bronze": silver.build_silver if full else silver.update_silver,
         "silver": gold.build_gold if full else gold_refresh.update_gold,
@@ -30,7 +34,7 @@ def run_layers(
     }
     land_available(lake, broker)
     for layer, next_step in steps_after.items():
-        check = partial(quality.check_layer, lake, layer, limits, as_of)
+        check = partial(quality.check_layer, lake, layer, limits, as_of, None if full else recent)
         if limits.fail_on_error:
             check()
             next_step(lake)

@@ -1,7 +1,7 @@
 """Jobs that look after stored tables: compaction, clustering and retention."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import key_date, utc_date
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators.entities import ENTITIES, READINGS
 from gaugeflow.operators.zorder import with_z_value
@@ -50,7 +49,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     # A struct matches null partition values in a join, and also stands for "no partitioning".
     partition = F.struct(F.lit(0).alias("table"), *table.partition_by)
     before = materialize(file_stats(table).withColumn("partition", partition))
-    wanted = F.ceil(F.col("bytes") / target_bytes).alias("wanted")
+    wanted = _files_for(target_bytes).alias("wanted")
     crowded = before.where(F.col("files") > wanted).select("partition", wanted)
     plan = crowded.collect()
 
@@ -80,22 +79,13 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
 
 def compact_lakehouse(lake: Lakehouse) -> DataFrame:
     """Compact the tables that merges and streams add files to; return their `compact` figures."""
-    growing = (
-        lake.silver(READINGS),
-        lake.first_readings,
-        lake.ml_features,
-        lake.fact_water_levels,
-        lake.fact_daily_summary,
-        *map(lake.quarantine, ENTITIES),
-    )
-    figures = [
-        compact(table).select(F.lit(table.path).alias("table"), "*")
-        for table in growing
-        if table.exists()
-    ]
-    if not figures:
-        raise FileNotFoundError(f"there are no tables to compact in {lake.root}")
-    return reduce(DataFrame.union, figures)
+    return _for_growing_tables(lake, compact)
+
+
+def storage_report(lake: Lakehouse) -> DataFrame:
+    """The size of each month of those tables, and whether compaction would rewrite it."""
+    stats = _for_growing_tables(lake, file_stats)
+    return stats.withColumn("needs_compaction", F.col("files") > _files_for(TARGET_FILE_BYTES))
 
 
 def write_z_ordered(
@@ -146,41 +136,60 @@ def retention_limit(layer: str, as_of: date) -> date | None:
     return as_of.replace(year=as_of.year - years, day=28 if is_leap_day else as_of.day)
 
 
-def expire(table: Table, row_date: Column, limit: date | None) -> None:
+def expire(table: Table, limit: date | None) -> None:
     """Remove the rows dated before a limit from a table that is partitioned by their month.
 
     Whole years and months are emptied without being read, only the month that the limit cuts is
     rewritten, and rows without a date stay.
     """
-    if table.partition_by != BY_MONTH:
-        raise ValueError(f"{table.name} is not partitioned by year and month")
+    if table.partition_by != BY_MONTH or table.dated_by is None:
+        raise ValueError(f"{table.name} is not partitioned by the year and month of a column")
     if limit is None:
         return
     table.recover()
-    cut_month = (limit.year, limit.month)
+    cut_month, has_expired = (limit.year, limit.month), table.is_before(limit)
     is_earlier = F.col("year") * 100 + F.col("month") < limit.year * 100 + limit.month
     months = table.partitions_of(table.read().where(is_earlier))
     for partition in {month[:1] if month[0] < limit.year else month for month in months}:
         table.truncate(partition)
-    if not table.read([cut_month]).where(row_date < limit).isEmpty():
-        table.rewrite([cut_month], lambda rows: rows.where(row_date >= limit))
+    if not table.read([cut_month]).where(has_expired).isEmpty():
+        table.rewrite([cut_month], lambda rows: rows.where(~has_expired))
 
 
 def apply_retention(lake: Lakehouse, as_of: date) -> None:
     """Remove what has expired from the dated silver and gold tables."""
-    measured = utc_date("reading_datetime")
-    dated_tables = (
-        ("silver", lake.silver(READINGS), measured),
-        ("silver", lake.ml_features, measured),
-        ("gold", lake.fact_water_levels, measured),
-        ("gold", lake.fact_daily_summary, key_date(F.col("time_key"))),
-        ("gold", lake.fact_flood_events, utc_date("event_start")),
-    )
-    for layer, table, row_date in dated_tables:
-        expire(table, row_date, retention_limit(layer, as_of))
-        lake.catalog.refresh(table)
+    dated_tables = {
+        "silver": (lake.silver(READINGS), lake.ml_features),
+        "gold": (lake.fact_water_levels, lake.fact_daily_summary, lake.fact_flood_events),
+    }
+    for layer, tables in dated_tables.items():
+        for table in tables:
+            expire(table, retention_limit(layer, as_of))
+            lake.catalog.refresh(table)
 
     is_kept = F.col("full_date") >= retention_limit("gold", as_of)
     if not lake.dashboard_summary.read().where(~is_kept).isEmpty():
         lake.dashboard_summary.rewrite([()], lambda rows: rows.where(is_kept))
         lake.catalog.refresh(lake.dashboard_summary)
+
+
+def _files_for(target_bytes: int) -> Column:
+    """The number of files that a partition's `bytes` call for."""
+    return F.ceil(F.col("bytes") / target_bytes)
+
+
+def _for_growing_tables(lake: Lakehouse, job: Callable[[Table], DataFrame]) -> DataFrame:
+    growing = (
+        lake.silver(READINGS),
+        lake.first_readings,
+        lake.ml_features,
+        lake.fact_water_levels,
+        lake.fact_daily_summary,
+        lake.fact_flood_events,
+        *map(lake.quarantine, ENTITIES),
+    )
+    names = {table.path.removeprefix(f"{lake.root}/"): table for table in growing if table.exists()}
+    if not names:
+        raise FileNotFoundError(f"there are no silver or gold tables in {lake.root}")
+    results = (job(names[name]).select(F.lit(name).alias("table_name"), "*") for name in names)
+    return reduce(DataFrame.union, results)

@@ -1,14 +1,15 @@
-"""The quality job: run a layer's checks and keep their results."""
+"""The quality job: run a layer's checks and keep their results, or set failing rows aside."""
 
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.config import Quality
+from gaugeflow.functions.times import Dates
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import checks, payloads
+from gaugeflow.operators import checks, payloads, rules
 from gaugeflow.operators.entities import READINGS, STATIONS
 
 log = logging.getLogger(__name__)
@@ -24,21 +25,27 @@ class QualityFailure(RuntimeError):
 
 
 def check_layer(
-    lake: Lakehouse, layer: str, limits: Quality = Quality(), as_of: datetime | None = None
+    lake: Lakehouse,
+    layer: str,
+    limits: Quality = Quality(),
+    as_of: datetime | None = None,
+    dates: Dates | None = None,
 ) -> DataFrame:
-    """Check the stored tables of a layer, record the results and return them."""
+    """Check the stored tables of a layer, or some dates of them; record and return the results."""
     if layer == "bronze":
-        messages = payloads.to_messages(lake.read_bronze())
+        messages = payloads.to_messages(lake.read_bronze(dates=dates))
         report = checks.bronze_checks(messages, as_of or datetime.now(UTC), limits.bronze)
+        if dates is not None:
+            report = checks.with_silent_topics(report)
     elif layer == "silver":
         report = checks.cleaning_checks(
             READINGS.clean(lake.items(READINGS).read()),
-            lake.silver(READINGS).read(),
+            lake.silver(READINGS).read_dates(dates),
             lake.silver(STATIONS).read(),
             limits.silver,
         )
     elif layer == "gold":
-        report = checks.gold_checks(lake.star(), limits.gold)
+        report = checks.gold_checks(lake.star(dates), limits.gold)
     else:
         raise ValueError(f"the layer must be one of {', '.join(LAYERS)}, not {layer!r}")
     return record(lake, layer, report, limits.fail_on_error)
@@ -64,3 +71,10 @@ def record(
             raise QualityFailure(f"{layer} checks failed: {names}")
         log.warning("%s checks failed: %s", layer, names)
     return results
+
+
+def quarantine(lake: Lakehouse, name: str, rows: DataFrame, rule: Column) -> DataFrame:
+    """Append the rows of any table that do not pass a rule to a quarantine; return the others."""
+    passed, failed = rules.split(rows, rule)
+    lake.custom_quarantine(name).append(failed)
+    return passed

@@ -12,7 +12,7 @@ from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import archives, changes, features, validation
 from gaugeflow.operators.entities import ENTITIES, READINGS, Entity
 from gaugeflow.session import concurrently, small_frame
-from gaugeflow.sources.scratch import materialize
+from gaugeflow.sources.scratch import materialized
 from gaugeflow.sources.tables import as_is
 from gaugeflow.streaming.runner import consume
 
@@ -119,7 +119,8 @@ def merge_items(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
         incoming = entity.valid(items)
         stored = table.read(table.partitions_of(incoming))
         merged = lake.change_log(entity).add(changes.merged_rows(entity, stored, incoming), as_is)
-        table.upsert(merged, entity.key, is_new=F.col("change_kind") == "INSERTED")
+        is_new = F.col("change_kind") == "INSERTED"
+        table.upsert(merged.where("NOT was_stored"), entity.key, is_new)
         lake.catalog.refresh(table)
         return merged
 
@@ -129,8 +130,12 @@ def merge_items(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
 
 def refresh_features(lake: Lakehouse, merged: DataFrame) -> None:
     """Recompute the features of merged readings and of the neighbours that depend on them."""
-    fresh = changes.features_around(lake.silver(READINGS).read(), merged)
-    lake.ml_features.upsert(materialize(fresh), READINGS.key)
+    readings = lake.silver(READINGS).read()
+    if not lake.ml_features.exists():
+        store_features(lake, readings)
+        return
+    with materialized(changes.features_around(readings, merged)) as fresh:
+        lake.ml_features.upsert(fresh, READINGS.key)
     lake.catalog.refresh(lake.ml_features)
 
 

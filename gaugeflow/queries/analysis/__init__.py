@@ -5,11 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import hotspots, polygons, statistics, warning_periods
+from gaugeflow.operators import history, hotspots, lookups, polygons, statistics, warning_periods
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS
 from gaugeflow.plans import training
-from gaugeflow.queries.feeds import Feeds
+from gaugeflow.queries.feeds import ITEMS_END, Feeds
 from gaugeflow.session import concurrently
 
 # Models learn from the time before this moment and are judged on the time from it on.
@@ -41,6 +42,11 @@ def warning_false_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return warning_periods.false_alarms(events, feeds.scales(), _periods(feeds))
 
 
+def warning_lifecycles(spark: SparkSession, folder: str) -> DataFrame:
+    """When each warning began, how bad it got and how fast, and when it was stood down."""
+    return history.warning_lifecycles(Feeds(spark, folder).items(WARNINGS))
+
+
 def level_forecast(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Train and save the next-level forecast; gives its predictions from the cutoff on."""
     readings = Feeds(spark, folder).silver(READINGS)
@@ -76,6 +82,17 @@ def stations_in_flood_areas(spark: SparkSession, folder: str) -> DataFrame:
     return polygons.stations_in_areas(feeds.silver(STATIONS), feeds.silver(FLOOD_AREAS))
 
 
+def flood_area_status(
+    spark: SparkSession, folder: str, as_of: datetime = midnight(ITEMS_END)
+) -> DataFrame:
+    """Each flood area's high gauges and active warnings, and whether it lacks a warning."""
+    feeds = Feeds(spark, folder)
+    areas, levels = feeds.silver(FLOOD_AREAS), feeds.star()["fact_water_levels"]
+    members = polygons.stations_in_areas(feeds.silver(STATIONS), areas)
+    active = lookups.active_warnings(feeds.items(WARNINGS), as_of)
+    return warning_periods.area_status(areas, members, levels, active, as_of)
+
+
 def flood_hotspot_clusters(spark: SparkSession, folder: str, link_km: float = 5.0) -> DataFrame:
     """The stations that run high on the same day, grouped into connected hotspots."""
     feeds = Feeds(spark, folder)

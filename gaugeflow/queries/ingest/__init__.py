@@ -31,6 +31,14 @@ def history_backfill_requests(
     return requests.history_requests(stations, as_of, days)
 
 
+def gap_backfill_requests(
+    spark: SparkSession, folder: str, as_of: date = ITEMS_END, days: int = 30
+) -> DataFrame:
+    """One request for each station that lacks recent readings, for just the dates concerned."""
+    feeds = Feeds(spark, folder)
+    return requests.gap_requests(feeds.silver(READINGS), feeds.silver(STATIONS), as_of, days)
+
+
 def publish_warning_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each warning as a keyed, enveloped message; gives the messages parsed again."""
     broker = FolderBroker(spark, f"{Lakehouse.scratch(spark).root}/topics")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import archives
+from gaugeflow.operators import archives, facts
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
 from gaugeflow.plans import gold, gold_refresh, maintenance, silver
 from gaugeflow.queries.feeds import Feeds
@@ -93,13 +93,18 @@ def write_by_station(spark: SparkSession, folder: str, groups: int = 10) -> Data
 def zorder_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Z-order the reading fact by station and time; gives each row with the file that holds it."""
     lake = Lakehouse.scratch(spark)
-    source, key = lake.fact_water_levels, ("station_key", "reading_datetime")
+    source, key = lake.fact_water_levels, facts.LEVEL_KEY
     source.overwrite(Feeds(spark, folder).star()[source.name])
     clustered = maintenance.write_z_ordered(source, f"{source.path}_clustered", key)
     measures = ("water_level", "is_high_risk", "risk_score")
     return clustered.read().select(*key, *measures, "_metadata.file_name")
 
 
+def table_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Build gold; gives the rows, files and bytes in each month of its facts."""
+    return maintenance.storage_report(Feeds(spark, folder).gold_lakehouse())
+
+
 def _upserted(feeds: Feeds, entity: Entity) -> DataFrame:
     lake = Lakehouse.scratch(feeds.spark)
     lake.silver(entity).overwrite(feeds.silver(entity))

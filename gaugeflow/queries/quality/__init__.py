@@ -8,7 +8,7 @@ from gaugeflow.config import Quality
 from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import checks, faults, validation
-from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS
+from gaugeflow.operators.entities import ENTITIES, FLOOD_AREAS, READINGS, STATIONS, WARNINGS
 from gaugeflow.plans import quality, silver
 from gaugeflow.queries.feeds import MESSAGES_END, Feeds
 
@@ -57,8 +57,14 @@ def validate_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The stations that were delivered more than once, and whether the deliveries agree."""
-    attributes = ("station_name", "river_name", "town", "latitude", "longitude")
-    return validation.repeated_keys(Feeds(spark, folder).valid(STATIONS), "station_id", attributes)
+    return validation.duplicate_stations(Feeds(spark, folder).items(STATIONS))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many deliveries broke each rule, per table and day."""
+    feeds = Feeds(spark, folder)
+    invalid = {entity.name: entity.invalid(feeds.items(entity)) for entity in ENTITIES}
+    return validation.violation_counts(invalid)
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import features, lookups
+from gaugeflow.operators import features, history, lookups
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
 from gaugeflow.plans import silver
 from gaugeflow.queries.feeds import ITEMS_END, Feeds
@@ -63,6 +63,11 @@ def trailing_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.trailing_features(Feeds(spark, folder).silver(READINGS))
 
 
+def hourly_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's level on the full hours, interpolated over gaps of up to six hours."""
+    return features.hourly_levels(Feeds(spark, folder).silver(READINGS))
+
+
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean reading with its station's attributes, where the station is listed."""
     feeds = Feeds(spark, folder)
@@ -93,6 +98,16 @@ def readings_as_of(
     return known.select(*READING_COLUMNS, F.col("kafka_timestamp").alias("delivered_at"))
 
 
+def reading_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings whose level was changed by a later delivery."""
+    return history.reading_revisions(Feeds(spark, folder).items(READINGS))
+
+
+def station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each station's attributes and scale, with the time for which it held."""
+    return history.station_history(Feeds(spark, folder).items(STATIONS))
+
+
 def stations_by_type(
     spark: SparkSession, folder: str, station_type: str | None = "SingleLevel", limit: int = 500
 ) -> DataFrame:

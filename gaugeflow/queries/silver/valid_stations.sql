@@ -10,6 +10,12 @@ SELECT
     trim(upper(replace(station_label, 'ß', 'SS')), ' ') AS station_name,
     lat AS latitude,
     lon AS longitude,
-    [regexp_extract(uri, '[^/]*$') FOR uri IN type_uris] AS station_types
+    [regexp_extract(uri, '[^/]*$') FOR uri IN type_uris] AS station_types,
+    CASE
+        WHEN isfinite(stage_scale.typical_low) AND isfinite(stage_scale.typical_high)
+            AND isfinite(stage_scale.max_on_record)
+            AND stage_scale.max_on_record > stage_scale.typical_low
+        THEN stage_scale
+    END AS scale
 FROM station_items
 WHERE regexp_matches(station_uri, '[^/]$') AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180

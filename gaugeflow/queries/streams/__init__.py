@@ -73,6 +73,14 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     return lake.first_readings.read().select(*READING_COLUMNS, "kafka_topic", "kafka_timestamp")
 
 
+def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each station's newest reading batch by batch; gives the table."""
+    lake = Lakehouse.scratch(spark)
+    for broker in _replayed(lake, Feeds(spark, folder).broker().read(READINGS.topics)):
+        readings.start_latest_readings(lake, broker, CATCH_UP).awaitTermination()
+    return lake.latest_readings.read()
+
+
 def stream_level_alerts(
     spark: SparkSession, folder: str, default_threshold: float = 5.0
 ) -> DataFrame:

@@ -1,15 +1,20 @@
-"""The charts and reports that can be asked of a stored lakehouse, by name."""
+"""The charts, lookups and reports that can be asked of a stored lakehouse, by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from gaugeflow.functions.times import Dates
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import (
     completeness,
     dashboards,
+    facts,
     faults,
+    features,
+    history,
     hotspots,
     lookups,
     monitoring,
@@ -18,79 +23,157 @@ from gaugeflow.operators import (
     validation,
     warning_periods,
 )
-from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
+from gaugeflow.operators.entities import (
+    ENTITIES,
+    FLOOD_AREAS,
+    READINGS,
+    STATIONS,
+    WARNINGS,
+    Entity,
+)
+from gaugeflow.operators.star import Star
+from gaugeflow.plans import maintenance
 from gaugeflow.streaming import bronze
 
-# A report takes the lakehouse and the moment that it is to treat as now.
-Report = Callable[[Lakehouse, datetime], DataFrame]
+
+@dataclass(frozen=True)
+class Scope:
+    """What a report is about.
+
+    `as_of` counts as now. `dates` narrows bronze, the readings, the facts and the quarantines to
+    some partitions. The other filters apply to the lookups and charts that offer them.
+    """
+
+    lake: Lakehouse
+    as_of: datetime
+    dates: Dates | None = None
+    station_id: str | None = None
+    station_type: str | None = None
+    regions: Sequence[str] | None = None
+    risk_categories: Sequence[str] | None = None
+
+    def bronze(self) -> DataFrame:
+        """The raw messages of all topics."""
+        return self.lake.read_bronze(dates=self.dates)
+
+    def items(self, entity: Entity) -> DataFrame:
+        """An entity's deliveries, unpacked from bronze."""
+        return entity.items(self.lake.read_bronze(entity.topics, self.dates))
+
+    def silver(self, entity: Entity) -> DataFrame:
+        """An entity's silver table."""
+        return self.lake.silver(entity).read_dates(self.dates)
+
+    def star(self) -> Star:
+        """The star schema."""
+        return self.lake.star(self.dates)
+
+
+Report = Callable[[Scope], DataFrame]
 Operator = Callable[..., DataFrame]
 
 
 def _of_bronze(operator: Operator) -> Report:
-    return lambda lake, _: operator(lake.read_bronze())
+    return lambda scope: operator(scope.bronze())
+
+
+def _of_items(operator: Operator, entity: Entity) -> Report:
+    return lambda scope: operator(scope.items(entity))
 
 
 def _of_silver(operator: Operator, *entities: Entity) -> Report:
-    return lambda lake, _: operator(*(lake.silver(entity).read() for entity in entities))
+    return lambda scope: operator(*map(scope.silver, entities))
 
 
 def _of_star(operator: Operator) -> Report:
-    return lambda lake, _: operator(lake.star())
+    return lambda scope: operator(scope.star())
 
 
 def _of_year(operator: Operator) -> Report:
-    return lambda lake, now: operator(lake.star(), now.year)
+    return lambda scope: operator(scope.star(), scope.as_of.year)
 
 
 def _against_warnings(operator: Operator, fact: str) -> Report:
-    def report(lake: Lakehouse, now: datetime) -> DataFrame:
-        periods = _of_silver(warning_periods.warning_periods, WARNINGS, FLOOD_AREAS)(lake, now)
-        return operator(lake.star()[fact], lake.dim_stations.read(), periods)
+    def report(scope: Scope) -> DataFrame:
+        periods = warning_periods.warning_periods(scope.silver(WARNINGS), scope.silver(FLOOD_AREAS))
+        return operator(scope.star()[fact], scope.star()["dim_stations"], periods)
 
     return report
 
 
-def _deliveries(lake: Lakehouse, entity: Entity) -> DataFrame:
-    return entity.items(lake.read_bronze(entity.topics))
+def _filtered_trends(scope: Scope) -> DataFrame:
+    station_types = [scope.station_type] if scope.station_type else None
+    return dashboards.filtered_trends(
+        scope.star(), scope.dates, scope.regions, station_types, scope.risk_categories
+    )
+
+
+def _readings(scope: Scope) -> DataFrame:
+    dates = scope.dates or (scope.as_of.date(), scope.as_of.date())
+    readings = scope.lake.silver(READINGS).read_dates(dates)
+    return lookups.readings_in_range(readings, *dates, scope.station_id)
+
+
+def _stations(scope: Scope) -> DataFrame:
+    return lookups.stations_by_type(scope.silver(STATIONS), scope.station_type)
 
 
-def _active_warnings(lake: Lakehouse, now: datetime) -> DataFrame:
-    return lookups.active_warnings(_deliveries(lake, WARNINGS), now)
+def _as_known(entity: Entity) -> Report:
+    return lambda scope: lookups.known_at(entity, scope.items(entity), scope.as_of)
 
 
-def _correlation(lake: Lakehouse, now: datetime) -> DataFrame:
-    labelled = _against_warnings(warning_periods.label_readings, "fact_water_levels")(lake, now)
+def _active_warnings(scope: Scope) -> DataFrame:
+    return lookups.active_warnings(scope.items(WARNINGS), scope.as_of)
+
+
+def _flood_area_status(scope: Scope) -> DataFrame:
+    areas, levels = scope.silver(FLOOD_AREAS), scope.star()["fact_water_levels"]
+    members = polygons.stations_in_areas(scope.silver(STATIONS), areas)
+    return warning_periods.area_status(areas, members, levels, _active_warnings(scope), scope.as_of)
+
+
+def _correlation(scope: Scope) -> DataFrame:
+    labelled = _against_warnings(warning_periods.label_readings, "fact_water_levels")(scope)
     return warning_periods.level_warning_correlation(labelled)
 
 
-def _hotspots(lake: Lakehouse, _: datetime) -> DataFrame:
-    return hotspots.hotspots(lake.fact_water_levels.read(), lake.dim_stations.read())
+def _hotspots(scope: Scope) -> DataFrame:
+    return hotspots.hotspots(scope.star()["fact_water_levels"], scope.star()["dim_stations"])
 
 
-def _freshness(lake: Lakehouse, now: datetime) -> DataFrame:
-    readings, stations = lake.silver(READINGS).read(), lake.silver(STATIONS).read()
-    return monitoring.station_freshness(readings, stations, now)
+def _summary_differences(scope: Scope) -> DataFrame:
+    recomputed = facts.daily_summary(scope.star()["fact_water_levels"])
+    return validation.summary_differences(scope.star()["fact_daily_summary"], recomputed)
 
 
-def _delivery_delays(lake: Lakehouse, _: datetime) -> DataFrame:
-    return monitoring.delivery_delays(READINGS.clean(_deliveries(lake, READINGS)))
+def _quarantine_summary(scope: Scope) -> DataFrame:
+    tables = map(scope.lake.quarantine, ENTITIES)
+    return validation.violation_counts({each.name: each.read_dates(scope.dates) for each in tables})
 
 
-def _volume(lake: Lakehouse, _: datetime) -> DataFrame:
-    return monitoring.volume_by_period(lake.read_bronze(), lake.silver(READINGS).read())
+def _recent_checks(scope: Scope) -> DataFrame:
+    return monitoring.recent_results(scope.lake.quality_log.read(), scope.as_of.date())
 
 
-def _load_activity(lake: Lakehouse, now: datetime) -> DataFrame:
-    load_times = {
-        "bronze": lake.read_bronze().select("processing_timestamp"),
-        "stations": lake.silver(STATIONS).read().select("processed_at"),
-        "fact_water_levels": lake.fact_water_levels.read().select("loaded_at"),
-    }
-    return monitoring.load_activity(load_times, now.date())
+def _freshness(scope: Scope) -> DataFrame:
+    return monitoring.station_freshness(scope.silver(READINGS), scope.silver(STATIONS), scope.as_of)
+
+
+def _delivery_delays(scope: Scope) -> DataFrame:
+    return monitoring.delivery_delays(READINGS.clean(scope.items(READINGS)))
 
 
-def _recent_checks(lake: Lakehouse, now: datetime) -> DataFrame:
-    return monitoring.recent_results(lake.quality_log.read(), now.date())
+def _volume(scope: Scope) -> DataFrame:
+    return monitoring.volume_by_period(scope.bronze(), scope.silver(READINGS))
+
+
+def _load_activity(scope: Scope) -> DataFrame:
+    load_times = {
+        "bronze": scope.bronze().select("processing_timestamp"),
+        "stations": scope.silver(STATIONS).select("processed_at"),
+        "fact_water_levels": scope.star()["fact_water_levels"].select("loaded_at"),
+    }
+    return monitoring.load_activity(load_times, scope.as_of.date())
 
 
 REPORTS: dict[str, Report] = {
@@ -105,17 +188,30 @@ REPORTS: dict[str, Report] = {
     "risk_heatmap": _of_star(dashboards.risk_heatmap),
     "regional_daily_trends": _of_year(dashboards.regional_daily_trends),
     "daily_level_trend": _of_year(dashboards.daily_level_trend),
+    "filtered_trends": _filtered_trends,
     "flood_event_stats": _of_star(dashboards.flood_event_stats),
     "event_duration_histogram": _of_star(dashboards.event_duration_histogram),
     "event_severity_counts": _of_star(dashboards.event_severity_counts),
-    # Rivers and warnings.
+    # Lookups and time travel.
+    "stations": _stations,
+    "readings": _readings,
     "latest_readings": _of_silver(lookups.latest_readings, READINGS),
-    "level_percentiles": _of_silver(statistics.level_percentiles, READINGS),
+    "enriched_readings": _of_silver(lookups.enrich_readings, READINGS, STATIONS),
     "active_warnings": _active_warnings,
+    "stations_as_of": _as_known(STATIONS),
+    "readings_as_of": _as_known(READINGS),
+    "station_history": _of_items(history.station_history, STATIONS),
+    "reading_revisions": _of_items(history.reading_revisions, READINGS),
+    # Rivers and warnings.
+    "hourly_levels": _of_silver(features.hourly_levels, READINGS),
+    "trailing_features": _of_silver(features.trailing_features, READINGS),
+    "level_percentiles": _of_silver(statistics.level_percentiles, READINGS),
+    "warning_lifecycles": _of_items(history.warning_lifecycles, WARNINGS),
     "warning_coverage": _against_warnings(warning_periods.event_coverage, "fact_flood_events"),
     "false_alarms": _against_warnings(warning_periods.false_alarms, "fact_flood_events"),
     "level_warning_correlation": _correlation,
     "stations_in_flood_areas": _of_silver(polygons.stations_in_areas, STATIONS, FLOOD_AREAS),
+    "flood_area_status": _flood_area_status,
     "hotspots": _hotspots,
     # Data quality.
     "level_anomalies": _of_silver(faults.level_anomalies, READINGS),
@@ -123,11 +219,14 @@ REPORTS: dict[str, Report] = {
     "stuck_sensors": _of_silver(faults.stuck_sensors, READINGS),
     "reading_gaps": _of_silver(completeness.reading_gaps, READINGS, STATIONS),
     "daily_completeness": _of_silver(completeness.daily_completeness, READINGS, STATIONS),
+    "duplicate_stations": _of_items(validation.duplicate_stations, STATIONS),
     "orphans": _of_silver(validation.orphan_references, READINGS, STATIONS, WARNINGS, FLOOD_AREAS),
+    "summary_differences": _summary_differences,
+    "quarantine_summary": _quarantine_summary,
     "warning_verdicts": _of_bronze(validation.warning_verdicts),
     "schema_drift": _of_bronze(validation.schema_drift),
     "recent_checks": _recent_checks,
-    "pass_rates": lambda lake, _: monitoring.pass_rates(lake.quality_log.read()),
+    "pass_rates": lambda scope: monitoring.pass_rates(scope.lake.quality_log.read()),
     # Operations.
     "station_freshness": _freshness,
     "station_coverage": _of_silver(monitoring.daily_station_coverage, READINGS),
@@ -135,8 +234,9 @@ REPORTS: dict[str, Report] = {
     "volume": _volume,
     "payload_item_counts": _of_bronze(monitoring.payload_item_counts),
     "load_activity": _load_activity,
-    "feed_health": lambda lake, _: monitoring.feed_health(lake.fetch_log.read()),
-    "ingest_progress": lambda lake, _: bronze.progress_summary(lake.ingest_progress.read()),
-    "dead_letters": lambda lake, _: bronze.dead_letters(lake),
-    "job_history": lambda lake, _: monitoring.job_history(lake.job_runs.read()),
+    "storage": lambda scope: maintenance.storage_report(scope.lake),
+    "feed_health": lambda scope: monitoring.feed_health(scope.lake.fetch_log.read()),
+    "ingest_progress": lambda scope: bronze.progress_summary(scope.lake.ingest_progress.read()),
+    "dead_letters": lambda scope: bronze.dead_letters(scope.lake),
+    "job_history": lambda scope: monitoring.job_history(scope.lake.job_runs.read()),
 }

@@ -285,4 +285,7 @@ LEVEL_ALERTS = """
     kafka_partition int, kafka_offset bigint, item_pos int, station_id string,
     reading_datetime timestamp, water_level double, threshold double"""
 
+LATEST_READINGS = """
+    station_id string, reading_datetime timestamp, water_level double, kafka_timestamp timestamp"""
+
 ROUTED_MESSAGES = f"{MESSAGES}, reason string, route string"

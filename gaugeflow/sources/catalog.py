@@ -49,8 +49,10 @@ class Catalog:
         files.make_folder(self.spark, table.path)
         columns = ", ".join(table.partition_by)
         partitioning = f"PARTITIONED BY ({columns})" if columns else ""
+        settings = ", ".join(f"{key} {sql_literal(value)}" for key, value in table.options.items())
+        options = f"OPTIONS ({settings})" if settings else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({table.ddl}) USING {table.format} {partitioning} "
+            f"CREATE TABLE {name} ({table.ddl}) USING {table.format} {options} {partitioning} "
             f"LOCATION {sql_literal(files.absolute(self.spark, table.path))}"
         )
         if table.partition_by:

@@ -8,15 +8,16 @@ import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from gaugeflow.functions.times import DAY, Dates, date_key, midnight, months_between
 from gaugeflow.session import fits_broadcast
 from gaugeflow.sources import files
 from gaugeflow.sources.scratch import ScratchFolder
@@ -30,6 +31,11 @@ ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def monthly(dated_by: str, sort_by: tuple[str, ...] = ()) -> dict:
+    """The settings of a table that is partitioned by the year and month of one of its columns."""
+    return {"partition_by": BY_MONTH, "dated_by": dated_by, "sort_by": sort_by}
+
+
 def as_is(rows: DataFrame) -> DataFrame:
     """The layout for rows that are spread well already: each task writes what it has."""
     return rows
@@ -48,7 +54,8 @@ class Table:
 
     A partition is named by the tuple of its `partition_by` values. An unpartitioned table has the
     single partition `()`. A `layout` spreads rows over tasks, and so over files, in place of the
-    default, which aims at files of even size.
+    default, which aims at files of even size. In a table that is partitioned by month, `dated_by`
+    names the instant or calendar key whose month that is.
     """
 
     spark: SparkSession
@@ -56,6 +63,7 @@ class Table:
     ddl: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    dated_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -84,6 +92,22 @@ class Table:
         options = {**self.options, "basePath": self.path} if self.partition_by else self.options
         return self._conform(self.spark.read.load(folders, self.format, self.ddl, **options))
 
+    def read_dates(self, dates: Dates | None) -> DataFrame:
+        """The rows of a range of dates; all rows without a range, or if the table is not dated."""
+        if dates is None or self.dated_by is None:
+            return self.read()
+        return self.read(months_between(*dates)).where(self.is_on(dates))
+
+    def is_before(self, day: date) -> Column:
+        """Whether a row of a dated table lies before a date, in a form that scans can use."""
+        is_instant = isinstance(self.schema[self.dated_by].dataType, TimestampType)
+        return F.col(self.dated_by) < (midnight(day) if is_instant else date_key(F.lit(day)))
+
+    def is_on(self, dates: Dates) -> Column:
+        """Whether a row of a dated table lies in a range of dates."""
+        first, last = dates
+        return ~self.is_before(first) & self.is_before(last + DAY)
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table as a stream, file by file."""
         reader = self.spark.readStream.options(**files.EVERY_FILE, **self.options)

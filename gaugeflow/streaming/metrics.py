@@ -4,23 +4,21 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.config import Streaming
 from gaugeflow.functions.numbers import percentage, total
 from gaugeflow.functions.times import MINUTE, elapsed, follows_within, month_columns, period_index
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.session import cached
 from gaugeflow.sources.brokers import Broker
 from gaugeflow.sources.service import RATE_LIMITED
 from gaugeflow.sources.tables import Table
-from gaugeflow.streaming.runner import start
+from gaugeflow.streaming.runner import start_stateful, upserting
 
 # How long a window stays open for late rows. Windows are few and tiny, so this can be generous.
 MAX_LATENESS = "400 days"
 
-# These streams keep one small row per window however busy the feeds are, and every state
-# partition costs a file in every batch.
+# These streams keep one small row per window however busy the feeds are.
 STATE_PARTITIONS = 4
 
 
@@ -102,7 +100,7 @@ def start_feed_silences(
         )
 
     writer = activity.writeStream.outputMode("complete").foreachBatch(store)
-    return _start_with_small_state(writer, lake, lake.feed_silences.name, pace)
+    return start_stateful(writer, lake, lake.feed_silences.name, pace, STATE_PARTITIONS)
 
 
 def _with_heartbeat(messages: DataFrame) -> DataFrame:
@@ -114,24 +112,6 @@ def _with_heartbeat(messages: DataFrame) -> DataFrame:
 def _keep_current(
     lake: Lakehouse, table: Table, windows: DataFrame, key: list[str], pace: Streaming
 ) -> StreamingQuery:
-    """Upsert the windows that each batch changed. They carry totals, so a repeat does no harm."""
-
-    def store(changed: DataFrame, _: int) -> None:
-        with cached(changed.withColumns(month_columns("window_start"))) as rows:
-            table.upsert(rows, [*key, "window_start"])
-
-    writer = windows.writeStream.outputMode("update").foreachBatch(store)
-    return _start_with_small_state(writer, lake, table.name, pace)
-
-
-def _start_with_small_state(
-    writer: DataStreamWriter, lake: Lakehouse, name: str, pace: Streaming
-) -> StreamingQuery:
-    """A stream takes its number of state partitions from the session at the moment it starts."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = lake.spark.conf.get(setting)
-    lake.spark.conf.set(setting, STATE_PARTITIONS)
-    try:
-        return start(writer, lake, name, pace)
-    finally:
-        lake.spark.conf.set(setting, usual)
+    dated = windows.withColumns(month_columns("window_start"))
+    writer = upserting(dated, table, [*key, "window_start"])
+    return start_stateful(writer, lake, table.name, pace, STATE_PARTITIONS)

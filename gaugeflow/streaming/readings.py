@@ -1,4 +1,4 @@
-"""Streams of readings: merging them into silver, removing repeats and raising alerts."""
+"""Streams of readings: merging them into silver, removing repeats, a live board and alerts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from gaugeflow.operators.series import earliest_per_key
 from gaugeflow.plans.silver import merge_bronze
 from gaugeflow.sources.brokers import Broker
 from gaugeflow.sources.scratch import materialize, materialized
-from gaugeflow.streaming.runner import start
+from gaugeflow.streaming.runner import start, start_stateful, upserting
 
 
 def start_silver_merge(
@@ -48,6 +48,18 @@ def start_deduplication(lake: Lakehouse, broker: Broker, pace: Streaming) -> Str
     return start(deliveries.writeStream.foreachBatch(pass_on), lake, "first_readings", pace)
 
 
+def start_latest_readings(lake: Lakehouse, broker: Broker, pace: Streaming) -> StreamingQuery:
+    """Keep a table of each station's newest reading, for live boards that cannot wait for silver.
+
+    The state is one row per station, and each task reduces its readings before they are shuffled.
+    """
+    newest = F.max(F.struct("reading_datetime", *READINGS.version, "water_level")).alias("newest")
+    deliveries = _valid_readings(broker.stream(READINGS.topics, pace.batch_limit))
+    latest = deliveries.groupBy("station_id").agg(newest).select("station_id", "newest.*")
+    table, cores = lake.latest_readings, lake.spark.sparkContext.defaultParallelism
+    return start_stateful(upserting(latest, table, ["station_id"]), lake, table.name, pace, cores)
+
+
 def start_level_alerts(
     lake: Lakehouse,
     broker: Broker,

@@ -1,12 +1,14 @@
 """Starting a stream with its name, checkpoint and trigger."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.config import Streaming
 from gaugeflow.lakehouse import Lakehouse
+from gaugeflow.session import cached
+from gaugeflow.sources.tables import Table
 
 # Take everything that has arrived as one batch, then stop.
 CATCH_UP = Streaming(until_caught_up=True, batch_limit=None)
@@ -23,9 +25,40 @@ def start(writer: DataStreamWriter, lake: Lakehouse, name: str, pace: Streaming)
     )
 
 
+def start_stateful(
+    writer: DataStreamWriter, lake: Lakehouse, name: str, pace: Streaming, partitions: int
+) -> StreamingQuery:
+    """The same for a stream with state, every partition of which costs a file in every batch.
+
+    A stream takes that number from the session at the moment it first starts, and then keeps it.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = lake.spark.conf.get(setting)
+    lake.spark.conf.set(setting, partitions)
+    try:
+        return start(writer, lake, name, pace)
+    finally:
+        lake.spark.conf.set(setting, usual)
+
+
+def upserting(aggregates: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
+    """A sink for the aggregates that each batch changed. They are totals, so repeats do no harm."""
+
+    def store(changed: DataFrame, _: int) -> None:
+        with cached(changed) as rows:
+            table.upsert(rows, key)
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(store)
+
+
 def consume(
     stream: DataFrame, process: Callable[[DataFrame], object], lake: Lakehouse, name: str
-) -> None:
-    """Process the rows that no earlier call under this name has processed successfully."""
-    writer = stream.writeStream.foreachBatch(lambda rows, _: process(rows))
+) -> bool:
+    """Process the rows that no earlier call under this name has processed successfully.
+
+    Returns whether there were any.
+    """
+    processed = []
+    writer = stream.writeStream.foreachBatch(lambda rows, _: processed.append(process(rows)))
     start(writer, lake, name, CATCH_UP).awaitTermination()
+    return bool(processed)

@@ -68,6 +68,7 @@ def test_gold_is_stored_in_the_set_format_and_answers_sql(run, home):
     assert {path.suffix for path in data_files(home / "lake/gold")} == {".orc"}
     listed = {row.tableName for row in run("sql", "SHOW TABLES").collect()}
     assert {"readings", "ml_features", "dim_time", "v_daily_trends"} < listed
+    assert ("gold", None) in tuples(run("sql", "SELECT job, error FROM job_runs"))
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -75,6 +76,25 @@ def test_every_report_runs_on_the_stored_tables(run, name):
     assert run("report", name, "--as-of", "2025-01-01").columns
 
 
+def test_reports_are_narrowed_by_dates_and_filters(run):
+    day = ("--start-date", "2025-01-02", "--end-date", "2025-01-02")
+    assert tuples(run("report", "top_stations", *day), "total_readings") == [(24,), (24,)]
+    assert tuples(run("report", "readings", *day, "--station", "B"), "station_id") == [("B",)] * 24
+    northern = run("report", "filtered_trends", "--region", "North", "--risk", "HIGH")
+    assert tuples(northern, "station_key") == [("A",)] * 4
+    with pytest.raises(SystemExit, match="needs a --start-date"):
+        run("report", "readings", *day[2:])
+
+
+def test_copies_hold_all_their_rows(spark, run, home):
+    copies = [("publish-warnings", "parquet", 1), ("zorder", "orc", 192), ("split", "parquet", 192)]
+    for command, file_format, rows in copies:
+        run(command, str(home / command))
+        assert spark.read.load(str(home / command), file_format).count() == rows
+    run("export", "--start-date", "2025-01-01")
+    assert spark.read.text(str(home / "lake/archive/bronze_json")).count() == 5
+
+
 def test_every_way_of_building_gives_the_same_ranking(run):
     ranking = tuples(run("report", "top_stations"), "station_name", "high_risk_events")
     assert [name for name, _ in ranking] == ["A", "B"]

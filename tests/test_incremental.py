@@ -65,6 +65,20 @@ def test_a_merge_says_what_changed_and_leaves_other_months_alone(lake, merge):
     assert tuples(overtaken, "water_level", "change_kind") == [(1.0, "UNCHANGED")]
 
 
+def test_a_merge_that_brings_nothing_newer_rewrites_nothing(lake, merge):
+    merge(("A", at(), 2.0), kafka_offset=5)
+    stored = data_files(lake.silver(READINGS).path)
+    merge(("A", at(), 2.0), kafka_offset=5)
+    merge(("A", at(), 1.0), kafka_offset=4)
+    assert data_files(lake.silver(READINGS).path) == stored
+
+
+def test_a_confirmed_level_is_not_replaced_by_a_delivery_from_before_the_confirmation(lake, merge):
+    for offset, level in ((1, 2.0), (3, 2.0), (2, 9.0)):
+        merge(("A", at(), level), kafka_offset=offset)
+    assert tuples(lake.silver(READINGS).read(), "water_level", "kafka_offset") == [(2.0, 3)]
+
+
 def test_on_a_full_tie_the_incoming_delivery_wins(merge):
     merge(("A", at(), 2.0), kafka_offset=5)
     assert tuples(merge(("A", at(), 1.0), kafka_offset=5), "water_level") == [(1.0,)]
@@ -168,3 +182,11 @@ def test_updates_rescore_altered_stations_and_survive_a_failed_run(lake, broker,
     settled = [data_files(table.path) for table in tables]
     update()
     assert [data_files(table.path) for table in tables] == settled
+
+
+def test_a_station_that_is_listed_late_is_scored_although_no_reading_is_new(lake, merge):
+    merge(("A", at(), 2.0))
+    gold_refresh.update_gold(lake)
+    list_stations(lake, "A")
+    gold_refresh.update_gold(lake)
+    assert tuples(lake.fact_flood_events.read(), "station_key") == [("A",)]

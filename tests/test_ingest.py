@@ -13,7 +13,7 @@ from gaugeflow.operators.entities import READINGS
 from gaugeflow.plans import ingest, silver
 from gaugeflow.sources import brokers, service
 from gaugeflow.sources.database import DatabaseTable
-from tests.build import at, frame, message, messages, reading_item, tuples
+from tests.build import READINGS_DDL, at, frame, message, messages, reading_item, tuples
 from tests.compare import data_files
 
 REQUEST = {"request_id": 1, "endpoint": "id/stations/a b/readings", "query_string": "x=1"}
@@ -93,7 +93,8 @@ def test_each_request_has_one_outcome_and_good_responses_are_published_whole(spa
 
 def test_a_poll_asks_for_every_feed_and_each_stations_history(spark):
     stations = frame(spark, "station_id string", [("A",), ("A",), (None,)])
-    planned = requests.poll_requests(spark, requests.history_requests(stations, date(2025, 3, 2), 7))
+    histories = requests.history_requests(stations, date(2025, 3, 2), 7)
+    planned = requests.poll_requests(spark, histories)
     routed = planned.withColumn("topic", requests.topic_of(planned.endpoint))
     queries = dict(tuples(routed, "topic", "query_string"))
     assert planned.count() == 5
@@ -101,6 +102,18 @@ def test_a_poll_asks_for_every_feed_and_each_stations_history(spark):
     assert queries["historical-readings"].startswith("startdate=2025-02-23&enddate=2025-03-02")
 
 
+def test_only_the_dates_that_lack_readings_are_asked_for_again(spark):
+    periods = [("whole", 43200), ("patchy", 43200), ("silent", 900), ("undeclared", None)]
+    stations = frame(spark, "station_id string, period_seconds int", periods)
+    rows = [("whole", at(hours=hour), 1.0) for hour in range(0, 120, 12)]
+    rows += [("patchy", at(hours=hour), 1.0) for hour in (0, 12, 24, 48, 60, 96, 108)]
+    planned = requests.gap_requests(frame(spark, READINGS_DDL, rows), stations, date(2025, 1, 6), 5)
+    assert tuples(planned.drop("endpoint")) == [
+        ("patchy", 2, "2025-01-02", "2025-01-04"),
+        ("silent", 5, "2025-01-01", "2025-01-05"),
+    ]
+
+
 def test_offsets_continue_without_gaps_and_a_keys_messages_stay_in_order(spark, broker, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sent = [("t", bytes([turn % 5 * (turn % 2)]), b"%03d" % turn, turn) for turn in range(200)]
@@ -130,8 +143,9 @@ def test_kafka_is_read_from_the_start_and_lost_offsets_are_skipped(spark):
 def test_messages_map_to_kafka_records_and_back(spark):
     records = brokers.to_kafka(frame(spark, OUTGOING, [("t", b"key", b"body", 1)]), ["turn"])
     received = records.selectExpr("*", "2 AS partition", "7L AS offset", "now() AS timestamp")
-    assert brokers.from_kafka(received).dtypes == messages(spark).dtypes
-    assert tuples(brokers.from_kafka(received).drop("broker_time")) == [(7, "t", 2, b"key", b"body")]
+    mapped = brokers.from_kafka(received)
+    assert mapped.dtypes == messages(spark).dtypes
+    assert tuples(mapped.drop("broker_time")) == [(7, "t", 2, b"key", b"body")]
 
 
 def test_the_json_archive_gives_back_exactly_what_was_exported(spark, lake):
@@ -152,9 +166,16 @@ def test_csv_files_are_loaded_once_and_bad_lines_are_kept(spark, lake, tmp_path)
     uploads = tmp_path / "uploads"
     uploads.mkdir()
     # Broken on purpose for this test.
-    bad = ["A,2025-01-01T00:00:00Z,1", "A,2025-01-01T00:00:00Z,1e3,", "A,soon,1,", ",,,", "A,b,1,c,d"]
+    bad = [
+        "A,2025-01-01T00:00:00Z,1",
+        "A,2025-01-01T00:00:00Z,1e3,",
+        "A,soon,1,",
+        ",,,",
+        "A,b,1,c,d",
+    ]
     good = ['A,2025-01-01T00:00:00Z,+1.5,"weir, ""old"""', "B,2025-01-01T01:00:00+01:00,-2,"]
-    (uploads / "first.csv").write_text("\r\n".join(["station,dateTime,value,remark", good[0], " ", *bad]))
+    lines = ["station,dateTime,value,remark", good[0], " ", *bad]
+    (uploads / "first.csv").write_text("\r\n".join(lines))
     ingest.load_csv_archives(lake, str(uploads))
     (uploads / "second.csv").write_text(good[1])
     for _ in range(2):
@@ -183,7 +204,8 @@ def test_a_database_with_wide_gaps_in_its_keys_is_read_in_even_shares(spark, lak
     table = DatabaseTable(url, "readings", '"reading_id"')
 
     readers = table.read(spark, readers=4).selectExpr("spark_partition_id() AS reader")
-    assert max(row["count"] for row in readers.groupBy("reader").count().collect()) < len(keys) * 0.4
+    shares = [rows / len(keys) for _, rows in readers.groupBy("reader").count().collect()]
+    assert max(shares) < 0.4
     for count in (4, 1):
         stored = ingest.load_database_history(lake, table, count)
         found = tuples(stored, "reading_id", "station_id", "reading_datetime", "month")

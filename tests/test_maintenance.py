@@ -7,9 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.functions.times import month_columns, utc_date
+from gaugeflow.functions.times import month_columns
 from gaugeflow.plans import maintenance
-from gaugeflow.sources.tables import BY_MONTH, Table
+from gaugeflow.sources.tables import Table, monthly
 from tests.build import READINGS_DDL, at, frame, tuples
 from tests.compare import data_files
 
@@ -20,7 +20,8 @@ def stored(spark, tmp_path):
 
     def store(instants):
         rows = frame(spark, READINGS_DDL, [("A", instant, 1.0) for instant in instants])
-        table = Table(spark, str(tmp_path / "readings"), f"{READINGS_DDL}, {schemas.MONTH}", BY_MONTH)
+        ddl = f"{READINGS_DDL}, {schemas.MONTH}"
+        table = Table(spark, str(tmp_path / "readings"), ddl, **monthly("reading_datetime"))
         dated = rows.withColumns(month_columns("reading_datetime"))
         table.overwrite(dated, layout=lambda rows: rows.repartition(6))
         return table
@@ -31,8 +32,8 @@ def stored(spark, tmp_path):
 def test_compaction_keeps_every_row_and_is_not_repeated(stored):
     table = stored([at(), at(), None, None, at(days=40)] * 10)
     rows = tuples(table.read())
-    figures = maintenance.compact(table)
-    assert tuples(figures, "month", "rows_after", "files_after") == [(None, 20, 1), (1, 20, 1), (2, 10, 1)]
+    figures = tuples(maintenance.compact(table), "month", "rows_after", "files_after")
+    assert figures == [(None, 20, 1), (1, 20, 1), (2, 10, 1)]
     assert tuples(table.read()) == rows
 
     compacted = data_files(table.path)
@@ -49,8 +50,8 @@ def test_a_partition_above_the_target_size_keeps_several_files(stored):
 
 
 def test_retention_limits_count_whole_years():
-    leap_day = date(2024, 2, 29)
-    limits = [maintenance.retention_limit(layer, leap_day) for layer in ("bronze", "silver", "gold")]
+    leap_day, layers = date(2024, 2, 29), ("bronze", "silver", "gold")
+    limits = [maintenance.retention_limit(layer, leap_day) for layer in layers]
     assert limits == [None, date(2022, 2, 28), date(2019, 2, 28)]
 
 
@@ -61,12 +62,12 @@ def test_expiry_cuts_one_month_and_leaves_later_ones_unopened(stored, at_the_lim
     table = stored(expired + kept)
     march = data_files(f"{table.path}/year=2025/month=3")
 
-    maintenance.expire(table, utc_date("reading_datetime"), at(days=40).date())
+    maintenance.expire(table, at(days=40).date())
     assert tuples(table.read(), "reading_datetime") == [(instant,) for instant in kept]
     remaining = data_files(table.path)
     assert march < remaining
 
-    maintenance.expire(table, utc_date("reading_datetime"), at(days=40).date())
+    maintenance.expire(table, at(days=40).date())
     assert data_files(table.path) == remaining
 
 

@@ -9,7 +9,8 @@ from gaugeflow.plans import training
 from tests.build import READINGS_DDL, at, frame, random_series, series_frame, tuples
 
 CUTOFF = at(hours=200)
-SCALES_DDL = "station_key string, typical_low double, typical_high double, max_on_record_value double"
+SCALES_DDL = """
+    station_key string, typical_low double, typical_high double, max_on_record_value double"""
 
 
 def tide(station, hours):

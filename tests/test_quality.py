@@ -8,6 +8,7 @@ from gaugeflow.config import BronzeLimits, GoldLimits, Quality, SilverLimits
 from gaugeflow.operators import checks, payloads, validation
 from gaugeflow.operators.entities import READINGS, STATIONS
 from gaugeflow.plans import gold, layers, quality, silver
+from gaugeflow.streaming.bronze import land_available
 from tests.build import (
     READINGS_DDL,
     at,
@@ -95,6 +96,22 @@ def test_a_strict_run_does_not_build_on_a_layer_that_failed(lake, broker, send):
     assert not lake.silver(READINGS).exists()
 
 
+def test_a_check_of_some_dates_ignores_the_others_but_notices_a_silent_topic(lake, broker, send):
+    send(message("stations", None), message("flood-areas", "{}"))
+    send(message("stations", "{}", at(days=40)))
+    land_available(lake, broker)
+    today = at(days=40).date()
+    report = quality.check_layer(lake, "bronze", as_of=at(days=40), dates=(today, today))
+    assert verdicts(report.where("table_name = 'stations'"))["nulls"] == [0, "PASS"]
+    assert verdicts(report.where("table_name = 'flood-areas'")) == {"freshness": [1, "FAIL"]}
+
+
+def test_any_table_can_be_screened_by_a_rule_of_its_own(spark, lake):
+    rows = frame(spark, "level double", [(1.0,), (-1.0,), (None,)])
+    assert tuples(quality.quarantine(lake, "levels", rows, F.col("level") > 0)) == [(1.0,)]
+    assert tuples(lake.custom_quarantine("levels").read()) == [(None,), (-1.0,)]
+
+
 def test_a_warning_gets_its_first_failure_and_a_null_key_is_present(spark):
     items = [
         ({"floodArea": {"@id": "x/inner"}}, "missing_id"),

@@ -100,6 +100,12 @@ def test_z_order_narrows_files_in_both_columns(checked):
         assert sum(covered) / len(covered) / len(values) <= 0.5
 
 
+def test_freshly_built_facts_need_no_compaction(checked):
+    rows = checked(maintenance.table_file_stats, "fact_rows_per_month")
+    assert (rows.bytes > 0).all()
+    assert not rows.needs_compaction.any()
+
+
 def test_level_percentiles_are_close_in_rank(spark, feed_folder):
     stations = run_sql(sql_for("sorted_station_levels"), feed_folder).to_pylist()
     expected = {station["station_id"]: station["levels"] for station in stations}

@@ -63,11 +63,22 @@ def test_trailing_features_cover_the_span_with_both_its_ends(spark, span):
 def test_a_flat_spell_after_wild_levels_has_no_deviation_at_all(spark):
     wild = [("A", at(minutes=minute), 49.9 - minute % 7 * 8.37) for minute in range(600)]
     flat = [("A", at(hours=14, minutes=minute), 0.1) for minute in range(9)]
-    readings, is_flat = frame(spark, READINGS_DDL, wild + flat), F.col("reading_datetime") == flat[5][1]
+    readings = frame(spark, READINGS_DDL, wild + flat)
+    is_flat = F.col("reading_datetime") == flat[5][1]
     assert features.trailing_features(readings).where(is_flat).first().trailing_std_3h == 0
     assert features.centred_features(readings).where(is_flat).first().rolling_std_3h == 0
 
 
+def test_full_hours_are_interpolated_over_short_gaps_only(spark):
+    levels = {30: 0.0, 150: 4.0, 180: 1.0, 540: 7.0, 901: 9.0, 1320: 5.0}
+    rows = [("A", at(minutes=minute), level) for minute, level in levels.items()]
+    found = tuples(features.hourly_levels(frame(spark, READINGS_DDL, rows)))
+    expected = {1: 1, 2: 3, **{hour: hour - 2 for hour in range(3, 10)}, 22: 5}
+    assert [row[1] for row in found] == [at(hours=hour) for hour in expected]
+    assert tuple(row[2] for row in found) == close_to(*expected.values())
+    assert [row[1].hour for row in found if not row[3]] == [3, 9, 22]
+
+
 @pytest.mark.parametrize(("max_gap", "min_rows"), [(DAY, 1), (DAY, 3), (45 * DAY, 2)])
 def test_runs_are_those_of_the_whole_series(spark, max_gap, min_rows):
     stations, expected = random_series(seed=4), []
@@ -84,7 +95,8 @@ def test_runs_are_those_of_the_whole_series(spark, max_gap, min_rows):
         ]
     whole_metres = F.when(F.col("water_level") >= 0, F.floor("water_level"))
     readings = series_frame(spark, stations)
-    assert tuples(series.runs(readings, *readings.columns, whole_metres, max_gap, min_rows)) == expected
+    found = series.runs(readings, *readings.columns, whole_metres, max_gap, min_rows)
+    assert tuples(found) == expected
 
 
 def test_a_stuck_sensor_is_one_spell_over_many_weeks(spark):

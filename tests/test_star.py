@@ -73,7 +73,13 @@ def test_flags_are_strict_and_scores_are_clamped(star_of):
 
 
 def test_an_episode_ends_at_a_normal_reading_or_after_more_than_a_day(star_of):
-    levels = {at(): 1.5, at(days=1): 2.0, at(days=2, seconds=1): 3.0, at(days=3): 1.0, at(days=4): 1.9}
+    levels = {
+        at(): 1.5,
+        at(days=1): 2.0,
+        at(days=2, seconds=1): 3.0,
+        at(days=3): 1.0,
+        at(days=4): 1.9,
+    }
     star = star_of([station_item("A")], [("A", *reading) for reading in levels.items()])
     columns = ("event_start", "event_duration_hours", "reading_count", "event_severity")
     assert tuples(star["fact_flood_events"], *columns) == [

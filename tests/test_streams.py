@@ -98,6 +98,17 @@ def test_only_the_first_copy_is_passed_on_even_after_a_restart(lake, feed):
     assert tuples(lake.first_readings.read(), "station_id", "water_level") == [("A", 1), ("B", 3)]
 
 
+def test_the_live_board_keeps_the_newest_measurement_across_restarts(lake, feed):
+    start = readings.start_latest_readings
+    feed(start, reading_message(*((name, at(hours=1), 1.0) for name in "ABCD")))
+    later = [("A", at(), 2.0), ("B", at(hours=1), 2.0), ("C", at(hours=2), -999.0)]
+    feed(start, reading_message(*later, sent=at(days=1)))
+    forget_batch(f"{lake.checkpoint_path('latest_readings')}/commits", 1)
+    feed(start)
+    levels = dict(tuples(lake.latest_readings.read(), "station_id", "water_level"))
+    assert levels == {"A": 1.0, "B": 2.0, "C": 1.0, "D": 1.0}
+
+
 @pytest.mark.usefixtures("either_join")
 def test_live_readings_above_their_threshold_raise_alerts(spark, lake, feed):
     stations = frame(spark, "station_id string, typical_high double", [("A", 1.0), ("B", None)])
@@ -133,7 +144,8 @@ def test_a_late_message_splits_or_removes_a_silence(lake, feed):
         feed(metrics.start_feed_silences, *sent, as_of=at(minutes=200))
         return tuples(lake.feed_silences.read(), "silent_minutes", "silent_until")
 
-    assert silences_after(0, 60, 160, 300) == [(40, None), (60, at(hours=1)), (100, at(minutes=160))]
+    at_first = silences_after(0, 60, 160, 300)
+    assert at_first == [(40, None), (60, at(hours=1)), (100, at(minutes=160))]
     assert silences_after(30, 80, 170) == [(80, at(minutes=160))]
 
 
