@@ -33,13 +33,15 @@ class Streaming:
     """Where messages come from and how fast streams take them.
 
     `broker` is `kafka://host:port` or a folder. With `until_caught_up` a stream stops once it has
-    processed what was there when it started.
+    processed what was there when it started. A windowed stream forgets the windows that lie
+    `lateness_days` behind its newest row, and ignores rows for them; without it, it keeps all.
     """
 
     broker: str = ""
     topics: tuple[str, ...] = schemas.TOPICS
     trigger_seconds: int = 30
     batch_limit: int | None = 500
+    lateness_days: int | None = 400
     until_caught_up: bool = False
 
 

@@ -8,8 +8,13 @@ from gaugeflow.sources import files
 
 FIELDS = ("station", "dateTime", "value", "remark")
 HEADER = ",".join(FIELDS)
-SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, "unreadable"))
-OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "unreadable", "mode": "PERMISSIVE"}
+SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
+OPTIONS = {"escape": '"'}
+
+# A line with the right number of fields, each either quoted or free of quotes and commas. No other
+# line is given to Spark's parser, which would fail the job on one with thousands of fields.
+FIELD_TEXT = r'(?:(?:"[^"]*+")++|[^",]*+)'
+RECORD_TEXT = rf"^{','.join([FIELD_TEXT] * len(FIELDS))}\z"
 
 # A level: digits with an optional sign and fraction.
 LEVEL_TEXT = r"^[+-]?\d+(\.\d+)?\z"
@@ -35,15 +40,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     level = record["value"]
     typed = (
         lines.where((F.trim(line) != "") & (line != HEADER))
-        .withColumn("record", F.from_csv(line, SCHEMA, OPTIONS))
+        .withColumn("record", F.from_csv(F.when(line.rlike(RECORD_TEXT), line), SCHEMA, OPTIONS))
         .select(
             *lines.columns,
             F.nullif(record["station"], F.lit("")).alias("station_id"),
             parse_instant(record["dateTime"]).alias("reading_datetime"),
             F.when(level.rlike(LEVEL_TEXT), level.cast("double")).alias("water_level"),
             F.nullif(record["remark"], F.lit("")).alias("remark"),
-            record["unreadable"].isNull().alias("has_all_fields"),
         )
     )
     required = map(F.isnotnull, ("station_id", "reading_datetime", "water_level"))
-    return typed.withColumn("is_good", F.least("has_all_fields", *required)).drop("has_all_fields")
+    return typed.withColumn("is_good", F.least(*required))

@@ -15,9 +15,6 @@ from gaugeflow.sources.service import RATE_LIMITED
 from gaugeflow.sources.tables import Table
 from gaugeflow.streaming.runner import start_stateful, upserting
 
-# How long a window stays open for late rows. Windows are few and tiny, so this can be generous.
-MAX_LATENESS = "400 days"
-
 # These streams keep one small row per window however busy the feeds are.
 STATE_PARTITIONS = 4
 
@@ -56,13 +53,13 @@ def call_health(calls: DataFrame, max_failure_percentage: float = 5.0) -> DataFr
 def start_ingest_rate(lake: Lakehouse, broker: Broker, pace: Streaming) -> StreamingQuery:
     """Keep the table of message rates current. A late message corrects its own minute."""
     messages = broker.stream(batch_limit=pace.batch_limit)
-    rates = ingest_rate(messages.withWatermark("broker_time", MAX_LATENESS))
+    rates = ingest_rate(_watermarked(messages, "broker_time", pace))
     return _keep_current(lake, lake.ingest_rate, rates, ["topic"], pace)
 
 
 def start_call_health(lake: Lakehouse, calls: Table, pace: Streaming) -> StreamingQuery:
     """Keep the table of service health current from a growing log of calls."""
-    stream = calls.stream(pace.batch_limit).withWatermark("called_at", MAX_LATENESS)
+    stream = _watermarked(calls.stream(pace.batch_limit), "called_at", pace)
     return _keep_current(lake, lake.call_health, call_health(stream), [], pace)
 
 
@@ -103,6 +100,12 @@ def start_feed_silences(
     return start_stateful(writer, lake, lake.feed_silences.name, pace, STATE_PARTITIONS)
 
 
+def _watermarked(stream: DataFrame, time: str, pace: Streaming) -> DataFrame:
+    if not pace.lateness_days:
+        return stream
+    return stream.withWatermark(time, f"{pace.lateness_days} days")
+
+
 def _with_heartbeat(messages: DataFrame) -> DataFrame:
     """The same rows, in a stream that runs a batch at every trigger even if nothing arrived."""
     ticks = messages.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)

@@ -10,8 +10,8 @@ from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.session import cached
 from gaugeflow.sources.tables import Table
 
-# Take everything that has arrived as one batch, then stop.
-CATCH_UP = Streaming(until_caught_up=True, batch_limit=None)
+# Take everything that has arrived as one batch, however old it is, then stop.
+CATCH_UP = Streaming(until_caught_up=True, batch_limit=None, lateness_days=None)
 
 
 def start(writer: DataStreamWriter, lake: Lakehouse, name: str, pace: Streaming) -> StreamingQuery:

@@ -172,6 +172,8 @@ def test_csv_files_are_loaded_once_and_bad_lines_are_kept(spark, lake, tmp_path)
         "A,soon,1,",
         ",,,",
         "A,b,1,c,d",
+        "," * 30000,
+        '""' * 30000,
     ]
     good = ['A,2025-01-01T00:00:00Z,+1.5,"weir, ""old"""', "B,2025-01-01T01:00:00+01:00,-2,"]
     lines = ["station,dateTime,value,remark", good[0], " ", *bad]

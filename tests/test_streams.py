@@ -127,6 +127,15 @@ def test_a_late_message_corrects_the_rate_of_its_own_minute(lake, feed):
     assert rates == [(at(), 2, 5), (at(days=45), 1, 0)]
 
 
+@pytest.mark.parametrize(("lateness_days", "windows"), [(None, 4), (10, 3)])
+def test_windows_close_only_if_lateness_is_limited(lake, broker, send, lateness_days, windows):
+    pace = Streaming(until_caught_up=True, lateness_days=lateness_days)
+    for days in ((50,), (51,), (45, -30000)):
+        send(*(message("t", None, at(days=day)) for day in days))
+        metrics.start_ingest_rate(lake, broker, pace).awaitTermination()
+    assert lake.ingest_rate.read().count() == windows
+
+
 def test_the_failure_alert_needs_more_than_five_percent(spark, lake):
     def alerts_after(*statuses):
         calls = [{"called_at": at(), "http_status": status} for status in statuses]
