@@ -110,3 +110,11 @@ def follows_within(start: Column | str, end: Column | str, span: timedelta) -> C
 def on_dates(instant: Column, first: date, last: date) -> Column:
     """Whether an instant falls on a date from `first` to `last`, in a form that scans can use."""
     return (instant >= midnight(first)) & (instant < midnight(last) + DAY)
+
+
+def may_be_on_dates(text: Column, first: date, last: date) -> Column:
+    """A wider test of the same for time text, which scans can use before anything is parsed.
+
+    Time text sorts by its local date, and no offset puts that more than a day from the UTC date.
+    """
+    return (text >= (first - DAY).isoformat()) & (text < (last + 2 * DAY).isoformat())

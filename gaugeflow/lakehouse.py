@@ -13,6 +13,7 @@ from gaugeflow.functions.times import Dates
 from gaugeflow.operators.entities import READINGS, Entity
 from gaugeflow.operators.star import Star
 from gaugeflow.session import prepare_session
+from gaugeflow.sources import files
 from gaugeflow.sources.catalog import Catalog
 from gaugeflow.sources.evolving import EvolvingTable
 from gaugeflow.sources.scratch import ScratchFolder
@@ -24,6 +25,9 @@ SILVER_READINGS = monthly("reading_datetime", sort_by=("reading_datetime", "stat
 SCORED_READINGS = monthly("reading_datetime", sort_by=("reading_datetime", "station_key"))
 FEATURES = monthly("reading_datetime", sort_by=("station_id", "reading_datetime"))
 
+# The folder by which a root is known to be a lakehouse.
+MARKER = "_gaugeflow"
+
 BY_LOAD = ("load_no",)
 
 JSON_ARCHIVE_OPTIONS = {
@@ -33,11 +37,15 @@ JSON_ARCHIVE_OPTIONS = {
 
 
 class Lakehouse:
-    """The tables, checkpoints and models under one root folder."""
+    """The tables, checkpoints and models under one root folder.
+
+    Jobs overwrite tables, so the root must be a lakehouse already, or else new or empty.
+    """
 
     def __init__(self, spark: SparkSession, storage: Storage):
         self.spark = prepare_session(spark)
         self.root = storage.root.rstrip("/")
+        self._claim_root()
         self.catalog = Catalog(spark, storage.database, self.root)
         table, log = self._table, self._log
 
@@ -191,6 +199,12 @@ class Lakehouse:
         """Where a trained model is saved."""
         return f"{self.root}/models/{model}"
 
+    def _claim_root(self) -> None:
+        marker = f"{self.root}/{MARKER}"
+        if files.children(self.spark, self.root) and not files.exists(self.spark, marker):
+            raise FileExistsError(f"{self.root} holds other files and is not a lakehouse")
+        files.make_folder(self.spark, marker)
+
     def _table(self, path: str, ddl: str, **settings) -> Table:
         return Table(self.spark, f"{self.root}/{path}", ddl, **settings)
 

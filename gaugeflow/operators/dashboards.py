@@ -1,13 +1,12 @@
 """The data behind each dashboard chart, computed from the star schema."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import total
-from gaugeflow.functions.times import season
+from gaugeflow.functions.times import Dates, season
 from gaugeflow.operators.star import Star
 from gaugeflow.operators.views import DAILY_TRENDS, REGIONAL_ANALYSIS, STATION_PERFORMANCE
 
@@ -131,7 +130,7 @@ def risk_heatmap(star: Star) -> DataFrame:
 
 def filtered_trends(
     star: Star,
-    dates: tuple[date, date] | None = None,
+    dates: Dates | None = None,
     regions: Sequence[str] | None = None,
     station_types: Sequence[str] | None = None,
     risk_categories: Sequence[str] | None = None,

@@ -29,6 +29,9 @@ FORECAST_READINGS = 3
 # Readings further apart than this say nothing about each other.
 HORIZON = 24 * HOUR
 
+# How far back a forecast's features can therefore reach.
+LOOKBACK = (FORECAST_READINGS - 1) * HORIZON
+
 # Over gaps up to this long a river tends to keep its direction.
 TREND_GAP = 2 * HOUR
 
@@ -49,6 +52,7 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
         "reading_datetime",
         {
             "level_before_last": ("water_level", -2),
+            "time_before_last": ("reading_datetime", -2),
             "last_level": ("water_level", -1),
             "last_time": ("reading_datetime", -1),
             "next_level": ("water_level", 1),
@@ -56,7 +60,10 @@ def forecast_examples(readings: DataFrame) -> DataFrame:
         },
     )
     change = F.col("water_level") - F.col("last_level")
-    change_before = F.coalesce(F.col("last_level") - F.col("level_before_last"), F.lit(0.0))
+    change_before = F.when(
+        follows_within("time_before_last", "last_time", HORIZON),
+        F.col("last_level") - F.col("level_before_last"),
+    ).otherwise(0.0)
     is_recent = follows_within("last_time", "reading_datetime", TREND_GAP)
     is_slow = ~is_recent & follows_within("last_time", "reading_datetime", HORIZON)
     is_spike = F.abs(change) > ORDINARY_STEP + 5 * F.abs(change_before)

@@ -30,7 +30,7 @@ def build_silver(lake: Lakehouse) -> None:
     overwritten from bronze, so a run can be repeated after any failure.
     """
 
-    def unpack(entity: Entity) -> DataFrame:
+    def gather(entity: Entity) -> DataFrame:
         items = entity.items(lake.read_bronze(entity.topics))
         if entity is READINGS:
             items = reduce(DataFrame.unionByName, _archived_items(lake), items)
@@ -42,7 +42,7 @@ def build_silver(lake: Lakehouse) -> None:
         if entity is READINGS:
             store_features(lake, stored)
 
-    unpacked = concurrently(lake.spark, *(partial(unpack, entity) for entity in ENTITIES))
+    unpacked = concurrently(lake.spark, *(partial(gather, entity) for entity in ENTITIES))
     items = dict(zip(ENTITIES, unpacked))
     validate_readings(READINGS.clean(items[READINGS]))
     concurrently(lake.spark, *(partial(store, entity) for entity in ENTITIES))
@@ -93,10 +93,14 @@ def screen(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
     return entity.valid(items)
 
 
+def unpack(lake: Lakehouse, entity: Entity, bronze: DataFrame) -> DataFrame:
+    """Store and return an entity's items in bronze rows, so that no response is parsed twice."""
+    return lake.items(entity).overwrite(entity.items(bronze), layout=as_is)
+
+
 def merge_bronze(lake: Lakehouse, entity: Entity, bronze: DataFrame) -> DataFrame:
-    """Unpack bronze rows, once, and hand their items to `merge_items`."""
-    items = lake.items(entity).overwrite(entity.items(bronze), layout=as_is)
-    return merge_items(lake, entity, items)
+    """Unpack bronze rows and hand their items to `merge_items`."""
+    return merge_items(lake, entity, unpack(lake, entity, bronze))
 
 
 def merge_archives(lake: Lakehouse) -> None:
@@ -117,7 +121,7 @@ def merge_items(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
     def merge() -> DataFrame:
         table.recover()
         incoming = entity.valid(items)
-        stored = table.read(table.partitions_of(incoming))
+        stored = table.read_overlapping(incoming)
         merged = lake.change_log(entity).add(changes.merged_rows(entity, stored, incoming), as_is)
         is_new = F.col("change_kind") == "INSERTED"
         table.upsert(merged.where("NOT was_stored"), entity.key, is_new)

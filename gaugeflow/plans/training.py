@@ -47,23 +47,27 @@ def score_latest(lake: Lakehouse) -> None:
 def train_forecast(lake: Lakehouse, readings: DataFrame, cutoff: datetime) -> DataFrame:
     """Train and save the next-level forecast; return its predictions from the cutoff on.
 
-    An example is trained on only if its answer, the next reading, also lies before the cutoff.
+    Training is given no reading from the cutoff on, not even as the answer to an earlier one.
     """
-    examples = materialize(models.forecast_examples(readings).where("next_level IS NOT NULL"))
-    model = models.fit_forecast(examples.where(F.col("next_time") < cutoff))
+
+    def examples(rows: DataFrame) -> DataFrame:
+        return models.forecast_examples(rows).where("next_level IS NOT NULL")
+
+    time = F.col("reading_datetime")
+    model = models.fit_forecast(examples(readings.where(time < cutoff)))
     save_model(lake, FORECAST, model)
-    return models.predict_levels(model, examples.where(F.col("reading_datetime") >= cutoff))
+    held_out = examples(readings.where(time >= cutoff - models.LOOKBACK)).where(time >= cutoff)
+    return models.predict_levels(model, held_out)
 
 
 def train_classifier(
     lake: Lakehouse, labelled: DataFrame, stations: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """Train and save the warning classifier; return its predictions from the cutoff on."""
-    columns = ("station_key", "reading_datetime", "under_warning", *models.WARNING_FEATURES)
-    examples = materialize(models.warning_examples(labelled, stations).select(*columns))
-    model = models.fit_warning_classifier(examples.where(F.col("reading_datetime") < cutoff))
+    examples, time = models.warning_examples(labelled, stations), F.col("reading_datetime")
+    model = models.fit_warning_classifier(examples.where(time < cutoff))
     save_model(lake, CLASSIFIER, model)
-    return models.predict_warnings(model, examples.where(F.col("reading_datetime") >= cutoff))
+    return models.predict_warnings(model, examples.where(time >= cutoff))
 
 
 def evaluation(forecasts: DataFrame, classified: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.functions.times import midnight
+from gaugeflow.functions.times import DAY, midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import history, hotspots, lookups, polygons, statistics, warning_periods
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS
@@ -86,7 +86,8 @@ def flood_area_status(
     spark: SparkSession, folder: str, as_of: datetime = midnight(ITEMS_END)
 ) -> DataFrame:
     """Each flood area's high gauges and active warnings, and whether it lacks a warning."""
-    feeds = Feeds(spark, folder)
+    today = as_of.astimezone(UTC).date()
+    feeds = Feeds(spark, folder, (today - DAY, today))
     areas, levels = feeds.silver(FLOOD_AREAS), feeds.star()["fact_water_levels"]
     members = polygons.stations_in_areas(feeds.silver(STATIONS), areas)
     active = lookups.active_warnings(feeds.items(WARNINGS), as_of)

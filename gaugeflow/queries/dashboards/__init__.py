@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.functions.times import Dates
 from gaugeflow.operators import dashboards
 from gaugeflow.queries.feeds import Feeds
 
@@ -46,24 +47,24 @@ def risk_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_daily_trends(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Readings, mean level and risk per region and day of one year."""
-    return dashboards.regional_daily_trends(Feeds(spark, folder).star(_dates_of(year)), year)
+    return dashboards.regional_daily_trends(Feeds(spark, folder, _dates_of(year)).star(), year)
 
 
 def daily_level_trend(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """The network's mean level on each day of one year."""
-    return dashboards.daily_level_trend(Feeds(spark, folder).star(_dates_of(year)), year)
+    return dashboards.daily_level_trend(Feeds(spark, folder, _dates_of(year)).star(), year)
 
 
 def filtered_dashboard(
     spark: SparkSession,
     folder: str,
-    dates: tuple[date, date] | None = (date(2025, 1, 1), date(2025, 6, 30)),
+    dates: Dates | None = (date(2025, 1, 1), date(2025, 6, 30)),
     regions: Sequence[str] | None = ("North Velmark", "South Velmark"),
     station_types: Sequence[str] | None = ("SingleLevel",),
     risk_categories: Sequence[str] | None = ("HIGH", "MEDIUM"),
 ) -> DataFrame:
     """Station-days under the dashboard's four filters; None switches a filter off."""
-    star = Feeds(spark, folder).star(dates)
+    star = Feeds(spark, folder, dates).star()
     return dashboards.filtered_trends(star, dates, regions, station_types, risk_categories)
 
 
@@ -82,5 +83,5 @@ def event_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.event_severity_counts(Feeds(spark, folder).star())
 
 
-def _dates_of(year: int) -> tuple[date, date]:
+def _dates_of(year: int) -> Dates:
     return date(year, 1, 1), date(year, 12, 31)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.functions.times import on_dates
+from gaugeflow.functions.times import Dates, may_be_on_dates, on_dates
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import dimensions, facts, payloads
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
@@ -40,11 +40,15 @@ TABLES = {
 
 
 class Feeds:
-    """The `TABLES` in a folder, each a Parquet file or folder called `<name>.parquet`."""
+    """The `TABLES` in a folder, each a Parquet file or folder called `<name>.parquet`.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With `dates`, silver and gold have only the readings of those dates.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, dates: Dates | None = None):
         self.spark = prepare_session(spark)
         self.folder = str(folder).rstrip("/")
+        self.dates = dates
         self._silver: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> Table:
@@ -74,50 +78,42 @@ class Feeds:
     def silver(self, entity: Entity) -> DataFrame:
         """Its silver table."""
         if entity.name not in self._silver:
-            self._silver[entity.name] = entity.current(self.items(entity))
+            self._silver[entity.name] = self._current(entity)
         return self._silver[entity.name]
 
     def scales(self) -> DataFrame:
         """The stations as the facts need them, without the region lookup."""
         return dimensions.station_scales(self.silver(STATIONS))
 
-    def star(self, dates: tuple[date, date] | None = None) -> Star:
-        """The star schema as lazy plans, optionally for only the readings of a range of dates."""
+    def star(self) -> Star:
+        """The star schema as lazy plans."""
 
         def calendar() -> DataFrame:
-            if dates is None:
+            if self.dates is None:
                 return dimensions.calendar_covering(self.valid(READINGS))
-            return dimensions.calendar_between(self.spark, *dates)
+            return dimensions.calendar_between(self.spark, *self.dates)
 
         def stations() -> DataFrame:
             regions = self.read("catchment_regions")
             return dimensions.station_dimension(self.silver(STATIONS), regions)
 
-        def levels() -> DataFrame:
-            readings = self.silver(READINGS)
-            if dates is not None:
-                readings = readings.where(on_dates(F.col("reading_datetime"), *dates))
-            return facts.water_levels(readings, self.scales())
-
         star = Star(
             dim_time=calendar,
             dim_stations=stations,
-            fact_water_levels=levels,
+            fact_water_levels=lambda: facts.water_levels(self.silver(READINGS), self.scales()),
             fact_daily_summary=lambda: facts.daily_summary(star["fact_water_levels"]),
             fact_flood_events=lambda: facts.flood_events(star["fact_water_levels"], self.scales()),
         )
         return star
 
-    def silver_lakehouse(self, gold_format: str = "parquet") -> Lakehouse:
-        """A scratch lakehouse that holds what the gold job reads."""
-        lake = Lakehouse.scratch(self.spark, gold_format)
+    def store_silver(self, lake: Lakehouse) -> None:
+        """Store in a lakehouse what the gold job reads."""
         concurrently(
             self.spark,
             lambda: lake.silver(READINGS).overwrite(self.silver(READINGS)),
             lambda: lake.silver(STATIONS).overwrite(self.silver(STATIONS)),
             lambda: lake.catchment_regions.overwrite(self.read("catchment_regions")),
         )
-        return lake
 
     def gold_lakehouse(self) -> Lakehouse:
         """A scratch lakehouse that holds the star schema."""
@@ -125,3 +121,10 @@ class Feeds:
         readings = materialize(self.silver(READINGS).select(*schemas.READING_COLUMNS))
         gold.store_star(lake, readings, self.star()["dim_stations"])
         return lake
+
+    def _current(self, entity: Entity) -> DataFrame:
+        items = self.items(entity)
+        if entity is not READINGS or self.dates is None:
+            return entity.current(items)
+        candidates = items.where(may_be_on_dates(F.col("date_time"), *self.dates))
+        return entity.current(candidates).where(on_dates(F.col("reading_datetime"), *self.dates))

@@ -24,7 +24,8 @@ def messages_to_top_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, folder: str, gold_format: str = "parquet") -> DataFrame:
     """Build and register gold from stored silver; gives the size of every table and view."""
-    lake = Feeds(spark, folder).silver_lakehouse(gold_format)
+    lake = Lakehouse.scratch(spark, gold_format)
+    Feeds(spark, folder).store_silver(lake)
     gold.build_gold(lake)
     gold.register_gold(lake)
     return gold.inventory(lake)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas
+from gaugeflow.functions.times import DAY
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import payloads, requests
 from gaugeflow.operators.entities import READINGS, STATIONS, WARNINGS
@@ -35,7 +36,7 @@ def gap_backfill_requests(
     spark: SparkSession, folder: str, as_of: date = ITEMS_END, days: int = 30
 ) -> DataFrame:
     """One request for each station that lacks recent readings, for just the dates concerned."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, (as_of - days * DAY, as_of))
     return requests.gap_requests(feeds.silver(READINGS), feeds.silver(STATIONS), as_of, days)
 
 

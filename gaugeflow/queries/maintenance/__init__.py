@@ -1,5 +1,8 @@
 """Keeping stored tables current and fast: merges, refreshes and file layout."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNIN
 from gaugeflow.plans import gold, gold_refresh, maintenance, silver
 from gaugeflow.queries.feeds import Feeds
 from gaugeflow.schemas import READING_COLUMNS
+from gaugeflow.session import concurrently
 from gaugeflow.sources.brokers import replay
 from gaugeflow.sources.tables import BY_MONTH
 from gaugeflow.streaming.bronze import land_available
@@ -60,17 +64,23 @@ def incremental_layer_updates(spark: SparkSession, folder: str, runs: int = 2) -
 def features_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the reading messages and refresh the stored features; gives the feature table."""
     feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
-    silver.store_features(lake, lake.silver(READINGS).overwrite(feeds.silver(READINGS)))
-    silver.refresh_features(lake, silver.merge_bronze(lake, READINGS, feeds.bronze()))
+
+    def build() -> None:
+        silver.store_features(lake, lake.silver(READINGS).overwrite(feeds.silver(READINGS)))
+
+    silver.refresh_features(lake, _merge_after(build, feeds, lake, READINGS))
     return lake.ml_features.read().drop(*BY_MONTH)
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the reading messages and refresh the stored gold tables; gives the daily summary."""
-    feeds = Feeds(spark, folder)
-    lake = feeds.silver_lakehouse()
-    gold.build_gold(lake)
-    merged = silver.merge_bronze(lake, READINGS, feeds.bronze())
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+
+    def build() -> None:
+        feeds.store_silver(lake)
+        gold.build_gold(lake)
+
+    merged = _merge_after(build, feeds, lake, READINGS)
     gold_refresh.refresh_gold(lake, merged, lake.dim_stations.read())
     return lake.fact_daily_summary.read()
 
@@ -107,7 +117,13 @@ def table_file_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def _upserted(feeds: Feeds, entity: Entity) -> DataFrame:
     lake = Lakehouse.scratch(feeds.spark)
-    lake.silver(entity).overwrite(feeds.silver(entity))
-    kinds = silver.merge_bronze(lake, entity, feeds.bronze()).select(*entity.key, "change_kind")
+    build = partial(lake.silver(entity).overwrite, feeds.silver(entity))
+    kinds = _merge_after(build, feeds, lake, entity).select(*entity.key, "change_kind")
     stored = lake.silver(entity).read()
     return stored.join(kinds, list(entity.key), "left").fillna({"change_kind": "UNCHANGED"})
+
+
+def _merge_after(build: Callable, feeds: Feeds, lake: Lakehouse, entity: Entity) -> DataFrame:
+    """Build tables from the landed items while the messages are unpacked, then merge those."""
+    _, items = concurrently(lake.spark, build, partial(silver.unpack, lake, entity, feeds.bronze()))
+    return silver.merge_items(lake, entity, items)

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import midnight
+from gaugeflow.functions.times import DAY, midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import features, history, lookups
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
@@ -87,7 +87,8 @@ def readings_in_range(
     station_id: str | None = None,
 ) -> DataFrame:
     """The clean readings of a range of dates, newest first."""
-    return lookups.readings_in_range(Feeds(spark, folder).silver(READINGS), first, last, station_id)
+    readings = Feeds(spark, folder, (first, last)).silver(READINGS)
+    return lookups.readings_in_range(readings, first, last, station_id)
 
 
 def readings_as_of(
@@ -116,11 +117,11 @@ def stations_by_type(
 
 
 def sample_station_history(
-    spark: SparkSession, folder: str, as_of: date = ITEMS_END, count: int = 3
+    spark: SparkSession, folder: str, as_of: date = ITEMS_END, days: int = 30, count: int = 3
 ) -> DataFrame:
-    """The last 30 days of readings of the first river-level stations in the feed."""
-    feeds = Feeds(spark, folder)
-    return lookups.sample_history(feeds.silver(READINGS), feeds.items(STATIONS), as_of, count=count)
+    """The last days of readings of the first river-level stations in the feed."""
+    feeds = Feeds(spark, folder, (as_of - days * DAY, as_of))
+    return lookups.sample_history(feeds.silver(READINGS), feeds.items(STATIONS), as_of, days, count)
 
 
 def active_warnings(

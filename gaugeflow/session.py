@@ -23,6 +23,12 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# On one machine a whole month fits Spark's usual task size, which would leave most cores idle.
+LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -39,12 +45,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime defaults to a session, leaving alone whatever its owner has set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    for name, value in (RUNTIME_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that small jobs fill the cores a large one leaves idle.
 

@@ -1,4 +1,4 @@
-"""Working folders on shared storage. They are the only thing this library ever deletes."""
+"""Working folders on shared storage. The run that makes one also deletes it."""
 
 import tempfile
 from collections.abc import Iterator
@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.session import is_local
 from gaugeflow.sources.files import hadoop_path
 
 
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
     return context.getCheckpointDir()

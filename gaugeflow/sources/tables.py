@@ -98,6 +98,18 @@ class Table:
             return self.read()
         return self.read(months_between(*dates)).where(self.is_on(dates))
 
+    def read_overlapping(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that rows fall into and, if dated, in their span."""
+        if self.dated_by is None:
+            return self.read(self.partitions_of(rows) if self.partition_by else None)
+        dated, kind = F.col(self.dated_by), self.schema[self.dated_by].dataType
+        number = dated.cast("bigint")
+        ends = (F.min(number).alias("first"), F.max(number).alias("last"))
+        spans = rows.where(dated.isNotNull()).groupBy(*self.partition_by).agg(*ends).collect()
+        first = F.lit(min((span.first for span in spans), default=0)).cast(kind)
+        beyond = F.lit(max((span.last for span in spans), default=0) + 1).cast(kind)
+        return self.read([span[:-2] for span in spans]).where((dated >= first) & (dated < beyond))
+
     def is_before(self, day: date) -> Column:
         """Whether a row of a dated table lies before a date, in a form that scans can use."""
         is_instant = isinstance(self.schema[self.dated_by].dataType, TimestampType)
@@ -148,11 +160,11 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
 
-        The key must determine the partition. `rows` is evaluated more than once.
+        The key must determine the partition and `dated_by`. `rows` is evaluated more than once.
         """
         self.recover()
         if self.exists():
-            stored, offered = self.read(self.partitions_of(rows)), rows.select(*key)
+            stored, offered = self.read_overlapping(rows), rows.select(*key)
             if fits_broadcast(offered):
                 # An anti join cannot broadcast its left side, and would shuffle all stored keys.
                 stored = stored.join(F.broadcast(offered), list(key), "left_semi")

@@ -58,6 +58,13 @@ def test_time_text_has_one_spelling_and_must_name_a_real_instant(check):
     check(times.parse_instant, "string", {**valid, **dict.fromkeys(invalid)})
 
 
+def test_the_test_on_time_text_lets_every_offset_through(check):
+    on_the_day = ["2024-12-31T06:00:00-18:00", "2025-01-01T12:00:00Z", "2025-01-02T17:59:59+18:00"]
+    far_off = ["2024-12-30T23:59:59Z", "2025-01-03T00:00:00Z"]
+    cases = {**dict.fromkeys(on_the_day, True), **dict.fromkeys(far_off, False)}
+    check(lambda value: times.may_be_on_dates(value, at().date(), at().date()), "string", cases)
+
+
 def test_calendar_fields_are_utc_on_both_sides_of_1970(check):
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 500000, UTC)
     check(times.utc_date, "timestamp", {at(): date(2025, 1, 1), before_1970: date(1969, 12, 31)})

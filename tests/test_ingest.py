@@ -13,7 +13,7 @@ from gaugeflow.operators.entities import READINGS
 from gaugeflow.plans import ingest, silver
 from gaugeflow.sources import brokers, service
 from gaugeflow.sources.database import DatabaseTable
-from tests.build import READINGS_DDL, at, frame, message, messages, reading_item, tuples
+from tests.build import READINGS_DDL, at, delivery, frame, message, messages, reading_item, tuples
 from tests.compare import data_files
 
 REQUEST = {"request_id": 1, "endpoint": "id/stations/a b/readings", "query_string": "x=1"}
@@ -128,6 +128,17 @@ def test_offsets_continue_without_gaps_and_a_keys_messages_stay_in_order(spark,
         assert keyed.payload.is_monotonic_increasing
 
 
+def test_an_enveloped_warning_comes_back_as_it_was_sent(spark, broker):
+    # Odd texts, made up for this test.
+    texts = [None, "", 'line\nbreak "quoted" \\ \x00 🌊']
+    sent = [delivery(at(seconds=1.9), warning_uri="id/W", message_text=text) for text in texts]
+    items = frame(spark, schemas.WARNING_ITEMS, [*sent, *sent, delivery(warning_uri="id/")])
+    ingest.publish_warnings(items, broker)
+    received = payloads.unwrap_items(broker.read(), schemas.WARNING_ITEM)
+    found = tuples(received, "msg_offset", "msg_key", "extraction_timestamp", "data.message_text")
+    assert found == [(turn, "W", "2025-01-01T00:00:01Z", text) for turn, text in enumerate(texts)]
+
+
 def test_kafka_is_read_from_the_start_and_lost_offsets_are_skipped(spark):
     kafka = brokers.open_broker(spark, "kafka://one:9092,two:9092", {"minPartitions": "64"})
     assert kafka.read_options(["stations", "flood-areas"], batch_limit=500) == {

@@ -82,6 +82,24 @@ def test_z_order_spreads_a_heavy_key_and_keeps_odd_rows(spark, tmp_path):
     assert max(sizes) < 2 * 6000 / 16
 
 
+def test_a_key_stays_in_one_group_even_if_it_is_heavy_or_null(spark, tmp_path):
+    rows = spark.range(900).selectExpr("IF(id % 3 = 0, NULL, id % 50) AS station", "id")
+    written = maintenance.write_by_key(rows, str(tmp_path / "groups"), "station", groups=4).read()
+    assert tuples(written, "station", "id") == tuples(rows)
+    placed = tuples(written.select("station", "group_no").distinct())
+    assert len(placed) == 51
+    assert {group for _, group in placed} == {0, 1, 2, 3}
+
+
+def test_the_storage_report_shows_what_compaction_will_do(spark, lake):
+    for month in (1, 1, 2):
+        lake.ml_features.append(frame(spark, schemas.ML_FEATURES, [{"year": 2025, "month": month}]))
+    columns = ("month", "rows", "files", "needs_compaction")
+    assert tuples(maintenance.storage_report(lake), *columns) == [(1, 2, 2, True), (2, 1, 1, False)]
+    maintenance.compact_lakehouse(lake)
+    assert tuples(maintenance.storage_report(lake), *columns)[0] == (1, 2, 1, False)
+
+
 def test_copies_are_never_written_over_an_existing_folder(stored, tmp_path):
     table = stored([at()])
     with pytest.raises(AnalysisException, match="already exists"):

@@ -42,6 +42,17 @@ def test_the_forecast_learns_from_before_the_cutoff_only_and_is_saved(spark, lak
         assert metric.model_value < metric.baseline_value / 4
 
 
+def test_held_out_predictions_use_the_readings_from_before_the_cutoff(spark, lake):
+    across = [(at(hours=hour), level) for hour, level in ((176, 2.0), (199, 1.0), (200, 2.0))]
+    stations = {**random_series(seed=7), "across": [*across, (at(hours=201), 2.0)]}
+    readings = series_frame(spark, stations)
+    predictions = training.train_forecast(lake, readings, CUTOFF)
+    examples = models.forecast_examples(readings).dropna(subset=["next_level"])
+    held_out = examples.where(examples.reading_datetime >= CUTOFF)
+    model = training.load_model(lake, training.FORECAST)
+    assert tuples(predictions) == tuples(models.predict_levels(model, held_out))
+
+
 def test_without_training_rows_the_forecast_repeats_the_level(spark, lake):
     readings = frame(spark, READINGS_DDL, tide("A", range(200, 205)))
     predictions = training.train_forecast(lake, readings, CUTOFF).collect()

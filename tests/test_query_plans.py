@@ -32,6 +32,11 @@ def test_copies_are_thinned_out_before_the_shuffle_and_filters_reach_the_scan(sp
     assert "measure_uri" not in before_shuffle
 
 
+def test_a_range_of_dates_reaches_the_scan_although_times_are_still_text(spark, feed_folder):
+    plan = final_plan(silver.readings_in_range(spark, feed_folder))
+    assert "GreaterThanOrEqual(date_time,2025-11-14), LessThan(date_time,2025-12-17)" in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -61,6 +61,15 @@ def test_a_topic_that_fails_to_start_does_not_stop_the_others(spark, lake, broke
     assert tuples(summary) == [("flood-areas", 3, False, 3), ("stations", 0, True, 0)]
 
 
+def test_a_response_that_cannot_be_parsed_on_entry_keeps_its_row(lake, feed):
+    # The broken payloads are made up for this test.
+    topic, broken = schemas.WARNINGS_TOPIC, [None, '{"items": [{}]', "[]", '{"items": {}}']
+    feed(bronze.start_parsed_ingest, message(topic, [{"severity": " x"}, None, {"severity": 1}]))
+    feed(bronze.start_parsed_ingest, *(message(topic, payload) for payload in broken))
+    stored = tuples(lake.parsed_bronze(topic).read(), "kafka_offset", "data.items.severity")
+    assert [severities for _, severities in stored] == [[" x", None, None], *[None] * len(broken)]
+
+
 def test_every_message_is_either_passed_or_dead(lake, feed):
     # The broken payloads are made up for this test.
     feed(bronze.start_routing, message("stray", None), message("stations", b""))

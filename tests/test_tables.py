@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gaugeflow.config import Storage
+from gaugeflow.functions.times import month_columns
+from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.session import concurrently
 from gaugeflow.sources import scratch
 from gaugeflow.sources.evolving import EvolvingTable, SchemaConflict
-from gaugeflow.sources.tables import Log, Table
-from tests.build import frame, tuples
+from gaugeflow.sources.tables import Log, Table, monthly
+from tests.build import at, frame, tuples
 from tests.compare import data_files
 
 DDL = "id int, level double, part string"
@@ -30,6 +33,13 @@ def test_a_table_reads_as_empty_until_it_is_written(spark, tmp_path):
     assert rows.isEmpty()
 
 
+def test_a_folder_with_other_files_is_refused_as_a_lakehouse(spark, tmp_path):
+    for _ in range(2):
+        Lakehouse(spark, Storage(root=str(tmp_path / "silver")))
+    with pytest.raises(FileExistsError, match="not a lakehouse"):
+        Lakehouse(spark, Storage(root=str(tmp_path)))
+
+
 @pytest.mark.parametrize("part", [None, "it's 50%", "a/b=c", "*", "{x}", "zwölf"])
 def test_a_partition_is_found_whatever_its_value(spark, table, part):
     table.append(frame(spark, DDL, [(9, 1.0, part)]))
@@ -51,6 +61,23 @@ def test_appending_new_rows_twice_adds_them_once(spark, table):
     assert tuples(table.read()) == [*STORED, (5, 5.0, "a")]
 
 
+def test_a_dated_table_is_read_by_dates_or_by_the_span_of_other_rows(spark, tmp_path):
+    def dated(*instants):
+        return frame(spark, "time timestamp", zip(instants)).withColumns(month_columns("time"))
+
+    instants = [at(microseconds=-1), at(), at(days=1, microseconds=-1), at(days=1), at(days=40)]
+    ddl = "time timestamp, year int, month int"
+    table = Table(spark, str(tmp_path / "dated"), ddl, **monthly("time"))
+    table.overwrite(dated(*instants))
+
+    def found(rows):
+        return [instant for instant, *_ in tuples(rows)]
+
+    assert found(table.read_dates((at().date(), at().date()))) == instants[1:3]
+    assert found(table.read_overlapping(dated(instants[0], instants[2]))) == instants[:3]
+    assert found(table.read_overlapping(dated())) == []
+
+
 def test_a_rewrite_can_leave_a_partition_without_rows(table):
     table.rewrite([("a",), ("b",), ("absent",)], lambda rows: rows.where("id = 1"))
     assert tuples(table.read(), "id") == [(1,), (4,)]
