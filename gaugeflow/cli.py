@@ -28,6 +28,7 @@ from gaugeflow.plans import (
 )
 from gaugeflow.reports import REPORTS, Scope
 from gaugeflow.session import build_session
+from gaugeflow.sources import files
 from gaugeflow.sources.brokers import Broker, open_broker
 from gaugeflow.sources.database import DatabaseTable
 from gaugeflow.streaming import bronze, metrics, readings
@@ -68,8 +69,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gaugeflow").setLevel(logging.INFO)
     config = _settings(args)
-    lake = Lakehouse(build_session(config.spark), config.storage)
-    is_read_only = args.action in (_report, _sql, _lag)
+    spark, is_read_only = build_session(config.spark), args.action in (_report, _sql, _lag)
+    if is_read_only and not files.exists(spark, config.storage.root):
+        raise SystemExit(f"there is no lakehouse at {config.storage.root}")
+    lake = Lakehouse(spark, config.storage)
     with nullcontext() if is_read_only else runs.recorded(lake, args.command):
         args.action(Run(lake, config, args))
 
@@ -123,6 +126,11 @@ def _silver(run: Run) -> None:
     silver.update_silver(run.lake)
 
 
+def _features(run: Run) -> None:
+    """Rebuild only the feature table, for when a stream keeps the silver readings."""
+    silver.store_features(run.lake, run.lake.silver(READINGS).read())
+
+
 def _gold(run: Run) -> None:
     """Bring the star schema up to date with silver and register it."""
     if run.dates and run.args.full:
@@ -200,6 +208,11 @@ def _export(run: Run) -> None:
     ingest.export_json(run.lake, run.lake.read_bronze(dates=run.dates))
 
 
+def _restore(run: Run) -> None:
+    """Turn that archive into a folder of messages that can serve as a broker."""
+    ingest.restore_json(run.lake, run.args.folder)
+
+
 def _report(run: Run) -> None:
     """Give a chart's data or a report."""
     args = run.args
@@ -274,6 +287,7 @@ def _parser() -> ArgumentParser:
     option = command("silver", _silver)
     option("--full", **full)
     option("--archives", action="store_true", help="also merge the CSV and database loads")
+    command("features", _features)
     command("gold", _gold, dated)("--full", **full)
     command("summarise", _summarise)
     command("layers", _layers)("--full", **full)
@@ -288,6 +302,7 @@ def _parser() -> ArgumentParser:
     option("--groups", type=int, default=10)
     command("expire", _expire)
     command("export", _export, dated)
+    command("restore", _restore)("folder", help="a new folder for the messages")
     option = command("report", _report, dated)
     option("name", choices=REPORTS)
     option("--station", help="the id of one station, for readings")

@@ -21,9 +21,9 @@ from gaugeflow.sources.tables import BY_MONTH, Log, Table, monthly
 
 # The layouts of the large tables. Sorted files compress better and let a filter on the leading
 # column skip most of their pages. Readings are fetched by date, and features by station.
-SILVER_READINGS = monthly("reading_datetime", sort_by=("reading_datetime", "station_id"))
-SCORED_READINGS = monthly("reading_datetime", sort_by=("reading_datetime", "station_key"))
-FEATURES = monthly("reading_datetime", sort_by=("station_id", "reading_datetime"))
+READINGS_LAYOUT = monthly("reading_datetime", sort_by=("reading_datetime", "station_id"))
+LEVELS_LAYOUT = monthly("reading_datetime", sort_by=("reading_datetime", "station_key"))
+FEATURES_LAYOUT = monthly("reading_datetime", sort_by=("station_id", "reading_datetime"))
 
 # The folder by which a root is known to be a lakehouse.
 MARKER = "_gaugeflow"
@@ -73,7 +73,7 @@ class Lakehouse:
         )
 
         self.catchment_regions = table("silver/catchment_regions", schemas.CATCHMENT_REGIONS)
-        self.ml_features = table("silver/ml_features", schemas.ML_FEATURES, **FEATURES)
+        self.ml_features = table("silver/ml_features", schemas.ML_FEATURES, **FEATURES_LAYOUT)
         self.first_readings = table(
             "silver/first_readings", schemas.SILVER_READINGS, **monthly("reading_datetime")
         )
@@ -81,7 +81,7 @@ class Lakehouse:
         self.dim_time = gold("dim_time", schemas.DIM_TIME)
         self.dim_stations = gold("dim_stations", schemas.DIM_STATIONS)
         self.fact_water_levels = gold(
-            "fact_water_levels", schemas.FACT_WATER_LEVELS, **SCORED_READINGS
+            "fact_water_levels", schemas.FACT_WATER_LEVELS, **LEVELS_LAYOUT
         )
         self.fact_daily_summary = gold(
             "fact_daily_summary", schemas.FACT_DAILY_SUMMARY, **monthly("time_key")
@@ -170,7 +170,7 @@ class Lakehouse:
 
     def silver(self, entity: Entity) -> Table:
         """The current, valid rows of an entity."""
-        layout = SILVER_READINGS if entity is READINGS else {}
+        layout = READINGS_LAYOUT if entity is READINGS else {}
         return self._table(f"silver/{entity.name}", entity.silver_ddl, **layout)
 
     def change_log(self, entity: Entity) -> Log:

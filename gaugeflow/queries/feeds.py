@@ -52,8 +52,11 @@ class Feeds:
         self._silver: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> Table:
-        """One of the tables."""
-        return Table(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
+        """One of the tables. It must exist, so that a mistyped folder does not pass as empty."""
+        table = Table(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
+        if not table.exists():
+            raise FileNotFoundError(table.path)
+        return table
 
     def read(self, name: str) -> DataFrame:
         """The rows of one of the tables."""

@@ -4,7 +4,6 @@ There is no transaction log, so a table has one writer at a time. All changes go
 own append and overwrite modes.
 """
 
-import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType, TimestampType
 from gaugeflow.functions.times import DAY, Dates, date_key, midnight, months_between
 from gaugeflow.session import fits_broadcast
 from gaugeflow.sources import files
-from gaugeflow.sources.scratch import ScratchFolder
+from gaugeflow.sources.staging import Stage, staged, unfinished
 
 BY_MONTH = ("year", "month")
 
@@ -200,10 +199,8 @@ class Table:
 
     def recover(self) -> None:
         """Complete an upsert or a rewrite that was stopped after its rows had been staged."""
-        for stage in files.children(self.spark, self._stages):
-            is_ready = files.exists(self.spark, f"{stage}/partitions.json")
-            if is_ready and not files.exists(self.spark, f"{stage}/done"):
-                self._copy_in(stage)
+        for stage in unfinished(self.spark, self._stages):
+            self._copy_in(stage)
 
     def truncate(self, partition: tuple) -> None:
         """Overwrite a partition with no rows. Leading values alone, such as a year, also do."""
@@ -248,33 +245,20 @@ class Table:
     def _replace(
         self, rows: DataFrame, partitions: Sequence[tuple] = (), layout: Transform | None = None
     ) -> None:
-        """Overwrite partitions by rows derived from them. Named ones that get no rows are emptied.
-
-        Overwriting is not atomic, and here it destroys its own input. The new rows are therefore
-        staged beside the table first. If the job stops while they are being copied in, the next
-        write finds the stage and completes the copy.
-        """
+        """Overwrite partitions by rows derived from them. Named ones without rows are emptied."""
         if files.exists(self.spark, f"{self.path}/_spark_metadata"):
             raise ValueError(f"{self.name} cannot be rewritten: a stream keeps a list of its files")
-        stage = ScratchFolder(self.spark, self._stages)
-        try:
-            self._conform(rows).write.parquet(f"{stage.path}/rows")
-        except Exception:
-            stage.remove()
-            raise
-        files.create_text(self.spark, f"{stage.path}/partitions.json", json.dumps(partitions))
-        self._copy_in(stage.path, layout)
-        stage.remove()
-
-    def _copy_in(self, stage: str, layout: Transform | None = None) -> None:
-        rows = self.spark.read.schema(self.ddl).parquet(f"{stage}/rows")
+        with staged(self._conform(rows), partitions, self._stages) as stage:
+            self._copy_in(stage, layout)
+
+    def _copy_in(self, stage: Stage, layout: Transform | None = None) -> None:
+        rows, named = stage.rows(self.ddl), stage.partitions()
         self._overwrite_partitions(rows, layout)
-        named = json.loads(files.read_text(self.spark, f"{stage}/partitions.json"))
         if named and self.partition_by:
-            for partition in set(map(tuple, named)) - set(self.partitions_of(rows)):
+            for partition in named - set(self.partitions_of(rows)):
                 if not self.read([partition]).isEmpty():
                     self.truncate(partition)
-        files.make_folder(self.spark, f"{stage}/done")
+        stage.mark_done()
 
     def _overwrite_partitions(self, rows: DataFrame, layout: Transform | None = None) -> None:
         writer = self._writer(rows, layout).option("partitionOverwriteMode", "dynamic")

@@ -13,10 +13,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with an odd offset and summer time, on which no result may depend."""
+    """A session in a zone with an odd offset and summer time, on which no result may depend.
+
+    As on a cluster, a task that is lost is tried again.
+    """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

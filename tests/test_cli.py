@@ -8,6 +8,7 @@ import pytest
 
 from gaugeflow import cli
 from gaugeflow.config import Config, load_config
+from gaugeflow.queries import dashboards
 from gaugeflow.reports import REPORTS
 from gaugeflow.sources.brokers import FolderBroker
 from tests.build import at, message, messages, reading_message, station_message, time_text, tuples
@@ -91,8 +92,21 @@ def test_copies_hold_all_their_rows(spark, run, home):
     for command, file_format, rows in copies:
         run(command, str(home / command))
         assert spark.read.load(str(home / command), file_format).count() == rows
+
+
+def test_an_export_restores_to_the_messages_that_were_landed(spark, run, home):
     run("export", "--start-date", "2025-01-01")
-    assert spark.read.text(str(home / "lake/archive/bronze_json")).count() == 5
+    run("restore", str(home / "restored"))
+    sent, restored = (FolderBroker(spark, str(home / name)) for name in ("topics", "restored"))
+    assert tuples(restored.read()) == tuples(sent.read())
+
+
+@pytest.mark.usefixtures("run")
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, home):
+    with pytest.raises(SystemExit, match="no lakehouse"):
+        cli.main(["lag", "--config", str(home / "settings.toml"), "--root", str(home / "typo")])
+    with pytest.raises(FileNotFoundError, match="typo"):
+        dashboards.total_stations(spark, str(home / "typo"))
 
 
 def test_every_way_of_building_gives_the_same_ranking(run):
@@ -102,6 +116,7 @@ def test_every_way_of_building_gives_the_same_ranking(run):
         ("layers",),
         ("layers", "--full"),
         ("gold", "--start-date", "2025-01-02", "--end-date", "2025-01-03"),
+        ("features",),
         ("compact",),
         ("expire", "--as-of", "2027-01-01"),
     )

@@ -1,11 +1,13 @@
 """Fetching, publishing and loading archives. No test here opens a connection to anything."""
 
 import io
+import os
 import urllib.error
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from gaugeflow import schemas
 from gaugeflow.operators import payloads, requests
@@ -91,6 +93,18 @@ def test_each_request_has_one_outcome_and_good_responses_are_published_whole(spa
     assert lake.fetch_log.read().count() == 11
 
 
+def test_a_task_that_is_lost_midway_neither_loses_nor_repeats_a_response(spark, lake, broker):
+    class Dying:
+        def answers(self, request):
+            if request["request_id"] == 4 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            yield {"http_status": 200, "response_body": f'{{"id": {request["request_id"]}}}'}
+
+    planned = frame(spark, schemas.API_CALLS, [(0, n, 1, at(), "id/floods") for n in range(6)])
+    ingest.extract(lake, planned.coalesce(2), Dying(), broker)
+    assert tuples(broker.read(), "payload") == [(b'{"id": %d}' % n,) for n in range(6)]
+
+
 def test_a_poll_asks_for_every_feed_and_each_stations_history(spark):
     stations = frame(spark, "station_id string", [("A",), ("A",), (None,)])
     histories = requests.history_requests(stations, date(2025, 3, 2), 7)

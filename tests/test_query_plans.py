@@ -6,10 +6,11 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import dashboards, joins
-from gaugeflow.queries import monitoring, quality, silver
+from gaugeflow.operators import dashboards, features, joins
 from gaugeflow.queries import dashboards as dashboard_queries
+from gaugeflow.queries import monitoring, quality, silver
 from gaugeflow.queries.feeds import Feeds
+from tests.compare import assert_same_rows
 
 
 def final_plan(rows) -> str:
@@ -77,3 +78,18 @@ def test_a_heavy_key_is_spread_over_tasks_when_the_lookup_is_too_large(spark, se
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 8000
     assert max(sizes) < 8000 / 3
+
+
+@pytest.mark.parametrize("operator", [features.centred_features, features.trailing_features])
+def test_one_busy_gauge_is_spread_over_tasks_without_changing_the_result(spark, settings, operator):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    readings = spark.range(20000).selectExpr(
+        "'busy' AS station_id",
+        "timestamp_seconds(id * 3000) AS reading_datetime",
+        "sin(id) AS water_level",
+    )
+    spread = operator(readings).withColumn("task", F.spark_partition_id()).toArrow()
+    assert spread["task"].to_pandas().value_counts().max() < 20000 / 4
+
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert_same_rows(spread.drop_columns("task"), operator(readings))
