@@ -32,6 +32,7 @@ BY_LOAD = ("load_no",)
 
 JSON_ARCHIVE_OPTIONS = {
     "compression": "gzip",
+    "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 

@@ -12,6 +12,10 @@ from gaugeflow.functions.times import format_instant, utc_date
 
 MESSAGE_LINEAGE = ("kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
 
+# Spark cannot read back a JSON string of over 20 million UTF-16 units, of which a character takes
+# up to two. A payload with more characters than this is therefore archived in pieces.
+ARCHIVE_PIECE = 8_000_000
+
 
 def to_bronze(messages: DataFrame) -> DataFrame:
     """Messages as bronze rows: the payload as text, its lineage and its broker date."""
@@ -40,6 +44,25 @@ def to_messages(bronze: DataFrame) -> DataFrame:
     )
 
 
+def to_archive(bronze: DataFrame, piece: int = ARCHIVE_PIECE) -> DataFrame:
+    """Bronze rows as archive records, in which a very long payload is `continued` in a list."""
+    text, length = F.col("json_data"), F.length("json_data")
+    starts = F.sequence(F.lit(piece + 1), length, F.lit(piece))
+    further = F.transform(starts, lambda start: text.substr(start, F.lit(piece)))
+    return bronze.withColumn("continued", F.when(length > piece, further)).select(
+        *MESSAGE_LINEAGE,
+        utc_date("kafka_timestamp").cast("string").alias("date_str"),
+        text.substr(1, piece).alias("json_data"),
+        "continued",
+    )
+
+
+def from_archive(records: DataFrame) -> DataFrame:
+    """Archive records with each payload in one piece again."""
+    whole = F.concat("json_data", F.concat_ws("", "continued"))
+    return records.withColumn("json_data", whole).drop("continued")
+
+
 def on_topics(bronze: DataFrame, topics: Sequence[str]) -> DataFrame:
     """The bronze rows of some topics."""
     return bronze.where(F.col("kafka_topic").isin(*topics))

@@ -59,7 +59,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
             rows.withColumns({"partition": partition, "run": run})
             .join(F.broadcast(crowded), "partition")
             .repartition(2 * sum(row.wanted for row in plan), "partition", F.pmod("run", "wanted"))
-            .sortWithinPartitions(*table.partition_by, *(table.sort_by or ["run"]))
+            .sortWithinPartitions(*table.partition_by, *table.sort_by)
             .select(*rows.columns)
         )
 

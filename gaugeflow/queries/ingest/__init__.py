@@ -69,4 +69,4 @@ def export_bronze_json(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the raw messages as gzipped JSON by topic and date; gives the archive read back."""
     lake = Lakehouse.scratch(spark)
     ingest.export_json(lake, Feeds(spark, folder).bronze())
-    return lake.json_archive.read()
+    return ingest.read_json(lake)

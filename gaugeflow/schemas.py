@@ -169,7 +169,7 @@ BRONZE = f"{MESSAGE_LINEAGE}, json_data string, processing_timestamp timestamp,
 
 BRONZE_LEGACY = f"{LEGACY_READINGS}, {MONTH}"
 
-JSON_ARCHIVE = f"{MESSAGE_LINEAGE}, date_str string, json_data string"
+JSON_ARCHIVE = f"{MESSAGE_LINEAGE}, date_str string, json_data string, continued array<string>"
 
 READING_ITEMS = f"{ITEM_LINEAGE}, {columns_ddl(READING_ITEM)}"
 STATION_ITEMS = f"{ITEM_LINEAGE}, {columns_ddl(STATION_ITEM)}"

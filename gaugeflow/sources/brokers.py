@@ -179,7 +179,8 @@ def replay(messages: DataFrame, folder: str, steps: int) -> Iterator[FolderBroke
             step = step.where(F.col("broker_time") >= F.timestamp_seconds(F.lit(start)))
         if end is not None:
             step = step.where(F.col("broker_time") < F.timestamp_seconds(F.lit(end)))
-        broker.deliver(step)
+        # Long histories come in bursts, which would leave most of the parsing to a few tasks.
+        broker.deliver(step.hint("rebalance", "msg_offset"))
         yield broker
 
 

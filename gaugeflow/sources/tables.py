@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cache, cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -82,8 +82,7 @@ class Table:
 
     def read(self, partitions: Sequence[tuple] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions, in which case no others are listed."""
-        wanted = [self.path] if partitions is None else map(self._folder_of, partitions)
-        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        folders = self._existing_folders([()] if partitions is None else partitions)
         if not folders:
             return self.spark.sql(
                 f"SELECT fields.* FROM (SELECT CAST(NULL AS struct<{self.ddl}>) AS fields) LIMIT 0"
@@ -238,6 +237,11 @@ class Table:
             folder += f"/{name}={escaped}"
         return folder
 
+    def _existing_folders(self, partitions: Sequence[tuple]) -> list[str]:
+        """The folders of those partitions that have one. A missing year settles all its months."""
+        exists = cache(lambda partition: files.exists(self.spark, self._folder_of(partition)))
+        return [self._folder_of(each) for each in partitions if exists(each[:1]) and exists(each)]
+
     def _is_in(self, partitions: Sequence[tuple]) -> Column:
         wanted = (f"array({', '.join(map(sql_literal, values))})" for values in partitions)
         return F.expr(f"array({', '.join(self.partition_by)}) IN ({', '.join(wanted)})")
@@ -255,9 +259,9 @@ class Table:
         rows, named = stage.rows(self.ddl), stage.partitions()
         self._overwrite_partitions(rows, layout)
         if named and self.partition_by:
-            for partition in named - set(self.partitions_of(rows)):
-                if not self.read([partition]).isEmpty():
-                    self.truncate(partition)
+            outdated = self.read(list(named - set(self.partitions_of(rows))))
+            for partition in self.partitions_of(outdated):
+                self.truncate(partition)
         stage.mark_done()
 
     def _overwrite_partitions(self, rows: DataFrame, layout: Transform | None = None) -> None:

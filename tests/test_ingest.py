@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.operators import payloads, requests
@@ -181,12 +182,19 @@ def test_the_json_archive_gives_back_exactly_what_was_exported(spark, lake):
     for _ in range(2):
         ingest.export_json(lake, bronze)
     columns = ("kafka_offset", "kafka_timestamp", "json_data")
-    assert tuples(lake.json_archive.read(), *columns) == tuples(bronze, *columns)
+    assert tuples(ingest.read_json(lake), *columns) == tuples(bronze, *columns)
     assert {(path.parent.name, path.suffix) for path in data_files(lake.json_archive.path)} == {
         ("date_str=2024-12-31", ".gz")
     }
 
 
+def test_a_payload_too_long_for_one_json_string_is_archived_whole(spark, lake):
+    sent = messages(spark, message("stations", "🌊 rising, " * 2_100_000))
+    bronze, digest = payloads.to_bronze(sent), F.md5("json_data")
+    ingest.export_json(lake, bronze)
+    assert tuples(ingest.read_json(lake).select(digest)) == tuples(bronze.select(digest))
+
+
 def test_csv_files_are_loaded_once_and_bad_lines_are_kept(spark, lake, tmp_path):
     uploads = tmp_path / "uploads"
     uploads.mkdir()
