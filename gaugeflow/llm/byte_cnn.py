@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
 from gaugeflow.llm.examples import Examples
+from gaugeflow.llm.logistic import sigmoid
 from gaugeflow.llm.texts import map_texts, offsets_of, ranges, to_strings
 
 CELL = 128
@@ -49,7 +50,7 @@ class ByteNetwork:
         left = ranges(first_cells, chunk_counts)
         described = self.describe(np.maximum(strongest[left], strongest[left + 1]))
         votes = np.add.reduceat(described.astype(float) @ self.output, offsets_of(chunk_counts)[:-1])
-        return _sigmoid(votes / chunk_counts + self.output_bias)
+        return sigmoid(votes / chunk_counts + self.output_bias)
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
         """The convolution of rows of bytes, indexed by position, row and filter."""
@@ -107,7 +108,7 @@ def gradient(network: ByteNetwork, chunks: np.ndarray, labels: np.ndarray) -> By
     pooled, peaks = responses.max(axis=0), responses.argmax(axis=0)
     described = network.describe(pooled)
     summary = described.reshape(texts, per_text, HIDDEN).mean(axis=1)
-    at_logit = (_sigmoid(summary @ network.output + network.output_bias) - labels) / texts
+    at_logit = (sigmoid(summary @ network.output + network.output_bias) - labels) / texts
     at_hidden = np.outer(at_logit.repeat(per_text) / per_text, network.output) * (1 - described**2)
     at_pooled = at_hidden @ network.hidden.T
     # Only the bytes under each filter's peak matter. Sum the error by byte, filter and position.
@@ -149,7 +150,3 @@ def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = b"".join(text.ljust(n * CELL, PADDING) for text, n in zip(encoded, cell_counts))
     cells = sliding_window_view(np.frombuffer(padded, np.uint8), CELL + WIDTH - 1)[::CELL]
     return cells, offsets_of(cell_counts)[:-1], cell_counts - 2
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)

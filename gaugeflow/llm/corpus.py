@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.llm.byte_cnn import ByteNetwork, train_network
 from gaugeflow.llm.examples import Examples, training_sample
-from gaugeflow.llm.toxicity import ToxicityModel, label_sentences, train_machine
+from gaugeflow.llm.toxicity import ToxicityModel, train_toxicity
 from gaugeflow.session import prepare_session
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -37,7 +37,7 @@ class Corpus:
 
     def toxicity_model(self) -> ToxicityModel:
         """The toxicity classifier."""
-        return train_machine(label_sentences(self._examples("toxic")))
+        return train_toxicity(self._examples("toxic"))
 
     def _examples(self, label: str) -> Examples:
         return training_sample(self.read("documents"), self.read("labels"), label)

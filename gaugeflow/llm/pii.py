@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import let, running
+from gaugeflow.llm.logistic import fit_logistic, log_odds, sigmoid
 from gaugeflow.llm.pii_labelers import KINDS, LABELERS, TRAITS, candidates
 from gaugeflow.llm.texts import whole_text
 
@@ -64,7 +65,7 @@ def estimate_reliabilities(
     """How often each labeler is right when it votes, and each row's chance of being a true span."""
     reliability, base_rate = np.full(votes.shape[1], PRIOR_RELIABILITY), BASE_RATE_RANGE[1]
     for _ in range(rounds):
-        chances = _sigmoid(_log_odds(base_rate) + votes @ _log_odds(reliability))
+        chances = sigmoid(log_odds(base_rate) + votes @ log_odds(reliability))
         right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)
         reliability = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ abs(votes) + PRIOR_VOTES)
         reliability = reliability.clip(*RELIABILITY_RANGE)
@@ -137,20 +138,6 @@ def _features(votes: np.ndarray, traits: np.ndarray) -> np.ndarray:
 def _train_classifier(features: np.ndarray, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Logistic regression on soft labels, drawn towards majority vote where the data is silent."""
     start = np.zeros(FEATURE_COUNT)
-    start[0] = _log_odds(BASE_RATE_RANGE[1])
-    start[1 : 1 + len(LABELERS)] = _log_odds(PRIOR_RELIABILITY)
-    shares, weights, penalty = counts / max(counts.sum(), 1), start.copy(), 1e-3
-    # The curvature of the log loss is at most a quarter, so steps by this matrix never overshoot.
-    step = np.linalg.inv((features.T * shares) @ features / 4 + penalty * np.eye(len(start)))
-    for _ in range(200):
-        errors = shares * (_sigmoid(features @ weights) - chances)
-        weights -= step @ (errors @ features + penalty * (weights - start))
-    return weights
-
-
-def _log_odds(chance: np.ndarray | float) -> np.ndarray:
-    return np.log(chance / (1 - chance))
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-logits))
+    start[0] = log_odds(BASE_RATE_RANGE[1])
+    start[1 : 1 + len(LABELERS)] = log_odds(PRIOR_RELIABILITY)
+    return fit_logistic(features, chances, counts, start, penalty=1e-3)

@@ -1,13 +1,16 @@
 """Toxicity: a support vector machine over the subsequence kernel, which sees through disguises.
 
 The machine is trained on labelled sentences as bags of words: no word of a clean sentence may have
-a positive margin, and at least one of a toxic sentence must. A text scores as its worst word, so
-one insult is not diluted by a long document. The kernel is approximated by the Nyström method,
-which makes the model a few hundred landmark words with one coefficient each.
+a positive margin, and at least one of a toxic sentence must. The kernel is approximated by the
+Nyström method, which makes the model a few hundred landmark words with one coefficient each.
+
+A text scores by the margin of its worst word. Where labelled documents show that such words also
+turn up innocently, calibration gives weight to the next worst words and to the text's length.
 """
 
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from gaugeflow.llm.examples import Examples
+from gaugeflow.llm.logistic import fit_logistic, sigmoid
 from gaugeflow.llm.subsequences import SubsequenceKernel, spell
 from gaugeflow.llm.texts import (
     Memo,
@@ -22,17 +26,18 @@ from gaugeflow.llm.texts import (
     from_bytes,
     gram_hashes,
     map_texts,
-    mix,
     ranges,
+    slices,
     to_bytes,
     to_strings,
     translate,
 )
 
-KERNEL_DEGREE = 2
-MARGIN_TO_LOGIT = 5.0
-HARD_NEGATIVES = 6000
-DISGUISES_PER_INSULT = 8
+WORST_WORDS = 3
+MARGIN_RANGE = (-1.0, 1.0)
+HARD_NEGATIVES = 4000
+MAX_TRUST = 10
+VARIANTS_PER_INSULT = 12
 STEM_LENGTH = 4
 
 # The share of the texts with an insult that are expected to be labelled toxic.
@@ -45,15 +50,19 @@ TO_SPACES = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is its kernel values with the landmarks times the coefficients, plus bias."""
+    """A word's margin is its kernel values with the landmarks times the coefficients, plus bias.
+
+    `calibration` weighs a text's worst margins, the logarithm of its length and 1 into log odds.
+    """
 
     landmarks: list[str]
     coefficients: np.ndarray
     bias: float
+    calibration: tuple[float, ...] = (5.0, 0.0, 0.0, 0.0, 0.0)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """How toxic the worst word of a whole text is, from 0 to 1. A text without words scores 0."""
+    """The probability that a whole text is toxic. A text without words scores 0."""
     return map_texts(text, lambda: Scorer(model), "double")
 
 
@@ -66,44 +75,68 @@ class Scorer:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        worst = _greatest(np.array(self._memo(words.vocabulary), float), words)
-        return pa.array(0.5 + 0.5 * np.tanh(MARGIN_TO_LOGIT * worst / 2))
+        return pa.array(sigmoid(self.summaries(words) @ self._model.calibration) * (words.counts > 0))
+
+    def summaries(self, words: Words) -> np.ndarray:
+        """For each text, what the calibration weighs. A word that it repeats counts once."""
+        margins = np.array(self._memo(words.vocabulary), float).clip(*MARGIN_RANGE)
+        raised = np.flatnonzero((margins > MARGIN_RANGE[0] / 2)[words.ids])
+        pairs = np.unique(words.owners[raised] << 32 | words.ids[raised])
+        texts, margins = pairs >> 32, margins[pairs & 0xFFFFFFFF]
+        margins = margins[np.lexsort((-margins, texts))]
+        ranks = np.arange(len(texts)) - np.searchsorted(texts, texts)
+        worst, counted = np.full((len(words.counts), WORST_WORDS), MARGIN_RANGE[0]), ranks < WORST_WORDS
+        worst[texts[counted], ranks[counted]] = margins[counted]
+        return np.column_stack([worst, np.log1p(words.counts / 100), np.ones(len(worst))])
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's decision value for each word."""
         blocks = self._kernel.blocks(words)
-        sums = (block**KERNEL_DEGREE @ self._model.coefficients for block in blocks)
+        sums = (_sharpen(block) @ self._model.coefficients for block in blocks)
         return np.concatenate([[], *sums]) + self._model.bias
 
 
+def train_toxicity(documents: Examples) -> ToxicityModel:
+    """Train on the sentences of labelled documents, and calibrate on the documents whole."""
+    model = train_machine(label_sentences(documents))
+    if not model.landmarks:
+        return model
+    scorer, texts, labels = Scorer(model), documents.texts, documents.labels
+    summaries = np.concatenate([scorer.summaries(_words(texts[rows])) for rows in slices(texts)])
+    start = np.array(model.calibration)
+    weights = fit_logistic(summaries, labels, np.ones(len(labels)), start, penalty=5e-4)
+    return replace(model, calibration=tuple(weights.tolist()))
+
+
 def label_sentences(documents: Examples) -> Examples:
     """Labelled sentences from labelled documents.
 
-    All sentences of a clean document are clean. Of a toxic one, those are toxic that hold its most
-    telling word, or a word more telling than chance would make any; its others are left out. Near
-    copies count once, or all their rare words would look telling.
+    All sentences of a clean document are clean. Of a toxic one, those are toxic that hold a word
+    more telling than chance would make any, or else its most telling word if that comes near.
+    Its other sentences are left out.
     """
-    original = _without_near_copies(_words(documents.texts))
-    texts, toxic = documents.texts.filter(original), documents.labels[original]
+    texts, toxic = documents.texts, documents.labels
     nested = pc.split_pattern_regex(texts, r"[.!?]+\s+|\n")
     sentences, document_of = nested.flatten(), pc.list_parent_indices(nested).to_numpy()
     words = _words(sentences)
     by_document = Words.of(words.vocabulary.take(words.ids), document_of[words.owners], len(texts))
     evidence = _evidence(by_document, toxic)
-    needed = np.clip(_greatest(evidence, by_document), 0, np.log(max(len(evidence), 1)))
+    chance = np.log(max(len(evidence), 1))
+    needed = np.clip(_greatest(evidence, by_document), 0.4 * chance, chance)
     labels = toxic[document_of]
     known = ~labels | (_greatest(evidence, words) >= needed[document_of])
     return Examples(sentences.filter(known), labels[known])
 
 
 def train_machine(
-    sentences: Examples, landmarks: int = 320, cost: float = 20.0, rounds: int = 2, seed: int = 0
+    sentences: Examples, landmarks: int = 320, cost: float = 5.0, rounds: int = 2, seed: int = 0
 ) -> ToxicityModel:
     """Fit the machine. Without a toxic sentence that has a word, it finds nothing toxic.
 
     Each round takes every toxic sentence's most suspect word as its insult, at first by how well
-    the word tells the labels apart and then by its margin. Half the `landmarks` are the commonest
-    insults and the rest the clean words most like them. `cost` weighs errors against the margin.
+    the word tells the labels apart and then by its margin. Up to half the `landmarks` are the
+    commonest insults, and the rest the clean words most like them. `cost` weighs errors against
+    the width of the margin.
     """
     words, toxic = _words(sentences.texts), sentences.labels
     vocabulary = np.array(to_strings(words.vocabulary), object)
@@ -111,44 +144,47 @@ def train_machine(
     clean_uses = np.bincount(words.ids[~in_toxic], minlength=len(vocabulary))
     suspects = np.unique(words.ids[in_toxic])
     model = ToxicityModel([], np.zeros(0), -1.0)
-    if not len(suspects):
-        return model
     random, suspicion = np.random.default_rng(seed), _evidence(words, toxic)
     for _ in range(rounds):
         worst = suspicion[words.ids] == _greatest(suspicion, words)[words.owners]
-        blame = np.bincount(words.ids[worst & in_toxic], minlength=len(vocabulary))
-        insults = Counter(dict(zip(vocabulary[blame > clean_uses], blame[blame > clean_uses])))
-        if not insults:
+        balance = np.bincount(words.ids[worst & in_toxic], minlength=len(vocabulary)) - clean_uses
+        if not (balance > 0).any():
             break
-        clean = vocabulary[(clean_uses > 0) & (clean_uses >= blame)].tolist()
-        model = _fit(insults, clean, landmarks, cost, random)
+        model = _fit(vocabulary, balance, landmarks, cost, random)
         suspicion[suspects] = Scorer(model).margins(vocabulary[suspects].tolist())
     return model
 
 
 def _fit(
-    insults: Counter, clean: list[str], size: int, cost: float, random: np.random.Generator
+    vocabulary: np.ndarray, balance: np.ndarray, size: int, cost: float, random: np.random.Generator
 ) -> ToxicityModel:
-    commonest = [word for word, _ in insults.most_common(max(size // 2, 1))]
-    likeness = [block.max(axis=1) for block in SubsequenceKernel(commonest).blocks(clean)]
-    ranked = [clean[n] for n in np.argsort(-np.concatenate([[], *likeness]), kind="stable")]
+    """Separate the words that were blamed more often than cleared from those that were not."""
+    insults = np.argsort(-balance, kind="stable")[: np.count_nonzero(balance > 0)]
+    commonest, clean = vocabulary[insults[: max(size // 2, 1)]].tolist(), np.flatnonzero(balance < 0)
+    likeness = SubsequenceKernel(commonest).blocks(vocabulary[clean].tolist())
+    clean = clean[np.argsort(-np.concatenate([[], *(rows.max(axis=1) for rows in likeness)]))]
+    landmarks = commonest + vocabulary[clean[: size - len(commonest)]].tolist()
     # Clean words unlike any insult lie far outside the margin, so a few stand for them all.
-    negatives = ranked[:HARD_NEGATIVES] + ranked[HARD_NEGATIVES :: len(ranked) // 2000 + 1]
-    weights = dict.fromkeys([*negatives, ""], -1.0)
-    for word, uses in insults.most_common(HARD_NEGATIVES // DISGUISES_PER_INSULT):
-        trust = min(uses, 10) / 2
-        for disguise in _disguises(word, random):
-            weights.setdefault(disguise, trust / DISGUISES_PER_INSULT)
-        weights[word] = trust
-    landmarks = commonest + ranked[: size - len(commonest)]
+    clean = np.append(clean[:HARD_NEGATIVES], clean[HARD_NEGATIVES :: len(clean) // 1000 + 1])
+    trust = balance.clip(-MAX_TRUST, MAX_TRUST)
+    weights = {"": -1.0} | dict(zip(vocabulary[clean], trust[clean]))
+    for word, weight in zip(vocabulary[insults], trust[insults]):
+        for variant, sign in _variants(word, random) if word in commonest else ():
+            weights.setdefault(variant, sign * weight / VARIANTS_PER_INSULT)
+        weights[word] = weight
     kernel = SubsequenceKernel(landmarks)
-    whiten = nystrom_map(kernel(landmarks) ** KERNEL_DEGREE)
+    whiten = nystrom_map(_sharpen(kernel(landmarks)))
     signed = np.array(list(weights.values()))
-    features = kernel(list(weights)) ** KERNEL_DEGREE @ whiten
+    features = _sharpen(kernel(list(weights))) @ whiten
     normal, bias = linear_svm(features, np.sign(signed), cost * np.abs(signed))
     return ToxicityModel(landmarks, whiten @ normal, bias)
 
 
+def _sharpen(cosines: np.ndarray) -> np.ndarray:
+    """The cubic kernel, in which a shared syllable counts for little against a shared word."""
+    return cosines * cosines * cosines
+
+
 def nystrom_map(gram: np.ndarray) -> np.ndarray:
     """Turns kernel values with the landmarks into features whose products approximate the kernel."""
     values, vectors = np.linalg.eigh(gram)
@@ -170,14 +206,14 @@ def linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tu
     return solution[:-1], float(solution[-1])
 
 
-def _disguises(word: str, random: np.random.Generator) -> list[str]:
-    """Spellings of a word with one character doubled or a random letter put in."""
-    places = random.integers(1, max(len(word), 2), DISGUISES_PER_INSULT)
-    letters = random.integers(ord("a"), ord("z") + 1, DISGUISES_PER_INSULT)
-    return [
-        word[:place] + (chr(letter) if n % 4 else word[place - 1 : place]) + word[place:]
-        for n, (place, letter) in enumerate(zip(places, letters))
-    ]
+def _variants(word: str, random: np.random.Generator) -> Iterator[tuple[str, int]]:
+    """Disguises of an insult, with sign 1, and words that merely end like it, with sign -1."""
+    for number in range(VARIANTS_PER_INSULT):
+        place = random.integers(1, max(len(word), 2))
+        letters = "".join(random.choice(list(ascii_lowercase), 3))
+        yield word[:place] + (letters[0] if number % 4 else word[place - 1]) + word[place:], 1
+        if number % 4 == 0:
+            yield letters + word[-(-2 * len(word) // 5) :], -1
 
 
 def _words(texts: pa.Array) -> Words:
@@ -208,12 +244,16 @@ def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
     """
     share = np.clip(toxic.mean() if len(toxic) else 0, 0.1, 0.9)
     worth = np.log(np.where(toxic, INSULT_PURITY / share, (1 - INSULT_PURITY) / (1 - share)))
+    counted = ~toxic[words.owners]
+    counted[~counted] = _in_new_company(words.ids[~counted])
+    ids, texts = words.ids[counted], words.owners[counted]
 
     def summed(keys: np.ndarray, texts: np.ndarray, size: int) -> np.ndarray:
-        keys, texts = np.divmod(_distinct(keys.astype(np.int64) * len(toxic) + texts), len(toxic))
+        pairs = pc.unique(pa.array(keys.astype(np.int64) * len(toxic) + texts)).to_numpy()
+        keys, texts = np.divmod(pairs, max(len(toxic), 1))
         return np.bincount(keys, worth[texts], size).astype(float)
 
-    own = summed(words.ids, words.owners, len(words.vocabulary))
+    own = summed(ids, texts, len(words.vocabulary))
     symbols, owners = spell(to_strings(words.vocabulary))
     whole = owners[: 1 - STEM_LENGTH] == owners[STEM_LENGTH - 1 :]
     stems, owners = gram_hashes(symbols.astype(np.uint64), STEM_LENGTH), owners[: 1 - STEM_LENGTH]
@@ -222,23 +262,20 @@ def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
     promising = (np.bincount(stems, own[owners]) > 0)[stems]
     stems, owners = stems[promising], owners[promising]
     counts = np.bincount(owners, minlength=len(own))
-    uses = ranges((np.cumsum(counts) - counts)[words.ids], counts[words.ids])
-    of_stem = summed(stems[uses], words.owners.repeat(counts[words.ids]), 0)
+    uses = ranges((np.cumsum(counts) - counts)[ids], counts[ids])
+    of_stem = summed(stems[uses], texts.repeat(counts[ids]), len(promising))
     shared = own.copy()
     np.maximum.at(shared, owners, of_stem[stems])
     return np.where(own > 0, shared, own)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    return pc.unique(pa.array(values)).to_numpy()
+def _in_new_company(ids: np.ndarray) -> np.ndarray:
+    """Flags the words that have not yet stood next to either of their neighbours.
 
-
-def _without_near_copies(words: Words, sketch_size: int = 8) -> np.ndarray:
-    """Flags the texts whose smallest five-word hashes are mostly new."""
-    shingles, seen, original = mix(gram_hashes(words.hashes(), 5)), set(), []
-    for first, count in zip(words.offsets, words.counts):
-        own = shingles[first : first + max(count - 4, 0)]
-        sketch = set(np.sort(own)[:sketch_size].tolist())
-        original.append(2 * len(sketch & seen) <= len(sketch))
-        seen |= sketch
-    return np.array(original, bool)
+    Copies of a toxic text then count once. Otherwise all their rare words would look telling.
+    """
+    is_first = np.zeros(len(ids) + 1, bool)
+    pairs = ids[:-1].astype(np.int64) << 32 | ids[1:]
+    is_first[np.unique(pairs, return_index=True)[1] + 1] = True
+    is_first[[0, -1]] = True
+    return is_first[:-1] & is_first[1:]
