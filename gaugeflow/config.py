@@ -33,15 +33,16 @@ class Streaming:
     """Where messages come from and how fast streams take them.
 
     `broker` is `kafka://host:port` or a folder. With `until_caught_up` a stream stops once it has
-    processed what was there when it started. A windowed stream forgets the windows that lie
-    `lateness_days` behind its newest row, and ignores rows for them; without it, it keeps all.
+    processed what was there when it started. A windowed stream keeps one small row per window for
+    ever. With `lateness_days` it forgets those that lie so far behind its newest row and drops rows
+    for them, so set that only for feeds that are never dated in the future.
     """
 
     broker: str = ""
     topics: tuple[str, ...] = schemas.TOPICS
     trigger_seconds: int = 30
     batch_limit: int | None = 500
-    lateness_days: int | None = 400
+    lateness_days: int | None = None
     until_caught_up: bool = False
 
 

@@ -12,7 +12,7 @@ from gaugeflow.functions.documents import columns_ddl
 from gaugeflow.functions.times import Dates
 from gaugeflow.operators.entities import READINGS, Entity
 from gaugeflow.operators.star import Star
-from gaugeflow.session import prepare_session
+from gaugeflow.session import is_local, prepare_session
 from gaugeflow.sources import files
 from gaugeflow.sources.catalog import Catalog
 from gaugeflow.sources.evolving import EvolvingTable
@@ -201,6 +201,9 @@ class Lakehouse:
         return f"{self.root}/models/{model}"
 
     def _claim_root(self) -> None:
+        is_relative = ":" not in self.root and not self.root.startswith("/")
+        if is_relative and not is_local(self.spark):
+            raise ValueError(f"on a cluster the root must be a full path, not {self.root!r}")
         marker = f"{self.root}/{MARKER}"
         if files.children(self.spark, self.root) and not files.exists(self.spark, marker):
             raise FileExistsError(f"{self.root} holds other files and is not a lakehouse")

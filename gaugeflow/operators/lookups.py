@@ -48,12 +48,13 @@ def enrich_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def stations_by_type(
-    stations: DataFrame, station_type: str | None = None, limit: int = 500
+    stations: DataFrame, station_type: str | None = None, limit: int | None = None
 ) -> DataFrame:
-    """The first stations by id, optionally only those of one type."""
+    """The stations by id, optionally only those of one type, and only the first `limit`."""
     if station_type is not None:
         stations = stations.where(F.array_contains("station_types", station_type))
-    return stations.select(*STATION_COLUMNS).orderBy("station_id").limit(limit)
+    ordered = stations.select(*STATION_COLUMNS).orderBy("station_id")
+    return ordered if limit is None else ordered.limit(limit)
 
 
 def sample_history(

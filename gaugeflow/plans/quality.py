@@ -64,9 +64,11 @@ def record(
         }
     )
     results = lake.quality_log.add(entries).withColumnRenamed("check_status", "status")
-    failures = results.where("status = 'FAIL'").take(NAMED_FAILURES)
-    if failures:
-        names = ", ".join(f"{row.table_name}.{row.check_name}" for row in failures)
+    failed = results.where("status = 'FAIL'")
+    if failures := failed.take(NAMED_FAILURES + 1):
+        names = ", ".join(f"{row.table_name}.{row.check_name}" for row in failures[:NAMED_FAILURES])
+        if len(failures) > NAMED_FAILURES:
+            names += f" and {failed.count() - NAMED_FAILURES} more"
         if fail_on_error:
             raise QualityFailure(f"{layer} checks failed: {names}")
         log.warning("%s checks failed: %s", layer, names)
