@@ -35,3 +35,18 @@ def flag(condition: Column) -> Column:
 def total(count: Column | str) -> Column:
     """Aggregate: the sum of counts, 0 rather than null when there are none."""
     return F.coalesce(F.sum(count), F.lit(0))
+
+
+def varies(number: Column | str) -> Column:
+    """Aggregate: whether the values differ. A computed deviation can be above 0 when they don't."""
+    return F.min(number) < F.max(number)
+
+
+def deviation(number: Column | str) -> Column:
+    """Aggregate: the sample standard deviation; null for one value and exactly 0 for equal ones."""
+    return F.stddev_samp(number) * flag(varies(number))
+
+
+def correlation(one: Column | str, other: Column | str) -> Column:
+    """Aggregate: the Pearson correlation of columns without nulls; null if either never varies."""
+    return clamp(F.try_divide(F.covar_samp(one, other), deviation(one) * deviation(other)), -1, 1)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.numbers import clamp, flag
+from gaugeflow.functions.numbers import clamp, deviation, flag
 from gaugeflow.functions.times import HOUR, date_key, elapsed, month_columns, utc_date
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import latest_per_key, runs
@@ -53,7 +53,7 @@ def daily_summary(levels: DataFrame) -> DataFrame:
             F.avg("water_level").alias("avg_water_level"),
             F.max("water_level").alias("max_water_level"),
             F.min("water_level").alias("min_water_level"),
-            F.stddev_samp("water_level").alias("stddev_water_level"),
+            deviation("water_level").alias("stddev_water_level"),
             F.sum("is_high_risk").alias("high_risk_readings"),
             F.avg("risk_score").alias("avg_risk_score"),
         )

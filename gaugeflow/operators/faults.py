@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.numbers import deviation
 from gaugeflow.functions.times import DAY, HOUR, elapsed, follows_within
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import runs, with_neighbours
@@ -15,7 +16,7 @@ def level_anomalies(readings: DataFrame, max_z_score: float = 3.0) -> DataFrame:
     """The readings more than `max_z_score` standard deviations from their station's mean."""
     norms = readings.groupBy("station_id").agg(
         F.avg("water_level").alias("station_mean"),
-        F.stddev_samp("water_level").alias("station_stddev"),
+        deviation("water_level").alias("station_stddev"),
     )
     compared = lookup_join(
         readings.select(*READING_COLUMNS),
