@@ -1,4 +1,4 @@
-"""The data behind each dashboard chart, computed from the star schema."""
+"""The data behind each dashboard chart, computed from the star schema without its largest fact."""
 
 from collections.abc import Sequence
 
@@ -181,10 +181,11 @@ def event_severity_counts(star: Star) -> DataFrame:
 
 
 def _station_totals(star: Star, how: str = "inner") -> DataFrame:
-    totals = star["fact_water_levels"].groupBy("station_key").agg(
-        F.count("*").alias("reading_count"),
-        F.sum("is_high_risk").alias("high_risk_events"),
-        F.sum("risk_score").alias("score_total"),
-        F.count("risk_score").alias("scores"),
+    readings, score = F.col("reading_count"), F.col("avg_risk_score")
+    totals = star["fact_daily_summary"].groupBy("station_key").agg(
+        F.sum(readings).alias("reading_count"),
+        F.sum("high_risk_readings").alias("high_risk_events"),
+        F.sum(readings * score).alias("score_total"),
+        F.sum(F.when(score.isNotNull(), readings)).alias("scores"),
     )
     return star["dim_stations"].join(totals, "station_key", how)

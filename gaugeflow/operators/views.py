@@ -21,8 +21,8 @@ class View:
         return sorted({name for _, name, _, _ in Formatter().parse(self.query) if name})
 
 
-# Readings are reduced to one row per station before the join. Stations that share all four
-# attributes then merge, and their variance is the part within stations plus the part between.
+# Days are reduced to one row per station before the join, and stations that share all four
+# attributes then merge. Each time, the variance is the part within the rows plus the part between.
 STATION_PERFORMANCE = View(
     "v_station_performance",
     """
@@ -45,11 +45,22 @@ STATION_PERFORMANCE = View(
         sum(high_readings) AS high_risk_events
     FROM (
         SELECT
-            station_key, count(*) AS readings, avg(water_level) AS mean,
-            var_pop(water_level) AS variance, min(water_level) AS lowest,
-            max(water_level) AS highest, sum(risk_score) AS score_total,
-            count(risk_score) AS scores, sum(is_high_risk) AS high_readings
-        FROM {fact_water_levels}
+            station_key, sum(reading_count) AS readings, any_value(mean) AS mean,
+            sum(
+                (reading_count - 1) * pow(coalesce(stddev_water_level, 0), 2)
+                + reading_count * pow(avg_water_level - mean, 2)
+            ) / sum(reading_count) AS variance,
+            min(min_water_level) AS lowest, max(max_water_level) AS highest,
+            sum(reading_count * avg_risk_score) AS score_total,
+            sum(reading_count) FILTER (WHERE avg_risk_score IS NOT NULL) AS scores,
+            sum(high_risk_readings) AS high_readings
+        FROM (
+            SELECT
+                *,
+                sum(reading_count * avg_water_level) OVER (PARTITION BY station_key)
+                    / sum(reading_count) OVER (PARTITION BY station_key) AS mean
+            FROM {fact_daily_summary}
+        )
         GROUP BY station_key
     )
     JOIN {dim_stations} USING (station_key)
@@ -83,9 +94,10 @@ REGIONAL_ANALYSIS = View(
         coalesce(sum(episodes), 0) AS flood_event_count
     FROM (
         SELECT
-            station_key, count(*) AS readings, sum(water_level) AS level_total,
-            max(water_level) AS highest, sum(is_high_risk) AS high_readings
-        FROM {fact_water_levels}
+            station_key, sum(reading_count) AS readings,
+            sum(reading_count * avg_water_level) AS level_total,
+            max(max_water_level) AS highest, sum(high_risk_readings) AS high_readings
+        FROM {fact_daily_summary}
         GROUP BY station_key
     )
     JOIN {dim_stations} USING (station_key)

@@ -97,10 +97,7 @@ def v_daily_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 def v_regional_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The registered view of regions, ranked by their high-risk readings."""
-    lake = _stored(spark, folder, "dim_stations", "fact_water_levels")
-    episodes = facts.flood_events(lake.fact_water_levels.read(), lake.dim_stations.read())
-    lake.fact_flood_events.overwrite(episodes)
-    regions = gold.register_view(lake, views.REGIONAL_ANALYSIS)
+    regions = gold.register_view(Feeds(spark, folder).gold_lakehouse(), views.REGIONAL_ANALYSIS)
     return regions.orderBy(F.desc("total_high_risk_events"))
 
 
