@@ -40,8 +40,13 @@ def is_valid_json(text: Column) -> Column:
 
 
 def payload_text(payload: Column) -> Column:
-    """Message bytes as text, with the replacement character for bytes that are not UTF-8."""
-    return F.make_valid_utf8(payload.cast("string"))
+    """Message bytes as text. Bytes that are not UTF-8 become the control character SUB.
+
+    JSON forbids that character, so a payload that was invalid as bytes stays invalid as text.
+    """
+    text = payload.cast("string")
+    marked = F.translate(F.make_valid_utf8(text), "\N{REPLACEMENT CHARACTER}", "\N{SUBSTITUTE}")
+    return F.when(F.is_valid_utf8(text), text).otherwise(marked)
 
 
 def columns_ddl(shape: dict) -> str:

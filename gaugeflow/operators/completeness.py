@@ -29,17 +29,19 @@ def reading_gaps(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def daily_completeness(
-    readings: DataFrame, stations: DataFrame, target_percentage: float = 95.0
+    readings: DataFrame, stations: DataFrame, as_of: date, target_percentage: float = 95.0
 ) -> DataFrame:
-    """For each day, the share of stations in service that delivered a full day of readings.
+    """For each day before `as_of`, the share of stations that delivered a full day of readings.
 
-    A station is in service from the day of its first reading to the day of its last.
+    A listed station is expected from the day of its first reading on, so an outage that has not
+    ended keeps counting against the target.
     """
-    day, station_days = F.col("full_date"), _station_days(readings, stations)
+    day = F.col("full_date")
+    station_days = _station_days(readings, stations).where(day < as_of)
     in_service = (
         station_days.groupBy("station_id")
-        .agg(F.min(day).alias("first"), F.max(day).alias("last"))
-        .select(F.explode(F.sequence("first", "last")).alias("full_date"))
+        .agg(F.min(day).alias("first"))
+        .select(F.explode(F.sequence("first", F.lit(as_of - DAY))).alias("full_date"))
         .withColumn("full", F.lit(False))
     )
     expected, complete = F.count_if(~F.col("full")), F.count_if("full")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import HOUR, elapsed
 from gaugeflow.operators.entities import READINGS, STATIONS, WARNINGS
+from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import latest_per_key, with_neighbours
 from gaugeflow.operators.warning_periods import severity_name, severity_rank
-from gaugeflow.schemas import DELIVERY_ORDER
+from gaugeflow.schemas import DELIVERY_ORDER, STOOD_DOWN
 
 TRACKED_ATTRIBUTES = (*STATIONS.attributes, "typical_low", "typical_high", "max_on_record_value")
 
@@ -48,18 +49,25 @@ def warning_lifecycles(warning_items: DataFrame) -> DataFrame:
     """The course of every warning that was ever in force: its start, its worst point and its end.
 
     Versions are told apart by the warning's own clock, so those without a readable time are left
-    out. A warning has `ended_at` if its newest version no longer has a warning severity.
+    out. A warning has `ended_at` the first version after its last one in force. The `end_reason` is
+    STOOD_DOWN if that version says so, and UNKNOWN_SEVERITY if its severity is missing or misspelt.
     """
     changed, rank = F.col("time_message_changed"), severity_rank(F.col("severity"))
     key = ["flood_id", "time_message_changed"]
     versions = latest_per_key(WARNINGS.clean(warning_items).dropna(subset=key), key, DELIVERY_ORDER)
     in_force_at = F.when(rank.isNotNull(), changed)
+    # A warning with very many versions would be one large window, so the last is joined on.
+    last = versions.groupBy("flood_id").agg(F.max(in_force_at).alias("last_in_force"))
+    versions = lookup_join(versions, last, ["flood_id"], ["time_message_changed"], how="inner")
+    over_at = F.when(changed > F.col("last_in_force"), changed)
+    reason = F.when(F.col("severity") == STOOD_DOWN, "STOOD_DOWN").otherwise("UNKNOWN_SEVERITY")
     courses = versions.groupBy("flood_id").agg(
         F.count("*").alias("version_count"),
         F.min(in_force_at).alias("started_at"),
         F.min_by("severity", in_force_at).alias("first_severity"),
         F.min(F.when(rank.isNotNull(), F.struct(rank.alias("rank"), changed))).alias("worst"),
-        F.nullif(F.max(changed), F.max(in_force_at)).alias("ended_at"),
+        F.min(over_at).alias("ended_at"),
+        F.min_by(reason, over_at).alias("end_reason"),
     )
     return courses.where("started_at IS NOT NULL").select(
         "flood_id",
@@ -69,4 +77,5 @@ def warning_lifecycles(warning_items: DataFrame) -> DataFrame:
         severity_name(F.col("worst.rank")).alias("worst_severity"),
         elapsed("started_at", "worst.time_message_changed", HOUR).alias("hours_to_worst"),
         "ended_at",
+        "end_reason",
     )

@@ -36,10 +36,10 @@ def flood_event_warning_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warning_false_alarms(spark: SparkSession, folder: str) -> DataFrame:
-    """How many warnings on each river passed without any of its stations running high."""
+    """How many warnings on each river passed with its stations reporting but none running high."""
     feeds = Feeds(spark, folder)
-    events = feeds.star()["fact_flood_events"]
-    return warning_periods.false_alarms(events, feeds.scales(), _periods(feeds))
+    levels, events = (feeds.star()[name] for name in ("fact_water_levels", "fact_flood_events"))
+    return warning_periods.false_alarms(levels, events, feeds.scales(), _periods(feeds))
 
 
 def warning_lifecycles(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,10 +42,10 @@ def silver_flood_areas_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_history_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the older database's readings into silver under its usual rules; gives the table."""
-    lake = Lakehouse.scratch(spark)
-    items = archives.database_items(Feeds(spark, folder).read("legacy_readings"))
-    silver.merge_items(lake, READINGS, items)
+    """Merge the older database's readings into the live ones in silver; gives the table."""
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    lake.silver(READINGS).overwrite(feeds.silver(READINGS))
+    silver.merge_items(lake, READINGS, archives.database_items(feeds.read("legacy_readings")))
     return lake.silver(READINGS).read().select(*READING_COLUMNS)
 
 

@@ -72,10 +72,10 @@ def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return completeness.reading_gaps(feeds.silver(READINGS), feeds.silver(STATIONS))
 
 
-def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+def daily_completeness(spark: SparkSession, folder: str, as_of: date = ITEMS_END) -> DataFrame:
     """Each day's share of stations that delivered all their readings, against the 95% target."""
     feeds = Feeds(spark, folder)
-    return completeness.daily_completeness(feeds.silver(READINGS), feeds.silver(STATIONS))
+    return completeness.daily_completeness(feeds.silver(READINGS), feeds.silver(STATIONS), as_of)
 
 
 def feed_health(spark: SparkSession, folder: str) -> DataFrame:

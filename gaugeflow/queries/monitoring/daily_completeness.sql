@@ -9,7 +9,7 @@ WITH station_days AS (
 ), in_service AS (
     SELECT
         station_id,
-        unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE AS full_date
+        unnest(range(min(full_date), DATE '2025-12-29', INTERVAL 1 DAY))::DATE AS full_date
     FROM station_days
     GROUP BY station_id
 )

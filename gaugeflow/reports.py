@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gaugeflow.functions.times import Dates
+from gaugeflow.functions.times import DAY, Dates
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import (
     completeness,
@@ -93,10 +93,10 @@ def _of_year(operator: Operator) -> Report:
     return lambda scope: operator(scope.star(), scope.as_of.year)
 
 
-def _against_warnings(operator: Operator, fact: str) -> Report:
+def _against_warnings(operator: Operator, *facts: str) -> Report:
     def report(scope: Scope) -> DataFrame:
         periods = warning_periods.warning_periods(scope.silver(WARNINGS), scope.silver(FLOOD_AREAS))
-        return operator(scope.star()[fact], scope.star()["dim_stations"], periods)
+        return operator(*(scope.star()[name] for name in (*facts, "dim_stations")), periods)
 
     return report
 
@@ -141,6 +141,11 @@ def _hotspots(scope: Scope) -> DataFrame:
     return hotspots.hotspots(scope.star()["fact_water_levels"], scope.star()["dim_stations"])
 
 
+def _completeness(scope: Scope) -> DataFrame:
+    end = min(scope.as_of.date(), scope.dates[1] + DAY) if scope.dates else scope.as_of.date()
+    return completeness.daily_completeness(scope.silver(READINGS), scope.silver(STATIONS), end)
+
+
 def _summary_differences(scope: Scope) -> DataFrame:
     recomputed = facts.daily_summary(scope.star()["fact_water_levels"])
     return validation.summary_differences(scope.star()["fact_daily_summary"], recomputed)
@@ -208,7 +213,9 @@ REPORTS: dict[str, Report] = {
     "level_percentiles": _of_silver(statistics.level_percentiles, READINGS),
     "warning_lifecycles": _of_items(history.warning_lifecycles, WARNINGS),
     "warning_coverage": _against_warnings(warning_periods.event_coverage, "fact_flood_events"),
-    "false_alarms": _against_warnings(warning_periods.false_alarms, "fact_flood_events"),
+    "false_alarms": _against_warnings(
+        warning_periods.false_alarms, "fact_water_levels", "fact_flood_events"
+    ),
     "level_warning_correlation": _correlation,
     "stations_in_flood_areas": _of_silver(polygons.stations_in_areas, STATIONS, FLOOD_AREAS),
     "flood_area_status": _flood_area_status,
@@ -218,7 +225,7 @@ REPORTS: dict[str, Report] = {
     "level_spikes": _of_silver(faults.level_spikes, READINGS),
     "stuck_sensors": _of_silver(faults.stuck_sensors, READINGS),
     "reading_gaps": _of_silver(completeness.reading_gaps, READINGS, STATIONS),
-    "daily_completeness": _of_silver(completeness.daily_completeness, READINGS, STATIONS),
+    "daily_completeness": _completeness,
     "duplicate_stations": _of_items(validation.duplicate_stations, STATIONS),
     "orphans": _of_silver(validation.orphan_references, READINGS, STATIONS, WARNINGS, FLOOD_AREAS),
     "summary_differences": _summary_differences,

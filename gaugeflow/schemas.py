@@ -16,6 +16,9 @@ TOPICS = (STATIONS_TOPIC, LIVE_READINGS_TOPIC, PAST_READINGS_TOPIC, WARNINGS_TOP
 # The severities of a warning in force, worst first.
 SEVERITIES = ("Severe Flood Warning", "Flood Warning", "Flood Alert")
 
+# What takes the place of the severity once a warning is withdrawn.
+STOOD_DOWN = "Stood Down"
+
 # The kinds of monitoring station.
 STATION_TYPES = ("SingleLevel", "MultiTraceLevel", "Coastal", "Groundwater", "Meteorological")
 
