@@ -112,9 +112,19 @@ def on_dates(instant: Column, first: date, last: date) -> Column:
     return (instant >= midnight(first)) & (instant < midnight(last) + DAY)
 
 
-def may_be_on_dates(text: Column, first: date, last: date) -> Column:
-    """A wider test of the same for time text, which scans can use before anything is parsed.
+def may_be_from(text: Column, first: date) -> Column:
+    """Whether time text can be on or after a date: a test that scans can use before any parsing.
 
     Time text sorts by its local date, and no offset puts that more than a day from the UTC date.
     """
-    return (text >= (first - DAY).isoformat()) & (text < (last + 2 * DAY).isoformat())
+    return text >= (first - DAY).isoformat()
+
+
+def may_be_until(text: Column, last: date) -> Column:
+    """Likewise, whether it can be on or before a date."""
+    return text < (last + 2 * DAY).isoformat()
+
+
+def may_be_on_dates(text: Column, first: date, last: date) -> Column:
+    """Both at once."""
+    return may_be_from(text, first) & may_be_until(text, last)

@@ -9,7 +9,7 @@ from datetime import datetime
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
@@ -32,34 +32,31 @@ def bronze_checks(
     """For each topic: nulls, repeated payloads, JSON format, known source, volume and freshness."""
     payload = F.col("payload")
     hours_ago = period_index(F.lit(as_of), HOUR) - period_index("broker_time", HOUR)
-    is_busy_hour = F.col("hours_ago").between(1, limits.volume_hours) & (
-        F.col("messages") >= limits.min_records_per_hour
-    )
+    hour = F.when(hours_ago.between(1, limits.volume_hours), hours_ago).alias("hour")
+    # Payloads can run to megabytes, so they are read once and only their digests are shuffled.
+    digest = F.unhex(F.sha2(payload, 256)).alias("digest")
+    is_first = F.row_number().over(Window.partitionBy("table_name", "digest").orderBy("hour")) == 1
+    counts = ("record_count", "payloads", "documents", "distinct_payloads")
+    totals = [F.max("newest").alias("newest"), *(F.sum(name).alias(name) for name in counts)]
+    is_busy_hour = F.isnotnull("hour") & (F.col("record_count") >= limits.min_records_per_hour)
     profile = (
-        messages.groupBy(F.col("topic").alias("table_name"), hours_ago.alias("hours_ago"))
+        messages.groupBy(F.col("topic").alias("table_name"), digest, hour)
         .agg(
-            F.count("*").alias("messages"),
+            F.count("*").alias("record_count"),
             F.count(payload).alias("payloads"),
             F.count_if(is_valid_json(payload.cast("string"))).alias("documents"),
             F.max("broker_time").alias("newest"),
         )
+        .withColumn("distinct_payloads", flag(is_first & F.isnotnull("digest")))
+        .groupBy("table_name", "hour")
+        .agg(*totals)
         .groupBy("table_name")
-        .agg(
-            F.sum("messages").alias("record_count"),
-            F.sum("payloads").alias("payloads"),
-            F.sum("documents").alias("documents"),
-            F.max("newest").alias("newest"),
-            F.count_if(is_busy_hour).alias("busy_hours"),
-        )
-    )
-    # Payloads can run to megabytes, so only their digests are shuffled.
-    distinct = messages.groupBy(F.col("topic").alias("table_name")).agg(
-        F.count_distinct(F.unhex(F.sha2(payload, 256))).alias("distinct_payloads")
+        .agg(F.count_if(is_busy_hour).alias("busy_hours"), *totals)
     )
     payloads, records = F.col("payloads"), F.col("record_count")
     thin_hours = _thin_periods(limits.volume_hours, "busy_hours", limits.min_records_per_hour)
     return _report(
-        profile.join(distinct, "table_name"),
+        profile,
         _at_most("nulls", records - payloads, limits.max_null_percentage),
         _at_most(
             "duplicates", payloads - F.col("distinct_payloads"), limits.max_duplicate_percentage
@@ -135,14 +132,16 @@ def reading_checks(
 def gold_checks(star: Star, limits: GoldLimits = GoldLimits()) -> DataFrame:
     """For the star schema: nulls, unique and resolvable keys, a true daily summary and its KPIs."""
     levels = star["fact_water_levels"]
+    nulls = F.count_if(F.greatest(*map(F.isnull, levels.columns))).alias("nulls")
+    days = materialize(facts.daily_summary(levels, nulls, F.count("risk_score").alias("scores")))
     differences = summary_differences(
-        star["fact_daily_summary"], facts.daily_summary(levels), limits.aggregation_tolerance
+        star["fact_daily_summary"], days, limits.aggregation_tolerance
     )
     stations = F.col("record_count")
     reports = [
-        _fact_checks(levels, limits),
+        _fact_checks(days, limits),
         _no_errors("dimensions", "dimension_keys", _repeated_dimension_keys(star), F.count("*")),
-        _no_errors("fact_water_levels", "references", _unresolved_days(star), total("count")),
+        _no_errors("fact_water_levels", "references", _unresolved(days, star), total("count")),
         _no_errors("fact_daily_summary", "aggregation", differences, F.count("*")),
         _report(
             _profile("dim_stations", star["dim_stations"]),
@@ -152,12 +151,13 @@ def gold_checks(star: Star, limits: GoldLimits = GoldLimits()) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
-def _fact_checks(levels: DataFrame, limits: GoldLimits) -> DataFrame:
-    profile = _profile(
-        "fact_water_levels",
-        levels,
-        F.count_if(F.greatest(*map(F.isnull, levels.columns))).alias("nulls"),
-        F.avg("risk_score").alias("score"),
+def _fact_checks(days: DataFrame, limits: GoldLimits) -> DataFrame:
+    score_total = F.sum(F.col("avg_risk_score") * F.col("scores"))
+    profile = days.agg(
+        F.lit("fact_water_levels").alias("table_name"),
+        total("reading_count").alias("record_count"),
+        total("nulls").alias("nulls"),
+        F.try_divide(score_total, F.sum("scores")).alias("score"),
     )
     nulls, score = F.col("nulls"), F.col("score")
     share = F.coalesce(percentage(nulls, F.col("record_count")), F.lit(0.0))
@@ -174,9 +174,9 @@ def _repeated_dimension_keys(star: Star) -> DataFrame:
     return stations.union(days).where("count > 1")
 
 
-def _unresolved_days(star: Star) -> DataFrame:
+def _unresolved(days: DataFrame, star: Star) -> DataFrame:
     """The fact's station-days, with their `count` of rows, that miss either dimension."""
-    days = star["fact_water_levels"].groupBy("station_key", "time_key").count()
+    days = days.withColumnRenamed("reading_count", "count")
     for table, key in (("dim_stations", "station_key"), ("dim_time", "time_key")):
         keys = star[table].select(key, F.lit(True).alias(f"in_{table}")).distinct()
         days = days.join(keys, key, "left")

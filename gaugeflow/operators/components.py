@@ -5,13 +5,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.joins import lookup_join
 from gaugeflow.session import ship_by_value
 from gaugeflow.sources.scratch import materialize
 
 CELL = ("cell_x", "cell_y", "cell_z")
 
 # The side of the first tiles, in cells, and the factor by which tiles grow from pass to pass.
-FIRST_TILE = 256
+FIRST_TILE = 32
 TILE_GROWTH = 8
 
 
@@ -39,7 +40,7 @@ def component_labels(edges: DataFrame, tile: int = FIRST_TILE) -> DataFrame:
     if links.isEmpty():
         return parents
     merged = component_labels(links, tile * TILE_GROWTH).toDF("graph", "label", "merged_label")
-    return parents.join(merged, ["graph", "label"], "left").select(
+    return lookup_join(parents, merged, ["graph", "label"], ["node"], how="left").select(
         "graph", "node", F.coalesce("merged_label", "label").alias("label")
     )
 

@@ -43,8 +43,8 @@ def water_levels(readings: DataFrame, stations: DataFrame) -> DataFrame:
     ).withColumns({**month_columns("reading_datetime"), "loaded_at": F.current_timestamp()})
 
 
-def daily_summary(levels: DataFrame) -> DataFrame:
-    """Level statistics and risk for each station and day of the reading fact."""
+def daily_summary(levels: DataFrame, *more: Column) -> DataFrame:
+    """Level statistics, risk and any `more` aggregates for each station and day of the fact."""
     key = F.col("time_key")
     return (
         levels.groupBy("station_key", "time_key")
@@ -56,6 +56,7 @@ def daily_summary(levels: DataFrame) -> DataFrame:
             deviation("water_level").alias("stddev_water_level"),
             F.sum("is_high_risk").alias("high_risk_readings"),
             F.avg("risk_score").alias("avg_risk_score"),
+            *more,
         )
         .withColumns({"year": (key / 10000).cast("int"), "month": (key / 100).cast("int") % 100})
     )

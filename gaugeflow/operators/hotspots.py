@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import key_date
 from gaugeflow.operators.components import CELL, component_labels
+from gaugeflow.operators.joins import lookup_join
 from gaugeflow.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -41,14 +42,15 @@ def hotspots(levels: DataFrame, stations: DataFrame, link_km: float = 5.0) -> Da
     points = materialize(high_days.join(_positions(stations, side), "station_key"))
     cell = ["time_key", *CELL]
     nodes = points.groupBy(*cell).agg(F.min("station_key").alias("node"))
-    members = materialize(points.join(nodes, cell).withColumnRenamed("time_key", "graph"))
+    members = lookup_join(points, nodes, cell, ["station_key"], how="inner")
+    members = materialize(members.withColumnRenamed("time_key", "graph"))
 
     labels = component_labels(_linked_cells(members, side, reach))
-    labelled = members.join(labels, ["graph", "node"], "left").select(
+    labelled = lookup_join(members, labels, ["graph", "node"], ["station_key"], "left").select(
         "graph", "station_key", F.coalesce("label", "node").alias("hotspot_id")
     )
     sizes = labelled.groupBy("graph", "hotspot_id").agg(F.count("*").alias("hotspot_size"))
-    return labelled.join(sizes, ["graph", "hotspot_id"]).select(
+    return lookup_join(labelled, sizes, ["graph", "hotspot_id"], ["station_key"], "inner").select(
         key_date(F.col("graph")).alias("full_date"), "station_key", "hotspot_id", "hotspot_size"
     )
 
@@ -101,7 +103,8 @@ def _boxes(positions: DataFrame, side: float, depth: int) -> DataFrame:
         F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
     )
-    listed = placed.join(bounds, key).where(F.col("is_small") | (F.struct(*AXES) == F.col("first")))
+    is_listed = F.col("is_small") | (F.struct(*AXES) == F.col("first"))
+    listed = lookup_join(placed, bounds, key, spread_by=AXES, how="inner").where(is_listed)
     boxes = listed.groupBy(*key, "is_small", "low", "high").agg(
         F.collect_list(F.struct(*AXES)).alias("points")
     )

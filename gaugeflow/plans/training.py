@@ -44,10 +44,13 @@ def score_latest(lake: Lakehouse) -> None:
         lake.catalog.register_table(table)
 
 
-def train_forecast(lake: Lakehouse, readings: DataFrame, cutoff: datetime) -> DataFrame:
+def train_forecast(
+    lake: Lakehouse, readings: DataFrame, cutoff: datetime, recent: DataFrame | None = None
+) -> DataFrame:
     """Train and save the next-level forecast; return its predictions from the cutoff on.
 
     Training is given no reading from the cutoff on, not even as the answer to an earlier one.
+    `recent` can supply the readings to score, from `LOOKBACK` before the cutoff, more cheaply.
     """
 
     def examples(rows: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def train_forecast(lake: Lakehouse, readings: DataFrame, cutoff: datetime) -> Da
     time = F.col("reading_datetime")
     model = models.fit_forecast(examples(readings.where(time < cutoff)))
     save_model(lake, FORECAST, model)
-    held_out = examples(readings.where(time >= cutoff - models.LOOKBACK)).where(time >= cutoff)
+    recent = readings if recent is None else recent
+    held_out = examples(recent.where(time >= cutoff - models.LOOKBACK)).where(time >= cutoff)
     return models.predict_levels(model, held_out)
 
 

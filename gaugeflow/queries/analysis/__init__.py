@@ -4,11 +4,13 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import DAY, midnight
+from gaugeflow.functions.times import DAY, may_be_from, may_be_until, midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import history, hotspots, lookups, polygons, statistics, warning_periods
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS
+from gaugeflow.operators.models import LOOKBACK
 from gaugeflow.plans import training
 from gaugeflow.queries.feeds import ITEMS_END, Feeds
 from gaugeflow.session import concurrently
@@ -49,8 +51,11 @@ def warning_lifecycles(spark: SparkSession, folder: str) -> DataFrame:
 
 def level_forecast(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Train and save the next-level forecast; gives its predictions from the cutoff on."""
-    readings = Feeds(spark, folder).silver(READINGS)
-    return training.train_forecast(Lakehouse.scratch(spark), readings, cutoff)
+    items, text = Feeds(spark, folder).items(READINGS), F.col("date_time")
+    day = cutoff.astimezone(UTC).date()
+    past = READINGS.current(items.where(may_be_until(text, day)))
+    recent = READINGS.current(items.where(may_be_from(text, day - LOOKBACK)))
+    return training.train_forecast(Lakehouse.scratch(spark), past, cutoff, recent)
 
 
 def flood_risk_classifier(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
