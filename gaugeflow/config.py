@@ -3,22 +3,60 @@
 import tomllib
 from dataclasses import dataclass, field, fields, is_dataclass
 from pathlib import Path
+from typing import get_args
 
 from gaugeflow import schemas
 
 
 @dataclass(frozen=True)
 class Storage:
-    """Where the lakehouse lives and what SQL calls it."""
+    """Where the lakehouse lives and what SQL calls it.
+
+    One revised reading rewrites `slice_hours` of the tables of readings, so the busier the network,
+    the fewer they should be. They are fixed when the lakehouse is created.
+    """
 
     root: str = "lakehouse"
     database: str = "gaugeflow"
     gold_format: str = "parquet"
+    slice_hours: int = 96
+
+
+@dataclass(frozen=True)
+class Feed:
+    """An endpoint that is polled every so many minutes, counted from midnight, for a topic.
+
+    An endpoint with `{station}` is polled for every known station. In the query, `{end}` stands for
+    the date on which the poll is due and `{start}` for the date `days` before it.
+    """
+
+    endpoint: str
+    topic: str
+    every_minutes: int
+    query: str = ""
+    days: int = 7
+
+
+FEEDS = (
+    Feed("id/floods", schemas.WARNINGS_TOPIC, 15, "_limit=1000"),
+    Feed("data/readings", schemas.LIVE_READINGS_TOPIC, 60, "latest=True&_limit=2000"),
+    Feed("id/stations", schemas.STATIONS_TOPIC, 360, "_limit=5000&_view=full"),
+    Feed("id/floodAreas", schemas.AREAS_TOPIC, 1440),
+    Feed(
+        "id/stations/{station}/readings",
+        schemas.PAST_READINGS_TOPIC,
+        1440,
+        "startdate={start}&enddate={end}&_sorted=True",
+    ),
+)
 
 
 @dataclass(frozen=True)
 class Service:
-    """How to call the monitoring service. The request rate is shared by all `connections`."""
+    """How to call the monitoring service. The request rate is shared by all `connections`.
+
+    `retries` applies both to a call that fails and to a response that the broker refuses.
+    """
 
     base_url: str = ""
     requests_per_minute: float = 60.0
@@ -26,6 +64,7 @@ class Service:
     retries: int = 3
     connections: int = 4
     history_days: int = 30
+    feeds: tuple[Feed, ...] = FEEDS
 
 
 @dataclass(frozen=True)
@@ -46,6 +85,16 @@ class Streaming:
     until_caught_up: bool = False
 
 
+@dataclass(frozen=True)
+class Alerts:
+    """When calls count as failing, and when a topic's silence is an incident. Hours are UTC."""
+
+    max_failure_percentage: float = 5.0
+    max_silence_minutes: float = 30.0
+    business_days: tuple[str, ...] = ("Mon", "Tue", "Wed", "Thu", "Fri")
+    business_hours: tuple[float, float] = (9.0, 17.0)
+
+
 @dataclass(frozen=True)
 class BronzeLimits:
     """What the bronze checks tolerate."""
@@ -64,7 +113,6 @@ class SilverLimits:
     max_null_percentage: float = 2.0
     max_duplicate_percentage: float = 0.1
     min_records_per_day: int = 1000
-    level_range: tuple[float, float] = schemas.LEVEL_BOUNDS
 
 
 @dataclass(frozen=True)
@@ -92,13 +140,16 @@ class Config:
     """All settings.
 
     `spark`, `kafka` and `jdbc` are passed on as they are: Spark properties, options of the Kafka
-    connector and connection properties, each under its full, quoted name.
+    connector and connection properties, each under its full, quoted name. `rules` changes what
+    counts as valid, by table and field; see `gaugeflow.operators.rules.with_settings`.
     """
 
     storage: Storage = Storage()
     service: Service = Service()
     streaming: Streaming = Streaming()
+    alerts: Alerts = Alerts()
     quality: Quality = Quality()
+    rules: dict = field(default_factory=dict)
     spark: dict = field(default_factory=dict, repr=False)
     kafka: dict = field(default_factory=dict, repr=False)
     jdbc: dict = field(default_factory=dict, repr=False)
@@ -117,6 +168,9 @@ def _section(kind: type, values: dict):
     def convert(name: str, value):
         if is_dataclass(declared[name]):
             return _section(declared[name], value)
-        return tuple(value) if isinstance(value, list) else value
+        if not isinstance(value, list):
+            return value
+        element = get_args(declared[name])[0]
+        return tuple(_section(element, each) if is_dataclass(element) else each for each in value)
 
     return kind(**{name: convert(name, value) for name, value in values.items()})

@@ -71,6 +71,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(period_index(instant, HOUR), F.lit(24)).cast("int")
 
 
+def hour_of_month(instant: Column | str) -> Column:
+    """The whole hours since the month began."""
+    return (F.dayofmonth(utc_date(instant)) - 1) * 24 + utc_hour(instant)
+
+
 def month_columns(instant: Column | str) -> dict[str, Column]:
     """The `year` and `month` that stored tables are partitioned by."""
     day = utc_date(instant)

@@ -1,6 +1,7 @@
 """The layout of the lakehouse: every stored table, where it lives and how it is partitioned."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from gaugeflow import schemas
 from gaugeflow.config import Storage
 from gaugeflow.functions.documents import columns_ddl
 from gaugeflow.functions.times import Dates
-from gaugeflow.operators.entities import READINGS, Entity
+from gaugeflow.operators.entities import ENTITIES, READINGS, Entity
 from gaugeflow.operators.star import Star
 from gaugeflow.session import is_local, prepare_session
 from gaugeflow.sources import files
@@ -23,9 +24,9 @@ from gaugeflow.sources.tables import BY_MONTH, Log, Table, monthly
 # column skip most of their pages. Readings are fetched by date, and features by station.
 READINGS_LAYOUT = monthly("reading_datetime", sort_by=("reading_datetime", "station_id"))
 LEVELS_LAYOUT = monthly("reading_datetime", sort_by=("reading_datetime", "station_key"))
-FEATURES_LAYOUT = monthly("reading_datetime", sort_by=("station_id", "reading_datetime"))
+BY_STATION_LAYOUT = monthly("reading_datetime", sort_by=("station_id", "reading_datetime"))
 
-# The folder by which a root is known to be a lakehouse.
+# The folder by which a root is known to be a lakehouse. It also holds the notes.
 MARKER = "_gaugeflow"
 
 BY_LOAD = ("load_no",)
@@ -40,15 +41,22 @@ JSON_ARCHIVE_OPTIONS = {
 class Lakehouse:
     """The tables, checkpoints and models under one root folder.
 
-    Jobs overwrite tables, so the root must be a lakehouse already, or else new or empty.
+    Jobs overwrite tables, so the root must be a lakehouse already, or else new or empty. `rules`
+    has the settings, by entity and field, that change which deliveries are valid.
     """
 
-    def __init__(self, spark: SparkSession, storage: Storage):
+    def __init__(self, spark: SparkSession, storage: Storage, rules: Mapping | None = None):
         self.spark = prepare_session(spark)
+        self.storage = storage
         self.root = storage.root.rstrip("/")
+        entities, rules = {entity.name: entity for entity in ENTITIES}, rules or {}
+        if unknown := sorted(rules.keys() - entities.keys()):
+            raise ValueError(f"there are rules for unknown tables: {', '.join(unknown)}")
+        self._ruled = {name: entities[name].with_rules(rules[name]) for name in rules}
         self._claim_root()
         self.catalog = Catalog(spark, storage.database, self.root)
         table, log = self._table, self._log
+        sliced = {"slice_hours": storage.slice_hours}
 
         def gold(name: str, ddl: str, **layout) -> Table:
             return table(f"gold/{name}", ddl, format=storage.gold_format, **layout)
@@ -74,15 +82,21 @@ class Lakehouse:
         )
 
         self.catchment_regions = table("silver/catchment_regions", schemas.CATCHMENT_REGIONS)
-        self.ml_features = table("silver/ml_features", schemas.ML_FEATURES, **FEATURES_LAYOUT)
-        self.first_readings = table(
-            "silver/first_readings", schemas.SILVER_READINGS, **monthly("reading_datetime")
+        by_station = {**BY_STATION_LAYOUT, **sliced}
+        self.ml_features = table("silver/ml_features", schemas.ML_FEATURES, **by_station)
+        self.month_ends = table("silver/month_ends", schemas.MONTH_ENDS, **BY_STATION_LAYOUT)
+        self.first_readings = table("silver/first_readings", schemas.SILVER_READINGS, **by_station)
+        self.measure_series = table(
+            "silver/measure_series", schemas.MEASURE_SERIES, **BY_STATION_LAYOUT
+        )
+        self.confirmations = table(
+            "silver/confirmations", schemas.SILVER_READINGS, **READINGS_LAYOUT
         )
 
         self.dim_time = gold("dim_time", schemas.DIM_TIME)
         self.dim_stations = gold("dim_stations", schemas.DIM_STATIONS)
         self.fact_water_levels = gold(
-            "fact_water_levels", schemas.FACT_WATER_LEVELS, **LEVELS_LAYOUT
+            "fact_water_levels", schemas.FACT_WATER_LEVELS, **LEVELS_LAYOUT, **sliced
         )
         self.fact_daily_summary = gold(
             "fact_daily_summary", schemas.FACT_DAILY_SUMMARY, **monthly("time_key")
@@ -106,6 +120,7 @@ class Lakehouse:
         self.flood_predictions = gold("flood_predictions", schemas.FLOOD_PREDICTIONS)
         self.level_forecasts = gold("level_forecasts", schemas.LEVEL_FORECASTS)
         self.warning_forecasts = gold("warning_forecasts", schemas.WARNING_FORECASTS)
+        self.level_predictions = gold("level_predictions", schemas.LEVEL_PREDICTIONS, **by_station)
         self.output_tables = (
             self.risk_assessments,
             self.risk_metrics,
@@ -113,9 +128,14 @@ class Lakehouse:
             self.flood_predictions,
             self.level_forecasts,
             self.warning_forecasts,
+            self.level_predictions,
         )
 
         self.fetch_log = log("operations/fetch_log", schemas.FETCH_LOG)
+        self.outbox = table("operations/outbox", schemas.OUTBOX)
+        self.publish_log = log("operations/publish_log", schemas.PUBLISH_LOG)
+        self.last_successes = table("operations/last_successes", schemas.LAST_SUCCESSES)
+        self.layer_runs = log("operations/layer_runs", schemas.LAYER_RUNS)
         self.quality_log = log("operations/quality_log", schemas.QUALITY_LOG)
         self.job_runs = log("operations/job_runs", schemas.JOB_RUNS)
         self.ingest_progress = log("operations/ingest_progress", schemas.INGEST_PROGRESS)
@@ -123,10 +143,20 @@ class Lakehouse:
         self.ingest_rate = table("operations/ingest_rate", schemas.INGEST_RATE, **windows)
         self.call_health = table("operations/call_health", schemas.CALL_HEALTH, **windows)
         self.feed_silences = table("operations/feed_silences", schemas.FEED_SILENCES)
-        self.level_alerts = table("operations/level_alerts", schemas.LEVEL_ALERTS)
+        self.active_spells = table("operations/active_spells", schemas.ACTIVE_SPELLS)
+        self.incidents = table(
+            "operations/incidents", schemas.INCIDENTS, partition_by=("alert_kind",)
+        )
+        self.level_alerts = table(
+            "operations/level_alerts", schemas.LEVEL_ALERTS, partition_by=("batch_no",)
+        )
         self.latest_readings = table("operations/latest_readings", schemas.LATEST_READINGS)
         self.operations_tables = (
             self.fetch_log,
+            self.publish_log,
+            self.last_successes,
+            self.layer_runs,
+            self.incidents,
             self.quality_log,
             self.job_runs,
             self.ingest_progress,
@@ -138,10 +168,30 @@ class Lakehouse:
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession, gold_format: str = "parquet") -> "Lakehouse":
+    def scratch(
+        cls, spark: SparkSession, gold_format: str = "parquet", rules: Mapping | None = None
+    ) -> "Lakehouse":
         """A new, empty lakehouse in the shared folder that lasts until the application ends."""
         folder = ScratchFolder(spark).until_exit()
-        return cls(spark, Storage(folder.path, folder.name, gold_format))
+        return cls(spark, Storage(folder.path, folder.name, gold_format), rules)
+
+    def ruled(self, entity: Entity) -> Entity:
+        """An entity with the rules that are in force here."""
+        return self._ruled.get(entity.name, entity)
+
+    def note(self, subject: str, value: str) -> None:
+        """Remember a short value that only ever grows, such as how far a job has come."""
+        files.make_folder(self.spark, f"{self.root}/{MARKER}/{subject}/{value}")
+
+    def noted(self, subject: str) -> str | None:
+        """The greatest value that has been noted on a subject."""
+        values = files.children(self.spark, f"{self.root}/{MARKER}/{subject}")
+        return values[-1].rpartition("/")[2] if values else None
+
+    def expired_before(self, layer: str) -> date | None:
+        """The date before which a layer's rows have been removed, if any have."""
+        limit = self.noted(f"{layer}_expired")
+        return limit and date.fromisoformat(limit)
 
     def bronze(self, topic: str) -> Table:
         """A topic's raw messages."""
@@ -155,10 +205,6 @@ class Lakehouse:
         rows = reduce(DataFrame.union, (self.bronze(topic).read() for topic in topics))
         return rows.where(F.make_date(*BY_MONTH, "day").between(*dates)) if dates else rows
 
-    def stream_bronze(self, topics: Sequence[str]) -> DataFrame:
-        """The same as a stream, which gives each committed file once."""
-        return reduce(DataFrame.union, (self.bronze(topic).stream() for topic in topics))
-
     def parsed_bronze(self, topic: str) -> Table:
         """A topic's messages with the response typed, by the date they were ingested."""
         data = f"data struct<{columns_ddl(schemas.response_shape(topic))}>"
@@ -171,7 +217,8 @@ class Lakehouse:
 
     def silver(self, entity: Entity) -> Table:
         """The current, valid rows of an entity."""
-        layout = READINGS_LAYOUT if entity is READINGS else {}
+        layout = {**READINGS_LAYOUT, "slice_hours": self.storage.slice_hours}
+        layout = layout if entity.name == READINGS.name else {}
         return self._table(f"silver/{entity.name}", entity.silver_ddl, **layout)
 
     def change_log(self, entity: Entity) -> Log:
@@ -207,7 +254,10 @@ class Lakehouse:
         marker = f"{self.root}/{MARKER}"
         if files.children(self.spark, self.root) and not files.exists(self.spark, marker):
             raise FileExistsError(f"{self.root} holds other files and is not a lakehouse")
-        files.make_folder(self.spark, marker)
+        hours = str(self.storage.slice_hours)
+        if (fixed := self.noted("slice_hours")) not in (None, hours):
+            raise ValueError(f"{self.root} was created with slice_hours = {fixed}")
+        self.note("slice_hours", hours)
 
     def _table(self, path: str, ddl: str, **settings) -> Table:
         return Table(self.spark, f"{self.root}/{path}", ddl, **settings)

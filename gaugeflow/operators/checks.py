@@ -79,21 +79,29 @@ def with_silent_topics(report: DataFrame, topics: Sequence[str] = schemas.TOPICS
 
 
 def cleaning_checks(
-    typed: DataFrame, silver: DataFrame, stations: DataFrame, limits: SilverLimits = SilverLimits()
+    typed: DataFrame,
+    silver: DataFrame,
+    stations: DataFrame,
+    limits: SilverLimits = SilverLimits(),
+    level_range: tuple[float, float] = schemas.LEVEL_BOUNDS,
 ) -> DataFrame:
     """The checks of readings before and after cleaning, which shows what cleaning achieved."""
-    before = reading_checks("typed_readings", typed, stations, limits)
-    return before.union(reading_checks("silver_readings", silver, stations, limits))
+    before = reading_checks("typed_readings", typed, stations, limits, level_range)
+    return before.union(reading_checks("silver_readings", silver, stations, limits, level_range))
 
 
 def reading_checks(
-    table_name: str, readings: DataFrame, stations: DataFrame, limits: SilverLimits = SilverLimits()
+    table_name: str,
+    readings: DataFrame,
+    stations: DataFrame,
+    limits: SilverLimits = SilverLimits(),
+    level_range: tuple[float, float] = schemas.LEVEL_BOUNDS,
 ) -> DataFrame:
     """For a table of readings: nulls, repeated keys, level range, known stations and volume."""
     rows, station, day = F.col("rows"), F.col("station_id"), F.col("day")
     counts = ("rows", "null_levels", "bad_levels")
     station_days = (
-        reading_key_profile(readings, limits.level_range)
+        reading_key_profile(readings, level_range)
         .groupBy(station, period_index("reading_datetime", DAY).alias("day"))
         .agg(F.count("*").alias("instants"), *(F.sum(name).alias(name) for name in counts))
         .join(stations.select(station, F.lit(True).alias("is_listed")), "station_id", "left")

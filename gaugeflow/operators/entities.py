@@ -5,8 +5,8 @@ and reduced to the newest valid version of each key. Invalid items are set aside
 never displace a valid one.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,16 @@ class Entity:
     attributes: tuple[str, ...]
     version: tuple[str, ...] = schemas.DELIVERY_ORDER
 
+    def with_rules(self, settings: Mapping[str, Mapping]) -> "Entity":
+        """The same entity, with the rules of some fields changed by settings."""
+        columns = StructType.fromDDL(self.silver_ddl)
+        types = {column.name: column.dataType.simpleString() for column in columns}
+        return replace(self, fields=rules.with_settings(self.fields, settings, types))
+
+    def bounds(self, name: str) -> tuple[float, float]:
+        """The range that a field must lie in."""
+        return next(field.bounds for field in self.fields if field.name == name)
+
     def items(self, bronze: DataFrame) -> DataFrame:
         """The entity's raw items in bronze rows of any topics."""
         shape = schemas.ITEM_BY_TOPIC[self.topics[0]]

@@ -1,13 +1,16 @@
 """Declared field rules, and the split of a table into passing and failing rows."""
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What a settings file may say about a field, and the attribute of `Field` that each setting sets.
+SETTINGS = {"type": "type", "nullable": "nullable", "values": "values", "range": "bounds"}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -38,6 +41,29 @@ class Field:
         return conditions
 
 
+def with_settings(
+    fields: Sequence[Field], settings: Mapping[str, Mapping], types: Mapping[str, str]
+) -> tuple[Field, ...]:
+    """Fields changed by `SETTINGS` for some of the columns whose `types` are given.
+
+    What is not set stays as it is. An unknown column or setting, or another type, is an error.
+    """
+    declared = {field.name: field for field in fields}
+    for name, given in settings.items():
+        if name not in types:
+            raise ValueError(f"there is no field {name!r} to set rules for")
+        if unknown := sorted(given.keys() - SETTINGS.keys()):
+            raise ValueError(f"unknown rules for {name}: {', '.join(unknown)}")
+        if given.get("type", types[name]) != types[name]:
+            raise TypeError(f"{name} is declared as {given['type']}, found {types[name]}")
+        changes = {
+            SETTINGS[setting]: tuple(value) if isinstance(value, list) else value
+            for setting, value in given.items()
+        }
+        declared[name] = replace(declared.get(name, Field(name, types[name])), **changes)
+    return tuple(declared.values())
+
+
 def passing(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The rows that meet every rule."""
     return rows.where(reduce(operator.and_, _conditions(rows, fields).values(), F.lit(True)))

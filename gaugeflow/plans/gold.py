@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import total
+from gaugeflow.functions.times import Dates
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import dimensions, facts, statistics, summaries
 from gaugeflow.operators.entities import READINGS, STATIONS
 from gaugeflow.operators.views import VIEWS, View
+from gaugeflow.plans.runs import Flow
+from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.session import concurrently
 
 # For each registered object, the column that adds up to the number of high-risk readings.
@@ -26,12 +29,30 @@ HIGH_RISK_COLUMNS = {
 }
 
 
-def build_gold(lake: Lakehouse) -> None:
+def build_gold(lake: Lakehouse) -> Flow:
     """Rebuild the dimensions, the facts and the dashboard summary from stored silver.
 
-    Every table is overwritten from the layer below, so a run can be repeated after any failure.
+    A run can be repeated after any failure. Readings that only gold still keeps are scored again.
     """
-    store_star(lake, lake.silver(READINGS).read(), station_dimension(lake))
+    store_star(lake, readings_to_score(lake), station_dimension(lake))
+    sources = [lake.silver(entity).read() for entity in (READINGS, STATIONS)]
+    return Flow.count(sources, [table.read() for table in lake.star_tables])
+
+
+def readings_to_score(lake: Lakehouse, dates: Dates | None = None) -> DataFrame:
+    """Silver's readings and, since gold keeps more years, the fact's from before silver begins."""
+    table, fact, limit = lake.silver(READINGS), lake.fact_water_levels, lake.expired_before("silver")
+    readings = table.read_dates(dates).select(*READING_COLUMNS)
+    if limit is None:
+        return readings
+    fact.recover()
+    retained = (
+        fact.read_dates(dates)
+        .where(fact.is_before(limit))
+        .withColumnRenamed("station_key", "station_id")
+        .join(readings.where(table.is_before(limit)), list(READINGS.key), "left_anti")
+    )
+    return readings.union(retained.select(*READING_COLUMNS))
 
 
 def station_dimension(lake: Lakehouse) -> DataFrame:
@@ -41,24 +62,28 @@ def station_dimension(lake: Lakehouse) -> DataFrame:
 
 def store_star(lake: Lakehouse, readings: DataFrame, dim_stations: DataFrame) -> None:
     """Replace the tables of the star schema. Each is built from the stored ones before it."""
-
-    def store_facts() -> None:
-        stations = lake.dim_stations.overwrite(dim_stations)
-        levels = lake.fact_water_levels.overwrite(facts.water_levels(readings, stations))
-        concurrently(
-            lake.spark,
-            lambda: store_summaries(levels, stations),
-            lambda: lake.fact_flood_events.overwrite(facts.flood_events(levels, stations)),
-        )
-
-    def store_summaries(levels: DataFrame, stations: DataFrame) -> None:
+    fact = lake.fact_water_levels
+    stations, _ = concurrently(
+        lake.spark,
+        lambda: lake.dim_stations.overwrite(dim_stations),
+        lambda: lake.dim_time.overwrite(dimensions.calendar_covering(readings)),
+    )
+    if lake.expired_before("silver") is None:
+        fact.overwrite(facts.water_levels(readings, stations))
+    else:
+        # The fact has the only copy of its older readings, so the new rows are staged first.
+        fact.rewrite([()], lambda _: facts.water_levels(readings, stations))
+    levels = fact.read()
+
+    def store_summaries() -> None:
         daily = lake.fact_daily_summary.overwrite(facts.daily_summary(levels))
         lake.dashboard_summary.overwrite(summaries.region_day_summary(daily, stations))
 
-    def store_calendar() -> None:
-        lake.dim_time.overwrite(dimensions.calendar_covering(readings))
-
-    concurrently(lake.spark, store_facts, store_calendar)
+    concurrently(
+        lake.spark,
+        store_summaries,
+        lambda: lake.fact_flood_events.overwrite(facts.flood_events(levels, stations)),
+    )
 
 
 def store_outputs(lake: Lakehouse) -> None:

@@ -1,12 +1,13 @@
 """Runs through all layers, from the broker to the registered gold views."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
 from gaugeflow.config import Quality
 from gaugeflow.functions.times import HOUR
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.plans import gold, gold_refresh, quality, silver
+from gaugeflow.plans import gold, gold_refresh, quality, runs, silver
 from gaugeflow.session import concurrently
 from gaugeflow.sources.brokers import Broker
 from gaugeflow.streaming.bronze import land_available
@@ -23,20 +24,24 @@ def run_layers(
 
     With `full`, silver and gold are rebuilt from all of bronze. Otherwise only what is new is
     processed, and only the recent days that the volume check spans are checked. Unless a failed
-    check is to stop the run, a layer is checked while the next is built.
+    check is to stop the run, a layer is checked while the next is built. Each layer's time and
+    rows go into the `layer_runs` log.
     """
     as_of = as_of or datetime.now(UTC)
     recent = ((as_of - limits.bronze.volume_hours * HOUR).date(), as_of.date())
-    steps_after = {
-        "bronze": silver.build_silver if full else silver.update_silver,
-        "silver": gold.build_gold if full else gold_refresh.update_gold,
-        "gold": gold.register_gold,
-    }
-    land_available(lake, broker)
-    for layer, next_step in steps_after.items():
+
+    def check_and(layer: str, next_step: Callable[[], None]) -> None:
         check = partial(quality.check_layer, lake, layer, limits, as_of, None if full else recent)
         if limits.fail_on_error:
             check()
-            next_step(lake)
+            next_step()
         else:
-            concurrently(lake.spark, partial(next_step, lake), check)
+            concurrently(lake.spark, next_step, check)
+
+    to_silver = partial(silver.build_silver if full else silver.update_silver, lake)
+    to_gold = partial(gold.build_gold if full else gold_refresh.update_gold, lake)
+    with runs.layer_meter(lake) as measure:
+        measure("bronze", partial(land_available, lake, broker))
+        check_and("bronze", partial(measure, "silver", to_silver))
+        check_and("silver", partial(measure, "gold", to_gold))
+    check_and("gold", partial(gold.register_gold, lake))

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.lakehouse import Lakehouse
+from gaugeflow.operators.changes import month_ends
 from gaugeflow.operators.entities import ENTITIES, READINGS
 from gaugeflow.operators.zorder import with_z_value
+from gaugeflow.plans.silver import fold_confirmations
 from gaugeflow.sources import files
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import BY_MONTH, Table
@@ -29,7 +31,7 @@ def file_stats(table: Table) -> DataFrame:
     """The `rows`, `files` and `bytes` of each partition, counting only files that hold rows."""
     return (
         table.read()
-        .groupBy(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
+        .groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
         .count()
         .groupBy(*table.partition_by)
         .agg(
@@ -78,14 +80,25 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
 
 
 def compact_lakehouse(lake: Lakehouse) -> DataFrame:
-    """Compact the tables that merges and streams add files to; return their `compact` figures."""
-    return _for_growing_tables(lake, compact)
+    """Compact the tables that merges and streams add files to; return their figures by month."""
+    fold_confirmations(lake)
+
+    def by_month(table: Table) -> DataFrame:
+        figures = compact(table.folders)
+        lake.catalog.refresh(table)
+        measures = (name for name in figures.columns if name not in table.folders.partition_by)
+        return figures.groupBy(*BY_MONTH).agg(*(F.sum(name).alias(name) for name in measures))
+
+    return _for_growing_tables(lake, by_month)
 
 
 def storage_report(lake: Lakehouse) -> DataFrame:
-    """The size of each month of those tables, and whether compaction would rewrite it."""
-    stats = _for_growing_tables(lake, file_stats)
-    return stats.withColumn("needs_compaction", F.col("files") > _files_for(TARGET_FILE_BYTES))
+    """The size of each month of those tables, and whether compaction would rewrite any of it."""
+    sizes = [F.sum(name).alias(name) for name in ("rows", "files", "bytes")]
+    crowded = F.bool_or(F.col("files") > _files_for(TARGET_FILE_BYTES)).alias("needs_compaction")
+    return _for_growing_tables(
+        lake, lambda table: file_stats(table.folders).groupBy(*BY_MONTH).agg(*sizes, crowded)
+    )
 
 
 def write_z_ordered(
@@ -99,7 +112,7 @@ def write_z_ordered(
 
     The source is only read, so it stays usable throughout. The copy needs a new folder.
     """
-    target = replace(source, path=path, partition_by=(), sort_by=())
+    target = replace(source, path=path, partition_by=(), sort_by=(), slice_hours=None)
     if files.is_inside(source.spark, path, source.path):
         raise ValueError("the clustered copy needs a folder apart from its source")
     size = files.total_bytes(source.spark, source.path)
@@ -157,15 +170,20 @@ def expire(table: Table, limit: date | None) -> None:
 
 
 def apply_retention(lake: Lakehouse, as_of: date) -> None:
-    """Remove what has expired from the dated silver and gold tables."""
+    """Remove what has expired from the dated silver and gold tables.
+
+    The limits are noted first, so that no later build of gold takes silver for its whole history.
+    """
     dated_tables = {
-        "silver": (lake.silver(READINGS), lake.ml_features),
+        "silver": (lake.confirmations, lake.silver(READINGS), lake.ml_features, lake.measure_series),
         "gold": (lake.fact_water_levels, lake.fact_daily_summary, lake.fact_flood_events),
     }
     for layer, tables in dated_tables.items():
+        lake.note(f"{layer}_expired", retention_limit(layer, as_of).isoformat())
         for table in tables:
             expire(table, retention_limit(layer, as_of))
             lake.catalog.refresh(table)
+    _expire_month_ends(lake, retention_limit("silver", as_of))
 
     is_kept = F.col("full_date") >= retention_limit("gold", as_of)
     if not lake.dashboard_summary.read().where(~is_kept).isEmpty():
@@ -173,6 +191,14 @@ def apply_retention(lake: Lakehouse, as_of: date) -> None:
         lake.catalog.refresh(lake.dashboard_summary)
 
 
+def _expire_month_ends(lake: Lakehouse, limit: date) -> None:
+    """The month that the limit cuts now begins with other readings."""
+    ends, cut = lake.month_ends, [(limit.year, limit.month)]
+    if not ends.read().where(ends.is_before(limit)).isEmpty():
+        ends.rewrite(cut, lambda _: month_ends(lake.silver(READINGS).read(cut)))
+        expire(ends, limit)
+
+
 def _files_for(target_bytes: int) -> Column:
     """The number of files that a partition's `bytes` call for."""
     return F.ceil(F.col("bytes") / target_bytes)
@@ -186,6 +212,7 @@ def _for_growing_tables(lake: Lakehouse, job: Callable[[Table], DataFrame]) -> D
         lake.fact_water_levels,
         lake.fact_daily_summary,
         lake.fact_flood_events,
+        lake.level_predictions,
         *map(lake.quarantine, ENTITIES),
     )
     names = {table.path.removeprefix(f"{lake.root}/"): table for table in growing if table.exists()}

@@ -43,6 +43,7 @@ def check_layer(
             lake.silver(READINGS).read_dates(dates),
             lake.silver(STATIONS).read(),
             limits.silver,
+            lake.ruled(READINGS).bounds("water_level"),
         )
     elif layer == "gold":
         report = checks.gold_checks(lake.star(dates), limits.gold)

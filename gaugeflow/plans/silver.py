@@ -3,14 +3,16 @@
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.functions.times import month_columns
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import archives, changes, features, validation
+from gaugeflow.operators import archives, changes, features, measures, validation
 from gaugeflow.operators.entities import ENTITIES, READINGS, Entity
+from gaugeflow.operators.series import latest_per_key
+from gaugeflow.plans.runs import Flow
 from gaugeflow.session import concurrently, small_frame
 from gaugeflow.sources.scratch import materialized
 from gaugeflow.sources.tables import as_is
@@ -23,51 +25,70 @@ class EmptyTable(ValueError):
     """There are no readings at all, which means that something upstream is broken."""
 
 
-def build_silver(lake: Lakehouse) -> None:
+def build_silver(lake: Lakehouse) -> Flow:
     """Rebuild every silver table, its quarantine and the feature table from all of bronze.
 
     Responses are unpacked once into item tables, which all later steps read. Everything is
-    overwritten from bronze, so a run can be repeated after any failure.
+    overwritten from bronze, so a run can be repeated after any failure. How far each topic had
+    been landed is noted at the end, so that the next update goes on from there.
     """
+    landed = {entity: Observation() for entity in ENTITIES}
 
     def gather(entity: Entity) -> DataFrame:
-        items = entity.items(lake.read_bronze(entity.topics))
-        if entity is READINGS:
-            items = reduce(DataFrame.unionByName, _archived_items(lake), items)
-        return lake.items(entity).overwrite(items, layout=as_is)
+        micros = F.unix_micros("processing_timestamp")
+        newest = (F.max(F.when(F.col("kafka_topic") == t, micros)).alias(t) for t in entity.topics)
+        bronze = lake.read_bronze(entity.topics).observe(landed[entity], *newest)
+        return unpack_all(lake, entity, bronze)
 
-    def store(entity: Entity) -> None:
+    def store(entity: Entity) -> DataFrame:
         stored = store_entity(lake, entity, items[entity])
         lake.catalog.refresh(lake.silver(entity))
         if entity is READINGS:
             store_features(lake, stored)
+        return stored
 
     unpacked = concurrently(lake.spark, *(partial(gather, entity) for entity in ENTITIES))
     items = dict(zip(ENTITIES, unpacked))
-    validate_readings(READINGS.clean(items[READINGS]))
-    concurrently(lake.spark, *(partial(store, entity) for entity in ENTITIES))
+    validate_readings(READINGS.clean(items[READINGS]), lake.ruled(READINGS).bounds("water_level"))
+    tables = concurrently(lake.spark, *(partial(store, entity) for entity in ENTITIES))
+    for entity in ENTITIES:
+        for topic, micros in landed[entity].get.items():
+            lake.note(f"{topic}_built", f"{micros or 0:020}")
+    return Flow.count(unpacked, tables)
 
 
-def update_silver(lake: Lakehouse) -> None:
-    """Merge the bronze files that no earlier update has taken, and refresh the features.
+def update_silver(lake: Lakehouse) -> Flow:
+    """Merge the bronze files that no earlier run has taken, and refresh the features.
 
     Bronze and the change log are both read through checkpoints, so each response is parsed once
-    and a run that failed is continued by the next.
+    and a run that failed is continued by the next. Files that a full build took are passed over by
+    their statistics. Returns the items taken and the rows that they changed.
     """
 
-    def update(entity: Entity) -> None:
-        bronze = lake.stream_bronze(entity.topics)
-        consume(bronze, partial(merge_bronze, lake, entity), lake, f"merged_{entity.name}")
+    def unbuilt(topic: str) -> DataFrame:
+        built = F.timestamp_micros(F.lit(int(lake.noted(f"{topic}_built") or 0)))
+        return lake.bronze(topic).stream().where(F.col("processing_timestamp") > built)
+
+    def merge(entity: Entity, bronze: DataFrame) -> Flow:
+        if bronze.isEmpty():
+            return Flow()
+        items = unpack(lake, entity, bronze)
+        return Flow.count([items], [changes.only_changed(merge_items(lake, entity, items))])
+
+    def update(entity: Entity) -> Flow:
+        bronze = reduce(DataFrame.union, map(unbuilt, entity.topics))
+        flows = consume(bronze, partial(merge, entity), lake, f"merged_{entity.name}")
         if entity is READINGS:
             merged = lake.change_log(READINGS).stream()
             consume(merged, partial(refresh_features, lake), lake, "refreshed_features")
+        return Flow.total(flows)
 
-    concurrently(lake.spark, *(partial(update, entity) for entity in ENTITIES))
+    return Flow.total(concurrently(lake.spark, *(partial(update, entity) for entity in ENTITIES)))
 
 
 def register_silver(lake: Lakehouse) -> None:
     """Register the silver tables and the feature table in the catalog."""
-    for table in (*map(lake.silver, ENTITIES), lake.ml_features):
+    for table in (*map(lake.silver, ENTITIES), lake.ml_features, lake.measure_series):
         lake.catalog.register_table(table)
 
 
@@ -75,22 +96,32 @@ def store_entity(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame
     """Replace an entity's silver table and quarantine by what the items give; return the table."""
     stored, _ = concurrently(
         lake.spark,
-        lambda: lake.silver(entity).overwrite(entity.current(items)),
-        lambda: lake.quarantine(entity).overwrite(_quarantine_rows(entity, items)),
+        lambda: lake.silver(entity).overwrite(lake.ruled(entity).current(items)),
+        lambda: lake.quarantine(entity).overwrite(quarantine_rows(lake, entity, items)),
     )
+    if entity is READINGS:
+        lake.confirmations.clear()
     return stored
 
 
 def store_features(lake: Lakehouse, readings: DataFrame) -> DataFrame:
     """Replace the feature table, register it and return it by name."""
+    lake.month_ends.clear()
     lake.ml_features.overwrite(features.centred_features(readings))
     return lake.catalog.register_table(lake.ml_features)
 
 
+def store_measure_series(lake: Lakehouse, items: DataFrame, stations: DataFrame) -> DataFrame:
+    """Replace the table of one series per measure by what all reading items give, and return it."""
+    _set_aside(lake, READINGS, items)
+    series = measures.measure_series(lake.ruled(READINGS), items, stations)
+    return lake.measure_series.overwrite(series)
+
+
 def screen(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
     """Append invalid items to the quarantine, unless they are there already; return the rest."""
     _set_aside(lake, entity, items)
-    return entity.valid(items)
+    return lake.ruled(entity).valid(items)
 
 
 def unpack(lake: Lakehouse, entity: Entity, bronze: DataFrame) -> DataFrame:
@@ -98,6 +129,14 @@ def unpack(lake: Lakehouse, entity: Entity, bronze: DataFrame) -> DataFrame:
     return lake.items(entity).overwrite(entity.items(bronze), layout=as_is)
 
 
+def unpack_all(lake: Lakehouse, entity: Entity, bronze: DataFrame | None = None) -> DataFrame:
+    """The same for everything ever delivered: all of bronze and, for readings, the archives."""
+    items = entity.items(lake.read_bronze(entity.topics) if bronze is None else bronze)
+    if entity is READINGS:
+        items = reduce(DataFrame.unionByName, _archived_items(lake), items)
+    return lake.items(entity).overwrite(items, layout=as_is)
+
+
 def merge_bronze(lake: Lakehouse, entity: Entity, bronze: DataFrame) -> DataFrame:
     """Unpack bronze rows and hand their items to `merge_items`."""
     return merge_items(lake, entity, unpack(lake, entity, bronze))
@@ -113,18 +152,25 @@ def merge_items(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
     """Merge newly delivered items into an entity's silver table, in any order, any number of times.
 
     The resulting row of every key among the valid items is added to the change log and returned.
-    Keys that did not change are included, so that a refresh downstream still finds its work when
-    the merge is repeated after a failure.
+    The log is written first, so the changes of a run that failed still reach its readers.
+
+    Most redelivered readings only confirm a stored level. Their newer lineage must be remembered,
+    or an older revision could still overtake them, but it goes into `confirmations` so that no
+    stored reading is rewritten for it.
     """
-    table = lake.silver(entity)
+    table, is_readings = lake.silver(entity), entity is READINGS
 
     def merge() -> DataFrame:
         table.recover()
-        incoming = entity.valid(items)
+        incoming = lake.ruled(entity).valid(items)
         stored = table.read_overlapping(incoming)
+        if is_readings:
+            stored = stored.union(lake.confirmations.read_overlapping(incoming))
         merged = lake.change_log(entity).add(changes.merged_rows(entity, stored, incoming), as_is)
-        is_new = F.col("change_kind") == "INSERTED"
-        table.upsert(merged.where("NOT was_stored"), entity.key, is_new)
+        unstored, is_new = merged.where("NOT was_stored"), F.col("change_kind") == "INSERTED"
+        table.upsert(changes.only_changed(merged) if is_readings else unstored, entity.key, is_new)
+        if is_readings:
+            lake.confirmations.append(unstored.where("change_kind = 'UNCHANGED'"))
         lake.catalog.refresh(table)
         return merged
 
@@ -132,20 +178,54 @@ def merge_items(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
     return merged
 
 
+def confirmed_readings(lake: Lakehouse) -> DataFrame:
+    """The silver readings, each with the lineage of the latest delivery that confirmed it."""
+    both = lake.silver(READINGS).read().union(lake.confirmations.read())
+    return latest_per_key(both, READINGS.key, READINGS.version)
+
+
+def fold_confirmations(lake: Lakehouse) -> None:
+    """Move the lineage in `confirmations` into the readings, which keeps that table small."""
+    table, confirmations = lake.silver(READINGS), lake.confirmations.read()
+    table.rewrite(
+        table.partitions_of(confirmations),
+        lambda stored: latest_per_key(stored.union(confirmations), READINGS.key, READINGS.version),
+    )
+    lake.confirmations.clear()
+    lake.catalog.refresh(table)
+
+
 def refresh_features(lake: Lakehouse, merged: DataFrame) -> None:
-    """Recompute the features of merged readings and of the neighbours that depend on them."""
-    readings = lake.silver(READINGS).read()
+    """Recompute the features of new and revised readings and of the neighbours that they affect."""
+    readings, changed = lake.silver(READINGS).read(), changes.only_changed(merged)
     if not lake.ml_features.exists():
         store_features(lake, readings)
         return
-    with materialized(changes.features_around(readings, merged)) as fresh:
-        lake.ml_features.upsert(fresh, READINGS.key)
+    if changed.isEmpty():
+        return
+    ends = lake.month_ends
+    ends.recover()
+    if ends.read().isEmpty():
+        ends.rewrite([()], lambda _: changes.month_ends(readings))
+    with materialized(changes.features_around(readings, ends.read(), changed)) as fresh:
+
+        def with_fresh(stored: DataFrame) -> DataFrame:
+            kept = stored.join(fresh, list(READINGS.key), "left_anti")
+            return changes.month_ends(kept.unionByName(fresh.select(*stored.columns)))
+
+        concurrently(
+            lake.spark,
+            lambda: lake.ml_features.merge(fresh, READINGS.key),
+            lambda: ends.rewrite(ends.partitions_of(changed), with_fresh),
+        )
     lake.catalog.refresh(lake.ml_features)
 
 
-def validate_readings(readings: DataFrame) -> DataFrame:
+def validate_readings(
+    readings: DataFrame, level_range: tuple[float, float] = schemas.LEVEL_BOUNDS
+) -> DataFrame:
     """Profile typed readings into one row. No readings is an error; other findings are logged."""
-    findings = validation.reading_findings(readings)
+    findings = validation.reading_findings(readings, level_range=level_range)
     found = findings.first().asDict()
     if not found["record_count"]:
         raise EmptyTable("there are no readings")
@@ -182,6 +262,11 @@ def accounts(lake: Lakehouse) -> DataFrame:
     )
 
 
+def quarantine_rows(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
+    """The items that break the rules in force, as rows of the entity's quarantine."""
+    return lake.ruled(entity).invalid(items).withColumns(month_columns("kafka_timestamp"))
+
+
 def _archived_items(lake: Lakehouse) -> list[DataFrame]:
     sources = (
         (lake.archive_readings, archives.csv_items),
@@ -191,8 +276,4 @@ def _archived_items(lake: Lakehouse) -> list[DataFrame]:
 
 
 def _set_aside(lake: Lakehouse, entity: Entity, items: DataFrame) -> None:
-    lake.quarantine(entity).append_new(_quarantine_rows(entity, items), schemas.DELIVERY_ORDER)
-
-
-def _quarantine_rows(entity: Entity, items: DataFrame) -> DataFrame:
-    return entity.invalid(items).withColumns(month_columns("kafka_timestamp"))
+    lake.quarantine(entity).append_new(quarantine_rows(lake, entity, items), schemas.DELIVERY_ORDER)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import archives, facts
+from gaugeflow.operators import archives, changes, facts
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
 from gaugeflow.plans import gold, gold_refresh, maintenance, silver
 from gaugeflow.queries.feeds import Feeds
@@ -81,7 +81,7 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
         gold.build_gold(lake)
 
     merged = _merge_after(build, feeds, lake, READINGS)
-    gold_refresh.refresh_gold(lake, merged, lake.dim_stations.read())
+    gold_refresh.refresh_gold(lake, changes.only_changed(merged), lake.dim_stations.read())
     return lake.fact_daily_summary.read()
 
 

@@ -9,6 +9,8 @@ from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators.entities import READINGS, STATIONS
 from gaugeflow.operators.payloads import MESSAGE_LINEAGE
+from gaugeflow.plans import silver, training
+from gaugeflow.queries.analysis import CUTOFF
 from gaugeflow.queries.feeds import MESSAGES_END, Feeds
 from gaugeflow.schemas import READING_COLUMNS, WARNINGS_TOPIC
 from gaugeflow.sources.brokers import Broker, replay
@@ -62,7 +64,7 @@ def stream_silver_readings(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     for broker in _replayed(lake, Feeds(spark, folder).broker().read(READINGS.topics)):
         readings.start_silver_merge(lake, broker, CATCH_UP).awaitTermination()
-    return lake.silver(READINGS).read().select(*READING_COLUMNS, "kafka_timestamp")
+    return silver.confirmed_readings(lake).select(*READING_COLUMNS, "kafka_timestamp")
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -195,7 +195,7 @@ SILVER_STATIONS = f"""
     station_id string, latitude double, longitude double, station_name string, river_name string,
     town string, easting int, northing int, catchment_name string, station_types array<string>,
     typical_low double, typical_high double, max_on_record_value double, period_seconds int,
-    processed_at timestamp, {ITEM_LINEAGE}"""
+    measure_list array<struct<{columns_ddl(MEASURE)}>>, processed_at timestamp, {ITEM_LINEAGE}"""
 
 SILVER_WARNINGS = f"""
     flood_id string, severity string, severity_level int, description string, ea_area_name string,
@@ -206,6 +206,12 @@ SILVER_AREAS = f"""
     area_id string, county string, description string, river_name string, latitude double,
     longitude double, boundary array<struct<lon double, lat double>>, {ITEM_LINEAGE}"""
 
+MEASURE_SERIES = f"""
+    station_id string, measure_id string, reading_datetime timestamp, water_level double,
+    level_change double, is_declared boolean, period_seconds int, unit_name string, {MONTH}"""
+
+MONTH_ENDS = f"station_id string, reading_datetime timestamp, water_level double, {MONTH}"
+
 ML_FEATURES = f"""
     station_id string, reading_datetime timestamp, water_level double, previous_level double,
     level_change double, rolling_avg_3h double, rolling_std_3h double, hour int, day_of_week int,
@@ -258,13 +264,32 @@ FLOOD_PREDICTIONS = """
 LEVEL_FORECASTS = """
     station_id string, reading_datetime timestamp, water_level double, predicted_level double"""
 
+LEVEL_PREDICTIONS = f"""
+    station_id string, reading_datetime timestamp, water_level double, next_level double,
+    predicted_level double, {MONTH}"""
+
 WARNING_FORECASTS = """
     station_key string, reading_datetime timestamp, warning_probability double,
     predicted_warning int"""
 
 # Operations: logs, metrics and alerts.
 
-FETCH_LOG = f"{API_CALLS}, error string, topic string, outcome string"
+FETCH_LOG = f"{API_CALLS}, error string, topic string, outcome string, due_at timestamp"
+
+OUTBOX = """
+    response_id string, request_id bigint, endpoint string, due_at timestamp, called_at timestamp,
+    queued_at timestamp, topic string, payload binary"""
+
+PUBLISH_LOG = """
+    response_id string, request_id bigint, topic string, attempt int, is_sent boolean, error string,
+    run_started timestamp"""
+
+LAST_SUCCESSES = "endpoint string, last_success timestamp"
+
+LAYER_RUNS = """
+    layer string, rows_in bigint, rows_out bigint, has_failed boolean, started_at timestamp,
+    duration_seconds double, rows_per_second double, target_seconds int, within_target boolean,
+    error string"""
 
 JOB_RUNS = "job string, started_at timestamp, seconds double, error string"
 
@@ -284,9 +309,15 @@ CALL_HEALTH = f"""
 
 FEED_SILENCES = "topic string, silent_from timestamp, silent_until timestamp, silent_minutes double"
 
+ACTIVE_SPELLS = "topic string, start timestamp, end timestamp"
+
+INCIDENTS = """
+    alert_kind string, subject string, started_at timestamp, ended_at timestamp,
+    duration_minutes double"""
+
 LEVEL_ALERTS = """
     kafka_partition int, kafka_offset bigint, item_pos int, station_id string,
-    reading_datetime timestamp, water_level double, threshold double"""
+    reading_datetime timestamp, water_level double, threshold double, batch_no bigint"""
 
 LATEST_READINGS = """
     station_id string, reading_datetime timestamp, water_level double, kafka_timestamp timestamp"""

@@ -39,7 +39,7 @@ class Catalog:
 
     def register_table(self, table: Table) -> DataFrame:
         """Register a table under the name of its folder, replacing an earlier registration."""
-        name = self.qualified(table.name)
+        name, declared, table = self.qualified(table.name), table.schema.names, table.folders
         self._create_database()
         if self.has(table.name):
             # Dropping a managed table would delete its data.
@@ -57,7 +57,7 @@ class Catalog:
         )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
-        return self.read(table.name)
+        return self.read(table.name).select(*declared)
 
     def register_view(self, name: str, query: str) -> DataFrame:
         """Register SQL text as a view, replacing an earlier one."""

@@ -6,7 +6,7 @@ own append and overwrite modes.
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import cache, cached_property
 from uuid import uuid4
@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType, TimestampType
 
-from gaugeflow.functions.times import DAY, Dates, date_key, midnight, months_between
+from gaugeflow.functions.times import DAY, Dates, date_key, hour_of_month, midnight, months_between
 from gaugeflow.session import fits_broadcast
 from gaugeflow.sources import files
+from gaugeflow.sources.scratch import materialized
 from gaugeflow.sources.staging import Stage, staged, unfinished
 
 BY_MONTH = ("year", "month")
+SLICE = "slice"
+
+# Up to this many values of a table's leading sort column are handed to a scan as a filter.
+MAX_PUSHED_VALUES = 500
 
 # How Spark names partition folders: the stand-in for null, and the characters it escapes.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -55,6 +60,9 @@ class Table:
     single partition `()`. A `layout` spreads rows over tasks, and so over files, in place of the
     default, which aims at files of even size. In a table that is partitioned by month, `dated_by`
     names the instant or calendar key whose month that is.
+
+    With `slice_hours`, a month has a folder for every so many hours, which is the most that an
+    upsert rewrites for one row. Slices follow from the instant, so rows need no column for them.
     """
 
     spark: SparkSession
@@ -65,6 +73,7 @@ class Table:
     dated_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    slice_hours: int | None = None
 
     @property
     def name(self) -> str:
@@ -76,6 +85,14 @@ class Table:
         """The declared columns."""
         return StructType.fromDDL(self.ddl)
 
+    @cached_property
+    def folders(self) -> "Table":
+        """The table as it lies in its folders: slices, if any, are one more partition column."""
+        if self.slice_hours is None:
+            return self
+        ddl, partition_by = f"{self.ddl}, {SLICE} int", (*self.partition_by, SLICE)
+        return replace(self, ddl=ddl, partition_by=partition_by, slice_hours=None)
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return files.exists(self.spark, self.path)
@@ -97,16 +114,18 @@ class Table:
         return self.read(months_between(*dates)).where(self.is_on(dates))
 
     def read_overlapping(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions that rows fall into and, if dated, in their span."""
+        """The stored rows in the folders that rows fall into and, if dated, in their span."""
         if self.dated_by is None:
             return self.read(self.partitions_of(rows) if self.partition_by else None)
         dated, kind = F.col(self.dated_by), self.schema[self.dated_by].dataType
         number = dated.cast("bigint")
         ends = (F.min(number).alias("first"), F.max(number).alias("last"))
-        spans = rows.where(dated.isNotNull()).groupBy(*self.partition_by).agg(*ends).collect()
+        placed = self._in_folders(rows.where(dated.isNotNull())).groupBy(*self.folders.partition_by)
+        spans = placed.agg(*ends).collect() if self.exists() else []
         first = F.lit(min((span.first for span in spans), default=0)).cast(kind)
         beyond = F.lit(max((span.last for span in spans), default=0) + 1).cast(kind)
-        return self.read([span[:-2] for span in spans]).where((dated >= first) & (dated < beyond))
+        stored = self._conform(self.folders.read([span[:-2] for span in spans]))
+        return stored.where((dated >= first) & (dated < beyond))
 
     def is_before(self, day: date) -> Column:
         """Whether a row of a dated table lies before a date, in a form that scans can use."""
@@ -118,6 +137,11 @@ class Table:
         first, last = dates
         return ~self.is_before(first) & self.is_before(last + DAY)
 
+    def is_in(self, partitions: Sequence[tuple]) -> Column:
+        """Whether a row lies in one of some partitions."""
+        wanted = (f"array({', '.join(map(sql_literal, values))})" for values in partitions)
+        return F.expr(f"array({', '.join(self.partition_by)}) IN ({', '.join(wanted)})")
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table as a stream, file by file."""
         reader = self.spark.readStream.options(**files.EVERY_FILE, **self.options)
@@ -163,6 +187,10 @@ class Table:
         self.recover()
         if self.exists():
             stored, offered = self.read_overlapping(rows), rows.select(*key)
+            if self.sort_by and self.sort_by[0] in set(key) - {self.dated_by}:
+                values = rows.select(self.sort_by[0]).distinct().take(MAX_PUSHED_VALUES + 1)
+                if len(values) <= MAX_PUSHED_VALUES:
+                    stored = stored.where(F.col(self.sort_by[0]).isin([row[0] for row in values]))
             if fits_broadcast(offered):
                 # An anti join cannot broadcast its left side, and would shuffle all stored keys.
                 stored = stored.join(F.broadcast(offered), list(key), "left_semi")
@@ -180,13 +208,23 @@ class Table:
         if not self.exists():
             self.append(rows)
             return
-        touched = rows.groupBy(*self.partition_by).agg(F.bool_and(F.lit(is_new))).collect()
+        table, rows = self.folders, self._in_folders(rows)
+        touched = rows.groupBy(*table.partition_by).agg(F.bool_and(F.lit(is_new))).collect()
         if contested := [row[:-1] for row in touched if row[-1] is False]:
-            replacements = self._conform(rows).where(self._is_in(contested))
-            kept = self.read(contested).join(replacements, list(key), "left_anti")
-            self._replace(kept.unionByName(replacements))
+            replacements = table._conform(rows).where(table.is_in(contested))
+            kept = table.read(contested).join(replacements, list(key), "left_anti")
+            table._replace(kept.unionByName(replacements))
         if growing := [row[:-1] for row in touched if row[-1]]:
-            self.append(rows.where(self._is_in(growing)))
+            table.append(rows.where(table.is_in(growing)))
+
+    def merge(self, rows: DataFrame, key: Sequence[str], ignoring: Sequence[str] = ()) -> None:
+        """Upsert only those rows that are new, or differ in more than the columns in `ignoring`."""
+        self.recover()
+        values = F.struct(*(name for name in self.schema.names if name not in (*key, *ignoring)))
+        stored = self.read_overlapping(rows).select(*key, values.alias("stored"))
+        differing = rows.join(stored, list(key), "left").where(~values.eqNullSafe(F.col("stored")))
+        with materialized(differing) as changed:
+            self.upsert(changed, key, is_new=F.isnull("stored"))
 
     def rewrite(
         self, partitions: Sequence[tuple], change: Transform, layout: Transform | None = None
@@ -194,24 +232,30 @@ class Table:
         """Replace the rows of some partitions by `change` applied to them."""
         self.recover()
         if partitions:
-            self._replace(change(self.read(partitions)), partitions, layout)
+            rows = self._in_folders(change(self.read(partitions)))
+            self.folders._replace(rows, partitions, layout)
 
     def recover(self) -> None:
         """Complete an upsert or a rewrite that was stopped after its rows had been staged."""
         for stage in unfinished(self.spark, self._stages):
-            self._copy_in(stage)
+            self.folders._copy_in(stage)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if self.exists():
+            self.overwrite(self.read([]), as_is)
 
     def truncate(self, partition: tuple) -> None:
         """Overwrite a partition with no rows. Leading values alone, such as a year, also do."""
-        view = f"truncated_{uuid4().hex}"
-        values = dict(zip(self.partition_by, partition))
+        view, table = f"truncated_{uuid4().hex}", self.folders
+        values = dict(zip(table.partition_by, partition))
         spec = ", ".join(
             f"{name} = {sql_literal(values[name])}" if name in values else name
-            for name in self.partition_by
+            for name in table.partition_by
         )
-        nulls = ", ".join("NULL" for name in self.schema.names if name not in values)
+        nulls = ", ".join("NULL" for name in table.schema.names if name not in values)
         self.spark.sql(
-            f"CREATE TEMPORARY VIEW {view} ({self.ddl}) USING {self.format} "
+            f"CREATE TEMPORARY VIEW {view} ({table.ddl}) USING {self.format} "
             f"OPTIONS (path {sql_literal(self.path)}, partitionOverwriteMode 'static')"
         )
         try:
@@ -242,9 +286,10 @@ class Table:
         exists = cache(lambda partition: files.exists(self.spark, self._folder_of(partition)))
         return [self._folder_of(each) for each in partitions if exists(each[:1]) and exists(each)]
 
-    def _is_in(self, partitions: Sequence[tuple]) -> Column:
-        wanted = (f"array({', '.join(map(sql_literal, values))})" for values in partitions)
-        return F.expr(f"array({', '.join(self.partition_by)}) IN ({', '.join(wanted)})")
+    def _in_folders(self, rows: DataFrame) -> DataFrame:
+        if self.slice_hours is None:
+            return rows
+        return rows.withColumn(SLICE, (hour_of_month(self.dated_by) / self.slice_hours).cast("int"))
 
     def _replace(
         self, rows: DataFrame, partitions: Sequence[tuple] = (), layout: Transform | None = None
@@ -259,8 +304,8 @@ class Table:
         rows, named = stage.rows(self.ddl), stage.partitions()
         self._overwrite_partitions(rows, layout)
         if named and self.partition_by:
-            outdated = self.read(list(named - set(self.partitions_of(rows))))
-            for partition in self.partitions_of(outdated):
+            written = set(self.partitions_of(rows))
+            for partition in set(self.partitions_of(self.read(list(named - written)))) - written:
                 self.truncate(partition)
         stage.mark_done()
 
@@ -269,9 +314,10 @@ class Table:
         writer.save(mode="overwrite")
 
     def _writer(self, rows: DataFrame, layout: Transform | None = None) -> DataFrameWriter:
-        arranged = (layout or self._even_layout)(self._conform(rows))
+        table = self.folders
+        arranged = (layout or table._even_layout)(self._in_folders(self._conform(rows)))
         writer = arranged.write.format(self.format).options(path=self.path, **self.options)
-        return writer.partitionBy(*self.partition_by)
+        return writer.partitionBy(*table.partition_by)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
@@ -290,6 +336,14 @@ class Log(Table):
 
     options: Mapping[str, str] = field(default_factory=lambda: {"recursiveFileLookup": "true"})
 
+    def read_since(self, day: date) -> DataFrame:
+        """The rows that were added on a date or later. Earlier folders are not listed."""
+        folders = files.children(self.spark, self.path)
+        recent = [path for path in folders if path.rpartition("/")[2] >= day.isoformat()]
+        if not recent:
+            return self.read([])
+        return self.spark.read.load(recent, self.format, self.ddl, **self.options)
+
     def add(self, rows: DataFrame, layout: Transform | None = None) -> DataFrame:
         """Add the rows of one run and return just those, as stored."""
         folder = f"{self.path}/{datetime.now(UTC):%Y-%m-%d/%H%M%S}-{uuid4().hex}"

@@ -16,6 +16,7 @@ from gaugeflow.functions.documents import is_valid_json, payload_text
 from gaugeflow.functions.numbers import total
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import payloads
+from gaugeflow.plans.runs import Flow
 from gaugeflow.session import concurrently, small_frame
 from gaugeflow.sources.brokers import Broker
 from gaugeflow.streaming.runner import CATCH_UP, start
@@ -39,6 +40,7 @@ class BronzeIngest:
         self.lake, self.broker, self.pace = lake, broker, pace
         self.queries: dict[str, StreamingQuery] = {}
         self.failures: dict[str, str] = {}
+        self.landed = 0
         self._recorded_batch: dict[str, int] = {}
 
     def run(self) -> dict[str, str]:
@@ -78,6 +80,7 @@ class BronzeIngest:
 
     def _record_progress(self) -> None:
         rows = [row for topic in self.pace.topics for row in self._news(topic)]
+        self.landed += sum(row.get("row_count", 0) for row in rows)
         table = self.lake.ingest_progress
         table.add(small_frame(self.lake.spark, rows, table.schema))
 
@@ -112,10 +115,12 @@ def _batch_figures(progress, rows: int) -> dict:
     }
 
 
-def land_available(lake: Lakehouse, broker: Broker) -> None:
+def land_available(lake: Lakehouse, broker: Broker) -> Flow:
     """Land what has not been landed yet. If a topic fails, this raises once the rest are done."""
-    if failures := BronzeIngest(lake, broker, CATCH_UP).run():
+    ingest = BronzeIngest(lake, broker, CATCH_UP)
+    if failures := ingest.run():
         raise RuntimeError(f"some topics were not landed: {failures}")
+    return Flow(ingest.landed, ingest.landed)
 
 
 def progress_summary(progress: DataFrame) -> DataFrame:

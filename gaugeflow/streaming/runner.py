@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.config import Streaming
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.session import cached
+from gaugeflow.session import Result, cached
 from gaugeflow.sources.tables import Table
 
 # Take everything that has arrived as one batch, then stop.
@@ -52,13 +52,13 @@ def upserting(aggregates: DataFrame, table: Table, key: Sequence[str]) -> DataSt
 
 
 def consume(
-    stream: DataFrame, process: Callable[[DataFrame], object], lake: Lakehouse, name: str
-) -> bool:
+    stream: DataFrame, process: Callable[[DataFrame], Result], lake: Lakehouse, name: str
+) -> list[Result]:
     """Process the rows that no earlier call under this name has processed successfully.
 
-    Returns whether there were any.
+    Returns the result for each batch of them: none if nothing is new.
     """
-    processed = []
-    writer = stream.writeStream.foreachBatch(lambda rows, _: processed.append(process(rows)))
+    results = []
+    writer = stream.writeStream.foreachBatch(lambda rows, _: results.append(process(rows)))
     start(writer, lake, name, CATCH_UP).awaitTermination()
-    return bool(processed)
+    return results
