@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame
 from gaugeflow.config import Config, load_config
 from gaugeflow.functions.times import Dates
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import facts, monitoring
+from gaugeflow.operators import facts, monitoring, requests
 from gaugeflow.operators.entities import ENTITIES, READINGS, STATIONS, WARNINGS
 from gaugeflow.plans import (
+    backup,
+    extraction,
     gold,
     gold_refresh,
     ingest,
     layers,
     maintenance,
     quality,
+    revalidation,
     runs,
     silver,
     training,
@@ -32,6 +35,7 @@ from gaugeflow.sources import files
 from gaugeflow.sources.brokers import Broker, open_broker
 from gaugeflow.sources.database import DatabaseTable
 from gaugeflow.streaming import bronze, metrics, readings
+from gaugeflow.streaming.runner import await_all
 
 
 @dataclass(frozen=True)
@@ -72,21 +76,33 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark, is_read_only = build_session(config.spark), args.action in (_report, _sql, _lag)
     if is_read_only and not files.exists(spark, config.storage.root):
         raise SystemExit(f"there is no lakehouse at {config.storage.root}")
-    lake = Lakehouse(spark, config.storage)
+    lake = Lakehouse(spark, config.storage, config.rules)
     with nullcontext() if is_read_only else runs.recorded(lake, args.command):
         args.action(Run(lake, config, args))
 
 
 def _extract(run: Run) -> None:
-    """Poll the service once and publish its responses."""
-    service, histories = run.config.service, None
+    """Poll the feeds that are due, or fetch history, and publish what has not been sent yet."""
+    lake, service, now = run.lake, run.config.service, run.args.as_of
     if run.args.history:
-        today, only_gaps = run.args.as_of.date(), run.args.history == "gaps"
-        histories = ingest.plan_history(run.lake, today, service.history_days, only_gaps)
-    outcomes = ingest.poll_service(run.lake, service, run.broker, histories)
+        only_gaps = run.args.history == "gaps"
+        polls = extraction.plan_history(lake, now.date(), service.history_days, only_gaps)
+    else:
+        feeds = [feed for feed in service.feeds if feed.topic in (run.args.feed or [feed.topic])]
+        if not feeds:
+            raise SystemExit("no such feed is configured")
+        due = requests.due_polls(feeds, lake.silver(STATIONS).read(), now, now)
+        polls = extraction.outstanding(lake, due)
+    outcomes = extraction.poll_service(lake, service, run.broker, polls)
     run.show(outcomes.groupBy("topic", "outcome").count())
 
 
+def _resend(run: Run) -> None:
+    """Publish the responses that the broker has refused so far, without calling the service."""
+    sends = extraction.publish_outbox(run.lake, run.broker, run.config.service.retries)
+    run.show(extraction.publish_rates(sends))
+
+
 def _publish_warnings(run: Run) -> None:
     """Publish each warning in bronze to another broker, keyed and in an envelope of its own."""
     items = WARNINGS.items(run.lake.read_bronze(WARNINGS.topics, run.dates))
@@ -126,6 +142,20 @@ def _silver(run: Run) -> None:
     silver.update_silver(run.lake)
 
 
+def _revalidate(run: Run) -> None:
+    """Bring silver, its quarantines and gold in line with changed field rules."""
+    run.show(revalidation.revalidate_silver(run.lake))
+    if run.lake.fact_water_levels.exists():
+        gold.build_gold(run.lake)
+        gold.register_gold(run.lake)
+
+
+def _measures(run: Run) -> None:
+    """Rebuild the table that keeps each measure of a station as a series of its own."""
+    items = silver.unpack_all(run.lake, READINGS)
+    silver.store_measure_series(run.lake, items, run.lake.silver(STATIONS).read())
+
+
 def _features(run: Run) -> None:
     """Rebuild only the feature table, for when a stream keeps the silver readings."""
     silver.store_features(run.lake, run.lake.silver(READINGS).read())
@@ -162,14 +192,20 @@ def _check(run: Run) -> None:
 
 def _stream(run: Run) -> None:
     """Run one of the other streams."""
-    lake, pace = run.lake, run.config.streaming
-    if run.args.name == "call-health":
-        query = metrics.start_call_health(lake, lake.fetch_log, pace)
-    elif run.args.name == "level-alerts":
-        query = readings.start_level_alerts(lake, run.broker, pace, lake.silver(STATIONS).read())
-    else:
-        query = BROKER_STREAMS[run.args.name](lake, run.broker, pace)
-    query.awaitTermination()
+    lake, pace, alerts, args = run.lake, run.config.streaming, run.config.alerts, run.args
+    match args.name:
+        case "call-health":
+            queries = [metrics.start_call_health(lake, lake.fetch_log, pace, alerts)]
+        case "feed-silences":
+            queries = [metrics.start_feed_silences(lake, run.broker, pace, alerts)]
+        case "incidents":
+            queries = metrics.start_incidents(lake, run.broker, lake.fetch_log, pace, alerts)
+        case "forecasts":
+            since = args.since or datetime.fromtimestamp(0, UTC)
+            queries = [readings.start_forecast_scoring(lake, run.broker, pace, since, args.model)]
+        case name:
+            queries = [BROKER_STREAMS[name](lake, run.broker, pace)]
+    await_all(queries)
 
 
 def _train(run: Run) -> None:
@@ -213,6 +249,20 @@ def _restore(run: Run) -> None:
     ingest.restore_json(run.lake, run.args.folder)
 
 
+def _backup(run: Run) -> None:
+    """Copy the silver and gold tables, or some of them, into a new backup under a folder."""
+    known = backup.critical_tables(run.lake)
+    if unknown := set(run.args.table) - known.keys():
+        raise SystemExit(f"unknown tables {sorted(unknown)}; choose from {', '.join(known)}")
+    number = backup.back_up(run.lake, run.args.folder, [known[name] for name in run.args.table])
+    print(f"backup {number} is complete")
+
+
+def _restore_backup(run: Run) -> None:
+    """Restore a backup, by default the newest, into a new root."""
+    backup.restore(run.lake, run.args.folder, run.args.number)
+
+
 def _report(run: Run) -> None:
     """Give a chart's data or a report."""
     args = run.args
@@ -241,12 +291,13 @@ BROKER_STREAMS = {
     "first-readings": readings.start_deduplication,
     "latest-readings": readings.start_latest_readings,
     "ingest-rate": metrics.start_ingest_rate,
-    "feed-silences": metrics.start_feed_silences,
+    "level-alerts": readings.start_level_alerts,
     **{
         f"silver-{entity.name}": partial(readings.start_silver_merge, entity=entity)
         for entity in ENTITIES
     },
 }
+OTHER_STREAMS = ("call-health", "feed-silences", "incidents", "forecasts")
 
 
 def _parser() -> ArgumentParser:
@@ -274,7 +325,9 @@ def _parser() -> ArgumentParser:
     full = {"action": "store_true", "help": "rebuild everything rather than take what is new"}
 
     option = command("extract", _extract)
-    option("--history", choices=("all", "gaps"), help="also fetch the known stations' history")
+    option("--history", choices=("all", "gaps"), help="fetch the stations' history instead")
+    option("--feed", action="append", help="poll only the feeds of this topic; may be repeated")
+    command("resend", _resend)
     command("publish-warnings", _publish_warnings, dated)("target", help="the receiving broker")
     command("bronze", _bronze)
     command("load-csv", _load_csv)("folder")
@@ -287,12 +340,17 @@ def _parser() -> ArgumentParser:
     option = command("silver", _silver)
     option("--full", **full)
     option("--archives", action="store_true", help="also merge the CSV and database loads")
+    command("revalidate", _revalidate)
+    command("measures", _measures)
     command("features", _features)
     command("gold", _gold, dated)("--full", **full)
     command("summarise", _summarise)
     command("layers", _layers)("--full", **full)
     command("check", _check, dated)("layer", choices=quality.LAYERS)
-    command("stream", _stream)("name", choices=[*BROKER_STREAMS, "level-alerts", "call-health"])
+    option = command("stream", _stream)
+    option("name", choices=[*BROKER_STREAMS, *OTHER_STREAMS])
+    option("--since", type=_instant, help="for forecasts: the earliest reading to predict from")
+    option("--model", help="for forecasts: the folder of a saved model other than the lakehouse's")
     command("train", _train)("--cutoff", type=_instant, required=True)
     command("score", _score)
     command("compact", _compact)
@@ -303,6 +361,12 @@ def _parser() -> ArgumentParser:
     command("expire", _expire)
     command("export", _export, dated)
     command("restore", _restore)("folder", help="a new folder for the messages")
+    option = command("backup", _backup)
+    option("folder", help="where the backups are kept")
+    option("--table", action="append", default=[], help="such as silver/readings; may be repeated")
+    option = command("restore-backup", _restore_backup)
+    option("folder", help="where the backups are kept")
+    option("--number", type=int)
     option = command("report", _report, dated)
     option("name", choices=REPORTS)
     option("--station", help="the id of one station, for readings")

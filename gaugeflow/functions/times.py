@@ -102,6 +102,11 @@ def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
 
 
+def shifted(instant: Column | str, span: timedelta) -> Column:
+    """An instant a span later. Adding an interval would follow the session's summer time."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """The time from one instant to another as a fractional number of units."""
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(unit)

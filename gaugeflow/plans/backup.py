@@ -12,7 +12,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from gaugeflow.config import Storage
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators.entities import ENTITIES
 from gaugeflow.session import concurrently
@@ -46,11 +45,7 @@ def back_up(lake: Lakehouse, folder: str, tables: Sequence[Table] | None = None)
         replace(table, path=f"{target}/{name}").create(table.read(), as_is)
 
     concurrently(spark, *(partial(copy, *entry) for entry in named.items()))
-    manifest = {
-        "gold_format": lake.storage.gold_format,
-        "slice_hours": lake.storage.slice_hours,
-        "tables": {name: {key: getattr(named[name], key) for key in LAYOUT} for name in named},
-    }
+    manifest = {name: {key: getattr(named[name], key) for key in LAYOUT} for name in named}
     files.create_text(spark, f"{target}/{MANIFEST}", json.dumps(manifest))
     return number
 
@@ -64,20 +59,25 @@ def backups(spark: SparkSession, folder: str) -> dict[int, str]:
     }
 
 
-def restore(spark: SparkSession, folder: str, root: str, number: int | None = None) -> Lakehouse:
-    """Write a backup, by default the newest, into a lakehouse at a new root, and return that.
+def restore(lake: Lakehouse, folder: str, number: int | None = None) -> None:
+    """Write a backup, by default the newest, into a new lakehouse with the same storage settings.
 
-    The same backup can be restored there again, as after a stop midway. No other root is touched.
+    The same backup can be restored there again, as after a stop midway. A lakehouse that has any
+    of the tables from elsewhere is refused.
     """
+    spark = lake.spark
     complete = backups(spark, folder)
     source = complete.get(max(complete, default=0) if number is None else number)
     if source is None:
         raise FileNotFoundError(f"{folder} has no such complete backup, only {sorted(complete)}")
-    manifest = json.loads(files.read_text(spark, f"{source}/{MANIFEST}"))
-    tables, is_new = manifest.pop("tables"), not files.children(spark, root)
-    lake, origin = Lakehouse(spark, Storage(root, **manifest)), source.rpartition("/")[2]
-    if not is_new and lake.noted("restored_from") != origin:
-        raise FileExistsError(f"{root} is in use by another lakehouse")
+    tables = json.loads(files.read_text(spark, f"{source}/{MANIFEST}"))
+    origin = source.rpartition("/")[2]
+    for name, layout in tables.items():
+        if files.exists(spark, f"{lake.root}/{name}") and lake.noted("restored_from") != origin:
+            raise FileExistsError(f"{lake.root} has a table {name} already")
+        own = critical_tables(lake).get(name)
+        if own and (own.format, own.slice_hours) != (layout["format"], layout["slice_hours"]):
+            raise ValueError(f"{name} was backed up with another format or other slice_hours")
     lake.note("restored_from", origin)
 
     def copy(name: str, layout: dict) -> None:
@@ -85,7 +85,6 @@ def restore(spark: SparkSession, folder: str, root: str, number: int | None = No
         replace(saved, path=f"{lake.root}/{name}").overwrite(saved.read(), as_is)
 
     concurrently(spark, *(partial(copy, *entry) for entry in tables.items()))
-    return lake
 
 
 def _name(lake: Lakehouse, table: Table) -> str:

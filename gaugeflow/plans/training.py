@@ -3,16 +3,18 @@
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.times import month_columns, period_index
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import facts, models
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, WARNINGS
+from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import latest_per_key
 from gaugeflow.operators.warning_periods import label_readings, warning_periods
 from gaugeflow.sources import files
-from gaugeflow.sources.scratch import materialize
+from gaugeflow.sources.scratch import materialize, materialized
 
 FORECAST = "level_forecast"
 CLASSIFIER = "flood_risk_classifier"
@@ -35,15 +37,49 @@ def score_latest(lake: Lakehouse) -> None:
     readings, stations = lake.silver(READINGS).read(), lake.dim_stations.read()
     recent = latest_per_key(readings, station, time, count=models.FORECAST_READINGS)
     newest = materialize(latest_per_key(models.forecast_examples(recent), station, time))
-    lake.level_forecasts.overwrite(models.predict_levels(load_model(lake, FORECAST), newest))
+    forecast = load_model(lake.spark, lake.model_path(FORECAST))
+    lake.level_forecasts.overwrite(models.predict_levels(forecast, newest))
 
     examples = models.warning_examples(facts.water_levels(newest, stations), stations)
-    classifier = load_model(lake, CLASSIFIER)
+    classifier = load_model(lake.spark, lake.model_path(CLASSIFIER))
     lake.warning_forecasts.overwrite(models.predict_warnings(classifier, examples))
     for table in (lake.level_forecasts, lake.warning_forecasts):
         lake.catalog.register_table(table)
 
 
+def store_predictions(lake: Lakehouse, model: PipelineModel, since: datetime) -> None:
+    """Replace the predictions table by the forecast for every silver reading from `since` on."""
+    lake.level_predictions.overwrite(_predictions(model, _readings_for(lake, since), since))
+
+
+def refresh_predictions(
+    lake: Lakehouse, model: PipelineModel, since: datetime, changed: DataFrame
+) -> None:
+    """Score changed readings, the one before each, whose answer it is, and those that build on it.
+
+    None of these reaches further than a few horizons, so only those of each station are read.
+    """
+    key, back = ["station_id", "period"], models.LOOKBACK // models.HORIZON
+    period = period_index("reading_datetime", models.HORIZON).alias("period")
+    step = F.explode(F.sequence(F.lit(-1 - back), F.lit(back + 1))).alias("step")
+    nearby = (
+        changed.select("station_id", period)
+        .distinct()
+        .select("*", step)
+        .groupBy("station_id", (F.col("period") + F.col("step")).alias("period"))
+        .agg(F.bool_or(F.col("step").between(-1, back)).alias("is_affected"))
+    )
+
+    def within(rows: DataFrame, periods: DataFrame) -> DataFrame:
+        return lookup_join(rows.select("*", period), periods, key, ["reading_datetime"], "inner")
+
+    with materialized(nearby) as periods:
+        scored = _predictions(model, within(_readings_for(lake, since), periods), since)
+        with materialized(within(scored, periods.where("is_affected"))) as fresh:
+            lake.level_predictions.merge(fresh, READINGS.key)
+    lake.catalog.refresh(lake.level_predictions)
+
+
 def train_forecast(
     lake: Lakehouse, readings: DataFrame, cutoff: datetime, recent: DataFrame | None = None
 ) -> DataFrame:
@@ -87,9 +123,21 @@ def save_model(lake: Lakehouse, name: str, model: PipelineModel) -> None:
     files.make_folder(lake.spark, f"{version}/complete")
 
 
-def load_model(lake: Lakehouse, name: str) -> PipelineModel:
-    """The newest completely saved version of a model."""
-    for version in reversed(files.children(lake.spark, lake.model_path(name))):
-        if files.exists(lake.spark, f"{version}/complete"):
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest completely saved version of the model under a path."""
+    for version in reversed(files.children(spark, path)):
+        if files.exists(spark, f"{version}/complete"):
             return PipelineModel.load(version)
-    raise FileNotFoundError(f"no {name} model has been trained in {lake.root}")
+    raise FileNotFoundError(f"no model has been trained in {path}")
+
+
+def _readings_for(lake: Lakehouse, since: datetime) -> DataFrame:
+    """The silver readings that predictions from a moment on depend on."""
+    first = (since - models.LOOKBACK).astimezone(UTC)
+    is_recent = F.col("year") * 12 + F.col("month") >= first.year * 12 + first.month
+    return lake.silver(READINGS).read().where(is_recent & (F.col("reading_datetime") >= first))
+
+
+def _predictions(model: PipelineModel, readings: DataFrame, since: datetime) -> DataFrame:
+    examples = models.forecast_examples(readings).where(F.col("reading_datetime") >= since)
+    return models.predict_levels(model, examples).withColumns(month_columns("reading_datetime"))

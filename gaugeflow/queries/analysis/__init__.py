@@ -11,6 +11,7 @@ from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import history, hotspots, lookups, polygons, statistics, warning_periods
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS
 from gaugeflow.operators.models import LOOKBACK
+from gaugeflow.operators.travel_times import travel_times
 from gaugeflow.plans import training
 from gaugeflow.queries.feeds import ITEMS_END, Feeds
 from gaugeflow.session import concurrently
@@ -81,6 +82,12 @@ def station_level_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.level_percentiles(Feeds(spark, folder).silver(READINGS))
 
 
+def river_travel_times(spark: SparkSession, folder: str, max_lag_hours: int = 12) -> DataFrame:
+    """By how many hours each gauge leads or follows each other one on its river."""
+    feeds = Feeds(spark, folder)
+    return travel_times(feeds.silver(READINGS), feeds.silver(STATIONS), max_lag_hours)
+
+
 def stations_in_flood_areas(spark: SparkSession, folder: str) -> DataFrame:
     """The stations inside each flood area's boundary."""
     feeds = Feeds(spark, folder)

@@ -21,6 +21,9 @@ from gaugeflow.sources.tables import Table
 ITEMS_END = date(2025, 12, 29)
 MESSAGES_END = date(2026, 1, 5)
 
+# The first and the last date of the recorded service calls.
+CALL_DATES = (date(2026, 1, 3), date(2026, 1, 4))
+
 ITEM_TABLES = {
     READINGS: "reading_items",
     STATIONS: "station_items",

@@ -16,12 +16,15 @@ from gaugeflow.sources.tables import BY_MONTH
 
 def messages_to_top_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Take raw messages through every layer to the ten stations with most high-risk readings."""
-    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
-    lake.catchment_regions.overwrite(feeds.read("catchment_regions"))
-    layers.run_layers(lake, feeds.broker(), as_of=midnight(MESSAGES_END), full=True)
+    lake = _through_all_layers(spark, folder)
     return dashboards.top_named_stations(lake.catalog.read(views.STATION_PERFORMANCE.name))
 
 
+def layer_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Take raw messages through every layer; gives each one's logged time, rows and throughput."""
+    return _through_all_layers(spark, folder).layer_runs.read().drop("error")
+
+
 def silver_to_gold(spark: SparkSession, folder: str, gold_format: str = "parquet") -> DataFrame:
     """Build and register gold from stored silver; gives the size of every table and view."""
     lake = Lakehouse.scratch(spark, gold_format)
@@ -101,6 +104,13 @@ def v_regional_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return regions.orderBy(F.desc("total_high_risk_events"))
 
 
+def _through_all_layers(spark: SparkSession, folder: str) -> Lakehouse:
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    lake.catchment_regions.overwrite(feeds.read("catchment_regions"))
+    layers.run_layers(lake, feeds.broker(), as_of=midnight(MESSAGES_END), full=True)
+    return lake
+
+
 def _stored(spark: SparkSession, folder: str, *names: str) -> Lakehouse:
     """A scratch lakehouse that holds just the named tables of the star schema."""
     star, lake = Feeds(spark, folder).star(), Lakehouse.scratch(spark)

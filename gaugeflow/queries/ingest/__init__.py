@@ -2,26 +2,57 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.functions.times import DAY
+from gaugeflow.config import FEEDS, Service
+from gaugeflow.functions.times import DAY, SECOND, Dates, midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import payloads, requests
 from gaugeflow.operators.entities import READINGS, STATIONS, WARNINGS
-from gaugeflow.plans import ingest
-from gaugeflow.queries.feeds import ITEMS_END, Feeds
+from gaugeflow.plans import extraction, ingest
+from gaugeflow.queries.feeds import CALL_DATES, ITEMS_END, Feeds
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.sources import service
 from gaugeflow.sources.brokers import FolderBroker
+from gaugeflow.sources.scratch import materialize
 
+# Flood areas hardly ever change, so the replayed schedule leaves them out.
+SCHEDULE = Service(feeds=tuple(feed for feed in FEEDS if feed.topic != schemas.AREAS_TOPIC))
 
-def extract_to_topics(spark: SparkSession, folder: str) -> DataFrame:
+
+def extract_to_topics(spark: SparkSession, folder: str, settings: Service = Service()) -> DataFrame:
     """Run the extractor against recorded service calls; gives the outcome of each request."""
     lake = Lakehouse.scratch(spark)
-    planned = service.recorded_requests(Feeds(spark, folder).read("api_calls"))
+    planned = service.recorded_requests(Feeds(spark, folder).read("api_calls"), settings.retries)
     broker = FolderBroker(spark, f"{lake.root}/topics")
-    return ingest.extract(lake, planned, service.RecordedClient(), broker)
+    return extraction.extract(lake, planned, service.RecordedClient(), broker, settings)
+
+
+def scheduled_extraction(
+    spark: SparkSession, folder: str, settings: Service = SCHEDULE, dates: Dates = CALL_DATES
+) -> DataFrame:
+    """Replay each feed's schedule against recorded calls; gives every poll's outcome.
+
+    A poll for which nothing was recorded is UNANSWERED. `last_success` is the due time from which
+    a restart would have resumed its endpoint.
+    """
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    stations, (first, last) = STATIONS.clean(feeds.items(STATIONS)), map(midnight, dates)
+    polls = materialize(requests.due_polls(settings.feeds, stations, first, last + DAY - SECOND))
+    due = extraction.outstanding(lake, polls)
+    planned = materialize(service.recorded_polls(due, feeds.read("api_calls"), settings.retries))
+    broker = FolderBroker(spark, f"{lake.root}/topics")
+    outcomes = extraction.extract(lake, planned, service.RecordedClient(), broker, settings)
+    answers = planned.select("endpoint", "due_at", "request_id").join(outcomes, "request_id")
+    success = F.max(F.when(F.col("outcome") == "PUBLISHED", F.col("due_at")))
+    return (
+        polls.join(answers, ["endpoint", "due_at"], "left")
+        .select("endpoint", "due_at", "query_string", "request_id", "attempts", "outcome")
+        .fillna({"attempts": 0, "outcome": "UNANSWERED"})
+        .withColumn("last_success", success.over(Window.partitionBy("endpoint").orderBy("due_at")))
+    )
 
 
 def history_backfill_requests(

@@ -1,22 +1,27 @@
 """Keeping stored tables current and fast: merges, refreshes and file layout."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.config import load_config
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import archives, changes, facts
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, STATIONS, WARNINGS, Entity
-from gaugeflow.plans import gold, gold_refresh, maintenance, silver
+from gaugeflow.plans import backup, gold, gold_refresh, maintenance, revalidation, silver
 from gaugeflow.queries.feeds import Feeds
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.session import concurrently
 from gaugeflow.sources.brokers import replay
+from gaugeflow.sources.scratch import ScratchFolder
 from gaugeflow.sources.tables import BY_MONTH
 from gaugeflow.streaming.bronze import land_available
 
+REVISED_RULES = str(Path(__file__).with_name("revised_rules.toml"))
+
 
 def silver_readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the reading messages into stored silver; gives the table and how each row changed."""
@@ -49,6 +54,47 @@ def legacy_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return lake.silver(READINGS).read().select(*READING_COLUMNS)
 
 
+def silver_revalidation(
+    spark: SparkSession, folder: str, settings_file: str = REVISED_RULES
+) -> DataFrame:
+    """Store readings and warnings, then apply the rules of a settings file; gives what moved."""
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    deliveries = {entity: feeds.items(entity) for entity in (READINGS, WARNINGS)}
+    concurrently(spark, *(partial(silver.store_entity, lake, *each) for each in deliveries.items()))
+    revised = Lakehouse(spark, lake.storage, load_config(settings_file).rules)
+    return revalidation.revalidate(revised, deliveries)
+
+
+def backup_and_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up silver before and after merging the messages; gives what each restored copy holds."""
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    entities, vault = (READINGS, STATIONS), ScratchFolder(spark).until_exit().path
+    tables = [lake.silver(entity) for entity in entities]
+    concurrently(spark, *(partial(lake.silver(e).overwrite, feeds.silver(e)) for e in entities))
+    numbers = [backup.back_up(lake, vault, tables)]
+    concurrently(spark, *(partial(silver.merge_bronze, lake, e, feeds.bronze()) for e in entities))
+    numbers.append(backup.back_up(lake, vault, tables))
+
+    def contents(number: int) -> DataFrame:
+        restored = Lakehouse.scratch(spark)
+        backup.restore(restored, vault, number)
+        readings, stations = (restored.silver(entity).read() for entity in entities)
+        series = readings.groupBy("station_id").agg(
+            F.count("*").alias("reading_count"),
+            F.min("reading_datetime").alias("first_reading"),
+            F.max("reading_datetime").alias("last_reading"),
+            F.avg("water_level").alias("avg_water_level"),
+        )
+        return (
+            stations.select("station_id", F.lit(True).alias("is_listed"), "station_name")
+            .join(series, "station_id", "full")
+            .fillna({"is_listed": False, "reading_count": 0})
+            .select(F.lit(number).alias("backup_no"), "*")
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(contents, n) for n in numbers)))
+
+
 def incremental_layer_updates(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     """Take the messages to gold in several incremental runs; gives the size of every object."""
     feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)

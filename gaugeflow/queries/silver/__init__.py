@@ -45,6 +45,13 @@ def silver_flood_areas(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, folder, FLOOD_AREAS).select("area_id", *FLOOD_AREAS.attributes)
 
 
+def measure_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one series for each measure of a station, with its changes, period and unit."""
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    stored = silver.store_measure_series(lake, feeds.items(READINGS), feeds.silver(STATIONS))
+    return stored.drop(*BY_MONTH)
+
+
 def quarantined_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Screen the readings; gives the quarantine, with every rule that each row breaks."""
     lake = Lakehouse.scratch(spark)

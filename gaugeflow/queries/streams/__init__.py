@@ -1,22 +1,24 @@
 """The streaming jobs, each run until it has caught up with the recorded messages."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.config import Alerts
 from gaugeflow.functions.times import midnight
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators.entities import READINGS, STATIONS
 from gaugeflow.operators.payloads import MESSAGE_LINEAGE
 from gaugeflow.plans import silver, training
 from gaugeflow.queries.analysis import CUTOFF
-from gaugeflow.queries.feeds import MESSAGES_END, Feeds
+from gaugeflow.queries.feeds import ITEMS_END, MESSAGES_END, Feeds
 from gaugeflow.schemas import READING_COLUMNS, WARNINGS_TOPIC
 from gaugeflow.sources.brokers import Broker, replay
 from gaugeflow.sources.tables import BY_MONTH
 from gaugeflow.streaming import bronze, metrics, readings
-from gaugeflow.streaming.runner import CATCH_UP
+from gaugeflow.streaming.runner import CATCH_UP, await_all
 
 # The number of batches in which the jobs that build on earlier batches get the messages.
 REPLAY_STEPS = 3
@@ -88,10 +90,20 @@ def stream_level_alerts(
 ) -> DataFrame:
     """Watch the live readings; gives an alert for each one above its station's threshold."""
     feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
-    readings.start_level_alerts(
-        lake, feeds.broker(), CATCH_UP, feeds.silver(STATIONS), default_threshold
-    ).awaitTermination()
-    return lake.level_alerts.read()
+    lake.silver(STATIONS).overwrite(feeds.silver(STATIONS))
+    readings.start_level_alerts(lake, feeds.broker(), CATCH_UP, default_threshold).awaitTermination()
+    return lake.level_alerts.read().drop("batch_no")
+
+
+def stream_forecast_scoring(
+    spark: SparkSession, folder: str, since: datetime = midnight(ITEMS_END)
+) -> DataFrame:
+    """Train on the landed readings and score the messages batch by batch; gives the predictions."""
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    training.train_forecast(lake, lake.silver(READINGS).overwrite(feeds.silver(READINGS)), CUTOFF)
+    for broker in _replayed(lake, feeds.broker().read(READINGS.topics)):
+        readings.start_forecast_scoring(lake, broker, CATCH_UP, since).awaitTermination()
+    return lake.level_predictions.read().drop(*BY_MONTH)
 
 
 def stream_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,9 +123,20 @@ def stream_api_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed_silences(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the topics; gives every time one delivered nothing for over 30 minutes."""
     lake, broker = Lakehouse.scratch(spark), Feeds(spark, folder).broker()
-    metrics.start_feed_silences(lake, broker, CATCH_UP, midnight(MESSAGES_END)).awaitTermination()
+    query = metrics.start_feed_silences(lake, broker, CATCH_UP, as_of=midnight(MESSAGES_END))
+    query.awaitTermination()
     return lake.feed_silences.read()
 
 
+def stream_extraction_incidents(
+    spark: SparkSession, folder: str, alerts: Alerts = Alerts()
+) -> DataFrame:
+    """Watch calls and topics; gives the spells of failures, rate limits and daytime silence."""
+    feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
+    sources, as_of = (feeds.broker(), feeds.table("api_calls")), midnight(MESSAGES_END)
+    await_all(metrics.start_incidents(lake, *sources, CATCH_UP, alerts, as_of))
+    return lake.incidents.read()
+
+
 def _replayed(lake: Lakehouse, messages: DataFrame) -> Iterator[Broker]:
     return replay(messages, f"{lake.root}/topics", REPLAY_STEPS)

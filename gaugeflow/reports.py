@@ -32,7 +32,8 @@ from gaugeflow.operators.entities import (
     Entity,
 )
 from gaugeflow.operators.star import Star
-from gaugeflow.plans import maintenance
+from gaugeflow.operators.travel_times import travel_times
+from gaugeflow.plans import extraction, maintenance
 from gaugeflow.streaming import bronze
 
 
@@ -220,6 +221,7 @@ REPORTS: dict[str, Report] = {
     "stations_in_flood_areas": _of_silver(polygons.stations_in_areas, STATIONS, FLOOD_AREAS),
     "flood_area_status": _flood_area_status,
     "hotspots": _hotspots,
+    "travel_times": _of_silver(travel_times, READINGS, STATIONS),
     # Data quality.
     "level_anomalies": _of_silver(faults.level_anomalies, READINGS),
     "level_spikes": _of_silver(faults.level_spikes, READINGS),
@@ -245,5 +247,7 @@ REPORTS: dict[str, Report] = {
     "feed_health": lambda scope: monitoring.feed_health(scope.lake.fetch_log.read()),
     "ingest_progress": lambda scope: bronze.progress_summary(scope.lake.ingest_progress.read()),
     "dead_letters": lambda scope: bronze.dead_letters(scope.lake),
+    "publish_rates": lambda scope: extraction.publish_rates(scope.lake.publish_log.read()),
+    "layer_runs": lambda scope: scope.lake.layer_runs.read().orderBy("started_at"),
     "job_history": lambda scope: monitoring.job_history(scope.lake.job_runs.read()),
 }

@@ -19,6 +19,9 @@ KAFKA_SCHEME = "kafka://"
 
 # A whole response travels as one message, and a month of history can be this large.
 MAX_MESSAGE_BYTES = 20 * 1024 * 1024
+RECORD_OVERHEAD = 4096
+
+END_OFFSETS = "topic string, msg_partition int, end bigint, modified timestamp"
 
 
 class Broker(Protocol):
@@ -30,8 +33,11 @@ class Broker(Protocol):
     def stream(self, topics: Sequence[str] = (), batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream from the earliest one, skipping any that have been lost."""
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Send `topic`, `msg_key` and `payload`. Messages of one key arrive sorted by `order`."""
+    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> DataFrame | None:
+        """Send `topic`, `msg_key` and `payload`. Messages of one key arrive sorted by `order`.
+
+        Returns the rows that were refused one by one, if any may be; raises if the send failed.
+        """
 
 
 def open_broker(
@@ -60,8 +66,10 @@ class KafkaBroker:
         options = self.read_options(topics, batch_limit)
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        to_kafka(messages, order).write.save(format="kafka", **self.write_options())
+    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        fits = F.coalesce(F.length("payload"), F.lit(0)) <= MAX_MESSAGE_BYTES - RECORD_OVERHEAD
+        to_kafka(messages.where(fits), order).write.save(format="kafka", **self.write_options())
+        return messages.where(~fits)
 
     def read_options(self, topics: Sequence[str], batch_limit: int | None = None) -> dict[str, str]:
         """The connector's options for reading."""
@@ -102,11 +110,12 @@ def to_kafka(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Messages as records for the Kafka connector.
 
     Kafka orders only what one producer sends, so a key's messages must share a task. Unkeyed
-    messages are spread evenly.
+    messages are spread evenly. Without an order nothing is shuffled.
     """
-    sender = F.when(F.isnull("msg_key"), F.xxhash64(*order)).otherwise(F.xxhash64("msg_key"))
-    ordered = messages.repartition(sender).sortWithinPartitions(*order)
-    return ordered.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+    if order:
+        sender = F.when(F.isnull("msg_key"), F.xxhash64(*order)).otherwise(F.xxhash64("msg_key"))
+        messages = messages.repartition(sender).sortWithinPartitions(*order)
+    return messages.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
 @dataclass(frozen=True)
@@ -126,22 +135,24 @@ class FolderBroker:
     def stream(self, topics: Sequence[str] = (), batch_limit: int | None = None) -> DataFrame:
         return _on_topics(self._table().stream(batch_limit), topics)
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
+    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
         """Append messages, giving each a partition and the next offset in it.
 
-        One partition may get most of the messages, so it is not numbered in one window. The
-        messages are sorted into slices, and each slice starts where the ones before it end.
+        One partition may get most of the messages, so it is not numbered in one window. Each task
+        numbers its own slice, which starts where the ones before it end. Payloads are shuffled
+        only if they have an order.
         """
-        route = F.when(F.isnull("msg_key"), F.hash(*order)).otherwise(F.hash("msg_key"))
+        spread = F.hash(*order) if order else F.hash("payload")
+        route = F.when(F.isnull("msg_key"), spread).otherwise(F.hash("msg_key"))
         partition = ["topic", "msg_partition"]
+        routed = messages.withColumn("msg_partition", F.pmod(route, F.lit(self.partitions)))
         ordered = materialize(
-            messages.withColumn("msg_partition", F.pmod(route, F.lit(self.partitions)))
-            .orderBy(*partition, *order)
+            (routed.orderBy(*partition, *order) if order else routed.sortWithinPartitions(*partition))
             .select(*partition, "msg_key", "payload")
             .withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
         )
 
-        ends = self.read().groupBy(*partition).agg((F.max("msg_offset") + 1).alias("end"))
+        ends = self._end_offsets()
         so_far = F.sum("count").over(Window.partitionBy(*partition).orderBy("slice"))
         first_offset = F.coalesce("end", F.lit(0)) + so_far - F.col("count")
         shifts = (
@@ -150,7 +161,7 @@ class FolderBroker:
             .join(ends, partition, "left")
             .select(*partition, "slice", (first_offset - F.col("first_row")).alias("shift"))
         )
-        # Being sorted, the slices and topic partitions have no more overlaps than they number.
+        # There is at most one shift for each task and topic partition.
         numbered = ordered.join(F.broadcast(shifts), [*partition, "slice"])
         stamps = {"msg_offset": F.col("row") + F.col("shift"), "broker_time": F.current_timestamp()}
         self.deliver(numbered.withColumns(stamps))
@@ -159,6 +170,20 @@ class FolderBroker:
         """Append messages that already have their partition, offset and broker time."""
         self._table().append(messages, layout=as_is)
 
+    def _end_offsets(self) -> DataFrame:
+        """Each partition's next offset: as last found, and from the files that have come since."""
+        kept = Table(self.spark, f"{self.path}/_offsets/ends", END_OFFSETS)
+        known = kept.read()
+        since = known.agg(F.max(F.unix_micros("modified"))).first()[0] if kept.exists() else None
+        modified = F.col("_metadata.file_modification_time")
+        if self._table().exists():
+            recent = self._table().read().where(modified >= F.timestamp_micros(F.lit(since or 0)))
+            recent = recent.select("topic", "msg_partition", F.col("msg_offset") + 1, modified)
+            ends = known.union(recent).groupBy("topic", "msg_partition")
+            ends = ends.agg(F.max("end").alias("end"), F.max("modified").alias("modified"))
+            known = kept.overwrite(self.spark.createDataFrame(ends.toArrow()), as_is)
+        return known
+
     def _table(self) -> Table:
         return Table(self.spark, self.path, schemas.MESSAGES)
 

@@ -1,19 +1,23 @@
 """Streams that watch the feeds: message rates, failing service calls and silent topics."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable
+from datetime import UTC, datetime
+from threading import Lock
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeflow.config import Streaming
+from gaugeflow.config import Alerts, Streaming
 from gaugeflow.functions.numbers import percentage, total
-from gaugeflow.functions.times import MINUTE, elapsed, follows_within, month_columns, period_index
+from gaugeflow.functions.times import MINUTE, month_columns, period_index
 from gaugeflow.lakehouse import Lakehouse
+from gaugeflow.operators import incidents
+from gaugeflow.session import cached
 from gaugeflow.sources.brokers import Broker
 from gaugeflow.sources.service import RATE_LIMITED
 from gaugeflow.sources.tables import Table
-from gaugeflow.streaming.runner import start_stateful, upserting
+from gaugeflow.streaming.runner import start, start_stateful, upserting
 
 # These streams keep one small row per window however busy the feeds are.
 STATE_PARTITIONS = 4
@@ -57,47 +61,84 @@ def start_ingest_rate(lake: Lakehouse, broker: Broker, pace: Streaming) -> Strea
     return _keep_current(lake, lake.ingest_rate, rates, ["topic"], pace)
 
 
-def start_call_health(lake: Lakehouse, calls: Table, pace: Streaming) -> StreamingQuery:
+def start_call_health(
+    lake: Lakehouse,
+    calls: Table,
+    pace: Streaming,
+    alerts: Alerts = Alerts(),
+    after_batch: Callable[[], None] | None = None,
+) -> StreamingQuery:
     """Keep the table of service health current from a growing log of calls."""
     stream = _watermarked(calls.stream(pace.batch_limit), "called_at", pace)
-    return _keep_current(lake, lake.call_health, call_health(stream), [], pace)
+    windows = call_health(stream, alerts.max_failure_percentage)
+    return _keep_current(lake, lake.call_health, windows, [], pace, after_batch)
 
 
 def start_feed_silences(
     lake: Lakehouse,
     broker: Broker,
     pace: Streaming,
+    alerts: Alerts = Alerts(),
     as_of: datetime | None = None,
-    max_silence: timedelta = 30 * MINUTE,
+    after_batch: Callable[[datetime], None] | None = None,
 ) -> StreamingQuery:
-    """Keep a table of the times when a topic delivered nothing for longer than `max_silence`.
+    """Keep a table of the times when a topic delivered nothing for longer than it may.
 
-    No such gap fits inside a period of that length, so the state is just the first and last
-    message of each topic and period. The gaps are worked out from it after every batch, which
-    lets a late message split or remove one. A silence that lasts until `as_of`, by default the
-    time of the batch, has no end.
+    All that is remembered is each topic's spells of activity, one more than it has had silences.
+    A batch extends or joins them, which lets a late message split or remove a silence. One that
+    lasts until `as_of`, by default the time of the batch, has no end.
     """
+    max_silence, spells = alerts.max_silence_minutes * MINUTE, lake.active_spells
     messages = broker.stream(pace.topics, pace.batch_limit).select("topic", "broker_time")
     if as_of is None:
         messages = _with_heartbeat(messages)
     else:
         messages = messages.where(F.col("broker_time") <= as_of)
-    period = period_index("broker_time", max_silence).alias("period")
-    activity = messages.groupBy("topic", period).agg(
-        F.min("broker_time").alias("first"), F.max("broker_time").alias("silent_from")
-    )
 
-    def store(periods: DataFrame, _: int) -> None:
-        next_message = F.lead("first").over(Window.partitionBy("topic").orderBy("period"))
-        end = F.coalesce("silent_until", F.lit(as_of or datetime.now(UTC)))
-        lake.feed_silences.overwrite(
-            periods.withColumn("silent_until", next_message)
-            .where(~follows_within("silent_from", end, max_silence))
-            .withColumn("silent_minutes", elapsed("silent_from", end, MINUTE))
-        )
+    def store(batch: DataFrame, _: int) -> None:
+        # No silence fits inside a period of that length, so its first and last message will do.
+        periods = batch.groupBy("topic", period_index("broker_time", max_silence).alias("period"))
+        ends = periods.agg(F.min("broker_time"), F.max("broker_time")).drop("period")
+        spells.recover()
+        with cached(ends):
+            if not ends.isEmpty():
+                spells.rewrite(
+                    [()], lambda old: incidents.merge_spells(old.union(ends), "topic", max_silence)
+                )
+        now = as_of or datetime.now(UTC)
+        lake.feed_silences.overwrite(incidents.silences(spells.read(), now, max_silence))
+        if after_batch:
+            after_batch(now)
+
+    return start(messages.writeStream.foreachBatch(store), lake, spells.name, pace)
+
+
+def start_incidents(
+    lake: Lakehouse,
+    broker: Broker,
+    calls: Table,
+    pace: Streaming,
+    alerts: Alerts = Alerts(),
+    as_of: datetime | None = None,
+) -> list[StreamingQuery]:
+    """Run the two streams above, and have each keep its kinds of the `incidents` table current."""
+    one_writer = Lock()
+
+    def replace(kinds, rows: DataFrame) -> None:
+        with one_writer:
+            lake.incidents.rewrite([(kind,) for kind in kinds], lambda _: rows)
+
+    def after_calls() -> None:
+        replace(incidents.CALL_INCIDENTS, incidents.call_incidents(lake.call_health.read()))
 
-    writer = activity.writeStream.outputMode("complete").foreachBatch(store)
-    return start_stateful(writer, lake, lake.feed_silences.name, pace, STATE_PARTITIONS)
+    def after_messages(now: datetime) -> None:
+        lags = incidents.lag_incidents(lake.feed_silences.read(), now, alerts)
+        replace([incidents.LAG_INCIDENT], lags)
+
+    return [
+        start_call_health(lake, calls, pace, alerts, after_calls),
+        start_feed_silences(lake, broker, pace, alerts, as_of, after_messages),
+    ]
 
 
 def _watermarked(stream: DataFrame, time: str, pace: Streaming) -> DataFrame:
@@ -113,8 +154,13 @@ def _with_heartbeat(messages: DataFrame) -> DataFrame:
 
 
 def _keep_current(
-    lake: Lakehouse, table: Table, windows: DataFrame, key: list[str], pace: Streaming
+    lake: Lakehouse,
+    table: Table,
+    windows: DataFrame,
+    key: list[str],
+    pace: Streaming,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     dated = windows.withColumns(month_columns("window_start"))
-    writer = upserting(dated, table, [*key, "window_start"])
+    writer = upserting(dated, table, [*key, "window_start"], after_batch)
     return start_stateful(writer, lake, table.name, pace, STATE_PARTITIONS)

@@ -1,4 +1,6 @@
-"""Streams of readings: merging them into silver, removing repeats, a live board and alerts."""
+"""Streams of readings: merging them into silver, removing repeats, forecasts and alerts."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from gaugeflow.operators import payloads
 from gaugeflow.operators.entities import READINGS, Entity
 from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import earliest_per_key
+from gaugeflow.plans import training
 from gaugeflow.plans.silver import merge_bronze
 from gaugeflow.sources.brokers import Broker
-from gaugeflow.sources.scratch import materialize, materialized
+from gaugeflow.sources.scratch import materialized
 from gaugeflow.streaming.runner import start, start_stateful, upserting
 
 
@@ -37,14 +40,14 @@ def start_deduplication(lake: Lakehouse, broker: Broker, pace: Streaming) -> Str
 
     `dropDuplicates` would keep an arbitrary copy from within a batch, and would either hold every
     key in memory or forget old ones. Here the table remembers what has been passed on, and only
-    the months that a batch touches are consulted.
+    the days and stations that a batch touches are consulted.
     """
 
     def pass_on(deliveries: DataFrame, _: int) -> None:
         with materialized(earliest_per_key(deliveries, READINGS.key, READINGS.version)) as copies:
             lake.first_readings.append_new(copies, READINGS.key)
 
-    deliveries = _valid_readings(broker.stream(READINGS.topics, pace.batch_limit))
+    deliveries = _valid_readings(lake, broker.stream(READINGS.topics, pace.batch_limit))
     return start(deliveries.writeStream.foreachBatch(pass_on), lake, "first_readings", pace)
 
 
@@ -54,33 +57,56 @@ def start_latest_readings(lake: Lakehouse, broker: Broker, pace: Streaming) -> S
     The state is one row per station, and each task reduces its readings before they are shuffled.
     """
     newest = F.max(F.struct("reading_datetime", *READINGS.version, "water_level")).alias("newest")
-    deliveries = _valid_readings(broker.stream(READINGS.topics, pace.batch_limit))
+    deliveries = _valid_readings(lake, broker.stream(READINGS.topics, pace.batch_limit))
     latest = deliveries.groupBy("station_id").agg(newest).select("station_id", "newest.*")
     table, cores = lake.latest_readings, lake.spark.sparkContext.defaultParallelism
     return start_stateful(upserting(latest, table, ["station_id"]), lake, table.name, pace, cores)
 
 
+def start_forecast_scoring(
+    lake: Lakehouse, broker: Broker, pace: Streaming, since: datetime, model_path: str | None = None
+) -> StreamingQuery:
+    """Merge readings into silver, and keep a saved model's predictions from `since` on current.
+
+    This takes the place of `start_silver_merge` for the readings. The model is the newest version
+    under `model_path` when the stream starts, by default the lakehouse's own level forecast.
+    """
+    model = training.load_model(lake.spark, model_path or lake.model_path(training.FORECAST))
+    if lake.level_predictions.read().isEmpty():
+        training.store_predictions(lake, model, since)
+
+    def score(messages: DataFrame, _: int) -> None:
+        merged = merge_bronze(lake, READINGS, payloads.to_bronze(messages))
+        # A batch that is done again finds its readings stored already, but perhaps not yet scored.
+        unconfirmed = merged.where("change_kind != 'UNCHANGED' OR was_stored")
+        training.refresh_predictions(lake, model, since, unconfirmed)
+
+    writer = broker.stream(READINGS.topics, pace.batch_limit).writeStream.foreachBatch(score)
+    return start(writer, lake, lake.level_predictions.name, pace)
+
+
 def start_level_alerts(
-    lake: Lakehouse,
-    broker: Broker,
-    pace: Streaming,
-    stations: DataFrame,
-    default_threshold: float = 5.0,
+    lake: Lakehouse, broker: Broker, pace: Streaming, default_threshold: float = 5.0
 ) -> StreamingQuery:
     """Append an alert for each live reading above its station's typical high.
 
-    Stations that are unlisted or have no scale get the default. The thresholds are fixed when the
-    stream starts, so a later rebuild of the stations table does not disturb it.
+    Every batch reads the silver stations anew; those that are unlisted or have no scale get the
+    default. Each batch owns a partition of the alerts, so one that is done again adds nothing.
     """
-    thresholds = materialize(stations.select("station_id", "typical_high").dropna())
-    readings = _valid_readings(broker.stream([schemas.LIVE_READINGS_TOPIC], pace.batch_limit))
-    alerts = (
-        lookup_join(readings, thresholds, ["station_id"], ["kafka_offset", "item_pos"], how="left")
-        .withColumn("threshold", F.coalesce("typical_high", F.lit(float(default_threshold))))
-        .where("water_level > threshold")
-    )
-    return start(lake.level_alerts.stream_writer(alerts), lake, "level_alerts", pace)
-
-
-def _valid_readings(messages: DataFrame) -> DataFrame:
-    return READINGS.valid(READINGS.items(payloads.to_bronze(messages)))
+
+    def alert(readings: DataFrame, batch_no: int) -> None:
+        thresholds = lake.silver(STATIONS).read().select("station_id", "typical_high")
+        alerts = (
+            lookup_join(readings, thresholds, ["station_id"], ["kafka_offset", "item_pos"], "left")
+            .withColumn("threshold", F.coalesce("typical_high", F.lit(float(default_threshold))))
+            .where("water_level > threshold")
+            .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        )
+        lake.level_alerts.overwrite_partitions(alerts)
+
+    readings = _valid_readings(lake, broker.stream([schemas.LIVE_READINGS_TOPIC], pace.batch_limit))
+    return start(readings.writeStream.foreachBatch(alert), lake, lake.level_alerts.name, pace)
+
+
+def _valid_readings(lake: Lakehouse, messages: DataFrame) -> DataFrame:
+    return lake.ruled(READINGS).valid(READINGS.items(payloads.to_bronze(messages)))

@@ -25,6 +25,16 @@ def start(writer: DataStreamWriter, lake: Lakehouse, name: str, pace: Streaming)
     )
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until streams have ended. The first that fails stops the others and is raised."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_stateful(
     writer: DataStreamWriter, lake: Lakehouse, name: str, pace: Streaming, partitions: int
 ) -> StreamingQuery:
@@ -41,12 +51,19 @@ def start_stateful(
         lake.spark.conf.set(setting, usual)
 
 
-def upserting(aggregates: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
+def upserting(
+    aggregates: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    after_batch: Callable[[], None] | None = None,
+) -> DataStreamWriter:
     """A sink for the aggregates that each batch changed. They are totals, so repeats do no harm."""
 
     def store(changed: DataFrame, _: int) -> None:
         with cached(changed) as rows:
             table.upsert(rows, key)
+        if after_batch:
+            after_batch()
 
     return aggregates.writeStream.outputMode("update").foreachBatch(store)
 
