@@ -49,7 +49,8 @@ class ByteNetwork:
         )
         left = ranges(first_cells, chunk_counts)
         described = self.describe(np.maximum(strongest[left], strongest[left + 1]))
-        votes = np.add.reduceat(described.astype(float) @ self.output, offsets_of(chunk_counts)[:-1])
+        by_chunk = described.astype(float) @ self.output
+        votes = np.add.reduceat(by_chunk, offsets_of(chunk_counts)[:-1])
         return sigmoid(votes / chunk_counts + self.output_bias)
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
@@ -112,7 +113,8 @@ def gradient(network: ByteNetwork, chunks: np.ndarray, labels: np.ndarray) -> By
     at_hidden = np.outer(at_logit.repeat(per_text) / per_text, network.output) * (1 - described**2)
     at_pooled = at_hidden @ network.hidden.T
     # Only the bytes under each filter's peak matter. Sum the error by byte, filter and position.
-    under_peak = windows[np.arange(len(windows))[:, None, None], peaks[..., None] + np.arange(WIDTH)]
+    places = peaks[..., None] + np.arange(WIDTH)
+    under_peak = windows[np.arange(len(windows))[:, None, None], places]
     slots = under_peak.astype(np.intp).reshape(len(windows), -1) * (FILTERS * WIDTH)
     slots += np.arange(FILTERS * WIDTH)
     by_byte = np.bincount(slots.ravel(), at_pooled.repeat(WIDTH), 256 * FILTERS * WIDTH)

@@ -39,7 +39,7 @@ class BytePairEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._rules is None:
-            encoded = (self._tokenizer.encode(t, add_special_tokens=False) for t in to_strings(texts))
+            encoded = self._tokenizer.encode_batch_fast(to_strings(texts), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
         data, offsets = to_bytes(texts)
         rules = self._rules.take(byte_pairs(data))
@@ -70,6 +70,7 @@ class BytePairEncoder:
 def _splits_plainly(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     affixes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    reaching = ("lstrip", "rstrip", "single_word")
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -77,7 +78,7 @@ def _splits_plainly(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, affixes))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        and not any(token[flag] for token in settings["added_tokens"] for flag in reaching)
     )
 
 
@@ -88,7 +89,8 @@ def _cut_rules(added_tokens: list[bytes]) -> np.ndarray:
     rules = np.zeros((256, 256), np.uint8)
     rules[ord(" "), visible] = CUT_BEFORE
     rules[ord("\n"), visible] = CUT_BEFORE | CUT_BETWEEN
-    rules[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = CUT_BETWEEN
+    letters, marks = list(string.ascii_letters.encode()), list(string.punctuation.encode())
+    rules[np.ix_(letters, marks)] = CUT_BETWEEN
     for token in added_tokens:
         rules[list(token[:-1]), list(token[1:])] = 0
         rules[token[-1]] = 0

@@ -31,7 +31,8 @@ class Walks:
         """The walks with these numbers. A walk is the same whichever others are drawn with it."""
 
         def randoms(purpose: int, count: int) -> np.ndarray:
-            origins = mix(mix(np.array([3 * seed + purpose + 1], np.uint64)) + np.uint64(repetitions))
+            stream = mix(np.array([3 * seed + purpose + 1], np.uint64))
+            origins = mix(stream + np.array(repetitions, np.uint64))
             return mix(origins[:, None] + np.arange(count, dtype=np.uint64))
 
         # A walk needs two steps for a symbol on average. Later steps would mostly copy padding.

@@ -56,11 +56,12 @@ def training_sample(
     )
     with cached(rows):
         keys, room = [], max_bytes
-        for key, size in sorted(set(rows.select("key", F.octet_length("text")).distinct().collect())):
+        for key, size in sorted(rows.select("key", F.octet_length("text")).distinct().collect()):
             if size <= room:
                 keys.append(key)
                 room -= size
         chosen = rows.where(F.expr(f"key IN ({', '.join(map(str, keys)) or 'NULL'})"))
-        sample = chosen.groupBy("text").agg(F.max("label").alias("label"), F.min("key").alias("key"))
+        merged = F.max("label").alias("label"), F.min("key").alias("key")
+        sample = chosen.groupBy("text").agg(*merged)
         table = sample.toArrow().sort_by("key")
     return Examples(table["text"].combine_chunks(), table["label"].to_numpy().astype(bool))

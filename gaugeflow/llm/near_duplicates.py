@@ -141,7 +141,8 @@ def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     Each has its `root` and, as `weight`, how many of them that component has.
     """
     members = _with_roots(buckets.where("doc_id != pivot"), roots)
-    spans = with_group_values(members, "bucket", "doc_id", low=(F.min, "root"), high=(F.max, "root"))
+    extremes = {"low": (F.min, "root"), "high": (F.max, "root")}
+    spans = with_group_values(members, "bucket", "doc_id", **extremes)
     documents = spans.where("low < high").select("doc_id", "root").distinct()
     return with_group_values(documents, "root", "doc_id", weight=(F.sum, F.lit(1)))
 

@@ -151,7 +151,7 @@ class Encoder:
                 position -= len(piece)
 
     def _survives_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best and then leftmost first, gives them."""
+        """Whether merging two pieces' characters, best and then leftmost first, gives them back."""
         scores, parts = self._model.scores, list(left + right)
         while merges := [
             (-scores[joined], place)

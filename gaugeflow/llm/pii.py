@@ -67,7 +67,8 @@ def estimate_reliabilities(
     for _ in range(rounds):
         chances = sigmoid(log_odds(base_rate) + votes @ log_odds(reliability))
         right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)
-        reliability = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ abs(votes) + PRIOR_VOTES)
+        cast = counts @ abs(votes)
+        reliability = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (cast + PRIOR_VOTES)
         reliability = reliability.clip(*RELIABILITY_RANGE)
         base_rate = np.clip((counts @ chances + 1) / (counts.sum() + 2), *BASE_RATE_RANGE)
     return reliability, chances

@@ -65,7 +65,7 @@ def decode_blocks(blocks: Sequence[Block], frequencies: np.ndarray) -> list[np.n
     """The ids of each of any blocks that were coded with one table."""
     widths = frequencies.astype(np.uint64)
     starts = np.cumsum(widths) - widths
-    symbol_at = np.repeat(np.arange(len(widths), dtype=np.min_scalar_type(len(widths))), frequencies)
+    symbol_at = np.arange(len(widths), dtype=np.min_scalar_type(len(widths))).repeat(frequencies)
     states = np.concatenate([block.states for block in blocks])
     words = np.concatenate([*(block.words for block in blocks), np.zeros(1, np.uint32)])
     cursors = np.cumsum([0, *(len(block.words) for block in blocks[:-1])])

@@ -1,7 +1,7 @@
 """Word shingles: their sets, exact overlaps and circulant MinHash signatures.
 
 Words are split at ASCII white space, with A to Z in lower case. A text's set holds its distinct
-runs of `size` words; a shorter text's holds all its words as one, and a text without words has none.
+runs of `size` words. A shorter text has all its words as one, and one without words has none.
 """
 
 from collections.abc import Iterator
@@ -112,9 +112,10 @@ def sketch(text: Column | str, size: int, bands: int, rows: int, seed: int) -> C
             for coordinate in signatures.reshape(-1, rows, bands).swapaxes(0, 1):
                 keys = mix(keys + coordinate)
             offsets = pa.array(offsets_of([bands * bool(len(own)) for own in sets]), pa.int32())
+            digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
             fields = [
                 [len(own) for own in sets],
-                pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in sets], "binary"),
+                pa.array(digests, pa.binary()),
                 pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64)),
             ]
             return pa.StructArray.from_arrays(fields, SKETCH.names)

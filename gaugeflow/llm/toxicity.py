@@ -75,7 +75,8 @@ class Scorer:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        return pa.array(sigmoid(self.summaries(words) @ self._model.calibration) * (words.counts > 0))
+        scores = sigmoid(self.summaries(words) @ self._model.calibration)
+        return pa.array(np.where(words.counts > 0, scores, 0.0))
 
     def summaries(self, words: Words) -> np.ndarray:
         """For each text, what the calibration weighs. A word that it repeats counts once."""
@@ -85,7 +86,8 @@ class Scorer:
         texts, margins = pairs >> 32, margins[pairs & 0xFFFFFFFF]
         margins = margins[np.lexsort((-margins, texts))]
         ranks = np.arange(len(texts)) - np.searchsorted(texts, texts)
-        worst, counted = np.full((len(words.counts), WORST_WORDS), MARGIN_RANGE[0]), ranks < WORST_WORDS
+        worst = np.full((len(words.counts), WORST_WORDS), MARGIN_RANGE[0])
+        counted = ranks < WORST_WORDS
         worst[texts[counted], ranks[counted]] = margins[counted]
         return np.column_stack([worst, np.log1p(words.counts / 100), np.ones(len(worst))])
 
@@ -160,7 +162,8 @@ def _fit(
 ) -> ToxicityModel:
     """Separate the words that were blamed more often than cleared from those that were not."""
     insults = np.argsort(-balance, kind="stable")[: np.count_nonzero(balance > 0)]
-    commonest, clean = vocabulary[insults[: max(size // 2, 1)]].tolist(), np.flatnonzero(balance < 0)
+    commonest = vocabulary[insults[: max(size // 2, 1)]].tolist()
+    clean = np.flatnonzero(balance < 0)
     likeness = SubsequenceKernel(commonest).blocks(vocabulary[clean].tolist())
     clean = clean[np.argsort(-np.concatenate([[], *(rows.max(axis=1) for rows in likeness)]))]
     landmarks = commonest + vocabulary[clean[: size - len(commonest)]].tolist()
@@ -186,13 +189,15 @@ def _sharpen(cosines: np.ndarray) -> np.ndarray:
 
 
 def nystrom_map(gram: np.ndarray) -> np.ndarray:
-    """Turns kernel values with the landmarks into features whose products approximate the kernel."""
+    """Maps kernel values with the landmarks to features whose products approximate the kernel."""
     values, vectors = np.linalg.eigh(gram)
     useful = values > 1e-8 * values.max()
     return vectors[:, useful] / np.sqrt(values[useful])
 
 
-def linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def linear_svm(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The normal and bias that minimise squared hinge loss, by Newton steps on the violators."""
     design = np.column_stack([features, np.ones(len(features))])
     violators = np.ones(len(design), bool)

@@ -141,7 +141,8 @@ def _candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
             start = split["number"] * split_bytes
             with open_file(split["path"]) as file:
                 archive = ArchiveRange(file, start, start + split_bytes)
-                links = [(at, to) for at in archive.magic_offsets() if (to := archive.successor(at))]
+                probed = ((offset, archive.successor(offset)) for offset in archive.magic_offsets())
+                links = [(offset, successor) for offset, successor in probed if successor]
             if links:
                 offsets, successors = map(np.array, zip(*links))
                 yield pa.record_batch(
@@ -201,5 +202,5 @@ def _follow(path: str, offset: int, split_bytes: int, strict: bool) -> Iterator[
                 if strict:
                     raise ValueError(f"{path} has no whole record at offset {offset}")
                 return
-            yield {"path": path, "offset": offset, **parse_record(archive.record(offset, successor))}
+            yield {"path": path, "offset": offset} | parse_record(archive.record(offset, successor))
             offset = successor

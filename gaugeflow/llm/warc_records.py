@@ -46,7 +46,8 @@ def format_record(
         "Content-Length": len(block),
     }
     if refers_to is not None:
-        fields |= {"WARC-Refers-To": f"<urn:page:{refers_to}:{digest}>", "WARC-Profile": SAME_PAYLOAD}
+        fields["WARC-Refers-To"] = f"<urn:page:{refers_to}:{digest}>"
+        fields["WARC-Profile"] = SAME_PAYLOAD
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return f"WARC/1.1\r\n{header}\r\n".encode() + block + BLANK_LINE
 
