@@ -39,7 +39,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = docs.select(F.struct("*").alias("old"), redacted.alias("redacted"))
     row = F.col("old").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.expr("if(redacted != old.text, length(redacted), old.n_chars)"))
+        length = F.expr("if(redacted != old.text, length(redacted), old.n_chars)")
+        row = row.withField("n_chars", length)
     return rows.select(row.alias("row")).select("row.*")
 
 
