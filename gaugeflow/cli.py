@@ -59,6 +59,11 @@ class Run:
             raise SystemExit("--end-date needs a --start-date")
         return (first, last or self.args.as_of.date()) if first else None
 
+    def measure(self, layer: str, job: Callable[[Lakehouse], runs.Flow]) -> None:
+        """Run one layer's job, and log its time and rows."""
+        with runs.layer_meter(self.lake) as measure:
+            measure(layer, partial(job, self.lake))
+
     def show(self, rows: DataFrame) -> None:
         """Write a result whole into the new folder `--output`, or else print its first rows."""
         if self.args.output:
@@ -134,19 +139,19 @@ def _load_regions(run: Run) -> None:
 def _silver(run: Run) -> None:
     """Bring silver up to date with bronze."""
     if run.args.full:
-        silver.build_silver(run.lake)
+        run.measure("silver", silver.build_silver)
         run.show(silver.accounts(run.lake))
         return
     if run.args.archives:
         silver.merge_archives(run.lake)
-    silver.update_silver(run.lake)
+    run.measure("silver", silver.update_silver)
 
 
 def _revalidate(run: Run) -> None:
     """Bring silver, its quarantines and gold in line with changed field rules."""
     run.show(revalidation.revalidate_silver(run.lake))
     if run.lake.fact_water_levels.exists():
-        gold.build_gold(run.lake)
+        run.measure("gold", gold.build_gold)
         gold.register_gold(run.lake)
 
 
@@ -168,9 +173,9 @@ def _gold(run: Run) -> None:
     if run.dates:
         gold_refresh.rebuild_range(run.lake, *run.dates)
     elif run.args.full:
-        gold.build_gold(run.lake)
+        run.measure("gold", gold.build_gold)
     else:
-        gold_refresh.update_gold(run.lake)
+        run.measure("gold", gold_refresh.update_gold)
     gold.register_gold(run.lake)
 
 

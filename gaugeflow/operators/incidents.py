@@ -45,7 +45,8 @@ def merge_spells(spells: DataFrame, key: str, max_gap: timedelta = timedelta())
 def silences(active_spells: DataFrame, as_of: datetime, max_silence: timedelta) -> DataFrame:
     """The gaps after each topic's spells of activity. One that lasts until `as_of` has no end."""
     resumed = F.lead("start").over(Window.partitionBy("topic").orderBy("start"))
-    gaps = active_spells.select("topic", F.col("end").alias("silent_from"), resumed.alias("silent_until"))
+    ended = F.col("end").alias("silent_from")
+    gaps = active_spells.select("topic", ended, resumed.alias("silent_until"))
     end = F.coalesce("silent_until", F.lit(as_of))
     return gaps.where(~follows_within("silent_from", end, max_silence)).withColumn(
         "silent_minutes", elapsed("silent_from", end, MINUTE)
@@ -64,11 +65,12 @@ def call_incidents(call_health: DataFrame) -> DataFrame:
 
 
 def lag_incidents(silences: DataFrame, as_of: datetime, alerts: Alerts = Alerts()) -> DataFrame:
-    """An incident for each business day on which a silence took up too much of the business hours."""
+    """An incident for each day on which a silence took up too much of the business hours."""
     until = F.coalesce("silent_until", F.lit(as_of))
     days = F.sequence(period_index("silent_from", DAY), period_index(until, DAY))
     weekday = F.weekday(F.date_from_unix_date(F.col("day").cast("int")))
-    opens, closes = (shifted(period_start(F.col("day"), DAY), n * HOUR) for n in alerts.business_hours)
+    day_start = period_start(F.col("day"), DAY)
+    opens, closes = (shifted(day_start, hour * HOUR) for hour in alerts.business_hours)
     pieces = (
         silences.withColumn("day", F.explode(days))
         .where(weekday.isin([WEEKDAYS.index(name) for name in alerts.business_days]))

@@ -28,12 +28,13 @@ def travel_times(
         .agg(F.max_by("water_level", "reading_datetime").alias("level"))
         .transform(lookup_join, rivers, ["station_id"], ["hour"], "inner")
     )
-    leaders = _blocks(hourly, 0).toDF("river_name", "block", "station_a", "levels_a")
-    followers = _blocks(hourly, max_lag_hours).toDF("river_name", "block", "station_b", "levels_b")
+    meeting = ["river_name", "block"]
+    leaders = _blocks(hourly, 0).toDF(*meeting, "station_a", "levels_a")
+    followers = _blocks(hourly, max_lag_hours).toDF(*meeting, "station_b", "levels_b")
     lags = F.sequence(F.lit(-max_lag_hours), F.lit(max_lag_hours))
     level_b = F.col("levels_b")[F.col("slot") + F.col("lag_hours") + max_lag_hours]
     matches = (
-        lookup_join(leaders, materialize(followers), ["river_name", "block"], ["station_a"], "inner")
+        lookup_join(leaders, materialize(followers), meeting, ["station_a"], how="inner")
         .where("station_a < station_b")
         .select("*", F.explode(lags).alias("lag_hours"))
         .select("*", F.posexplode("levels_a").alias("slot", "level_a"))
@@ -58,15 +59,11 @@ def _blocks(hourly: DataFrame, margin: int) -> DataFrame:
     first, last = (F.floor((F.col("hour") + shift) / BLOCK_HOURS) for shift in (-margin, margin))
     start = F.col("block") * BLOCK_HOURS
     hours = F.sequence(start - margin, start + BLOCK_HOURS + margin - 1)
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "level")))
+    # Passing the map through a lambda builds it once rather than for every hour.
+    levels = F.transform(F.array(by_hour), lambda known: F.transform(hours, lambda h: known[h]))
     return (
         hourly.withColumn("block", F.explode(F.sequence(first, last)))
         .groupBy("river_name", "block", "station_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "level"))).alias("by_hour"))
-        .select(
-            "river_name",
-            "block",
-            "station_id",
-            # Passing the map through a lambda builds it once rather than for every hour.
-            F.transform(F.array("by_hour"), lambda known: F.transform(hours, lambda h: known[h]))[0],
-        )
+        .agg(levels[0])
     )

@@ -41,7 +41,8 @@ def build_gold(lake: Lakehouse) -> Flow:
 
 def readings_to_score(lake: Lakehouse, dates: Dates | None = None) -> DataFrame:
     """Silver's readings and, since gold keeps more years, the fact's from before silver begins."""
-    table, fact, limit = lake.silver(READINGS), lake.fact_water_levels, lake.expired_before("silver")
+    table, fact = lake.silver(READINGS), lake.fact_water_levels
+    limit = lake.expired_before("silver")
     readings = table.read_dates(dates).select(*READING_COLUMNS)
     if limit is None:
         return readings

@@ -175,7 +175,12 @@ def apply_retention(lake: Lakehouse, as_of: date) -> None:
     The limits are noted first, so that no later build of gold takes silver for its whole history.
     """
     dated_tables = {
-        "silver": (lake.confirmations, lake.silver(READINGS), lake.ml_features, lake.measure_series),
+        "silver": (
+            lake.confirmations,
+            lake.silver(READINGS),
+            lake.ml_features,
+            lake.measure_series,
+        ),
         "gold": (lake.fact_water_levels, lake.fact_daily_summary, lake.fact_flood_events),
     }
     for layer, tables in dated_tables.items():

@@ -51,11 +51,13 @@ def _align_silver(lake: Lakehouse, entity: Entity, items: DataFrame) -> dict[str
     table = lake.silver(entity)
     table.recover()
     with materialized(lake.ruled(entity).current(items)) as wanted:
-        key, columns = [*entity.key, *table.partition_by], entity.attributes
-        compared = changes.differences(table.read(), wanted, key, updated=columns, other=entity.version)
+        key = [*entity.key, *table.partition_by]
+        columns = {"updated": entity.attributes, "redelivered": entity.version}
+        compared = changes.differences(table.read(), wanted, key, **columns)
         counts = {name: F.count_if(name) for name in ("inserted", "updated", "deleted")}
         counts["rows_out"] = F.count_if(~F.col("deleted"))
-        figures = _rewrite(table, wanted, compared, "inserted OR updated OR deleted OR other", counts)
+        differs = "inserted OR updated OR deleted OR redelivered"
+        figures = _rewrite(table, wanted, compared, differs, counts)
     if entity is READINGS:
         lake.confirmations.clear()
     lake.catalog.refresh(table)

@@ -8,7 +8,8 @@ WITH deliveries AS (
         (kafka_topic, kafka_partition, kafka_offset, item_pos) AS place,
         station_id IS NOT NULL AND reading_datetime IS NOT NULL AS has_key,
         (has_key AND water_level BETWEEN -10 AND 50) IS TRUE AS was_valid,
-        (has_key AND water_level BETWEEN -5 AND 100) IS TRUE AS is_valid
+        -- File statistics leave NaN out, so DuckDB may skip a bound that only NaN exceeds.
+        (has_key AND water_level BETWEEN -5 AND 100 AND NOT isnan(water_level)) IS TRUE AS is_valid
     FROM {{typed_readings}}
     UNION ALL
     SELECT
@@ -35,7 +36,8 @@ WITH deliveries AS (
         count(*) FILTER (NOT is_valid) AS quarantined,
         count(*) FILTER (is_valid AND NOT was_valid) AS released,
         count(*) FILTER (was_valid AND NOT is_valid) AS newly_quarantined,
-        last(content ORDER BY changed NULLS FIRST, broker_time, place) FILTER (was_valid) AS earlier,
+        last(content ORDER BY changed NULLS FIRST, broker_time, place) FILTER (was_valid)
+            AS earlier,
         last(content ORDER BY changed NULLS FIRST, broker_time, place) FILTER (is_valid) AS later
     FROM deliveries
     GROUP BY table_name, key

@@ -19,7 +19,8 @@ WITH series AS (
 )
 SELECT
     * EXCLUDE declared,
-    water_level - lag(water_level) OVER (PARTITION BY station_id, measure_id ORDER BY reading_datetime)
+    water_level
+        - lag(water_level) OVER (PARTITION BY station_id, measure_id ORDER BY reading_datetime)
         AS level_change,
     declared IS NOT NULL AS is_declared,
     declared.period_seconds AS period_seconds,

@@ -91,7 +91,8 @@ def stream_level_alerts(
     """Watch the live readings; gives an alert for each one above its station's threshold."""
     feeds, lake = Feeds(spark, folder), Lakehouse.scratch(spark)
     lake.silver(STATIONS).overwrite(feeds.silver(STATIONS))
-    readings.start_level_alerts(lake, feeds.broker(), CATCH_UP, default_threshold).awaitTermination()
+    query = readings.start_level_alerts(lake, feeds.broker(), CATCH_UP, default_threshold)
+    query.awaitTermination()
     return lake.level_alerts.read().drop("batch_no")
 
 

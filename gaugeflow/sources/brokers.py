@@ -146,8 +146,9 @@ class FolderBroker:
         route = F.when(F.isnull("msg_key"), spread).otherwise(F.hash("msg_key"))
         partition = ["topic", "msg_partition"]
         routed = messages.withColumn("msg_partition", F.pmod(route, F.lit(self.partitions)))
+        sort = routed.orderBy if order else routed.sortWithinPartitions
         ordered = materialize(
-            (routed.orderBy(*partition, *order) if order else routed.sortWithinPartitions(*partition))
+            sort(*partition, *order)
             .select(*partition, "msg_key", "payload")
             .withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
         )

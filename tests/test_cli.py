@@ -6,12 +6,22 @@ from pathlib import Path
 
 import pytest
 
-from gaugeflow import cli
+from gaugeflow import cli, schemas
 from gaugeflow.config import Config, load_config
+from gaugeflow.operators.entities import ENTITIES, STATIONS
 from gaugeflow.queries import dashboards
-from gaugeflow.reports import REPORTS
+from gaugeflow.reports import REPORTS, Scope
 from gaugeflow.sources.brokers import FolderBroker
-from tests.build import at, message, messages, reading_message, station_message, time_text, tuples
+from tests.build import (
+    at,
+    frame,
+    message,
+    messages,
+    reading_message,
+    station_message,
+    time_text,
+    tuples,
+)
 from tests.compare import data_files
 
 WARNING = {
@@ -22,6 +32,71 @@ WARNING = {
     "timeMessageChanged": time_text(at(hours=30)),
 }
 
+# For each report a column, and its sorted values or their number. Both stations report hourly for
+# four days. A is high in hours 1 to 28 and 57 to 84, and B in hours 11 to 18 and 67 to 74.
+REPORTED = {
+    "total_stations": ("total_stations", [2]),
+    "top_stations": ("high_risk_events", [16, 56]),
+    "top_risk_stations": ("high_risk_events", [16, 56]),
+    "station_map": ("high_risk_events", [16, 56]),
+    "station_grid": ("high_risk_events", [72]),
+    "regional_ranking": ("flood_event_count", [2, 2]),
+    "risk_by_region": ("risk_events", [16, 56]),
+    "risk_heatmap": ("risk_events", [16, 56]),
+    "regional_daily_trends": ("total_readings", [24] * 8),
+    "daily_level_trend": ("full_date", 4),
+    "filtered_trends": ("reading_count", [24] * 8),
+    "flood_event_stats": ("avg_duration", [7, 27]),
+    "event_duration_histogram": ("event_duration_hours", [7, 27]),
+    "event_severity_counts": ("event_count", [4]),
+    "stations": ("station_id", ["A", "B"]),
+    "readings": ("station_id", ["A"] * 24 + ["B"] * 24),
+    "latest_readings": ("reading_datetime", [at(hours=95)] * 2),
+    "enriched_readings": ("river_name", [None] * 96 + ["WEND"] * 96),
+    "active_warnings": ("flood_id", ["W"]),
+    "stations_as_of": ("station_id", ["A", "B"]),
+    "readings_as_of": ("station_id", 192),
+    "station_history": ("typical_high", [1.0, 1.9]),
+    "reading_revisions": ("station_id", []),
+    "hourly_levels": ("is_interpolated", [False] * 192),
+    "trailing_features": ("readings_3h", [1, 1, 2, 2, 3, 3] + [4] * 186),
+    "level_percentiles": ("reading_count", [96, 96]),
+    "warning_lifecycles": ("started_at", [at(hours=30)]),
+    "warning_coverage": ("warning_count", [0, 0, 0, 1]),
+    "false_alarms": ("false_alarms", [0]),
+    "level_warning_correlation": ("warned_count", [31]),
+    "stations_in_flood_areas": ("station_id", []),
+    "flood_area_status": ("active_warnings", [1]),
+    "hotspots": ("hotspot_size", [1] + [2] * 6),
+    "travel_times": ("lag_hours", []),
+    "level_anomalies": ("station_id", []),
+    "level_spikes": ("station_id", []),
+    "stuck_sensors": ("station_id", []),
+    "reading_gaps": ("station_id", []),
+    "daily_completeness": ("complete_stations", [1]),
+    "duplicate_stations": ("station_id", []),
+    "orphans": ("missing_id", []),
+    "summary_differences": ("finding", []),
+    "quarantine_summary": ("table_name", []),
+    "warning_verdicts": ("kafka_offset", 1),
+    "schema_drift": ("topic", 26),
+    "recent_checks": ("check_name", []),
+    "pass_rates": ("check_count", []),
+    "station_freshness": ("is_stale", [False, False]),
+    "station_coverage": ("stations_day", [2] * 4),
+    "delivery_delays": ("delivery_count", [192]),
+    "volume": ("record_count", [5] + [48] * 4),
+    "payload_item_counts": ("item_count", [1, 1, 2, 192]),
+    "load_activity": ("record_count", [2, 5, 192]),
+    "storage": ("rows", [4, 8, 192, 192, 192]),
+    "feed_health": ("feed", []),
+    "ingest_progress": ("rows_processed", [0, 1, 1, 1, 2]),
+    "dead_letters": ("reason", []),
+    "publish_rates": ("topic", []),
+    "layer_runs": ("layer", ["gold", "silver"]),
+    "job_history": ("job", ["bronze", "gold", "load-regions", "silver"]),
+}
+
 
 @pytest.fixture(scope="module")
 def home(tmp_path_factory):
@@ -35,7 +110,7 @@ def run(spark, home):
     sent = messages(
         spark,
         station_message("A", riverName="Wend", catchmentName="Vale"),
-        station_message("B", high=1.9),
+        station_message("B", high=1.9, measures=[{"periodSeconds": 3600}]),
         reading_message(*levels),
         message("flood-warnings", [WARNING]),
         message("flood-areas", [{"@id": "id/meadow", "riverName": "wend"}]),
@@ -73,8 +148,16 @@ def test_gold_is_stored_in_the_set_format_and_answers_sql(run, home):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_the_stored_tables(run, name):
-    assert run("report", name, "--as-of", "2025-01-01").columns
+def test_every_report_gives_its_rows_from_the_stored_tables(run, name):
+    column, expected = REPORTED[name]
+    found = [value for value, in tuples(run("report", name, "--as-of", "2025-01-02"), column)]
+    assert (len(found) if isinstance(expected, int) else found) == expected
+
+
+def test_the_stations_report_is_not_cut_off(spark, lake):
+    listed = [{"station_id": str(number)} for number in range(600)]
+    lake.silver(STATIONS).overwrite(frame(spark, schemas.SILVER_STATIONS, listed))
+    assert REPORTS["stations"](Scope(lake, at())).count() == 600
 
 
 def test_reports_are_narrowed_by_dates_and_filters(run):
@@ -117,6 +200,7 @@ def test_every_way_of_building_gives_the_same_ranking(run):
         ("layers", "--full"),
         ("gold", "--start-date", "2025-01-02", "--end-date", "2025-01-03"),
         ("features",),
+        ("revalidate",),
         ("compact",),
         ("expire", "--as-of", "2027-01-01"),
     )
@@ -136,13 +220,34 @@ def test_saved_models_score_each_stations_newest_reading(run):
         assert tuples(rows, rows.columns[0], "reading_datetime") == newest
 
 
-@pytest.mark.parametrize("name", [*cli.BROKER_STREAMS, "level-alerts", "call-health"])
+@pytest.mark.parametrize("name", [*cli.BROKER_STREAMS, "feed-silences", "call-health"])
 def test_every_stream_catches_up_and_keeps_a_checkpoint(run, home, name):
     before = set((home / "lake/checkpoints").iterdir())
     run("stream", name, "--once")
     assert len(set((home / "lake/checkpoints").iterdir()) - before) == 1
 
 
+def test_streams_with_several_parts_fill_their_tables(run):
+    run("train", "--cutoff", "2025-01-04")
+    run("stream", "forecasts", "--once", "--since", "2025-01-04")
+    run("stream", "incidents", "--once")
+    assert run("sql", "SELECT * FROM level_predictions").count() == 48
+    first_day = run("sql", "SELECT * FROM incidents WHERE ended_at < '2025-01-02 00:00:00Z'")
+    assert tuples(first_day, "alert_kind", "duration_minutes") == [("DATA_LAG", 480)] * 4
+
+
+def test_a_backup_is_restored_into_another_root(spark, run, home):
+    run("backup", str(home / "vault"), "--table", "gold/fact_water_levels")
+    run("restore-backup", str(home / "vault"), "--root", str(home / "second"))
+    assert spark.read.orc(str(home / "second/gold/fact_water_levels")).count() == 192
+
+
+def test_measures_are_stored_and_nothing_waits_to_be_sent_again(run):
+    run("measures")
+    assert tuples(run("sql", "SELECT DISTINCT measure_id FROM measure_series")) == [("UNKNOWN",)]
+    assert run("resend").isEmpty()
+
+
 def test_a_failed_job_is_logged_with_its_cause(run):
     with pytest.raises(ValueError):
         run("extract")
@@ -152,7 +257,10 @@ def test_a_failed_job_is_logged_with_its_cause(run):
 
 def test_the_example_settings_show_the_defaults():
     example = load_config(Path(__file__).parents[1] / "gaugeflow.example.toml")
-    assert example.quality == Config().quality
+    assert (example.quality, example.alerts) == (Config().quality, Config().alerts)
+    assert example.service.feeds == Config().service.feeds
+    for entity in ENTITIES:
+        assert entity.with_rules(example.rules.get(entity.name, {})) == entity
 
 
 def test_a_mistyped_setting_is_refused(tmp_path):

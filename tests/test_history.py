@@ -40,8 +40,8 @@ def test_a_warnings_course_follows_its_own_clock(spark):
         for hour, level in reversed(list(enumerate(severities)))
     ]
     assert tuples(history.warning_lifecycles(frame(spark, schemas.WARNING_ITEMS, items * 2))) == [
-        ("ended", 4, at(), "Flood Alert", "Flood Warning", 1.0, at(hours=3)),
-        ("revived", 3, at(), "Severe Flood Warning", "Severe Flood Warning", 0.0, None),
+        ("ended", 4, at(), "Flood Alert", "Flood Warning", 1.0, at(hours=3), "STOOD_DOWN"),
+        ("revived", 3, at(), "Severe Flood Warning", "Severe Flood Warning", 0.0, None, None),
     ]
 
 

@@ -10,7 +10,7 @@ from gaugeflow import schemas
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import features
 from gaugeflow.operators.entities import READINGS, STATIONS
-from gaugeflow.plans import gold, gold_refresh, silver
+from gaugeflow.plans import gold, gold_refresh, layers, maintenance, silver
 from gaugeflow.streaming.bronze import land_available
 from tests.build import (
     at,
@@ -41,6 +41,10 @@ def list_stations(lake, *names):
     silver.merge_items(lake, STATIONS, items)
 
 
+def stored_files(*tables):
+    return {path for table in tables for path in data_files(table.path)}
+
+
 def assert_gold_is_as_if_rebuilt(lake):
     rebuilt = Lakehouse.scratch(lake.spark)
     gold.store_star(rebuilt, lake.silver(READINGS).read(), gold.station_dimension(lake))
@@ -76,7 +80,10 @@ def test_a_merge_that_brings_nothing_newer_rewrites_nothing(lake, merge):
 def test_a_confirmed_level_is_not_replaced_by_a_delivery_from_before_the_confirmation(lake, merge):
     for offset, level in ((1, 2.0), (3, 2.0), (2, 9.0)):
         merge(("A", at(), level), kafka_offset=offset)
+    assert tuples(silver.confirmed_readings(lake), "water_level", "kafka_offset") == [(2.0, 3)]
+    silver.fold_confirmations(lake)
     assert tuples(lake.silver(READINGS).read(), "water_level", "kafka_offset") == [(2.0, 3)]
+    assert lake.confirmations.read().isEmpty()
 
 
 def test_on_a_full_tie_the_incoming_delivery_wins(merge):
@@ -190,3 +197,63 @@ def test_a_station_that_is_listed_late_is_scored_although_no_reading_is_new(lake
     list_stations(lake, "A")
     gold_refresh.update_gold(lake)
     assert tuples(lake.fact_flood_events.read(), "station_key") == [("A",)]
+
+
+def test_updates_after_a_full_build_do_only_what_is_new(lake, broker, send):
+    def update(*sent):
+        send(*sent)
+        land_available(lake, broker)
+        return silver.update_silver(lake), gold_refresh.update_gold(lake)
+
+    month = [("A", at(hours=hour), 0.5) for hour in range(0, 31 * 24, 6)]
+    send(station_message("A"), reading_message(*month))
+    land_available(lake, broker)
+    assert silver.build_silver(lake) == (125, 125)
+    gold.build_gold(lake)
+    large = (lake.silver(READINGS), lake.ml_features, lake.fact_water_levels)
+    built, unpacked = stored_files(*large, *lake.star_tables), stored_files(lake.items(READINGS))
+
+    assert update() == ((0, 0), (0, 0))
+    assert stored_files(lake.items(READINGS)) == unpacked
+    assert update(reading_message(*month, sent=at(days=40))) == ((124, 0), (0, 0))
+    assert stored_files(*large, *lake.star_tables) == built
+
+    assert update(reading_message(("A", at(days=10), 2.0), sent=at(days=41))) == ((1, 1), (1, 1))
+    for table in large:
+        rewritten = stored_files(table) - built
+        assert [path.parent.name for path in rewritten] == ["slice=2"]
+        assert len(stored_files(table)) == 8
+    assert_features_are_as_if_rebuilt(lake)
+    assert_gold_is_as_if_rebuilt(lake)
+
+
+def test_the_years_that_only_gold_keeps_survive_every_rebuild_and_are_rescored(lake, merge):
+    def high_days():
+        return tuples(lake.fact_daily_summary.read(), "time_key", "high_risk_readings")
+
+    list_stations(lake, "A")
+    merge(*(("A", at(days=-365 * years), 2.0) for years in (0, 3, 6)))
+    gold_refresh.update_gold(lake)
+    maintenance.apply_retention(lake, at().date())
+    assert lake.silver(READINGS).read().count() == 1
+
+    gold.build_gold(lake)
+    gold_refresh.rebuild_range(lake, date(2022, 1, 1), date(2022, 1, 31))
+    assert high_days() == [(20220102, 1), (20250101, 1)]
+    assert lake.dim_time.read().where("time_key = 20220102").count() == 1
+
+    rescaled = frame(lake.spark, schemas.STATION_ITEMS, [station_item("A", (0.0, 2.5, 3.0))])
+    silver.merge_items(lake, STATIONS, rescaled)
+    gold_refresh.update_gold(lake)
+    assert high_days() == [(20220102, 0), (20250101, 0)]
+    assert lake.fact_flood_events.read().isEmpty()
+
+
+def test_a_layer_that_fails_is_logged_with_its_cause(lake, broker, send):
+    send(station_message("A"))
+    with pytest.raises(silver.EmptyTable):
+        layers.run_layers(lake, broker, full=True)
+    assert tuples(lake.layer_runs.read(), "layer", "rows_in", "has_failed", "error") == [
+        ("bronze", 1, False, None),
+        ("silver", None, True, "EmptyTable: there are no readings"),
+    ]

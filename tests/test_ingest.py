@@ -11,9 +11,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
+from gaugeflow.config import FEEDS, Service
 from gaugeflow.operators import payloads, requests
 from gaugeflow.operators.entities import READINGS
-from gaugeflow.plans import ingest, silver
+from gaugeflow.plans import extraction, ingest, silver
 from gaugeflow.sources import brokers, service
 from gaugeflow.sources.database import DatabaseTable
 from tests.build import READINGS_DDL, at, delivery, frame, message, messages, reading_item, tuples
@@ -80,8 +81,8 @@ def test_each_request_has_one_outcome_and_good_responses_are_published_whole(spa
         for number, (endpoint, statuses, text) in enumerate(recorded)
         for attempt, status in enumerate(statuses, 1)
     ]
-    planned = service.recorded_requests(frame(spark, schemas.API_CALLS, calls))
-    outcomes = ingest.extract(lake, planned, service.RecordedClient(), broker)
+    planned = service.recorded_requests(frame(spark, schemas.API_CALLS, calls), retries=3)
+    outcomes = extraction.extract(lake, planned, service.RecordedClient(), broker)
     assert [row[2:] for row in tuples(outcomes)] == [
         (3, "flood-warnings", "PUBLISHED"),
         (4, "flood-warnings", "FAILED"),
@@ -102,19 +103,63 @@ def test_a_task_that_is_lost_midway_neither_loses_nor_repeats_a_response(spark,
             yield {"http_status": 200, "response_body": f'{{"id": {request["request_id"]}}}'}
 
     planned = frame(spark, schemas.API_CALLS, [(0, n, 1, at(), "id/floods") for n in range(6)])
-    ingest.extract(lake, planned.coalesce(2), Dying(), broker)
+    extraction.extract(lake, planned.coalesce(2), Dying(), broker)
     assert tuples(broker.read(), "payload") == [(b'{"id": %d}' % n,) for n in range(6)]
 
 
-def test_a_poll_asks_for_every_feed_and_each_stations_history(spark):
+def test_each_feed_is_due_on_its_own_schedule_with_its_own_query(spark):
     stations = frame(spark, "station_id string", [("A",), ("A",), (None,)])
-    histories = requests.history_requests(stations, date(2025, 3, 2), 7)
-    planned = requests.poll_requests(spark, histories)
-    routed = planned.withColumn("topic", requests.topic_of(planned.endpoint))
-    queries = dict(tuples(routed, "topic", "query_string"))
-    assert planned.count() == 5
-    assert sorted(queries) == sorted(schemas.TOPICS)
-    assert queries["historical-readings"].startswith("startdate=2025-02-23&enddate=2025-03-02")
+    polls = requests.due_polls(FEEDS, stations, at(days=60, minutes=50), at(days=60, minutes=60))
+    assert polls.where(polls.topic != requests.topic_of(polls.endpoint)).isEmpty()
+    week = "startdate=2025-02-23&enddate=2025-03-02"
+    assert tuples(polls, "endpoint", "due_at", "query_string") == [
+        ("data/readings", at(days=60), "latest=True&_limit=2000"),
+        ("data/readings", at(days=60, hours=1), "latest=True&_limit=2000"),
+        ("id/floodAreas", at(days=60), ""),
+        ("id/floods", at(days=60, minutes=45), "_limit=1000"),
+        ("id/floods", at(days=60, hours=1), "_limit=1000"),
+        ("id/stations", at(days=60), "_limit=5000&_view=full"),
+        ("id/stations/A/readings", at(days=60), f"{week}&_sorted=True"),
+    ]
+
+
+def test_an_outage_of_one_topic_loses_repeats_and_fetches_again_nothing(spark, lake, broker):
+    class Answering:
+        def answers(self, request):
+            status = 404 if request["topic"] == "flood-areas" else 200
+            yield {"http_status": status, "response_body": '{"items": []}'}
+
+    class WithoutStations:
+        def publish(self, messages):
+            if not messages.where("topic = 'stations'").isEmpty():
+                raise ConnectionError("made up")
+            broker.publish(messages)
+
+    def poll(now, target):
+        due = requests.due_polls(FEEDS, frame(spark, "station_id string", []), now, now)
+        planned = extraction.outstanding(lake, due).withColumn("request_id", F.xxhash64("*"))
+        outcomes = extraction.extract(lake, planned, Answering(), target, Service(retries=1))
+        return dict(tuples(outcomes, "topic", "outcome"))
+
+    expected = {"flood-areas": "FAILED", "flood-warnings": "PUBLISHED"}
+    in_outage = poll(at(), WithoutStations())
+    assert in_outage == {**expected, "stations": "UNSENT", "water-levels": "PUBLISHED"}
+    assert poll(at(minutes=20), broker) == expected
+    assert tuples(broker.read().groupBy("topic").count()) == [
+        ("flood-warnings", 2),
+        ("stations", 1),
+        ("water-levels", 1),
+    ]
+    sends = lake.publish_log.read().where("topic = 'stations'")
+    assert [row[1:] for row in tuples(sends, "run_started", "attempt", "error")] == [
+        (1, "ConnectionError: made up"),
+        (2, "ConnectionError: made up"),
+        (1, None),
+    ]
+    rates = tuples(extraction.publish_rates(sends))
+    assert [run[2:] for run in rates] == [(0, 1, 100, True), (1, 0, 0, False)]
+    assert dict(tuples(lake.last_successes.read()))["id/floods"] == at(minutes=15)
+    assert lake.outbox.read().isEmpty()
 
 
 def test_only_the_dates_that_lack_readings_are_asked_for_again(spark):

@@ -17,6 +17,10 @@ def tide(station, hours):
     return [(station, at(hours=hour), 1 + math.sin(hour / 12)) for hour in hours]
 
 
+def saved_forecast(lake):
+    return training.load_model(lake.spark, lake.model_path(training.FORECAST))
+
+
 def test_later_readings_never_change_a_forecasts_features(spark):
     stations = random_series(seed=6)
     halves = {name: rows[: len(rows) // 2] for name, rows in stations.items()}
@@ -32,7 +36,7 @@ def test_the_forecast_learns_from_before_the_cutoff_only_and_is_saved(spark, lak
     def train(later):
         readings = frame(spark, READINGS_DDL, tide("A", range(200)) + later)
         predictions = training.train_forecast(lake, readings, CUTOFF)
-        return predictions, training.load_model(lake, training.FORECAST).stages[-1].coefficients
+        return predictions, saved_forecast(lake).stages[-1].coefficients
 
     predictions, weights = train(tide("unseen", range(200, 300)))
     _, other_weights = train([("A", at(hours=hour), 40.0) for hour in range(200, 210)])
@@ -49,7 +53,7 @@ def test_held_out_predictions_use_the_readings_from_before_the_cutoff(spark, lak
     predictions = training.train_forecast(lake, readings, CUTOFF)
     examples = models.forecast_examples(readings).dropna(subset=["next_level"])
     held_out = examples.where(examples.reading_datetime >= CUTOFF)
-    model = training.load_model(lake, training.FORECAST)
+    model = saved_forecast(lake)
     assert tuples(predictions) == tuples(models.predict_levels(model, held_out))
 
 
@@ -72,4 +76,4 @@ def test_the_classifier_predicts_the_labels_that_it_was_shown(spark, lake, label
 
 def test_scoring_needs_a_trained_model(lake):
     with pytest.raises(FileNotFoundError, match="has been trained"):
-        training.load_model(lake, training.FORECAST)
+        saved_forecast(lake)

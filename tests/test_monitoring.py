@@ -1,9 +1,9 @@
 """Monitoring reports and estimates on rows small enough to work out by hand."""
 
 from gaugeflow import schemas
-from gaugeflow.operators import monitoring, statistics
+from gaugeflow.operators import monitoring, payloads, statistics
 from gaugeflow.operators.entities import READINGS
-from tests.build import READINGS_DDL, at, delivery, frame, reading_item, tuples
+from tests.build import READINGS_DDL, at, delivery, frame, message, messages, reading_item, tuples
 
 
 def test_level_percentiles_ignore_an_outlier_and_cope_with_a_single_reading(spark):
@@ -45,3 +45,33 @@ def test_lag_counts_from_the_landed_offset_and_is_never_negative(spark):
     )
     found = tuples(lag, "topic", "lost_offsets", "consumer_lag")
     assert found == [("ahead", 3, 0), ("behind", 3, 3), ("new", 3, 5)]
+
+
+def test_all_stations_histories_count_as_one_feed(spark):
+    calls = [("A", 1, 503, 30), ("A", 2, 200, 10), ("B", 1, 200, 20), ("C", 1, None, None)]
+    logged = [
+        (n, n, attempt, at(hours=n), f"id/stations/{name}/readings", None, status, latency)
+        for n, (name, attempt, status, latency) in enumerate(calls)
+    ]
+    assert tuples(monitoring.feed_health(frame(spark, schemas.API_CALLS, logged))) == [
+        ("historical-readings", at().date(), 4, 1, 50, 20, 30, at(hours=2))
+    ]
+
+
+def test_responses_without_items_are_told_from_empty_ones(spark):
+    sent = messages(spark, *(message("t", body) for body in ([{}, None, 1], [{}], [], "{}", None)))
+    counts = monitoring.payload_item_counts(payloads.to_bronze(sent))
+    assert tuples(counts) == [("t", at().date(), 5, 2, 1, 4, 3)]
+
+
+def test_a_pass_rate_of_exactly_the_target_misses_it(spark):
+    statuses = ["PASS"] * 99 + [None]
+    logged = [{"check_status": status, "check_timestamp": at()} for status in statuses]
+    (rates,) = tuples(monitoring.pass_rates(frame(spark, schemas.CHECK_LOG, logged)))
+    assert rates[3:] == (100, 99, 99, False)
+
+
+def test_rows_count_as_recent_from_the_start_of_yesterday(spark):
+    loads = frame(spark, "loaded timestamp", [(at(seconds=-1),), (at(),), (at(hours=30),)])
+    (activity,) = tuples(monitoring.load_activity({"t": loads}, at(days=1).date()))
+    assert activity == ("t", at(hours=30), 3, 2)

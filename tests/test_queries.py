@@ -30,6 +30,22 @@ FULLY_STATED = [
 ]
 
 
+# The queries whose rows come in a promised order. A minus sign stands for descending.
+ORDERS = {
+    "readings_in_range": ("-reading_datetime", "station_id"),
+    "stations_by_type": ("station_id",),
+    "risk_by_region": ("-risk_events",),
+    "recent_quality_results": ("-check_timestamp",),
+    "flood_event_stats": ("-event_count",),
+    "regional_daily_trends": ("full_date",),
+    "daily_level_trend": ("full_date",),
+    "v_regional_analysis": ("-total_high_risk_events",),
+    "top_stations": ("-high_risk_events", "station_name", "river_name"),
+    "messages_to_top_stations": ("-high_risk_events", "station_name", "river_name"),
+    "top_risk_stations": ("-high_risk_events", "station_key"),
+}
+
+
 @pytest.fixture
 def checked(spark, feed_folder):
     """A function that runs a query, compares the columns that SQL states, and gives all columns."""
@@ -51,7 +67,29 @@ def assert_near_rank(estimate, ordered, share, error):
 
 @pytest.mark.parametrize("query", FULLY_STATED, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, feed_folder, query):
-    assert_same_rows(query(spark, feed_folder), run_sql(sql_for(query.__name__), feed_folder))
+    result = query(spark, feed_folder).toArrow()
+    assert_same_rows(result, run_sql(sql_for(query.__name__), feed_folder))
+    if order := ORDERS.get(query.__name__):
+        keys = [(key.lstrip("-"), "descending" if key[0] == "-" else "ascending") for key in order]
+        assert result.sort_by(keys).equals(result)
+
+
+def test_every_promised_order_belongs_to_a_tested_query():
+    assert ORDERS.keys() <= {query.__name__ for query in FULLY_STATED}
+
+
+def test_each_layer_is_logged_with_its_time_and_throughput(checked):
+    rows = checked(gold.layer_run_metrics, "rows_per_layer").sort_values("started_at")
+    assert list(rows.layer) == ["bronze", "silver", "gold"]
+    assert list(rows.rows_per_second) == pytest.approx(list(rows.rows_in / rows.duration_seconds))
+    assert rows.within_target.all() and not rows.has_failed.any()
+
+
+def test_streamed_predictions_cover_the_merged_readings_and_beat_repeating_them(checked):
+    rows = checked(streams.stream_forecast_scoring, "readings_to_predict")
+    assert rows.predicted_level.map(math.isfinite).all()
+    model_error = (rows.predicted_level - rows.next_level).abs().mean()
+    assert model_error < (rows.water_level - rows.next_level).abs().mean()
 
 
 @pytest.mark.parametrize(

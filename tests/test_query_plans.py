@@ -6,10 +6,11 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import dashboards, features, joins
+from gaugeflow.operators import checks, dashboards, features, joins
 from gaugeflow.queries import dashboards as dashboard_queries
 from gaugeflow.queries import monitoring, quality, silver
 from gaugeflow.queries.feeds import Feeds
+from tests.build import at
 from tests.compare import assert_same_rows
 
 
@@ -62,8 +63,36 @@ def test_readings_are_scanned_once_and_no_broadcast_is_forced(spark, feed_folder
         assert unwanted not in plan
 
 
-def test_a_years_chart_opens_only_that_years_partitions(spark, feed_folder):
-    star = Feeds(spark, feed_folder).gold_lakehouse().star()
+@pytest.fixture(scope="module")
+def star(spark, feed_folder):
+    return Feeds(spark, feed_folder).gold_lakehouse().star()
+
+
+@pytest.mark.parametrize(
+    "chart",
+    [
+        dashboards.top_stations,
+        dashboards.top_risk_stations,
+        dashboards.station_map,
+        dashboards.station_grid,
+        dashboards.risk_by_region,
+        dashboards.regional_ranking,
+    ],
+    ids=lambda chart: chart.__name__,
+)
+def test_charts_on_stored_gold_do_not_scan_the_reading_fact(star, chart):
+    plan = final_plan(chart(star))
+    assert "fact_daily_summary" in plan and "fact_water_levels" not in plan
+
+
+def test_checks_read_the_payloads_once_and_the_fact_only_into_one_profile(spark, feed_folder, star):
+    sent = Feeds(spark, feed_folder).read("topic_messages")
+    bronze = final_plan(checks.bronze_checks(sent, at()))
+    assert (bronze.count("topic_messages.parquet"), bronze.count("Exchange")) == (1, 4)
+    assert "/fact_water_levels" not in final_plan(checks.gold_checks(star))
+
+
+def test_a_years_chart_opens_only_that_years_partitions(star):
     plan = final_plan(dashboards.daily_level_trend(star, 2025))
     (scan,) = (line for line in plan.splitlines() if "fact_daily_summary" in line)
     assert "= 2025" in scan.split("PartitionFilters")[1].split("PushedFilters")[0]

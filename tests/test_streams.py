@@ -1,5 +1,6 @@
 """Streams across restarts, late messages and batches that are done twice."""
 
+import random
 import time
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -7,12 +8,24 @@ from pathlib import Path
 import pytest
 
 from gaugeflow import schemas
-from gaugeflow.config import Streaming
-from gaugeflow.operators.entities import READINGS
+from gaugeflow.config import Alerts, Streaming
+from gaugeflow.operators import models, payloads
+from gaugeflow.operators.entities import READINGS, STATIONS
+from gaugeflow.plans import training
 from gaugeflow.sources.brokers import FolderBroker, replay
 from gaugeflow.streaming import bronze, metrics, readings
-from gaugeflow.streaming.runner import CATCH_UP
-from tests.build import at, frame, message, messages, reading_message, tuples
+from gaugeflow.streaming.runner import CATCH_UP, await_all
+from tests.build import (
+    at,
+    frame,
+    message,
+    messages,
+    random_series,
+    reading_message,
+    series_frame,
+    tuples,
+)
+from tests.compare import assert_same_rows
 
 
 def forget_batch(log_folder: str, batch: int) -> None:
@@ -120,15 +133,54 @@ def test_the_live_board_keeps_the_newest_measurement_across_restarts(lake, feed)
 
 @pytest.mark.usefixtures("either_join")
 def test_live_readings_above_their_threshold_raise_alerts(spark, lake, feed):
-    stations = frame(spark, "station_id string, typical_high double", [("A", 1.0), ("B", None)])
+    stations = [{"station_id": "A", "typical_high": 1.0}, {"station_id": "B"}]
+    lake.silver(STATIONS).overwrite(frame(spark, schemas.SILVER_STATIONS, stations))
     levels = [(name, at(), level) for name in "ABC" for level in (1.0, 5.0, 5.5, 51.0)]
-    feed(readings.start_level_alerts, reading_message(*levels[:4]), stations=stations)
+    feed(readings.start_level_alerts, reading_message(*levels[:4]))
+    forget_batch(f"{lake.checkpoint_path('level_alerts')}/commits", 0)
     replayed = reading_message(*levels, topic="historical-readings")
-    feed(readings.start_level_alerts, reading_message(*levels[4:]), replayed, stations=stations)
+    feed(readings.start_level_alerts, reading_message(*levels[4:]), replayed)
     alerts = tuples(lake.level_alerts.read(), "station_id", "water_level", "threshold")
     assert alerts == [("A", 5.0, 1.0), ("A", 5.5, 1.0), ("B", 5.5, 5.0), ("C", 5.5, 5.0)]
 
 
+def test_a_station_listed_while_the_stream_runs_gets_its_threshold(spark, lake, broker, send):
+    send(reading_message(("A", at(), 6.0)))
+    query = readings.start_level_alerts(lake, broker, Streaming(trigger_seconds=0))
+    try:
+        query.processAllAvailable()
+        listed = [{"station_id": "A", "typical_high": 1.0}]
+        lake.silver(STATIONS).overwrite(frame(spark, schemas.SILVER_STATIONS, listed))
+        send(reading_message(("A", at(hours=1), 2.0)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(lake.level_alerts.read(), "water_level", "threshold") == [(2.0, 1.0), (6.0, 5.0)]
+
+
+def test_bytes_that_are_not_utf8_are_a_dead_letter_and_give_no_readings(spark):
+    sent = reading_message(("A", at(), 1.0))
+    # The stray byte is made up for this test.
+    broken = messages(spark, {**sent, "payload": sent["payload"].replace(b"id/A", b"id/\xff")})
+    assert bronze.with_routes(broken).first().reason == "invalid_json"
+    assert READINGS.items(payloads.to_bronze(broken)).isEmpty()
+
+
+def test_streamed_predictions_end_up_as_those_of_the_final_readings(spark, lake, feed):
+    series, since = random_series(seed=8, longest=25), at(days=2)
+    training.train_forecast(lake, series_frame(spark, series), at(days=900))
+    late = [(name, *row) for name, rows in series.items() for row in rows]
+    random.Random(0).shuffle(late)
+    feed(readings.start_forecast_scoring, reading_message(*late[4:]), since=since)
+    revised = [(name, instant, level + 0.25) for name, instant, level in late[:8]]
+    feed(readings.start_forecast_scoring, reading_message(*revised), since=since)
+
+    model = training.load_model(spark, lake.model_path(training.FORECAST))
+    scored = models.predict_levels(model, models.forecast_examples(lake.silver(READINGS).read()))
+    stored = lake.level_predictions.read().select(*scored.columns)
+    assert_same_rows(stored, scored.where(scored.reading_datetime >= since))
+
+
 def test_a_late_message_corrects_the_rate_of_its_own_minute(lake, feed):
     feed(metrics.start_ingest_rate, message("t", "ä"), message("t", None, at(days=45)))
     feed(metrics.start_ingest_rate, message("t", "abc", at(seconds=59)))
@@ -145,6 +197,33 @@ def test_windows_close_only_if_lateness_is_limited(lake, broker, send, lateness_
     assert lake.ingest_rate.read().count() == windows
 
 
+def test_by_default_a_message_from_the_far_future_hides_no_other(lake, broker, send):
+    for day in (0, 3650, 1, 2, 3):
+        send(message("t", None, at(days=day)))
+    pace = Streaming(until_caught_up=True, batch_limit=1)
+    metrics.start_ingest_rate(lake, broker, pace).awaitTermination()
+    assert lake.ingest_rate.read().count() == 5
+
+
+def test_late_rows_merge_and_remove_incidents_and_weekends_raise_none(spark, lake, broker, send):
+    def incidents_after(failed_minutes, message_hours):
+        calls = [{"called_at": at(minutes=minute), "http_status": 500} for minute in failed_minutes]
+        lake.fetch_log.add(frame(spark, schemas.FETCH_LOG, calls))
+        send(*(message("stations", None, at(days=2, hours=hour)) for hour in message_hours))
+        monday_ten = at(days=5, hours=10)
+        await_all(metrics.start_incidents(lake, broker, lake.fetch_log, CATCH_UP, as_of=monday_ten))
+        return tuples(lake.incidents.read(), "subject", "started_at", "duration_minutes")
+
+    on_monday = ("stations", at(days=5, hours=9), 60)
+    assert incidents_after([0, 50], [16]) == [
+        ("api", at(minutes=-10), 25),
+        ("api", at(minutes=40), 25),
+        ("stations", at(days=2, hours=16), 60),
+        on_monday,
+    ]
+    assert incidents_after([25], [16.5]) == [("api", at(minutes=-10), 75), on_monday]
+
+
 def test_the_failure_alert_needs_more_than_five_percent(spark, lake):
     def alerts_after(*statuses):
         calls = [{"called_at": at(), "http_status": status} for status in statuses]
@@ -171,7 +250,8 @@ def test_a_silence_is_noticed_although_no_message_arrives_to_start_a_batch(lake,
     last_message = datetime.now(UTC)
     send(message("stations", None, last_message))
     pace, limit = Streaming(trigger_seconds=1), timedelta(seconds=6)
-    query = metrics.start_feed_silences(lake, broker, pace, max_silence=limit)
+    alerts = Alerts(max_silence_minutes=limit / timedelta(minutes=1))
+    query = metrics.start_feed_silences(lake, broker, pace, alerts)
     try:
         for _ in range(600):
             progress = query.lastProgress
@@ -182,7 +262,7 @@ def test_a_silence_is_noticed_although_no_message_arrives_to_start_a_batch(lake,
         query.stop()
     assert datetime.fromisoformat(progress.timestamp) > last_message + limit
 
-    metrics.start_feed_silences(lake, broker, CATCH_UP, max_silence=limit).awaitTermination()
+    metrics.start_feed_silences(lake, broker, CATCH_UP, alerts).awaitTermination()
     silences = tuples(lake.feed_silences.read(), "silent_from", "silent_until")
     assert silences == [(last_message, None)]
 
