@@ -6,6 +6,8 @@ as they are, whatever their names. Texts are processed whole. Null and empty tex
 filter, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from gaugeflow.llm.decontamination import drop_leaks
 from gaugeflow.llm.fragments import tokenizer_file
 from gaugeflow.llm.near_duplicates import drop_duplicates
 from gaugeflow.llm.toxicity import toxicity_score
+from gaugeflow.session import build_session
 from gaugeflow.sources.scratch import materialize
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
