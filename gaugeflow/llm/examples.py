@@ -33,8 +33,8 @@ def training_sample(
     documents: DataFrame,
     labels: DataFrame,
     label: str,
-    max_rows: int = 4000,
-    max_bytes: int = 12 << 20,
+    max_rows: int = 3000,
+    max_bytes: int = 8 << 20,
 ) -> Examples:
     """At most `max_rows` whole labelled texts of at most `max_bytes` in all, none held out.
 

@@ -121,7 +121,9 @@ def label_sentences(documents: Examples) -> Examples:
     nested = pc.split_pattern_regex(texts, r"[.!?]+\s+|\n")
     sentences, document_of = nested.flatten(), pc.list_parent_indices(nested).to_numpy()
     words = _words(sentences)
-    by_document = Words.of(words.vocabulary.take(words.ids), document_of[words.owners], len(texts))
+    by_document = replace(
+        words, owners=document_of[words.owners], offsets=words.offsets[nested.offsets.to_numpy()]
+    )
     evidence = _evidence(by_document, toxic)
     chance = np.log(max(len(evidence), 1))
     needed = np.clip(_greatest(evidence, by_document), 0.4 * chance, chance)
@@ -223,6 +225,12 @@ def _variants(word: str, random: np.random.Generator) -> Iterator[tuple[str, int
 
 def _words(texts: pa.Array) -> Words:
     """Lower-case words without marks at their ends. Spaced-out letters join into one word."""
+    found = [_split(texts[rows], rows.start) for rows in slices(texts)] or [_split(texts, 0)]
+    words, owners = zip(*found)
+    return Words.of(pa.concat_arrays(words), np.concatenate(owners), len(texts))
+
+
+def _split(texts: pa.Array, first_owner: int) -> tuple[pa.Array, np.ndarray]:
     parts = pc.ascii_split_whitespace(translate(pc.utf8_lower(texts), TO_SPACES))
     tokens = pc.ascii_trim(parts.flatten(), EDGE_MARKS)
     filled = pc.not_equal(tokens, "")
@@ -231,7 +239,7 @@ def _words(texts: pa.Array) -> Words:
     begins = np.ones(len(tokens) + 1, bool)
     begins[1:-1] = ~(single[1:] & single[:-1] & (owners[1:] == owners[:-1]))
     data, offsets = to_bytes(tokens)
-    return Words.of(from_bytes(data, offsets[begins]), owners[begins[:-1]], len(texts))
+    return from_bytes(data, offsets[begins]), first_owner + owners[begins[:-1]]
 
 
 def _greatest(values: np.ndarray, words: Words) -> np.ndarray:
@@ -254,9 +262,10 @@ def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
     ids, texts = words.ids[counted], words.owners[counted]
 
     def summed(keys: np.ndarray, texts: np.ndarray, size: int) -> np.ndarray:
-        pairs = pc.unique(pa.array(keys.astype(np.int64) * len(toxic) + texts)).to_numpy()
-        keys, texts = np.divmod(pairs, max(len(toxic), 1))
-        return np.bincount(keys, worth[texts], size).astype(float)
+        pairs = keys.astype(np.int64) << 32 | texts
+        pairs.sort()
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        return np.bincount(pairs >> 32, worth[pairs & 0xFFFFFFFF], size).astype(float)
 
     own = summed(ids, texts, len(words.vocabulary))
     symbols, owners = spell(to_strings(words.vocabulary))
