@@ -85,7 +85,9 @@ def compact_lakehouse(lake: Lakehouse) -> DataFrame:
 
     def by_month(table: Table) -> DataFrame:
         figures = compact(table.folders)
-        lake.catalog.refresh(table)
+        # A quarantine is not registered, and shares its name with a silver table that is.
+        if table not in map(lake.quarantine, ENTITIES):
+            lake.catalog.refresh(table)
         measures = (name for name in figures.columns if name not in table.folders.partition_by)
         return figures.groupBy(*BY_MONTH).agg(*(F.sum(name).alias(name) for name in measures))
 

@@ -3,7 +3,7 @@
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
@@ -32,13 +32,9 @@ def build_silver(lake: Lakehouse) -> Flow:
     overwritten from bronze, so a run can be repeated after any failure. How far each topic had
     been landed is noted at the end, so that the next update goes on from there.
     """
-    landed = {entity: Observation() for entity in ENTITIES}
-
-    def gather(entity: Entity) -> DataFrame:
-        micros = F.unix_micros("processing_timestamp")
-        newest = (F.max(F.when(F.col("kafka_topic") == t, micros)).alias(t) for t in entity.topics)
-        bronze = lake.read_bronze(entity.topics).observe(landed[entity], *newest)
-        return unpack_all(lake, entity, bronze)
+    bronze = {entity: lake.read_bronze(entity.topics) for entity in ENTITIES}
+    newest = F.max(F.unix_micros("processing_timestamp"))
+    extent = reduce(DataFrame.union, bronze.values()).groupBy("kafka_topic").agg(newest)
 
     def store(entity: Entity) -> DataFrame:
         stored = store_entity(lake, entity, items[entity])
@@ -47,13 +43,13 @@ def build_silver(lake: Lakehouse) -> Flow:
             store_features(lake, stored)
         return stored
 
-    unpacked = concurrently(lake.spark, *(partial(gather, entity) for entity in ENTITIES))
+    gather = (partial(unpack_all, lake, entity, bronze[entity]) for entity in ENTITIES)
+    landed, *unpacked = concurrently(lake.spark, extent.collect, *gather)
     items = dict(zip(ENTITIES, unpacked))
     validate_readings(READINGS.clean(items[READINGS]), lake.ruled(READINGS).bounds("water_level"))
     tables = concurrently(lake.spark, *(partial(store, entity) for entity in ENTITIES))
-    for entity in ENTITIES:
-        for topic, micros in landed[entity].get.items():
-            lake.note(f"{topic}_built", f"{micros or 0:020}")
+    for topic, micros in landed:
+        lake.note(f"{topic}_built", f"{micros:020}")
     return Flow.count(unpacked, tables)
 
 

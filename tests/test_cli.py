@@ -79,7 +79,7 @@ REPORTED = {
     "summary_differences": ("finding", []),
     "quarantine_summary": ("table_name", []),
     "warning_verdicts": ("kafka_offset", 1),
-    "schema_drift": ("topic", 26),
+    "schema_drift": ("drift_kind", ["MISSING"] * (13 + 1 + 5 + 5)),
     "recent_checks": ("check_name", []),
     "pass_rates": ("check_count", []),
     "station_freshness": ("is_stale", [False, False]),
