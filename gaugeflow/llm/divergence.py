@@ -1,9 +1,10 @@
 """Quality rules: how far a document's make-up is from that of a language.
 
 Two histograms describe a text: its characters by class, and its words over a language's most
-common ones plus one bin for all others. Each is compared with the language's own by Jensen-Shannon
-distance, which is 0 for equal histograms and 1 for disjoint ones. Shouting, symbol noise, keyword
-lists and stuffing all show, without a rule for each. Plain counts of repetition come with them.
+common ones, with one bin for words that echo the one before and one for all others. Each is
+compared with the language's own by Jensen-Shannon distance, which is 0 for equal histograms and 1
+for disjoint ones. Shouting, symbol noise, keyword lists and stuffing all show, without a rule for
+each. Plain counts of repetition come with them.
 """
 
 import unicodedata
@@ -228,12 +229,16 @@ class _Measurer:
         if not self._profiles:
             return [[None] * len(classes)] * 3
         bins = pc.index_in(words.vocabulary, self._common).fill_null(len(self._common)).to_numpy()
-        counts = _histograms(words.owners, bins[words.ids], len(classes), len(self._common) + 1)
+        bins, width = bins[words.ids], len(self._common) + 2
+        bins[1:][(np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)] = width - 1
+        counts = _histograms(words.owners, bins, len(classes), width)
         by_class, by_word = np.zeros((2, len(self._profiles), len(classes)))
         for number, (profile, columns) in enumerate(zip(self._profiles, self._columns)):
-            own = np.column_stack([counts[:, columns], words.counts - counts[:, columns].sum(1)])
-            usual = [*profile.word_shares.values(), 1 - sum(profile.word_shares.values())]
-            by_word[number] = jensen_shannon(own, np.array(usual))
+            own, usual = counts[:, [*columns, -1]], np.array([*profile.word_shares.values()])
+            # By chance, a word echoes the one before as often as two draws are equal.
+            usual = np.append(usual - usual**2, [np.sum(usual**2), 1 - usual.sum()])
+            own = np.column_stack([own, words.counts - own.sum(axis=1)])
+            by_word[number] = jensen_shannon(own, usual)
             by_class[number] = jensen_shannon(classes, np.array(profile.class_shares))
         best, rows = (by_class + by_word).argmin(axis=0), np.arange(len(classes))
         languages = np.array([profile.language for profile in self._profiles], object)
