@@ -164,9 +164,14 @@ def merge_items(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame:
             stored = stored.union(lake.confirmations.read_overlapping(incoming))
         merged = lake.change_log(entity).add(changes.merged_rows(entity, stored, incoming), as_is)
         unstored, is_new = merged.where("NOT was_stored"), F.col("change_kind") == "INSERTED"
-        table.upsert(changes.only_changed(merged) if is_readings else unstored, entity.key, is_new)
         if is_readings:
-            lake.confirmations.append(unstored.where("change_kind = 'UNCHANGED'"))
+            concurrently(
+                lake.spark,
+                lambda: table.upsert(changes.only_changed(merged), entity.key, is_new),
+                lambda: lake.confirmations.append(unstored.where("change_kind = 'UNCHANGED'")),
+            )
+        else:
+            table.upsert(unstored, entity.key, is_new)
         lake.catalog.refresh(table)
         return merged
 

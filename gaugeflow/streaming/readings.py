@@ -16,7 +16,7 @@ from gaugeflow.operators.series import earliest_per_key
 from gaugeflow.plans import training
 from gaugeflow.plans.silver import merge_bronze
 from gaugeflow.sources.brokers import Broker
-from gaugeflow.sources.scratch import materialized
+from gaugeflow.sources.scratch import materialize, materialized
 from gaugeflow.streaming.runner import start, start_stateful, upserting
 
 
@@ -90,12 +90,18 @@ def start_level_alerts(
 ) -> StreamingQuery:
     """Append an alert for each live reading above its station's typical high.
 
-    Every batch reads the silver stations anew; those that are unlisted or have no scale get the
-    default. Each batch owns a partition of the alerts, so one that is done again adds nothing.
+    Thresholds follow the silver stations; those that are unlisted or have no scale get the default.
+    While that table is being replaced, its last copy serves. Each batch owns a partition of the
+    alerts, so one that is done again adds nothing.
     """
+    copied_files, thresholds = None, None
 
     def alert(readings: DataFrame, batch_no: int) -> None:
-        thresholds = lake.silver(STATIONS).read().select("station_id", "typical_high")
+        nonlocal copied_files, thresholds
+        stations = lake.silver(STATIONS).read().select("station_id", "typical_high")
+        stored_files = set(stations.inputFiles())
+        if thresholds is None or stored_files not in (set(), copied_files):
+            thresholds, copied_files = materialize(stations), stored_files
         alerts = (
             lookup_join(readings, thresholds, ["station_id"], ["kafka_offset", "item_pos"], "left")
             .withColumn("threshold", F.coalesce("typical_high", F.lit(float(default_threshold))))

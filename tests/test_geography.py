@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.operators import components, hotspots, polygons
 from tests.build import frame, tuples
@@ -109,6 +110,18 @@ def test_a_chain_of_any_length_is_one_hotspot(spark):
     assert_hotspots_are_exact(spark, chain)
 
 
+def test_one_giant_hotspot_is_spread_over_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    crowd = spark.range(4000).selectExpr(
+        "string(id) AS station_key", "50 + id / 1e7 AS latitude", "1D AS longitude"
+    )
+    high = crowd.selectExpr("20250101 AS time_key", "station_key", "1 AS is_high_risk")
+    found = hotspots.hotspots(high, crowd)
+    tasks = tuples(found.groupBy("hotspot_size", F.spark_partition_id()).count())
+    assert {size for size, _, _ in tasks} == {4000}
+    assert max(rows for _, _, rows in tasks) < 4000 / 2
+
+
 def test_components_are_joined_across_many_tiles(spark):
     chance = random.Random(5)
     cells = [(x, y) for x in range(-12, 12) for y in range(-12, 12)]
