@@ -1,5 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,24 +8,38 @@ from pyspark.sql import functions as F
 
 from gaugeflow.session import fits_broadcast
 
-# A power of two, so that a salt is the low bits of a hash. A remainder would count as nullable,
-# and the filter that Spark then infers keeps it from sharing a shuffle between the two sides.
-SALTS = 16
+MIN_SALTS = 16
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    bulky: bool = False,
 ) -> DataFrame:
     """An inner or left join of many rows to a lookup that has few rows for each key.
 
     A lookup within the broadcast limit is broadcast. A larger one is copied once for each salt,
     and the rows of every key are dealt over the salts by the `spread_by` columns. Adaptive
     execution can then split further, because no later step depends on the salted partitioning.
+
+    Rows of a `bulky` lookup are copied only to the salts that need them, which evaluates `rows`
+    a second time.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    dealt = rows.withColumn("salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # More salts shorten the longest task but cost copies, so they grow with the root of the cores.
+    # A power of two makes a salt the low bits of a hash. A remainder would count as nullable, and
+    # the filter that Spark then infers keeps it from sharing a shuffle between the two sides.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    salts = max(MIN_SALTS, 1 << math.isqrt(cores).bit_length())
+    dealt = rows.withColumn("salt", F.hash(*spread_by).bitwiseAND(salts - 1))
+    if bulky:
+        copies = lookup.join(dealt.select(*key, "salt").distinct(), list(key))
+    else:
+        copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies, [*key, "salt"], how).drop("salt")
 
 

@@ -38,7 +38,7 @@ def stations_in_areas(stations: DataFrame, areas: DataFrame) -> DataFrame:
         .select("area_id", *position)
     )
     inside = (
-        lookup_join(candidates, rings, ["area_id"], spread_by=position, how="inner")
+        lookup_join(candidates, rings, ["area_id"], spread_by=position, how="inner", bulky=True)
         .where(_ring_contains(F.col("boundary"), lon, lat))
         .drop("boundary")
     )

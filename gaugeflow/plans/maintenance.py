@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +17,16 @@ from gaugeflow.plans.silver import fold_confirmations
 from gaugeflow.sources import files
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import BY_MONTH, Table
+from gaugeflow.streaming.runner import FEATURES_READER, GOLD_READER
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # How many years each layer keeps; bronze keeps everything.
 RETENTION_YEARS = {"bronze": None, "silver": 2, "gold": 5}
 
+# How long the change logs are kept after all their readers have passed.
+CHANGES_KEPT = timedelta(days=7)
+
 # Compaction moves neighbouring rows in runs of this length, which keeps them compressible.
 RUN_ROWS = 1024
 
@@ -172,7 +176,7 @@ def expire(table: Table, limit: date | None) -> None:
 
 
 def apply_retention(lake: Lakehouse, as_of: date) -> None:
-    """Remove what has expired from the dated silver and gold tables.
+    """Remove what has expired from the dated silver and gold tables and the change logs.
 
     The limits are noted first, so that no later build of gold takes silver for its whole history.
     """
@@ -191,6 +195,9 @@ def apply_retention(lake: Lakehouse, as_of: date) -> None:
             expire(table, retention_limit(layer, as_of))
             lake.catalog.refresh(table)
     _expire_month_ends(lake, retention_limit("silver", as_of))
+    if read_until := min(lake.noted(reader) or "" for reader in (FEATURES_READER, GOLD_READER)):
+        for entity in ENTITIES:
+            lake.change_log(entity).clear_before(date.fromisoformat(read_until) - CHANGES_KEPT)
 
     is_kept = F.col("full_date") >= retention_limit("gold", as_of)
     if not lake.dashboard_summary.read().where(~is_kept).isEmpty():

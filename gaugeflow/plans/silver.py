@@ -16,7 +16,7 @@ from gaugeflow.plans.runs import Flow
 from gaugeflow.session import concurrently, small_frame
 from gaugeflow.sources.scratch import materialized
 from gaugeflow.sources.tables import as_is
-from gaugeflow.streaming.runner import consume
+from gaugeflow.streaming.runner import FEATURES_READER, consume, consume_changes
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,11 @@ def build_silver(lake: Lakehouse) -> Flow:
     gather = (partial(unpack_all, lake, entity, bronze[entity]) for entity in ENTITIES)
     landed, *unpacked = concurrently(lake.spark, extent.collect, *gather)
     items = dict(zip(ENTITIES, unpacked))
-    validate_readings(READINGS.clean(items[READINGS]), lake.ruled(READINGS).bounds("water_level"))
-    tables = concurrently(lake.spark, *(partial(store, entity) for entity in ENTITIES))
+    if items[READINGS].isEmpty():
+        raise EmptyTable("there are no readings")
+    level_range = lake.ruled(READINGS).bounds("water_level")
+    validate = partial(validate_readings, READINGS.clean(items[READINGS]), level_range)
+    *tables, _ = concurrently(lake.spark, *(partial(store, each) for each in ENTITIES), validate)
     for topic, micros in landed:
         lake.note(f"{topic}_built", f"{micros:020}")
     return Flow.count(unpacked, tables)
@@ -75,8 +78,7 @@ def update_silver(lake: Lakehouse) -> Flow:
         bronze = reduce(DataFrame.union, map(unbuilt, entity.topics))
         flows = consume(bronze, partial(merge, entity), lake, f"merged_{entity.name}")
         if entity is READINGS:
-            merged = lake.change_log(READINGS).stream()
-            consume(merged, partial(refresh_features, lake), lake, "refreshed_features")
+            consume_changes(partial(refresh_features, lake), lake, FEATURES_READER)
         return Flow.total(flows)
 
     return Flow.total(concurrently(lake.spark, *(partial(update, entity) for entity in ENTITIES)))

@@ -144,7 +144,7 @@ class Table:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table as a stream, file by file."""
-        reader = self.spark.readStream.options(**files.EVERY_FILE, **self.options)
+        reader = self.spark.readStream.options(**{**files.EVERY_FILE, **self.options})
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         files.make_folder(self.spark, self.path)
@@ -334,7 +334,10 @@ class Table:
 class Log(Table):
     """A table that every run adds a folder to, so that several jobs can write to it at once."""
 
-    options: Mapping[str, str] = field(default_factory=lambda: {"recursiveFileLookup": "true"})
+    # Files come in the order of their times, so a stream need only remember the latest ones.
+    options: Mapping[str, str] = field(
+        default_factory=lambda: {"recursiveFileLookup": "true", "maxFileAge": "7d"}
+    )
 
     def read_since(self, day: date) -> DataFrame:
         """The rows that were added on a date or later. Earlier folders are not listed."""
@@ -344,6 +347,13 @@ class Log(Table):
             return self.read([])
         return self.spark.read.load(recent, self.format, self.ddl, **self.options)
 
+    def clear_before(self, day: date) -> None:
+        """Empty the days before a date, which leaves one small file for each."""
+        for path in files.children(self.spark, self.path):
+            is_cleared = files.exists(self.spark, f"{path}/_SUCCESS")
+            if path.rpartition("/")[2] < day.isoformat() and not is_cleared:
+                Table(self.spark, path, self.ddl, format=self.format).clear()
+
     def add(self, rows: DataFrame, layout: Transform | None = None) -> DataFrame:
         """Add the rows of one run and return just those, as stored."""
         folder = f"{self.path}/{datetime.now(UTC):%Y-%m-%d/%H%M%S}-{uuid4().hex}"

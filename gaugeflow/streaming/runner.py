@@ -1,18 +1,23 @@
 """Starting a stream with its name, checkpoint and trigger."""
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.config import Streaming
 from gaugeflow.lakehouse import Lakehouse
+from gaugeflow.operators.entities import READINGS
 from gaugeflow.session import Result, cached
 from gaugeflow.sources.tables import Table
 
 # Take everything that has arrived as one batch, then stop.
 CATCH_UP = Streaming(until_caught_up=True, batch_limit=None)
 
+# The jobs that follow the readings' change log.
+FEATURES_READER, GOLD_READER = "refreshed_features", "refreshed_gold"
+
 
 def start(writer: DataStreamWriter, lake: Lakehouse, name: str, pace: Streaming) -> StreamingQuery:
     """Start a stream, continuing from the checkpoint that the lakehouse keeps under its name."""
@@ -79,3 +84,13 @@ def consume(
     writer = stream.writeStream.foreachBatch(lambda rows, _: results.append(process(rows)))
     start(writer, lake, name, CATCH_UP).awaitTermination()
     return results
+
+
+def consume_changes(
+    process: Callable[[DataFrame], Result], lake: Lakehouse, reader: str
+) -> list[Result]:
+    """The same for the readings' change log, noting the date up to which the reader is done."""
+    today = datetime.now(UTC).date()
+    results = consume(lake.change_log(READINGS).stream(), process, lake, reader)
+    lake.note(reader, today.isoformat())
+    return results

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.functions.times import month_columns
+from gaugeflow.operators.entities import READINGS
 from gaugeflow.plans import maintenance
 from gaugeflow.sources.tables import Table, monthly
+from gaugeflow.streaming.runner import FEATURES_READER, GOLD_READER
 from tests.build import READINGS_DDL, at, frame, tuples
 from tests.compare import data_files
 
@@ -109,3 +111,13 @@ def test_copies_are_never_written_over_an_existing_folder(stored, tmp_path):
     with pytest.raises(ValueError, match="apart from its source"):
         maintenance.write_z_ordered(table, f"{table.path}/copy", ["station_id"])
     assert table.read().count() == 1
+
+
+def test_change_logs_are_cleared_only_behind_all_their_readers(spark, lake):
+    log = lake.change_log(READINGS)
+    for day in ("2025-01-01", "2025-01-20"):
+        Table(spark, f"{log.path}/{day}/run", log.ddl).create(frame(spark, log.ddl, [(day,)]))
+    for reader, left in ((FEATURES_READER, 2), (GOLD_READER, 1)):
+        lake.note(reader, "2025-01-21")
+        maintenance.apply_retention(lake, date(2025, 6, 1))
+        assert log.read().count() == left
