@@ -219,7 +219,7 @@ def refresh_features(lake: Lakehouse, merged: DataFrame) -> None:
         concurrently(
             lake.spark,
             lambda: lake.ml_features.merge(fresh, READINGS.key),
-            lambda: ends.rewrite(ends.partitions_of(changed), with_fresh),
+            lambda: ends.rewrite(ends.partitions_of(fresh), with_fresh),
         )
     lake.catalog.refresh(lake.ml_features)
 

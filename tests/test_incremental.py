@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from gaugeflow import schemas
 from gaugeflow.lakehouse import Lakehouse
-from gaugeflow.operators import features
+from gaugeflow.operators import changes, features
 from gaugeflow.operators.entities import READINGS, STATIONS
 from gaugeflow.plans import gold, gold_refresh, layers, maintenance, silver
 from gaugeflow.streaming.bronze import land_available
@@ -99,6 +99,7 @@ def test_a_refresh_reaches_neighbours_that_are_months_away_and_no_further(lake,
     silver.refresh_features(lake, merge(("A", at(days=500), 9.0), ("new", at(days=501), 1.0)))
     assert_features_are_as_if_rebuilt(lake)
     assert untouched and untouched < data_files(lake.ml_features.path)
+    assert_same_rows(lake.month_ends.read(), changes.month_ends(lake.silver(READINGS).read()))
 
 
 def test_refreshes_after_scattered_changes_equal_a_rebuild(lake, merge):
