@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.fragments import TOKEN_ID, byte_pairs, encode_fragments
-from gaugeflow.llm.texts import Memo, offsets_of, to_bytes, to_strings
+from gaugeflow.llm.fragments import PACKED_IDS, TOKEN_ID, byte_pairs, encode_fragments
+from gaugeflow.llm.texts import Memo, from_bytes, offsets_of, to_bytes, to_strings
 
 CUT_BEFORE, CUT_BETWEEN = 1, 2
 WORDS_PER_CALL = 256
@@ -35,7 +35,7 @@ class BytePairEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self._token_bytes[number] = len(added.get(number, token))
-        self._memo = Memo(self._packed_ids)
+        self._memo = Memo(self._packed_ids, PACKED_IDS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._rules is None:
@@ -50,21 +50,19 @@ class BytePairEncoder:
         cuts[1 : len(rules) + 1] |= rules >= CUT_BETWEEN
         return encode_fragments(data, offsets, cuts, self._memo)
 
-    def _packed_ids(self, fragments: list[str]) -> list[bytes]:
+    def _packed_ids(self, fragments: pa.Array) -> pa.Array:
         ids = []
         for first in range(0, len(fragments), WORDS_PER_CALL):
             [encoding] = self._tokenizer.encode_batch_fast(
-                [fragments[first : first + WORDS_PER_CALL]],
+                [to_strings(fragments[first : first + WORDS_PER_CALL])],
                 is_pretokenized=True,
                 add_special_tokens=False,
             )
             ids += encoding.ids
         ids = np.array(ids, TOKEN_ID)
         # Tokens spell their text byte for byte, which tells where each fragment's ids end.
-        fragment_edges = to_bytes(pa.array(fragments, pa.large_string()))[1]
-        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), fragment_edges)
-        packed, edges = ids.tobytes(), (edges * TOKEN_ID.itemsize).tolist()
-        return [packed[start:end] for start, end in zip(edges, edges[1:])]
+        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), to_bytes(fragments)[1])
+        return from_bytes(ids, edges * TOKEN_ID.itemsize).view(PACKED_IDS)
 
 
 def _splits_plainly(settings: dict) -> bool:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from gaugeflow.llm.texts import Memo, from_bytes, to_bytes
 
 TOKEN_ID = np.dtype("<i4")
+PACKED_IDS = pa.large_binary()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,7 +35,6 @@ def encode_fragments(
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)
     fragments = from_bytes(data, edges).dictionary_encode()
-    distinct = pa.array(packed_ids(fragments.dictionary), pa.large_binary())
-    ids, ends = to_bytes(distinct.take(fragments.indices))
+    ids, ends = to_bytes(packed_ids(fragments.dictionary).take(fragments.indices))
     starts = ends[np.searchsorted(edges, offsets)] // TOKEN_ID.itemsize
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids.view(TOKEN_ID))

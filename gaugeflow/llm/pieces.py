@@ -21,8 +21,16 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.fragments import byte_pairs, encode_fragments
-from gaugeflow.llm.texts import Memo, bounded_runs, from_bytes, map_texts, per_worker, to_bytes
+from gaugeflow.llm.fragments import PACKED_IDS, byte_pairs, encode_fragments
+from gaugeflow.llm.texts import (
+    Memo,
+    bounded_runs,
+    from_bytes,
+    map_texts,
+    per_worker,
+    to_bytes,
+    to_strings,
+)
 
 SPACE_MARK = "▁"
 DECODE_SLICE_IDS = 1 << 20
@@ -96,8 +104,11 @@ class Encoder:
             self._matcher.add_word(piece, piece)
         self._matcher.make_automaton()
         self._shorter = {piece: self._longest_proper_prefix(piece) for piece in model.ids}
-        self._compatible = lru_cache(1 << 18)(self._survives_merging)
-        self._memo = Memo(lambda fragments: map(self._packed_ids, fragments))
+        self._compatible = lru_cache(1 << 17)(self._survives_merging)
+        self._memo = Memo(
+            lambda fragments: pa.array(map(self._packed_ids, to_strings(fragments)), PACKED_IDS),
+            PACKED_IDS,
+        )
         # No piece spans two bytes that are neighbours in no piece; 0xFF never occurs in UTF-8.
         self._separable = np.ones((256, 256), bool)
         self._separable[:, 0x80:0xC0] = False

@@ -1,9 +1,9 @@
 """Running array code over a text column: bounded slices, words, and state kept per worker."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import filterfalse
 from typing import TypeVar
 
 import numpy as np
@@ -19,6 +19,10 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 
 SLICE_BYTES = 2 << 20
 
+# Spark would send up to 10,000 documents at a time, and keep buffers of that size on both sides.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * SLICE_BYTES - SLICE_BYTES // 8
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as valid UTF-8, with null as the empty text."""
@@ -27,12 +31,21 @@ def whole_text(text: Column | str) -> Column:
 
 
 def per_worker(build: Callable[[], Value]) -> Callable[[], Value]:
-    """Broadcast a recipe. Each Python worker follows it once and keeps the value across tasks."""
-    shared = SparkSession.active().sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+    """Broadcast a recipe. Each Python worker follows it once and keeps the value across tasks.
+
+    Batches for the workers are also kept small, unless the session's owner has set their size.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
 
     def value() -> Value:
         slot = shared.value
         if "value" not in slot:
+            # First give back what the worker held for the job before this one.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             slot["value"] = pickle.loads(slot["recipe"])()
         return slot["value"]
 
@@ -155,23 +168,26 @@ class Words:
 
 
 class Memo:
-    """Remembers what a function of many strings gave for each, within a budget of memory."""
+    """Remembers what a function of many strings gave for each, within a budget of memory.
 
-    ENTRY_BYTES = 130
-    BYTES_PER_CHARACTER = 3
+    Keys and values lie in two Arrow arrays, which take a quarter of the room of a dictionary.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], budget: int = 128 << 20):
+    def __init__(self, compute: ArrayFunction, value_type: pa.DataType, budget: int = 24 << 20):
         self._compute, self._budget = compute, budget
-        self._known: dict = {}
-        self._used = 0
-
-    def __call__(self, distinct: pa.Array) -> list:
-        if self._used > self._budget:
-            self._known.clear()
-            self._used = 0
-        keys = to_strings(distinct)
-        if missing := list(filterfalse(self._known.__contains__, keys)):
-            self._known.update(zip(missing, self._compute(missing), strict=True))
-            self._used += self.ENTRY_BYTES * len(missing)
-            self._used += self.BYTES_PER_CHARACTER * sum(map(len, missing))
-        return list(map(self._known.__getitem__, keys))
+        self._keys, self._values = pa.array([], pa.large_string()), pa.array([], value_type)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        # Hashing the few strings that are asked for, rather than all known ones, stays in cache.
+        places = pc.index_in(self._keys, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        unknown = distinct.filter(rows < 0)
+        if len(unknown):
+            rows[rows < 0] = len(self._keys) + np.arange(len(unknown))
+            self._values = pa.concat_arrays([self._values, self._compute(unknown)])
+            self._keys = pa.concat_arrays([self._keys, unknown])
+        values = self._values.take(rows)
+        if self._keys.nbytes + self._values.nbytes > self._budget:
+            self._keys, self._values = distinct, values
+        return values

@@ -71,7 +71,7 @@ class Scorer:
 
     def __init__(self, model: ToxicityModel):
         self._model, self._kernel = model, SubsequenceKernel(model.landmarks)
-        self._memo = Memo(lambda words: self.margins(words).tolist())
+        self._memo = Memo(lambda words: pa.array(self.margins(to_strings(words))), pa.float64())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -80,7 +80,7 @@ class Scorer:
 
     def summaries(self, words: Words) -> np.ndarray:
         """For each text, what the calibration weighs. A word that it repeats counts once."""
-        margins = np.array(self._memo(words.vocabulary), float).clip(*MARGIN_RANGE)
+        margins = self._memo(words.vocabulary).to_numpy().clip(*MARGIN_RANGE)
         raised = np.flatnonzero((margins > MARGIN_RANGE[0] / 2)[words.ids])
         pairs = np.unique(words.owners[raised] << 32 | words.ids[raised])
         texts, margins = pairs >> 32, margins[pairs & 0xFFFFFFFF]
