@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -35,6 +35,7 @@ MEASURES = pa.struct(
         "nearest_language": pa.string(),
         "char_distance": pa.float64(),
         "word_distance": pa.float64(),
+        "echo_distance": pa.float64(),
     }
 )
 
@@ -118,10 +119,11 @@ def apply_rules(
     - `n_dup_lines`: lines with a word that equal an earlier line;
     - `n_repeat_words`: words in any run of eight that the text has more than once;
     - `base_failed`: too few words or too many repeated ones, as for null and empty texts;
-    - `kept`: not that, and within both distances. Short texts stray further by chance, so each
-      limit widens by the sampling noise expected at the text's length;
-    - `nearest_language` (the first, in a tie), `char_distance` and `word_distance`: null for a
-      text without words or if there are no profiles, and then no reason to fail.
+    - `kept`: not that, and the squared distances, each as a share of its squared limit, add up to
+      at most 1. Short texts stray further by chance, so their sampling noise is taken off first;
+    - `nearest_language` (the first, in a tie), `char_distance`, `word_distance`, and
+      `echo_distance`, which has just two bins and so needs no guard of its own. They are null for
+      a text without words or if there are no profiles, and then no reason to fail.
     """
     measures = map_texts("text", lambda: _Measurer(profiles), from_arrow_type(MEASURES))
     n_words, word_chars = F.col("n_words"), F.col("word_chars")
@@ -129,22 +131,18 @@ def apply_rules(
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     )
 
-    def strays(distance: str, limit: float, bins: int, length, min_length: int):
+    def excess(distance: str, limit: float, bins: int, length: Column, min_length: int) -> Column:
         # Twice the divergence, in bits, that a sample of this length has from its own source.
         noise = F.try_divide(F.lit(bins / (4 * np.log(2))), length)
-        too_far = F.pow(distance, 2) > limit**2 + noise
-        return (length >= min_length) & F.coalesce(too_far, F.lit(False))
-
-    word_bins = max((len(profile.word_shares) for profile in profiles), default=0)
-    odd_characters = strays(
-        "char_distance",
-        limits.max_char_distance,
-        len(CLASSES),
-        word_chars,
-        limits.min_chars_for_distance,
-    )
-    odd_words = strays(
-        "word_distance", limits.max_word_distance, word_bins, n_words, limits.min_words_for_distance
+        share = F.when(length >= min_length, (F.pow(distance, 2) - noise) / limit**2)
+        return F.greatest(share, F.lit(0.0))
+
+    bins = max((len(profile.word_shares) for profile in profiles), default=0)
+    by_char, by_word = limits.max_char_distance, limits.max_word_distance
+    oddness = (
+        excess("char_distance", by_char, len(CLASSES), word_chars, limits.min_chars_for_distance)
+        + excess("word_distance", by_word, bins, n_words, limits.min_words_for_distance)
+        + excess("echo_distance", by_word, 2, n_words, limits.min_words)
     )
     return (
         documents.select("doc_id", measures.alias("measures"))
@@ -153,7 +151,7 @@ def apply_rules(
             "doc_id",
             *MEASURES.names[:5],
             base_failed.alias("base_failed"),
-            (~(base_failed | odd_characters | odd_words)).alias("kept"),
+            (~base_failed & (oddness <= 1)).alias("kept"),
             *MEASURES.names[5:],
         )
     )
@@ -225,24 +223,26 @@ class _Measurer:
         return pa.StructArray.from_arrays(arrays, fields=list(MEASURES))
 
     def _nearest(self, words: Words, classes: np.ndarray) -> list:
-        """Each text's nearest language, and its two distances from it."""
+        """Each text's nearest language, and its three distances from it."""
         if not self._profiles:
-            return [[None] * len(classes)] * 3
+            return [[None] * len(classes)] * 4
         bins = pc.index_in(words.vocabulary, self._common).fill_null(len(self._common)).to_numpy()
         bins, width = bins[words.ids], len(self._common) + 2
         bins[1:][(np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)] = width - 1
         counts = _histograms(words.owners, bins, len(classes), width)
-        by_class, by_word = np.zeros((2, len(self._profiles), len(classes)))
+        by_class, by_word, by_echo = np.zeros((3, len(self._profiles), len(classes)))
         for number, (profile, columns) in enumerate(zip(self._profiles, self._columns)):
             own, usual = counts[:, [*columns, -1]], np.array([*profile.word_shares.values()])
             # By chance, a word echoes the one before as often as two draws are equal.
             usual = np.append(usual - usual**2, [np.sum(usual**2), 1 - usual.sum()])
             own = np.column_stack([own, words.counts - own.sum(axis=1)])
             by_word[number] = jensen_shannon(own, usual)
+            echoes = np.column_stack([counts[:, -1], words.counts - counts[:, -1]])
+            by_echo[number] = jensen_shannon(echoes, np.array([usual[-2], 1 - usual[-2]]))
             by_class[number] = jensen_shannon(classes, np.array(profile.class_shares))
         best, rows = (by_class + by_word).argmin(axis=0), np.arange(len(classes))
         languages = np.array([profile.language for profile in self._profiles], object)
-        found = (languages[best], by_class[best, rows], by_word[best, rows])
+        found = (languages[best], by_class[best, rows], by_word[best, rows], by_echo[best, rows])
         return [np.where(words.counts > 0, values, None) for values in found]
 
 
