@@ -40,6 +40,9 @@ MAX_TRUST = 10
 VARIANTS_PER_INSULT = 12
 STEM_LENGTH = 4
 
+# Whatever a small sample suggests, a worse word never lowers a score and length never raises one.
+CALIBRATION_SIGNS = (1, 1, 1, -1, 0)
+
 # The share of the texts with an insult that are expected to be labelled toxic.
 INSULT_PURITY = 0.98
 
@@ -105,9 +108,15 @@ def train_toxicity(documents: Examples) -> ToxicityModel:
         return model
     scorer, texts, labels = Scorer(model), documents.texts, documents.labels
     summaries = np.concatenate([scorer.summaries(_words(texts[rows])) for rows in slices(texts)])
-    start = np.array(model.calibration)
-    weights = fit_logistic(summaries, labels, np.ones(len(labels)), start, penalty=5e-4)
-    return replace(model, calibration=tuple(weights.tolist()))
+    start, usable = np.array(model.calibration), np.ones(len(CALIBRATION_SIGNS), bool)
+    while True:
+        weights = fit_logistic(
+            summaries * usable, labels, np.ones(len(labels)), start * usable, penalty=5e-4
+        )
+        mistaken = usable & (weights * CALIBRATION_SIGNS < 0)
+        if not mistaken.any():
+            return replace(model, calibration=tuple(weights.tolist()))
+        usable &= ~mistaken
 
 
 def label_sentences(documents: Examples) -> Examples:

@@ -20,7 +20,7 @@ from gaugeflow.llm.licenses import LICENSE_NAMES
 from gaugeflow.sources.scratch import materialize
 from tests.build import tuples
 from tests.llm import plain
-from tests.llm.build import with_clashes
+from tests.llm.build import CLASHING, ODD_TEXTS, documents, prose, with_clashes
 
 QUERIES = [
     query
@@ -155,6 +155,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, feed_folder, piece_l
     assert encoded == list(zip(redacted, expected))
 
 
+def test_odd_long_and_repeated_rows_pass_through_every_stage(spark, feed_folder):
+    long_text = " ".join(f"w{n}" for n in range(300_000))
+    rows = [(None, "no id"), *enumerate(ODD_TEXTS), (50, prose(1, 30))]
+    # The address is made up for this test.
+    docs = documents(spark, [*rows, rows[-1], (51, f"{long_text} a@b.example")])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, feed_folder))
+    rows.append((51, f"{long_text} [EMAIL]"))
+    assert tuples(docs) == [(*row, None, *CLASHING) for row in rows]
+    encoded = tuples(corpus_pipeline.encode_pieces(spark, docs, feed_folder), "doc_id", "n_tokens")
+    assert len(encoded) == len(rows) and encoded[1:3] == [(0, 1), (1, 1)]
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_an_empty_result(spark, feed_folder, tmp_path, query):
     for table in ("documents", "labels", "benchmark", "pages"):
