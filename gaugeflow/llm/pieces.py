@@ -94,6 +94,21 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return decode_ids(ids)
 
 
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """A text's `ids` and what they are `decoded` to. Unlike two calls, this needs one worker."""
+
+    def build():
+        encoder, decoder = Encoder(model, add_end=True), Decoder(model)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+        return there_and_back
+
+    return map_texts(text, build, "ids array<int>, decoded string")
+
+
 class Encoder:
     """Turns texts into lists of ids."""
 

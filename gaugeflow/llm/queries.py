@@ -48,11 +48,12 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = pieces.PieceModel.load(tokenizer_file(PIECE_MODEL))
     documents = Corpus(spark, sf_dir).read("documents")
-    return documents.select("doc_id", pieces.encode("text", model).alias("ids")).select(
+    both = documents.select("doc_id", pieces.round_trip("text", model).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
