@@ -71,7 +71,7 @@ def drop_leaks(
 def leaks_in(text: Column | str, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> Column:
     """The items of a benchmark (`item_id`, `text`) that a whole text leaks, by ascending id.
 
-    Each has its closest passage, the earliest and then shortest in a tie: `edits`, `first_word`
+    Each has its closest passage, the first and then shortest in a tie: `edits`, `first_word`
     from 0, and `n_words`. Null and empty texts leak nothing, null items are not sought, and a
     repeated row of the benchmark counts once. The texts are not shuffled.
     """
@@ -87,8 +87,15 @@ def leaks_in(text: Column | str, benchmark: DataFrame, search: LeakSearch = Leak
     return F.sort_array(F.concat(*found))
 
 
-def closest_prefix(item: list[int], passage: list[int]) -> tuple[int, int]:
-    """The least edit distance from an item to a beginning of a passage, and that one's length.
+def closest_passage(item: list[int], text: list[int]) -> tuple[int, int, int]:
+    """The edits, start and length of the passage closest to an item: the first and shortest."""
+    edits, end = _closest_end(item, text, anywhere=True)
+    _, length = _closest_end(item[::-1], text[:end][: -len(item) - edits - 1 : -1], anywhere=False)
+    return edits, end - length, length
+
+
+def _closest_end(item: list[int], text: list[int], anywhere: bool) -> tuple[int, int]:
+    """The least edit distance to a passage that starts `anywhere` or else first, and its end.
 
     This is Myers' bit-parallel form of the usual table: bit `i` of `up` and `down` tells whether
     the current column rises or falls at row `i`.
@@ -99,15 +106,15 @@ def closest_prefix(item: list[int], passage: list[int]) -> tuple[int, int]:
     rows, last = (1 << len(item)) - 1, len(item) - 1
     up, down, distance = rows, 0, len(item)
     best = (distance, 0)
-    for length, symbol in enumerate(passage, 1):
+    for end, symbol in enumerate(text, 1):
         equal = places.get(symbol, 0)
         level = ((equal & up) + up ^ up) | equal | down
         gain, loss = down | rows & ~(level | up), level & up
         distance += (gain >> last & 1) - (loss >> last & 1)
-        gain, loss = gain << 1 | 1, loss << 1
+        gain, loss = gain << 1 | (not anywhere), loss << 1
         up, down = rows & (loss | ~(level | gain)), rows & level & gain
         if distance < best[0]:
-            best = (distance, length)
+            best = (distance, end)
     return best
 
 
@@ -151,6 +158,12 @@ class _Tables:
 
     def __init__(self, group: _Group, seed: int):
         self.group, self.length = group, group.items.shape[1]
+        pairs = gram_hashes(group.items.T, 2)
+        # One word over and over matches a doubled word everywhere, so those count only if needed.
+        telling = group.items.T[:-1] != group.items.T[1:]
+        if telling.sum(axis=0).min() <= 2 * group.edits:
+            telling[:] = True
+        self.pairs, self.needed = pairs[telling], telling.sum(axis=0).min() - 2 * group.edits
         self._walks = Walks.draw(self.length, group.key_bits, range(group.repetitions), seed)
         self._at_once = max(EMBEDDING_CELLS // self._walks.moves.size, 1)
         parts = range(0, len(group.items), self._at_once)
@@ -180,8 +193,8 @@ class _Searcher:
         self._tables = [_Tables(group, seed) for group in groups]
         # For each word pair, a bit for each group that has it. Groups may share a bit.
         users = defaultdict(int)
-        for number, group in enumerate(groups):
-            for pair in gram_hashes(group.items.T, 2).ravel().tolist():
+        for number, tables in enumerate(self._tables):
+            for pair in tables.pairs.tolist():
                 users[pair] |= 1 << number % 64
         self._pairs = pa.array(users.keys(), pa.uint64())
         self._users = np.array([*users.values(), 0], np.uint64)
@@ -200,17 +213,25 @@ class _Searcher:
         shared = np.flatnonzero(users)
         users = users[shared]
         for number, tables in enumerate(self._tables):
-            group, reach = tables.group, tables.length + tables.group.edits
-            hits = shared[users & np.uint64(1 << number % 64) != 0]
-            starts = _dense_starts(hits, tables.length - 1 - 2 * group.edits, reach - 1)
-            owners = words.owners[starts]
-            ends = np.minimum(words.offsets[owners + 1], starts + reach)
-            for window, item in tables.collisions(symbols, starts, ends):
-                start, text = int(starts[window]), int(owners[window])
-                passage = symbols[start : ends[window]].tolist()
-                edits, length = closest_prefix(group.items[item].tolist(), passage)
-                if edits <= group.edits:
-                    yield text, group.rows[item], (edits, start - int(words.offsets[text]), length)
+            group, hits = tables.group, shared[users & np.uint64(1 << number % 64) != 0]
+            starts = _dense_starts(hits, tables.needed, tables.length - 1)
+            owners, colliding = words.owners[starts], defaultdict(list)
+            for window, item in tables.collisions(symbols, starts, words.offsets[owners + 1]):
+                colliding[int(owners[window]), item].append(starts[window])
+            for (text, item), places in colliding.items():
+                own = symbols[words.offsets[text] : words.offsets[text + 1]]
+                firsts = np.sort(places) - words.offsets[text] - group.edits
+                for first, end in _merged(firsts.clip(0), tables.length + 2 * group.edits):
+                    found = closest_passage(group.items[item].tolist(), own[first:end].tolist())
+                    if found[0] <= group.edits:
+                        yield text, group.rows[item], (found[0], first + found[1], found[2])
+
+
+def _merged(firsts: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+    """The stretches that ranges of one length, from ascending positions, cover together."""
+    gaps = np.diff(firsts) > length
+    ends = firsts[np.append(gaps, True)] + length
+    return zip(firsts[np.append(True, gaps)].tolist(), ends.tolist())
 
 
 def _dense_starts(hits: np.ndarray, needed: int, span: int) -> np.ndarray:

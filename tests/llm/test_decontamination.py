@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gaugeflow.llm.decontamination import LeakSearch, closest_prefix, drop_leaks, find_leaks
+from gaugeflow.llm.decontamination import LeakSearch, closest_passage, drop_leaks, find_leaks
 from tests.build import frame, tuples
 from tests.llm.build import ODD_TEXTS, by_id, documents, edited, prose
 from tests.llm.plain import edit_distance
@@ -16,7 +16,7 @@ def benchmark(spark, rows=tuple(enumerate(ITEMS))):
     return frame(spark, "item_id long, text string", rows)
 
 
-def closest_passage(item: str, text: str) -> int:
+def fewest_edits(item: str, text: str) -> int:
     """The least edit distance to any passage: the usual table, free to start and end anywhere."""
     item, text = (each.lower().replace(".", "").split() for each in (item, text))
     row = [0] * (len(text) + 1)
@@ -30,9 +30,13 @@ def closest_passage(item: str, text: str) -> int:
 def test_bit_parallel_distance_equals_the_table():
     chance = random.Random(0)
     for _ in range(200):
-        item, passage = (chance.choices(range(3), k=chance.randint(1, 14)) for _ in range(2))
-        prefixes = ((edit_distance(item, passage[:n]), n) for n in range(len(passage) + 1))
-        assert closest_prefix(item, passage) == min(prefixes)
+        item, text = (chance.choices(range(3), k=chance.randint(1, 10)) for _ in range(2))
+        edits, end, length = min(
+            (edit_distance(item, text[start:end]), end, end - start)
+            for end in range(len(text) + 1)
+            for start in range(end + 1)
+        )
+        assert closest_passage(item, text) == (edits, end - length, length)
 
 
 def test_recall_reaches_its_target_and_nothing_is_found_falsely(spark):
@@ -44,7 +48,7 @@ def test_recall_reaches_its_target_and_nothing_is_found_falsely(spark):
     ]
     found, hits = by_id(find_leaks(documents(spark, texts), benchmark(spark))), []
     for (n, _), text, row in zip(cases, texts, found):
-        least = closest_passage(ITEMS[n], text)
+        least = fewest_edits(ITEMS[n], text)
         assert all(leak.item_id == n and least <= leak.edits <= limits[n] for leak in row.leaks)
         hits += [row.contaminated] * (least <= limits[n])
     assert len(hits) > 250 and sum(hits) >= 0.95 * len(hits)
