@@ -66,7 +66,10 @@ class ByteNetwork:
 
 
 def quality_score(text: Column | str, network: ByteNetwork) -> Column:
-    """The probability that a whole text is good. Null and empty texts score as pure padding."""
+    """The probability that a whole text is good. Null and empty texts score as pure padding.
+
+    The score depends on the text alone, however long, so repeated rows score alike.
+    """
     return map_texts(text, lambda: lambda texts: pa.array(network.probabilities(texts)), "double")
 
 

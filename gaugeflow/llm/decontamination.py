@@ -56,7 +56,10 @@ class LeakSearch:
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Per document: `doc_id`, whether it is `contaminated`, and its `leaks` as of `leaks_in`."""
+    """Per document: `doc_id`, whether it is `contaminated`, and its `leaks` as of `leaks_in`.
+
+    Repeated rows each get a result, an empty benchmark finds nothing, and no other column is read.
+    """
     found = documents.select("doc_id", leaks_in("text", benchmark, search).alias("leaks"))
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 

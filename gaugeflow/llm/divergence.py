@@ -66,6 +66,8 @@ def fit_profiles(
 ) -> list[LanguageProfile]:
     """Learn a profile for each value of `lang` from all documents; a null counts as `und`.
 
+    A language without words, or an empty table, has no profile.
+
     Class shares are medians over the documents, so a minority of junk does not move them. Common
     words are the most frequent ones, ties going by spelling. Both are summed within each task
     before they are shuffled. More than `max_languages` values are taken for a mistake and raise.
@@ -113,6 +115,7 @@ def apply_rules(
 ) -> DataFrame:
     """Measure and judge each document against the nearest profile, without a shuffle.
 
+    Each row gets a result, repeated or not and of any length. Other columns are not read.
     Words are split at ASCII white space. Beside `doc_id` and `n_words` the result has:
 
     - `word_chars` and `n_symbols`: the code points in words, and those among `SYMBOLS`;

@@ -85,7 +85,8 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
     A match covers whole words. It has the `notice` and its `label`, the number of `edits`, its
     `first_word` counted from 0, and `start` and `end` (exclusive) in code points of the text.
     The score is the share of the best match's notice that is unedited, and 0 without a match, as
-    for null and empty texts. Nothing is shuffled.
+    for null and empty texts. Each row is scanned on its own, repeated or not and of any length,
+    so nothing is shuffled and no rows give none. Other columns are not read.
     """
     for notice in notices:
         if not 0 <= notice.max_edits < len(b" ".join(_words(notice.phrase))):

@@ -46,6 +46,7 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
     A text without words, null or not, is linked with nothing. Rows that share an id count as one
     document with the links of all their texts. A row without an id is kept and has no component.
+    Texts of any length are compared whole, other columns are not read, and no rows give none.
     """
     size, bands, rows = similarity.shingle_words, similarity.bands, similarity.rows
     sketched = sketch("text", size, bands, rows, similarity.seed).alias("sketch")

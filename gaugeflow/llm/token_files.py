@@ -54,7 +54,8 @@ def write_tokens(
     has `shard_tokens` ids or more, counts them all into the shard's frequency table, and codes
     them in blocks of `block_tokens`. No document is split between shards. Null ids come first,
     rows with one id are all written, in an order fixed by their texts, and a null or empty text
-    has only the end id. The folder must be new or empty, and is complete once it has a manifest.
+    has only the end id. The folder must be new or empty, and is complete once it has a manifest,
+    which for an empty table lists no shard. Other columns are not read.
     """
     if block_tokens <= 0 or block_tokens % LANES:
         raise ValueError(f"block_tokens must be a multiple of {LANES}")

@@ -65,7 +65,10 @@ class ToxicityModel:
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a whole text is toxic. A text without words scores 0."""
+    """The probability that a whole text is toxic. A null text, or one without words, scores 0.
+
+    The score depends on the text alone, however long, so repeated rows score alike.
+    """
     return map_texts(text, lambda: Scorer(model), "double")
 
 

@@ -56,7 +56,8 @@ def write_archives(
     Of equal payloads with at least `min_revisit_bytes`, only that of the largest `page_id` is
     stored, and the others revisit it. Null html is an empty payload. Repeated rows each get a
     record, and a row without an id is always a response. White space in a URL is percent-encoded.
-    A file is closed when it reaches `file_bytes`. The folder must be new or empty.
+    A file is closed when it reaches `file_bytes`. The folder must be new or empty. No payload is
+    ever cut, an empty table gives no file, and other columns are not read.
     """
     folder = new_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
