@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.llm.byte_cnn import ByteNetwork, train_network
 from gaugeflow.llm.examples import Examples, training_sample
+from gaugeflow.llm.texts import release_memory
 from gaugeflow.llm.toxicity import ToxicityModel, train_toxicity
 from gaugeflow.session import prepare_session
 
@@ -37,7 +38,9 @@ class Corpus:
 
     def toxicity_model(self) -> ToxicityModel:
         """The toxicity classifier."""
-        return train_toxicity(self._examples("toxic"))
+        model = train_toxicity(self._examples("toxic"))
+        release_memory()
+        return model
 
     def _examples(self, label: str) -> Examples:
         return training_sample(self.read("documents"), self.read("labels"), label)

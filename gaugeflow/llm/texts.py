@@ -30,6 +30,12 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def release_memory() -> None:
+    """Give back to the system what this process held for earlier work."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def per_worker(build: Callable[[], Value]) -> Callable[[], Value]:
     """Broadcast a recipe. Each Python worker follows it once and keeps the value across tasks.
 
@@ -43,9 +49,7 @@ def per_worker(build: Callable[[], Value]) -> Callable[[], Value]:
     def value() -> Value:
         slot = shared.value
         if "value" not in slot:
-            # First give back what the worker held for the job before this one.
-            gc.collect()
-            pa.default_memory_pool().release_unused()
+            release_memory()
             slot["value"] = pickle.loads(slot["recipe"])()
         return slot["value"]
 
