@@ -130,7 +130,7 @@ def test_a_silent_day_is_a_gap_and_counts_against_completeness(spark):
     readings = frame(spark, READINGS_DDL, rows)
     gaps = completeness.reading_gaps(readings, stations)
     assert tuples(gaps) == [("A", at(hours=12), at(hours=48), 43200, 2)]
-    days = completeness.daily_completeness(readings, stations)
+    days = completeness.daily_completeness(readings, stations, at(hours=72).date())
     assert [day[1:3] for day in tuples(days)] == [(1, 1), (1, 0), (1, 0)]
 
 
