@@ -11,7 +11,7 @@ pairs of items of its length cannot be within reach of any. That test loses no m
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from gaugeflow.llm.cgk import PADDING, Walks, repetitions_for
 from gaugeflow.llm.texts import Words, gram_hashes, map_texts, ranges, translate, whole_text
+from gaugeflow.sources.scratch import materialize
 
 # Bits of a key beyond those that tell the items of one length apart.
 SPARE_KEY_BITS = 7
@@ -40,54 +41,86 @@ class LeakSearch:
     replaced, inserted or deleted. Unedited passages are always found, and `recall` is the share
     found of those with the most edits allowed. Items under `min_words` are common phrases rather
     than evidence and are not sought. The others are broadcast in blocks of about `block_bytes`.
+
+    An item over `max_words` is cut into even parts within that length, and is leaked if any part
+    is. A passage within reach of the whole item is always within reach of one of its parts.
     """
 
     edit_percent: int = 15
     recall: float = 0.95
     min_words: int = 5
+    max_words: int = 100
     block_bytes: int = 4 << 20
     seed: int = 0
 
     def __post_init__(self):
         if not (0 <= self.edit_percent <= 30 and self.min_words >= 2 and 0 < self.recall < 1):
             raise ValueError("edit_percent must be 0 to 30, min_words 2 or more, recall below 1")
+        if self.max_words < 2 * self.min_words:
+            raise ValueError("max_words must be at least twice min_words")
 
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Per document: `doc_id`, whether it is `contaminated`, and its `leaks` as of `leaks_in`.
+    """Per document: `doc_id`, whether it is `contaminated`, and its `leaks` by ascending item.
 
-    Repeated rows each get a result, an empty benchmark finds nothing, and no other column is read.
+    The benchmark has `item_id` and `text`. A leak has the `item_id` and its closest passage, the
+    first and then shortest in a tie: `edits`, `first_word` from 0, and `n_words`. Texts and items
+    of any length are searched whole. Null and empty texts leak nothing, and null items are not
+    sought. Repeated documents each get a result, a repeated row of the benchmark counts once, an
+    empty benchmark finds nothing, and no other column is read.
     """
-    found = documents.select("doc_id", leaks_in("text", benchmark, search).alias("leaks"))
+    found = _with_leaks(documents, F.col("doc_id"), benchmark, search)
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_leaks(
     documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """The documents that leak no item, with all their columns."""
-    return documents.where(F.size(leaks_in("text", benchmark, search)) == 0)
+    """The documents in which `find_leaks` finds no item, with all their columns."""
+    found = _with_leaks(documents, F.struct("*").alias("row"), benchmark, search)
+    return found.where(F.size("leaks") == 0).select("row.*")
 
 
-def leaks_in(text: Column | str, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> Column:
-    """The items of a benchmark (`item_id`, `text`) that a whole text leaks, by ascending id.
+def _with_leaks(
+    documents: DataFrame, carried: Column, benchmark: DataFrame, search: LeakSearch
+) -> DataFrame:
+    """The column `carried` and the `leaks` of each document.
 
-    Each has its closest passage, the first and then shortest in a tie: `edits`, `first_word`
-    from 0, and `n_words`. Null and empty texts leak nothing, null items are not sought, and a
-    repeated row of the benchmark counts once. The texts are not shuffled.
+    Workers hold one block at a time, however large the benchmark is. Each block but the first has
+    a scan of its own, of which only the hits are stored and joined back.
     """
     items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
     size = benchmark.agg(F.sum(F.octet_length(whole_text("text")))).first()[0] or 0
-    blocks, found = max(-(-size // search.block_bytes), 1), []
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        block = block.toArrow().sort_by("text")
-        ids, groups = block["item_id"], _group_items(block["text"].combine_chunks(), search)
-        build = partial(_Searcher, ids, groups, search.seed)
-        found.append(map_texts(text, build, from_arrow_type(_leak_list(ids.type))))
-    return F.sort_array(F.concat(*found))
+    blocks = max(-(-size // search.block_bytes), 1)
+
+    def leaks(number: int) -> Column:
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number
+        return _leaks_of(items.where(in_block), search).alias("leaks")
+
+    if blocks == 1:
+        return documents.select(carried, leaks(0)).withColumn("leaks", F.sort_array("leaks"))
+    key = F.struct("doc_id", F.sha2(whole_text("text"), 256).alias("digest")).alias("key")
+    hits = [
+        materialize(documents.select(key, leaks(number)).where(F.size("leaks") > 0).distinct())
+        for number in range(1, blocks)
+    ]
+    by_document = reduce(lambda one, other: one.union(other), hits).groupBy("key")
+    further = materialize(by_document.agg(F.flatten(F.collect_list("leaks")).alias("further")))
+    return (
+        documents.select(carried, key, leaks(0))
+        .join(further, "key", "left")
+        .withColumn("leaks", F.sort_array(F.concat("leaks", F.coalesce("further", F.array()))))
+        .drop("key", "further")
+    )
+
+
+def _leaks_of(items: DataFrame, search: LeakSearch) -> Column:
+    block = items.toArrow().sort_by("text")
+    ids, groups = block["item_id"], _group_items(block["text"].combine_chunks(), search)
+    build = partial(_Searcher, ids, groups, search.seed)
+    return map_texts("text", build, from_arrow_type(_leak_list(ids.type)))
 
 
 def closest_passage(item: list[int], text: list[int]) -> tuple[int, int, int]:
@@ -133,7 +166,7 @@ def _words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class _Group:
-    """The items of one length: their rows in the block, their words, and how they are sought."""
+    """Items or parts of one length: their rows in the block, words, and how they are sought."""
 
     rows: np.ndarray
     items: np.ndarray
@@ -144,10 +177,12 @@ class _Group:
 
 def _group_items(texts: pa.Array, search: LeakSearch) -> list[_Group]:
     words, groups = _words(texts), []
-    symbols = words.hashes()
-    for length in np.unique(words.counts[words.counts >= search.min_words]).tolist():
-        rows = np.flatnonzero(words.counts == length)
-        items = symbols[words.offsets[rows, None] + np.arange(length)]
+    symbols, (owners, firsts, lengths) = words.hashes(), _parts(words, search.max_words)
+    for length in np.unique(lengths[lengths >= search.min_words]).tolist():
+        own = lengths == length
+        parts = owners[own].astype(np.uint64), symbols[firsts[own, None] + np.arange(length)]
+        distinct = np.unique(np.column_stack(parts), axis=0)
+        rows, items = distinct[:, 0].astype(np.intp), distinct[:, 1:]
         edits = length * search.edit_percent // 100
         # With no edit allowed there is one walk, and any number of its bits agree.
         key_bits = len(rows).bit_length() + SPARE_KEY_BITS if edits else 48
@@ -156,6 +191,14 @@ def _group_items(texts: pa.Array, search: LeakSearch) -> list[_Group]:
     return groups
 
 
+def _parts(words: Words, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and length of each of the fewest even parts that cover the texts."""
+    counts = -(-words.counts // max_words)
+    owners, numbers = np.arange(len(counts)).repeat(counts), ranges(np.zeros_like(counts), counts)
+    firsts, ends = (words.counts[owners] * (numbers + n) // counts[owners] for n in (0, 1))
+    return owners, words.offsets[owners] + firsts, ends - firsts
+
+
 class _Tables:
     """The hash tables of one group, as one sorted array in which each walk has its own range."""
 

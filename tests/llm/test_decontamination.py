@@ -76,3 +76,35 @@ def test_dropping_keeps_the_other_rows_and_all_columns(spark):
     corpus = documents(spark, [(1, ITEMS[3]), (1, ITEMS[3]), (2, None), (2, None), (None, "x")])
     assert tuples(drop_leaks(corpus, benchmark(spark))) == tuples(corpus.where("NOT doc_id <=> 1"))
     assert drop_leaks(corpus, benchmark(spark, [])).count() == 5
+
+
+def test_blocks_change_no_result_for_null_and_repeated_ids(spark):
+    rows = [(1, " ".join(ITEMS))] * 2 + [(1, "clean"), (None, " ".join(ITEMS[2:])), (None, None)]
+    corpus, in_blocks = documents(spark, rows).coalesce(2), LeakSearch(block_bytes=500)
+    whole, split = (
+        find_leaks(corpus, benchmark(spark), search).collect()
+        for search in (LeakSearch(), in_blocks)
+    )
+    assert sorted(split, key=str) == sorted(whole, key=str)
+    assert sorted(len(row.leaks) for row in split) == [0, 0, 6, 8, 8]
+    kept = drop_leaks(corpus, benchmark(spark), in_blocks)
+    assert kept.columns == corpus.columns
+    assert set(tuples(kept, "doc_id", "text")) == {(1, "clean"), (None, None)}
+
+
+def test_a_very_long_item_is_found_whole_edited_and_by_any_of_its_parts(spark):
+    book, chant = prose(70, 20_050), "la " * 5000
+    words = book.split()
+    texts = [
+        f"{prose(71, 30)} {book}",
+        edited(book, 2500, seed=1),
+        " ".join(words[-100:]),
+        " ".join(words[9000:9200]),
+        chant,
+        " ".join(words[:40]),
+        prose(72, 3000),
+    ]
+    items = benchmark(spark, [(1, book), (2, chant)])
+    found = by_id(find_leaks(documents(spark, texts).coalesce(1), items))
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [[1]] * 4 + [[2], [], []]
+    assert found[0].leaks[0][1:3] == (0, 30)
