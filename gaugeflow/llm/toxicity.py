@@ -5,7 +5,9 @@ a positive margin, and at least one of a toxic sentence must. The kernel is appr
 Nyström method, which makes the model a few hundred landmark words with one coefficient each.
 
 A text scores by the margin of its worst word. Where labelled documents show that such words also
-turn up innocently, calibration gives weight to the next worst words and to the text's length.
+turn up innocently, calibration gives weight to the next worst words and to how densely insults
+occur, counting every use. Length counts only per insult, so no text is too long to be toxic, and a
+long text scores no lower than its worst passage, however much clean text surrounds that.
 """
 
 from collections.abc import Iterator
@@ -26,6 +28,7 @@ from gaugeflow.llm.texts import (
     from_bytes,
     gram_hashes,
     map_texts,
+    offsets_of,
     ranges,
     slices,
     to_bytes,
@@ -40,8 +43,11 @@ MAX_TRUST = 10
 VARIANTS_PER_INSULT = 12
 STEM_LENGTH = 4
 
-# Whatever a small sample suggests, a worse word never lowers a score and length never raises one.
-CALIBRATION_SIGNS = (1, 1, 1, -1, 0)
+# Long enough that a few innocent uses which happen to stand together do not condemn a whole book.
+PASSAGE_WORDS = 10_000
+
+# Whatever a small sample suggests, insults never lower a score and length never raises one.
+CALIBRATION_SIGNS = (1, 1, 1, 1, -1, 0)
 
 # The share of the texts with an insult that are expected to be labelled toxic.
 INSULT_PURITY = 0.98
@@ -55,13 +61,14 @@ TO_SPACES = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
 class ToxicityModel:
     """A word's margin is its kernel values with the landmarks times the coefficients, plus bias.
 
-    `calibration` weighs a text's worst margins, the logarithm of its length and 1 into log odds.
+    `calibration` weighs a text's worst margins, the logarithms of its share of insults and of its
+    length for every `WORST_WORDS` of them, and 1 into log odds.
     """
 
     landmarks: list[str]
     coefficients: np.ndarray
     bias: float
-    calibration: tuple[float, ...] = (5.0, 0.0, 0.0, 0.0, 0.0)
+    calibration: tuple[float, ...] = (5.0, 0.0, 0.0, 0.0, 0.0, 0.0)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -81,12 +88,21 @@ class Scorer:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        scores = sigmoid(self.summaries(words) @ self._model.calibration)
-        return pa.array(np.where(words.counts > 0, scores, 0.0))
+        logits = self.summaries(words) @ self._model.calibration
+        owners, passages = _passages(words)
+        if len(owners):
+            np.maximum.at(logits, owners, self.summaries(passages) @ self._model.calibration)
+        return pa.array(np.where(words.counts > 0, sigmoid(logits), 0.0))
 
     def summaries(self, words: Words) -> np.ndarray:
-        """For each text, what the calibration weighs. A word that it repeats counts once."""
+        """For each text, what the calibration weighs.
+
+        The worst words are distinct ones, but each use of a word of positive margin is an insult.
+        """
         margins = self._memo(words.vocabulary).to_numpy().clip(*MARGIN_RANGE)
+        insults = np.bincount(words.owners[(margins > 0)[words.ids]], minlength=len(words.counts))
+        share = np.log1p(1000 * insults / np.maximum(words.counts, 1))
+        length = np.log1p(words.counts / 100 / np.maximum(insults / WORST_WORDS, 1))
         raised = np.flatnonzero((margins > MARGIN_RANGE[0] / 2)[words.ids])
         pairs = np.unique(words.owners[raised] << 32 | words.ids[raised])
         texts, margins = pairs >> 32, margins[pairs & 0xFFFFFFFF]
@@ -95,7 +111,7 @@ class Scorer:
         worst = np.full((len(words.counts), WORST_WORDS), MARGIN_RANGE[0])
         counted = ranks < WORST_WORDS
         worst[texts[counted], ranks[counted]] = margins[counted]
-        return np.column_stack([worst, np.log1p(words.counts / 100), np.ones(len(worst))])
+        return np.column_stack([worst, share, length, np.ones(len(worst))])
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's decision value for each word."""
@@ -254,6 +270,17 @@ def _split(texts: pa.Array, first_owner: int) -> tuple[pa.Array, np.ndarray]:
     return from_bytes(data, offsets[begins]), first_owner + owners[begins[:-1]]
 
 
+def _passages(words: Words) -> tuple[np.ndarray, Words]:
+    """Half-overlapping passages that cover the texts longer than one, and the text of each."""
+    step = PASSAGE_WORDS // 2
+    counts = np.where(words.counts > PASSAGE_WORDS, (words.counts - 1) // step, 0)
+    texts, numbers = np.arange(len(counts)).repeat(counts), ranges(np.zeros_like(counts), counts)
+    firsts = words.offsets[texts] + np.minimum(step * numbers, words.counts[texts] - PASSAGE_WORDS)
+    lengths = np.full(len(texts), PASSAGE_WORDS)
+    ids, owners = words.ids[ranges(firsts, lengths)], np.arange(len(texts)).repeat(lengths)
+    return texts, Words(words.vocabulary, ids, owners, offsets_of(lengths))
+
+
 def _greatest(values: np.ndarray, words: Words) -> np.ndarray:
     """For each text, the greatest of the values of its words; minus infinity without words."""
     greatest, filled = np.full(len(words.counts), -np.inf), words.counts > 0

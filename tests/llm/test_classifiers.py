@@ -4,14 +4,16 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import astuple
-from itertools import combinations
+from itertools import combinations, cycle, islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from gaugeflow.llm import byte_cnn, subsequences, toxicity
-from gaugeflow.llm.examples import Examples, training_sample
+from gaugeflow.llm.corpus import Corpus
+from gaugeflow.llm.examples import Examples, is_held_out, training_sample
 from tests.build import frame
 from tests.llm.build import ODD_TEXTS, by_id, documents, prose
 
@@ -38,6 +40,16 @@ def machine():
     return toxicity.train_toxicity(Examples.of(clean + toxic, [0] * len(clean) + [1] * len(toxic)))
 
 
+@pytest.fixture(scope="module")
+def recorded(spark, feed_folder):
+    """A scorer from a corpus where insults also occur innocently, and 300,000 clean words of it."""
+    corpus = Corpus(spark, Path(feed_folder).with_name("sf0.1"))
+    labels = corpus.read("labels").where("toxic = 0").where(is_held_out())
+    rows = by_id(corpus.read("documents").join(labels, "doc_id").select("doc_id", "text"))
+    words = (word for row in rows for word in (row.text or "").split())
+    return toxicity.Scorer(corpus.toxicity_model()), list(islice(cycle(words), 300_000))
+
+
 def test_the_sample_is_bounded_and_never_holds_a_held_out_row(spark):
     texts = [(n, f"{n:010}") for n in range(300)] * 2 + [(300, None), (None, "no id"), (303, "x")]
     marks = [(n, n % 2) for n in range(301)] * 2 + [(None, 1), (303, None)]
@@ -118,6 +130,35 @@ def test_unseen_clean_texts_are_left_alone(machine):
     assert max(toxicity.Scorer(machine)(pa.array(texts)).to_pylist()) < 0.3
 
 
+def test_no_text_is_too_long_to_be_toxic(recorded):
+    scorer, clean = recorded
+    # One insult in 60 words, made up for this test.
+    toxic = list(clean)
+    toxic[::60] = ["idiot", "moron", "scum", "trash"] * 1250
+    texts = [" ".join(words) for words in (clean, clean * 5, toxic, toxic * 5)]
+    scores = scorer(pa.array(texts)).to_pylist()
+    assert max(scores[:2]) < 0.7 <= min(scores[2:])
+    assert scores[3] == pytest.approx(scores[2], abs=1e-3)
+
+
+def test_every_use_of_a_repeated_insult_counts(recorded):
+    scorer, _ = recorded
+    # Texts of equal length, made up for this test.
+    texts = ["idiot " * uses + "the " * (3000 - uses) for uses in (1, 10, 100)]
+    once, often, throughout = scorer(pa.array(texts)).to_pylist()
+    assert once < often < throughout and once < 0.7 <= throughout
+
+
+def test_clean_text_around_a_toxic_passage_does_not_hide_it(recorded):
+    scorer, clean = recorded
+    # A passage made up for this test.
+    passage = clean[:1200]
+    passage[::60] = ["idiot", "moron", "scum", "trash"] * 5
+    texts = [" ".join(clean[:place] + passage + clean[place:]) for place in (0, 149_400, 300_000)]
+    scores = scorer(pa.array(["", texts[0], "the end", *texts[1:]])).to_numpy()
+    assert (scores >= 0.7).tolist() == [False, True, False, True, True]
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, 1]])
 def test_training_on_too_little_gives_a_usable_model(labels):
     examples = Examples.of(["", "some words"][: len(labels)], labels)
