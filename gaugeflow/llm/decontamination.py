@@ -3,11 +3,13 @@
 Texts are compared as words, without case or punctuation. For each length of item, the window of
 that many words at every position of a document is embedded by CGK walks and looked up by sampled
 bits. Every collision is then verified by exact edit distance, so nothing is reported falsely.
+In scripts that are written without spaces, such as Chinese or Thai, each character is a word.
 
 Most windows need no walk: an edit destroys at most two word pairs, so a window with too few of the
 pairs of items of its length cannot be within reach of any. That test loses no match.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,11 +26,24 @@ from gaugeflow.llm.cgk import PADDING, Walks, repetitions_for
 from gaugeflow.llm.texts import Words, gram_hashes, map_texts, ranges, translate, whole_text
 from gaugeflow.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Bits of a key beyond those that tell the items of one length apart.
 SPARE_KEY_BITS = 7
 EMBEDDING_CELLS = 1 << 21
 
-WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
+# The ranges add the length and voicing marks of kana, which Unicode gives to no script.
+UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    r"\x{3099}-\x{309C}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}]"
+)
+UNSPACED_WEIGHT = 3
+
+WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{3011}\x{3014}-\x{301F}\x{30FB}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
 ASCII_PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 TO_SPACES = bytes.maketrans(ASCII_PUNCTUATION, b" " * len(ASCII_PUNCTUATION))
 
@@ -39,8 +54,12 @@ class LeakSearch:
 
     A passage leaks an item if at most `edit_percent` of the item's words, rounded down, must be
     replaced, inserted or deleted. Unedited passages are always found, and `recall` is the share
-    found of those with the most edits allowed. Items under `min_words` are common phrases rather
-    than evidence and are not sought. The others are broadcast in blocks of about `block_bytes`.
+    found of those with the most edits allowed. Items under `min_words` are sought without edits.
+    All are broadcast in blocks of about `block_bytes`.
+
+    An item with under `min_words` spaced words that also has under `min_chars` characters in them
+    is a common phrase rather than evidence. It is not sought, and a warning counts such items; with
+    `min_chars` at 0 there are none. A character of an unspaced script weighs as much as three.
 
     An item over `max_words` is cut into even parts within that length, and is leaked if any part
     is. A passage within reach of the whole item is always within reach of one of its parts.
@@ -52,6 +71,7 @@ class LeakSearch:
     max_words: int = 100
     block_bytes: int = 4 << 20
     seed: int = 0
+    min_chars: int = 20
 
     def __post_init__(self):
         if not (0 <= self.edit_percent <= 30 and self.min_words >= 2 and 0 < self.recall < 1):
@@ -159,9 +179,22 @@ def _leak_list(id_type: pa.DataType) -> pa.DataType:
     return pa.list_(pa.struct({"item_id": id_type, **counts}))
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    lowered = pc.utf8_lower(texts)
+    return translate(pc.replace_substring_regex(lowered, WIDE_PUNCTUATION, " "), TO_SPACES)
+
+
 def _words(texts: pa.Array) -> Words:
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")
-    return Words.split(translate(plain, TO_SPACES))
+    return Words.split(pc.replace_substring_regex(_plain(texts), UNSPACED, r" \0 "))
+
+
+def _is_common_phrase(texts: pa.Array, search: LeakSearch) -> np.ndarray:
+    """Flags the items that have words, but are short both in those and in characters."""
+    plain = _plain(texts)
+    counts = Words.split(plain).counts
+    size, unspaced = (pc.count_substring_regex(plain, of).to_numpy() for of in (r"\S", UNSPACED))
+    size = size + (UNSPACED_WEIGHT - 1) * unspaced
+    return (counts > 0) & (counts < search.min_words) & (size < search.min_chars)
 
 
 @dataclass(frozen=True)
@@ -178,12 +211,16 @@ class _Group:
 def _group_items(texts: pa.Array, search: LeakSearch) -> list[_Group]:
     words, groups = _words(texts), []
     symbols, (owners, firsts, lengths) = words.hashes(), _parts(words, search.max_words)
-    for length in np.unique(lengths[lengths >= search.min_words]).tolist():
-        own = lengths == length
+    common = _is_common_phrase(texts, search)
+    if common.any():
+        log.warning("%d of %d benchmark items are too short to be sought", common.sum(), len(texts))
+    sought = ~common[owners]
+    for length in np.unique(lengths[sought]).tolist():
+        own = sought & (lengths == length)
         parts = owners[own].astype(np.uint64), symbols[firsts[own, None] + np.arange(length)]
         distinct = np.unique(np.column_stack(parts), axis=0)
         rows, items = distinct[:, 0].astype(np.intp), distinct[:, 1:]
-        edits = length * search.edit_percent // 100
+        edits = length * search.edit_percent // 100 if length >= search.min_words else 0
         # With no edit allowed there is one walk, and any number of its bits agree.
         key_bits = len(rows).bit_length() + SPARE_KEY_BITS if edits else 48
         repetitions = repetitions_for(items, edits, key_bits, search.recall, search.seed)
@@ -260,7 +297,10 @@ class _Searcher:
         users = users[shared]
         for number, tables in enumerate(self._tables):
             group, hits = tables.group, shared[users & np.uint64(1 << number % 64) != 0]
-            starts = _dense_starts(hits, tables.needed, tables.length - 1)
+            if tables.length == 1:
+                starts = np.flatnonzero(np.isin(symbols, group.items))
+            else:
+                starts = _dense_starts(hits, tables.needed, tables.length - 1)
             owners, colliding = words.owners[starts], defaultdict(list)
             for window, item in tables.collisions(symbols, starts, words.offsets[owners + 1]):
                 colliding[int(owners[window]), item].append(starts[window])

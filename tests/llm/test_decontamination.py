@@ -108,3 +108,37 @@ def test_a_very_long_item_is_found_whole_edited_and_by_any_of_its_parts(spark):
     found = by_id(find_leaks(documents(spark, texts).coalesce(1), items))
     assert [[leak.item_id for leak in row.leaks] for row in found] == [[1]] * 4 + [[2], [], []]
     assert found[0].leaks[0][1:3] == (0, 30)
+
+
+def test_items_in_unspaced_scripts_are_found_inside_running_text(spark):
+    # Questions and an edited copy, made up for this test.
+    items = [
+        "如果河水每小时上涨三厘米，那么五小时以后水位是多少？",
+        "川の水位を毎日はかるために使うセンサー",
+        "ระดับน้ำในแม่น้ำวันนี้สูงกี่เมตร",
+        "水的沸点是多少",
+    ]
+    texts = [f"请看「{item}abc以上" for item in items]
+    texts += [items[0].replace("三", "四").replace("，", ", "), "今天河水很清，我们去散步。"]
+    found = by_id(find_leaks(documents(spark, texts), benchmark(spark, list(enumerate(items)))))
+    expected = [[(n, 0, 2)] for n in range(4)] + [[(0, 1, 0)], []]
+    assert [[leak[:3] for leak in row.leaks] for row in found] == expected
+
+
+def test_long_items_of_few_words_are_sought_exactly(spark):
+    # Items and an edited copy, made up for this test.
+    items = ["Hochwasserschutzanlage", "oxidative phosphorylation", "name four tidal estuaries"]
+    texts = [items[0], *(f"So: {item.upper()}!" for item in items), "name two tidal estuaries"]
+    corpus, sought = documents(spark, texts), benchmark(spark, list(enumerate(items)))
+    found = by_id(find_leaks(corpus, sought, LeakSearch(edit_percent=30)))
+    expected = [[(0, 0, 0, 1)], [(0, 0, 1, 1)], [(1, 0, 1, 2)], [(2, 0, 1, 4)], []]
+    assert [row.leaks for row in found] == expected
+    assert tuples(drop_leaks(corpus, sought), "doc_id") == [(4,)]
+
+
+def test_common_phrases_are_counted_and_sought_only_on_request(spark, caplog):
+    corpus = documents(spark, ["Well, thank you.", "どうもありがとう"])
+    items = benchmark(spark, [(0, "thank you"), (1, "ありがとう"), (2, ITEMS[2]), (3, None)])
+    assert drop_leaks(corpus, items).count() == 2
+    assert "2 of 4 benchmark items are too short" in caplog.text
+    assert drop_leaks(corpus, items, LeakSearch(min_chars=0)).count() == 0
