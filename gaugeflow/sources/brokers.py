@@ -21,8 +21,6 @@ KAFKA_SCHEME = "kafka://"
 MAX_MESSAGE_BYTES = 20 * 1024 * 1024
 RECORD_OVERHEAD = 4096
 
-END_OFFSETS = "topic string, msg_partition int, end bigint, modified timestamp"
-
 
 class Broker(Protocol):
     """What the jobs need from a broker. Where `topics` is not given, all topics are meant."""
@@ -172,18 +170,9 @@ class FolderBroker:
         self._table().append(messages, layout=as_is)
 
     def _end_offsets(self) -> DataFrame:
-        """Each partition's next offset: as last found, and from the files that have come since."""
-        kept = Table(self.spark, f"{self.path}/_offsets/ends", END_OFFSETS)
-        known = kept.read()
-        since = known.agg(F.max(F.unix_micros("modified"))).first()[0] if kept.exists() else None
-        modified = F.col("_metadata.file_modification_time")
-        if self._table().exists():
-            recent = self._table().read().where(modified >= F.timestamp_micros(F.lit(since or 0)))
-            recent = recent.select("topic", "msg_partition", F.col("msg_offset") + 1, modified)
-            ends = known.union(recent).groupBy("topic", "msg_partition")
-            ends = ends.agg(F.max("end").alias("end"), F.max("modified").alias("modified"))
-            known = kept.overwrite(self.spark.createDataFrame(ends.toArrow()), as_is)
-        return known
+        """Each partition's next offset, from the stored offsets alone; no payload is read."""
+        partitions = self.read().groupBy("topic", "msg_partition")
+        return materialize(partitions.agg((F.max("msg_offset") + 1).alias("end")))
 
     def _table(self) -> Table:
         return Table(self.spark, self.path, schemas.MESSAGES)

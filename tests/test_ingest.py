@@ -188,6 +188,19 @@ def test_offsets_continue_without_gaps_and_a_keys_messages_stay_in_order(spark,
         assert keyed.payload.is_monotonic_increasing
 
 
+def test_offsets_continue_after_files_that_arrive_with_an_old_modification_time(spark, tmp_path):
+    broker = brokers.FolderBroker(spark, str(tmp_path / "topics"), partitions=1)
+    outgoing = frame(spark, OUTGOING, [("t", None, b"x", 0)])
+    broker.publish(outgoing)
+    broker.publish(outgoing)
+    earlier = set(tmp_path.glob("topics/*.parquet"))
+    broker.deliver(broker.read().withColumn("msg_offset", F.col("msg_offset") + 2))
+    for copied in set(tmp_path.glob("topics/*.parquet")) - earlier:
+        os.utime(copied, (1000, 1000))
+    broker.publish(outgoing)
+    assert tuples(broker.read(), "msg_offset") == [(offset,) for offset in range(5)]
+
+
 def test_an_enveloped_warning_comes_back_as_it_was_sent(spark, broker):
     # Odd texts, made up for this test.
     texts = [None, "", 'line\nbreak "quoted" \\ \x00 🌊']
