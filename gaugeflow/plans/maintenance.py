@@ -27,9 +27,6 @@ RETENTION_YEARS = {"bronze": None, "silver": 2, "gold": 5}
 # How long the change logs are kept after all their readers have passed.
 CHANGES_KEPT = timedelta(days=7)
 
-# Compaction moves neighbouring rows in runs of this length, which keeps them compressible.
-RUN_ROWS = 1024
-
 
 def file_stats(table: Table) -> DataFrame:
     """The `rows`, `files` and `bytes` of each partition, counting only files that hold rows."""
@@ -57,19 +54,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     before = materialize(file_stats(table).withColumn("partition", partition))
     wanted = _files_for(target_bytes).alias("wanted")
     crowded = before.where(F.col("files") > wanted).select("partition", wanted)
-    plan = crowded.collect()
-
-    def few_files(rows: DataFrame) -> DataFrame:
-        run = F.xxhash64("_metadata.file_name", F.floor(F.col("_metadata.row_index") / RUN_ROWS))
-        return (
-            rows.withColumns({"partition": partition, "run": run})
-            .join(F.broadcast(crowded), "partition")
-            .repartition(2 * sum(row.wanted for row in plan), "partition", F.pmod("run", "wanted"))
-            .sortWithinPartitions(*table.partition_by, *table.sort_by)
-            .select(*rows.columns)
-        )
-
-    table.rewrite([tuple(row.partition[1:]) for row in plan], lambda rows: rows, few_files)
+    table.compact({tuple(row.partition[1:]): row.wanted for row in crowded.collect()})
 
     after = file_stats(table).withColumn("partition", partition)
     sides = {"before": before, "after": after}

@@ -14,6 +14,7 @@ from gaugeflow.sources.tables import Table, monthly
 from gaugeflow.streaming.runner import FEATURES_READER, GOLD_READER
 from tests.build import READINGS_DDL, at, frame, tuples
 from tests.compare import data_files
+from tests.work import measured
 
 
 @pytest.fixture
@@ -51,6 +52,16 @@ def test_a_partition_above_the_target_size_keeps_several_files(stored):
     assert 2 <= figures.files_after <= 3
 
 
+def test_compaction_neither_shuffles_nor_sorts_the_rows(spark, stored):
+    table = stored([at(hours=hour) for hour in range(1000)])
+    with measured(spark) as work:
+        maintenance.compact(table)
+    assert work.shuffled < 100
+    with measured(spark) as work:
+        table.compact({(2025, 1): 1, (2025, 2): 1})
+    assert (work.shuffled, work.memory, work.written) == (0, 0, 2000)
+
+
 def test_retention_limits_count_whole_years():
     leap_day, layers = date(2024, 2, 29), ("bronze", "silver", "gold")
     limits = [maintenance.retention_limit(layer, leap_day) for layer in layers]
