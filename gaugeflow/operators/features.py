@@ -28,16 +28,17 @@ CENTRED_REACH = 2
 STEPS_PER_METRE = 1e12
 
 
-def centred_features(readings: DataFrame) -> DataFrame:
+def centred_features(readings: DataFrame, by_time: bool = False) -> DataFrame:
     """The feature table: previous level, change, rolling statistics and calendar fields.
 
     Despite their names, `rolling_avg_3h` and `rolling_std_3h` cover five rows centred on the
     reading, whatever the time between them. They see the future, so do not forecast with them.
+    `by_time` spreads the rows over tasks as in `with_neighbours`.
     """
     offsets = [offset for offset in range(-CENTRED_REACH, CENTRED_REACH + 1) if offset]
     neighbours = {f"level_{offset:+d}": ("water_level", offset) for offset in offsets}
     framed = with_neighbours(
-        readings.select(*READING_COLUMNS), "station_id", "reading_datetime", neighbours
+        readings.select(*READING_COLUMNS), "station_id", "reading_datetime", neighbours, by_time
     )
 
     # Measuring from the row's own level keeps the sums small, and exactly 0 for equal levels.

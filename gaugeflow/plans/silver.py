@@ -105,8 +105,9 @@ def store_entity(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame
 def store_features(lake: Lakehouse, readings: DataFrame) -> DataFrame:
     """Replace the feature table, register it and return it by name."""
     lake.month_ends.clear()
-    lake.ml_features.overwrite(features.centred_features(readings))
-    return lake.catalog.register_table(lake.ml_features)
+    table = lake.ml_features
+    table.overwrite(features.centred_features(readings, by_time=True), table.sorted_layout)
+    return lake.catalog.register_table(table)
 
 
 def store_measure_series(lake: Lakehouse, items: DataFrame, stations: DataFrame) -> DataFrame:
