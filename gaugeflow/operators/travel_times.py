@@ -1,16 +1,39 @@
 """By how many hours each gauge leads or follows the others on its river."""
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.numbers import correlation
 from gaugeflow.functions.times import HOUR, period_index
 from gaugeflow.operators.joins import lookup_join
+from gaugeflow.session import ship_by_value
 from gaugeflow.sources.scratch import materialize
 
-# Gauges meet block by block, so only those that reported at about the same time are ever paired,
-# and a long river's work is spread over its blocks.
-BLOCK_HOURS = 72
+ship_by_value(__name__)
+
+# A river's gauges are dealt into groups of about this many. Every two groups meet on their own,
+# which spreads a long river over tasks and bounds the pairs that one task holds at a time.
+GROUP_GAUGES = 128
+
+# How many hourly levels are matched with the other gauges' levels at a time.
+BATCH_LEVELS = 256
+
+BEST_LAGS = """
+    station_a string, station_b string, river_name string,
+    lag_hours int, correlation double, matched_hours bigint"""
+
+
+class _Levels(NamedTuple):
+    """Hourly levels, each with the place of its station in `stations`."""
+
+    stations: np.ndarray
+    place: np.ndarray
+    hour: np.ndarray
+    level: np.ndarray
 
 
 def travel_times(
@@ -21,49 +44,103 @@ def travel_times(
     An hour's level is its last reading. A positive `lag_hours` means that `station_b` follows. A
     lag counts if it matches `min_hours` or more in which both levels vary. Of lags that are equal
     to nine decimals the shorter wins, and then the positive one.
+
+    All hours of a pair meet in one task, so only levels are shuffled and never pairs or lags.
     """
-    rivers = stations.where("river_name != ''").select("station_id", "river_name")
-    hourly = materialize(
+    rivers = materialize(stations.where("river_name != ''").select("station_id", "river_name"))
+    sizes = rivers.groupBy("river_name").count().where("count > 1")
+    groups = F.ceil(F.col("count") / GROUP_GAUGES).cast("int").alias("groups")
+    gauges = materialize(rivers.join(sizes, "river_name").select(*rivers.columns, groups))
+    hourly = (
         readings.groupBy("station_id", period_index("reading_datetime", HOUR).alias("hour"))
         .agg(F.max_by("water_level", "reading_datetime").alias("level"))
-        .transform(lookup_join, rivers, ["station_id"], ["hour"], "inner")
-    )
-    meeting = ["river_name", "block"]
-    leaders = _blocks(hourly, 0).toDF(*meeting, "station_a", "levels_a")
-    followers = _blocks(hourly, max_lag_hours).toDF(*meeting, "station_b", "levels_b")
-    lags = F.sequence(F.lit(-max_lag_hours), F.lit(max_lag_hours))
-    level_b = F.col("levels_b")[F.col("slot") + F.col("lag_hours") + max_lag_hours]
-    matches = (
-        lookup_join(leaders, materialize(followers), meeting, ["station_a"], how="inner")
-        .where("station_a < station_b")
-        .select("*", F.explode(lags).alias("lag_hours"))
-        .select("*", F.posexplode("levels_a").alias("slot", "level_a"))
-        .withColumn("level_b", level_b)
-        .where("level_a IS NOT NULL AND level_b IS NOT NULL")
+        .where("hour IS NOT NULL AND level IS NOT NULL")
+        .transform(lookup_join, gauges, ["station_id"], ["hour"], "inner")
     )
-    pair = ("station_a", "station_b", "river_name")
-    merit = F.struct(F.round("correlation", 9), -F.abs("lag_hours"), "lag_hours")
+    own, other = F.pmod(F.hash("station_id"), "groups"), F.col("other")
+    meetings = hourly.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
     return (
-        matches.groupBy(*pair, "lag_hours")
-        .agg(correlation("level_a", "level_b").alias("correlation"), F.count("*").alias("hours"))
-        .where(F.isnotnull("correlation") & (F.col("hours") >= min_hours))
-        .groupBy(*pair)
-        .agg(F.max_by(F.struct("lag_hours", "correlation", "hours"), merit).alias("best"))
-        .select(*pair, "best.*")
-        .withColumnRenamed("hours", "matched_hours")
+        meetings.select(
+            "river_name",
+            F.least(own, other).alias("low_group"),
+            F.greatest(own, other).alias("high_group"),
+            (own <= other).alias("is_low"),
+            "station_id",
+            "hour",
+            F.col("level").cast("double"),
+        )
+        .groupBy("river_name", "low_group", "high_group")
+        .applyInArrow(lambda meeting: _best_lags(meeting, max_lag_hours, min_hours), BEST_LAGS)
     )
 
 
-def _blocks(hourly: DataFrame, margin: int) -> DataFrame:
-    """Each station's levels in each block, as an array by hour with a margin on both sides."""
-    first, last = (F.floor((F.col("hour") + shift) / BLOCK_HOURS) for shift in (-margin, margin))
-    start = F.col("block") * BLOCK_HOURS
-    hours = F.sequence(start - margin, start + BLOCK_HOURS + margin - 1)
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "level")))
-    # Passing the map through a lambda builds it once rather than for every hour.
-    levels = F.transform(F.array(by_hour), lambda known: F.transform(hours, lambda h: known[h]))
-    return (
-        hourly.withColumn("block", F.explode(F.sequence(first, last)))
-        .groupBy("river_name", "block", "station_id")
-        .agg(levels[0])
+def _best_lags(meeting: pa.Table, max_lag: int, min_hours: int) -> pa.Table:
+    """The best lag of each pair across two groups of gauges, or within one that meets itself."""
+    names = pc.unique(meeting["station_id"]).sort()
+    station = pc.index_in(meeting["station_id"], names).to_numpy()
+    hour, level, is_low = (meeting[name].to_numpy() for name in ("hour", "level", "is_low"))
+    meets_itself = meeting["low_group"][0] == meeting["high_group"][0]
+
+    def side(chosen: np.ndarray, order: np.ndarray) -> _Levels:
+        rows = np.lexsort((station, hour, order))
+        rows = rows[chosen[rows]]
+        return _Levels(*np.unique(station[rows], return_inverse=True), hour[rows], level[rows])
+
+    one, other = side(is_low, station), side(is_low == meets_itself, hour)
+    hours, correlation = _correlations(one, other, max_lag, meets_itself)
+    lags = np.arange(-max_lag, max_lag + 1)
+    lags = np.where((one.stations[:, None] < other.stations)[..., None], lags, -lags)
+    qualifies = (hours >= min_hours) & ~np.isnan(correlation)
+    a, b = np.nonzero(qualifies.any(axis=2))
+    merit = np.where(qualifies[a, b], correlation[a, b].round(9), -np.inf)
+    length = 2 * np.abs(lags[a, b]) - (lags[a, b] > 0)
+    best = np.where(merit == merit.max(axis=1, keepdims=True), length, np.inf).argmin(axis=1)
+    return pa.table(
+        {
+            "station_a": names.take(np.minimum(one.stations[a], other.stations[b])),
+            "station_b": names.take(np.maximum(one.stations[a], other.stations[b])),
+            "river_name": pa.repeat(meeting["river_name"][0], len(a)),
+            "lag_hours": lags[a, b, best].astype(np.int32),
+            "correlation": correlation[a, b, best],
+            "matched_hours": hours[a, b, best].astype(np.int64),
+        }
     )
+
+
+def _correlations(
+    one: _Levels, other: _Levels, max_lag: int, later_only: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The matches and their correlation by station of each side and lag; NaN if a side is flat.
+
+    `one` is sorted by station and `other` by hour. Levels are measured from one match of their
+    pair and lag, which keeps the sums small, and exactly 0 for equal levels.
+    """
+    lags = 2 * max_lag + 1
+    shape, width = (len(one.stations), len(other.stations), lags), len(other.stations) * lags
+    totals, origins = np.zeros((6, shape[0] * width)), np.zeros((2, shape[0] * width))
+    starts = np.searchsorted(other.hour, one.hour - max_lag)
+    counts = np.searchsorted(other.hour, one.hour + max_lag, "right") - starts
+    for first in range(0, len(starts), BATCH_LEVELS):
+        batch = np.arange(first, min(first + BATCH_LEVELS, len(starts)))
+        count = counts[batch]
+        i = np.repeat(batch, count)
+        j = np.arange(len(i)) + np.repeat(starts[batch] + count - count.cumsum(), count)
+        if later_only:
+            is_later = one.place[i] < other.place[j]
+            i, j = i[is_later], j[is_later]
+        cells = slice(one.place[batch[0]] * width, (one.place[batch[-1]] + 1) * width)
+        lag = other.hour[j] - one.hour[i]
+        cell = one.place[i] * width + other.place[j] * lags + lag + (max_lag - cells.start)
+        sums, origin, x, y = totals[:, cells], origins[:, cells], one.level[i], other.level[j]
+
+        match = np.full(sums.shape[1], -1)
+        match[cell] = np.arange(len(cell))
+        is_new = (match >= 0) & (sums[0] == 0)
+        origin[:, is_new] = x[match[is_new]], y[match[is_new]]
+        x, y = x - origin[0][cell], y - origin[1][cell]
+        for total, terms in zip(sums, (None, x, y, x * x, y * y, x * y)):
+            total += np.bincount(cell, terms, len(total))
+
+    n, x, y, xx, yy, xy = totals.reshape(6, *shape)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return n, np.clip((n * xy - x * y) / np.sqrt((n * xx - x * x) * (n * yy - y * y)), -1, 1)

@@ -1,10 +1,13 @@
 """How the work of the heavier jobs grows with their input."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow import session
-from gaugeflow.operators import features
+from gaugeflow.operators import features, travel_times
 from gaugeflow.plans import silver
+from tests.build import tuples
 from tests.compare import assert_same_rows
 from tests.work import measured
 
@@ -31,3 +34,23 @@ def test_shuffles_get_more_partitions_for_larger_tables(spark):
     for partitions, expected in ((1, None), (100, "100"), (50, "100")):
         session.bound_tasks(own, partitions * session.BYTES_PER_PARTITION)
         assert own.conf.get(initial, None) == expected
+
+
+def test_a_long_river_gives_every_pair_without_shuffling_pairs_or_lags(spark):
+    readings = gauges(spark, 140, 30, seconds=3600)
+    stations = spark.range(140).selectExpr("concat('S', id) AS station_id", "'LONG' AS river_name")
+    with measured(spark) as work:
+        found = tuples(travel_times.travel_times(readings, stations))
+    assert len({row[:2] for row in found}) == len(found) == 140 * 139 // 2
+    assert work.shuffled < 4 * 140 * 30
+
+    series = {}
+    for station, _, level in tuples(readings):
+        series.setdefault(station, []).append(level)
+    for a, b, _, *best in found[::97]:
+        expected = []
+        for lag in range(-6, 7):
+            matches = [(series[a][h], series[b][h + lag]) for h in range(30) if 0 <= h + lag < 30]
+            expected.append([lag, np.corrcoef(matches, rowvar=False)[0, 1], len(matches)])
+        assert a < b
+        assert best == pytest.approx(max(expected, key=lambda row: row[1]), abs=1e-12)
