@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow import session
-from gaugeflow.operators import features, travel_times
+from gaugeflow.operators import features, intervals, travel_times
 from gaugeflow.plans import silver
-from tests.build import tuples
+from tests.build import at, frame, tuples
 from tests.compare import assert_same_rows
 from tests.work import measured
 
@@ -54,3 +54,16 @@ def test_a_long_river_gives_every_pair_without_shuffling_pairs_or_lags(spark):
             expected.append([lag, np.corrcoef(matches, rowvar=False)[0, 1], len(matches)])
         assert a < b
         assert best == pytest.approx(max(expected, key=lambda row: row[1]), abs=1e-12)
+
+
+def test_overlaps_store_and_copy_only_the_instants_that_periods_ask_for(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ends = ("reading_datetime AS start", "reading_datetime AS end")
+    instants = gauges(spark, 1, 4000).selectExpr("station_id", *ends)
+    ddl = "station_id string, start timestamp, end timestamp"
+    periods = frame(spark, ddl, [("S0", at(days=10, seconds=1), at(days=30))])
+    with measured(spark) as work:
+        met = intervals.with_overlaps(periods, instants, "station_id", ["start"])
+        assert tuples(met, "overlaps", "first_start") == [(20 * 96, at(days=10, minutes=15))]
+    assert work.written < 100
+    assert work.shuffled < 3 * 4000
