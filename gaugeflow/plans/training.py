@@ -10,7 +10,6 @@ from gaugeflow.functions.times import month_columns, period_index
 from gaugeflow.lakehouse import Lakehouse
 from gaugeflow.operators import facts, models
 from gaugeflow.operators.entities import FLOOD_AREAS, READINGS, WARNINGS
-from gaugeflow.operators.joins import lookup_join
 from gaugeflow.operators.series import latest_per_key
 from gaugeflow.operators.warning_periods import label_readings, warning_periods
 from gaugeflow.sources import files
@@ -71,7 +70,8 @@ def refresh_predictions(
     )
 
     def within(rows: DataFrame, periods: DataFrame) -> DataFrame:
-        return lookup_join(rows.select("*", period), periods, key, ["reading_datetime"], "inner")
+        # A station has few readings in one period, so no key is heavy enough to need salts.
+        return rows.select("*", period).join(periods, key, "left_semi")
 
     with materialized(nearby) as periods:
         scored = _predictions(model, within(_readings_for(lake, since), periods), since)

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow import session
-from gaugeflow.operators import features, intervals, travel_times
-from gaugeflow.plans import silver
-from tests.build import at, frame, tuples
+from gaugeflow import schemas, session
+from gaugeflow.operators import features, intervals, models, travel_times
+from gaugeflow.operators.entities import READINGS
+from gaugeflow.plans import silver, training
+from tests.build import at, frame, reading_item, tuples
 from tests.compare import assert_same_rows
 from tests.work import measured
 
@@ -67,3 +68,15 @@ def test_overlaps_store_and_copy_only_the_instants_that_periods_ask_for(spark, s
         assert tuples(met, "overlaps", "first_start") == [(20 * 96, at(days=10, minutes=15))]
     assert work.written < 100
     assert work.shuffled < 3 * 4000
+
+
+def test_scoring_does_not_copy_the_changed_periods_for_every_salt(spark, lake, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sent = [reading_item(f"S{number}", at(), 1.0) for number in range(100)]
+    items = frame(spark, schemas.READING_ITEMS, sent)
+    readings = lake.silver(READINGS).overwrite(READINGS.current(items))
+    model = models.fit_forecast(models.forecast_examples(readings).limit(0))
+    with measured(spark) as work:
+        training.refresh_predictions(lake, model, at(), readings)
+    assert tuples(lake.level_predictions.read(), "predicted_level") == [(1.0,)] * 100
+    assert work.shuffled < 50 * 100
