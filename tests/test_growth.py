@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gaugeflow import schemas, session
 from gaugeflow.operators import features, intervals, models, travel_times
 from gaugeflow.operators.entities import READINGS
-from gaugeflow.plans import silver, training
+from gaugeflow.plans import ingest, silver, training
 from tests.build import at, frame, reading_item, tuples
 from tests.compare import assert_same_rows
 from tests.work import measured
@@ -80,3 +80,15 @@ def test_scoring_does_not_copy_the_changed_periods_for_every_salt(spark, lake, s
         training.refresh_predictions(lake, model, at(), readings)
     assert tuples(lake.level_predictions.read(), "predicted_level") == [(1.0,)] * 100
     assert work.shuffled < 50 * 100
+
+
+def test_csv_lines_are_written_by_the_tasks_that_read_them(spark, lake, tmp_path):
+    uploads = tmp_path / "uploads"
+    uploads.mkdir()
+    for name in "AB":
+        # Made-up lines, every second one deliberately unreadable.
+        (uploads / f"{name}.csv").write_text(f"{name},2025-01-01T00:00:00Z,1.5,\nbroken\n" * 50)
+    with measured(spark) as work:
+        ingest.load_csv_archives(lake, str(uploads))
+    assert work.shuffled == 0
+    assert (lake.archive_readings.read().count(), lake.rejected_lines.read().count()) == (100, 100)
