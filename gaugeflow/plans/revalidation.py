@@ -50,10 +50,11 @@ def revalidate(lake: Lakehouse, deliveries: dict[Entity, DataFrame]) -> DataFram
 def _align_silver(lake: Lakehouse, entity: Entity, items: DataFrame) -> dict[str, int]:
     table = lake.silver(entity)
     table.recover()
-    with materialized(lake.ruled(entity).current(items)) as wanted:
-        key = [*entity.key, *table.partition_by]
-        columns = {"updated": entity.attributes, "redelivered": entity.version}
-        compared = changes.differences(table.read(), wanted, key, **columns)
+    columns = {"updated": entity.attributes, "redelivered": entity.version}
+    current = lake.ruled(entity).current(items)
+    differences = changes.differences(table.read(), current, entity.key, **columns)
+    with materialized(differences) as compared:
+        wanted = compared.where("NOT deleted")
         counts = {name: F.count_if(name) for name in ("inserted", "updated", "deleted")}
         counts["rows_out"] = F.count_if(~F.col("deleted"))
         differs = "inserted OR updated OR deleted OR redelivered"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gaugeflow import schemas, session
 from gaugeflow.operators import features, intervals, models, travel_times
 from gaugeflow.operators.entities import READINGS
-from gaugeflow.plans import ingest, silver, training
+from gaugeflow.plans import ingest, revalidation, silver, training
 from tests.build import at, frame, reading_item, tuples
 from tests.compare import assert_same_rows
 from tests.work import measured
@@ -92,3 +92,13 @@ def test_csv_lines_are_written_by_the_tasks_that_read_them(spark, lake, tmp_path
         ingest.load_csv_archives(lake, str(uploads))
     assert work.shuffled == 0
     assert (lake.archive_readings.read().count(), lake.rejected_lines.read().count()) == (100, 100)
+
+
+def test_revalidation_shuffles_the_deliveries_and_the_stored_rows_once_each(spark, lake):
+    sent = [reading_item("A", at(minutes=minute), 1.0) for minute in range(1000)]
+    items = lake.items(READINGS).overwrite(frame(spark, schemas.READING_ITEMS, sent))
+    silver.store_entity(lake, READINGS, items)
+    with measured(spark) as work:
+        report = revalidation.revalidate(lake, {READINGS: items})
+    assert tuples(report) == [("readings", 0, 0, 0, 0, 0, 0, 1000)]
+    assert work.shuffled < 2.1 * 1000
