@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas, session
-from gaugeflow.operators import features, intervals, models, travel_times
+from gaugeflow.operators import faults, features, intervals, models, travel_times
 from gaugeflow.operators.entities import READINGS
 from gaugeflow.plans import ingest, revalidation, silver, training
 from tests.build import at, frame, reading_item, tuples
@@ -102,3 +102,13 @@ def test_revalidation_shuffles_the_deliveries_and_the_stored_rows_once_each(spar
         report = revalidation.revalidate(lake, {READINGS: items})
     assert tuples(report) == [("readings", 0, 0, 0, 0, 0, 0, 1000)]
     assert work.shuffled < 2.1 * 1000
+
+
+def test_changing_levels_take_no_more_memory_to_check_than_flat_ones(spark):
+    flat = gauges(spark, 1, 200_000, seconds=1).withColumn("water_level", F.lit(1.0))
+    changing = flat.withColumn("water_level", F.unix_seconds("reading_datetime") % 7 / 10)
+    with measured(spark) as for_flat:
+        assert tuples(faults.stuck_sensors(flat), "reading_count") == [(200_000,)]
+    with measured(spark) as for_changing:
+        assert tuples(faults.stuck_sensors(changing), "reading_count") == []
+    assert for_changing.memory <= for_flat.memory
