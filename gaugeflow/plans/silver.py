@@ -13,7 +13,7 @@ from gaugeflow.operators import archives, changes, features, measures, validatio
 from gaugeflow.operators.entities import ENTITIES, READINGS, Entity
 from gaugeflow.operators.series import latest_per_key
 from gaugeflow.plans.runs import Flow
-from gaugeflow.session import concurrently, small_frame
+from gaugeflow.session import concurrently, fits_broadcast, small_frame
 from gaugeflow.sources.scratch import materialized
 from gaugeflow.sources.tables import as_is
 from gaugeflow.streaming.runner import FEATURES_READER, consume, consume_changes
@@ -105,8 +105,10 @@ def store_entity(lake: Lakehouse, entity: Entity, items: DataFrame) -> DataFrame
 def store_features(lake: Lakehouse, readings: DataFrame) -> DataFrame:
     """Replace the feature table, register it and return it by name."""
     lake.month_ends.clear()
-    table = lake.ml_features
-    table.overwrite(features.centred_features(readings, by_time=True), table.sorted_layout)
+    # Few rows are cheap to shuffle again, which gathers them into one file for each slice.
+    table, is_large = lake.ml_features, not fits_broadcast(readings)
+    rows = features.centred_features(readings, by_time=is_large)
+    table.overwrite(rows, table.sorted_layout if is_large else None)
     return lake.catalog.register_table(table)
 
 

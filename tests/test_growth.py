@@ -22,7 +22,8 @@ def gauges(spark, stations: int, readings: int, seconds: int = 900):
     )
 
 
-def test_features_are_stored_with_one_shuffle_of_the_readings(spark, lake):
+def test_features_are_stored_with_one_shuffle_of_the_readings(spark, lake, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     readings = gauges(spark, 4, 1000)
     with measured(spark) as work:
         stored = silver.store_features(lake, readings)
