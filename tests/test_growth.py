@@ -1,6 +1,8 @@
 """How the work of the heavier jobs grows with their input."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from gaugeflow import schemas, session
 from gaugeflow.operators import faults, features, intervals, models, travel_times
 from gaugeflow.operators.entities import READINGS
 from gaugeflow.plans import ingest, revalidation, silver, training
+from gaugeflow.queries.feeds import Feeds
 from tests.build import at, frame, reading_item, tuples
 from tests.compare import assert_same_rows
 from tests.work import measured
@@ -113,3 +116,14 @@ def test_changing_levels_take_no_more_memory_to_check_than_flat_ones(spark):
     with measured(spark) as for_changing:
         assert tuples(faults.stuck_sensors(changing), "reading_count") == []
     assert for_changing.memory <= for_flat.memory
+
+
+def test_a_larger_feed_is_read_by_more_tasks_however_few_the_cores(spark, tmp_path):
+    levels = pa.table({"level_value": np.random.default_rng(0).random(2_000_000)})
+    pq.write_table(levels, tmp_path / "reading_items.parquet", row_group_size=100_000)
+    own = spark.newSession()
+    own.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    items = Feeds(own, str(tmp_path)).items(READINGS)
+    sizes = [size for _, size in items.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000_000
+    assert max(sizes) < 1_000_000
