@@ -87,24 +87,27 @@ def trailing_features(readings: DataFrame, span: timedelta = timedelta(hours=3))
 
     level, count = F.col("water_level"), F.col("readings_3h")
     steps = F.rint(level * STEPS_PER_METRE).cast("bigint").cast("decimal(15)")
+    # A task sorts its rows once, while they are narrow. That order also serves the join.
     framed = (
-        segmented.join(_levels_before(segmented), ["station_id", "segment"], "left")
-        .withColumns({"micros": F.unix_micros("reading_datetime"), "steps": steps})
+        segmented.withColumn("micros", F.unix_micros("reading_datetime"))
+        .sortWithinPartitions("station_id", "segment", "micros")
+        .withColumn("steps", steps)
         .withColumn("square", F.col("steps") * F.col("steps"))
         .withColumns(
             {
                 "readings_3h": over_frame(F.count("*")),
                 "steps": over_frame(F.sum("steps")),
                 "square": over_frame(F.sum("square")),
-                "previous_level": F.coalesce(F.lag(level).over(in_time), "level_before"),
+                "previous_level": F.lag(level).over(in_time),
             }
         )
+        .join(_levels_before(segmented), ["station_id", "segment"], "left")
     )
     scatter = (count * F.col("square") - F.col("steps") * F.col("steps")).cast("double")
     deviation = F.sqrt(F.try_divide(scatter, count * (count - 1)))
     return framed.where(F.col("segment") == home).select(
         *READING_COLUMNS,
-        (level - F.col("previous_level")).alias("level_change"),
+        (level - F.coalesce("previous_level", "level_before")).alias("level_change"),
         count,
         (F.col("steps").cast("double") / count / STEPS_PER_METRE).alias("trailing_avg_3h"),
         (deviation / STEPS_PER_METRE).alias("trailing_std_3h"),

@@ -10,7 +10,7 @@ from gaugeflow.operators import checks, dashboards, features, joins
 from gaugeflow.queries import dashboards as dashboard_queries
 from gaugeflow.queries import monitoring, quality, silver
 from gaugeflow.queries.feeds import Feeds
-from tests.build import at
+from tests.build import at, random_series, series_frame
 from tests.compare import assert_same_rows
 
 
@@ -122,3 +122,11 @@ def test_one_busy_gauge_is_spread_over_tasks_without_changing_the_result(spark,
 
     settings({"spark.sql.shuffle.partitions": "1"})
     assert_same_rows(spread.drop_columns("task"), operator(readings))
+
+
+def test_trailing_features_sort_the_readings_once_when_nothing_is_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    readings = series_frame(spark, random_series(seed=3))
+    plan = final_plan(features.trailing_features(readings))
+    # The other two sorts see one row for each segment.
+    assert plan.count("Sort [") == 3
