@@ -73,7 +73,7 @@ def reading_findings(
 def warning_verdicts(bronze: DataFrame) -> DataFrame:
     """The first failure of every raw warning, or `valid`. A key that holds null is present."""
     warnings = payloads.on_topics(bronze, [schemas.WARNINGS_TOPIC])
-    shape = {key: (key, "string") for key in REQUIRED_WARNING_KEYS}
+    shape = {key: (key, "variant") for key in REQUIRED_WARNING_KEYS}
     items, item = payloads.explode_items(warnings, shape), F.col("item")
     missing = [F.when(item[key].isNull(), name) for key, name in REQUIRED_WARNING_KEYS.items()]
     is_allowed = decode(item["severity"], "string").isin(*schemas.SEVERITIES)

@@ -15,6 +15,7 @@ from gaugeflow.sources.evolving import EvolvingTable, SchemaConflict
 from gaugeflow.sources.tables import Log, Table, monthly
 from tests.build import at, frame, tuples
 from tests.compare import data_files
+from tests.work import measured
 
 DDL = "id int, level double, part string"
 STORED = [(1, 1.0, "a"), (2, 2.0, "a"), (3, 3.0, "b"), (4, 4.0, None)]
@@ -54,6 +55,27 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_replaces_rows_in(spark,
     assert kept_files < data_files(table.path)
 
 
+def test_an_upsert_writes_new_rows_once_even_in_a_partition_that_it_rewrites(
+    spark, table, settings
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    added = [(number, 5.0, "a") for number in range(5, 105)]
+    with measured(spark) as work:
+        table.upsert(frame(spark, DDL, [(2, 9.0, "a"), *added]), ["id"], is_new=F.col("id") > 4)
+    assert tuples(table.read([("a",)])) == [(1, 1.0, "a"), (2, 9.0, "a"), *added]
+    assert work.written == 2 * 2 + 100
+
+
+def test_a_few_revisions_do_not_shuffle_the_large_partition_around_them(spark, table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    stored = [(number, number / 7, "a") for number in range(2000)]
+    table.overwrite(frame(spark, DDL, stored))
+    with measured(spark) as work:
+        table.upsert(frame(spark, DDL, [(0, 9.0, "a")]), ["id"])
+    assert tuples(table.read()) == [(0, 9.0, "a"), *stored[1:]]
+    assert work.shuffled < 10
+
+
 @pytest.mark.usefixtures("either_join")
 def test_appending_new_rows_twice_adds_them_once(spark, table):
     for _ in range(2):
