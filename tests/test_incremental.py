@@ -23,6 +23,7 @@ from tests.build import (
     tuples,
 )
 from tests.compare import assert_same_rows, data_files
+from tests.work import measured
 
 
 @pytest.fixture
@@ -200,6 +201,30 @@ def test_a_station_that_is_listed_late_is_scored_although_no_reading_is_new(lake
     assert tuples(lake.fact_flood_events.read(), "station_key") == [("A",)]
 
 
+def test_an_update_keeps_few_working_copies_of_the_readings(spark, lake, merge):
+    list_stations(lake, "A")
+    merge(*(("A", at(minutes=minute), 0.5) for minute in range(1000)))
+    with measured(spark) as work:
+        assert gold_refresh.update_gold(lake) == (1000, 1000)
+    assert work.written < 4.1 * 1000
+    assert tuples(lake.fact_daily_summary.read(), "reading_count") == [(1000,)]
+
+
+def test_rows_after_all_stored_ones_are_merged_without_a_working_copy(spark, lake, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def rows(levels):
+        sent = [reading_item("A", at(seconds=second), level) for second, level in enumerate(levels)]
+        return READINGS.valid(frame(spark, schemas.READING_ITEMS, sent))
+
+    table, levels = lake.silver(READINGS), [1.0, 9.0] + [3.0] * 100
+    table.overwrite(rows([1.0, 2.0]))
+    with measured(spark) as work:
+        table.merge(rows(levels), READINGS.key, ignoring=schemas.DELIVERY_ORDER)
+    assert [level for _, level in tuples(table.read(), "reading_datetime", "water_level")] == levels
+    assert work.written < 110
+
+
 def test_updates_after_a_full_build_do_only_what_is_new(lake, broker, send):
     def update(*sent):
         send(*sent)
