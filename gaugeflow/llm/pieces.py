@@ -206,17 +206,30 @@ class Decoder:
         self._end_id = model.end_id
 
     def __call__(self, lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(self._end_id).to_numpy().astype(np.int64)
+        flat = lists.flatten()
+        ids = flat.fill_null(self._end_id).to_numpy().astype(np.int64)
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._visible):
             raise ValueError(f"ids must be from 0 to {len(self._visible) - 1}")
         starts = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
+        controls = ~self._visible[ids] & flat.is_valid().to_numpy(zero_copy_only=False)
         visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
         first = visible[np.searchsorted(visible, starts[:-1])]
         ids[first[first < starts[1:]]] += len(self._visible)
         data, ends = to_bytes(self._surfaces.take(ids))
+        data = self._parted(data, ends[:-1][controls])
         raw = from_bytes(data, ends[starts]).view(pa.large_binary())
         try:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
             return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+
+    @staticmethod
+    def _parted(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """No character spans a control id, so a continuation byte after one is made invalid."""
+        places = places[places < len(data)]
+        stranded = places[data[places] & 0xC0 == 0x80]
+        if len(stranded):
+            data = data.copy()
+            data[stranded] = 0xFF
+        return data

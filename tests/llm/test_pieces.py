@@ -1,5 +1,7 @@
 """SentencePiece encoding and decoding against the library."""
 
+from itertools import product
+
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -59,6 +61,15 @@ def test_any_ids_are_decoded_as_by_the_library(library, decoder, lists):
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
 
 
+@pytest.mark.parametrize("character", "é日😀")
+def test_a_control_id_parts_the_bytes_of_a_character(library, model, decoder, character):
+    spelled = [model.byte_ids[byte] for byte in character.encode()]
+    choices = [*spelled, library.bos_id(), library.eos_id(), None]
+    lists = [list(ids) for ids in product(choices, repeat=5)]
+    expected = library.decode([[number for number in ids if number is not None] for ids in lists])
+    assert decoder(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == expected
+
+
 def test_null_ids_give_no_text_and_unknown_ids_are_refused(decoder):
     assert decoder(pa.array([None, [None, 264]], pa.list_(pa.int32()))).to_pylist() == ["", "a"]
     with pytest.raises(ValueError, match="from 0 to 31999"):
